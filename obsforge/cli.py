@@ -14,6 +14,7 @@ import time
 import traceback
 import uuid
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,23 +38,20 @@ from obsforge.storage import Location
 EXIT_BAD_DATA = 1
 EXIT_CRASH = 3
 
-COMMANDS: dict[str, Callable] = {
-    name: function
-    for module in (
-        archive,
-        deliveries,
-        cleaning,
-        statistics,
-        enrichment,
-        modelling,
-        store,
-        analysis,
-        streams,
-        commands,
-    )
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = _public_functions(
+    archive, deliveries, cleaning, statistics, enrichment, modelling, store, analysis, streams
+)
+COMMANDS = QUERIES | _public_functions(commands)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,10 +6,13 @@ Spark's own casts are too generous for a feed: they read `7d` as a number, `yes`
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from obsforge.functions.text import WHITE_SPACE
+from obsforge.functions.times import if_unambiguous
 from obsforge.schema import ZONE_OFFSET
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -27,12 +30,15 @@ def _padded(pattern: str) -> str:
     return rf"\A{WHITE_SPACE}*+{pattern}{WHITE_SPACE}*+\z"
 
 
-def to_number(text: Column | str, signed_zero: bool = False) -> Column:
+def to_number(text: Column, signed_zero: bool = False) -> Column:
     """A finite decimal number such as `-3.`, `.5` or `1e3`, with any padding.
 
     -0 reads as 0 unless `signed_zero` is set.
     """
-    value = F.regexp_extract(text, _padded(f"({_NUMBER})"), 1).try_cast("double")
+    # On digits, points and minus signs alone, which is nearly every cell, the cast is strict.
+    is_unusual = text.rlike("[^-.0-9]")
+    spelling = F.when(is_unusual, F.regexp_extract(text, _padded(f"({_NUMBER})"), 1)).otherwise(text)
+    value = spelling.try_cast("double")
     # A conditional would make Spark parse the text twice. This is NaN after an overflow, else 0.
     zero = value - value
     return F.nanvl(value - zero if signed_zero else value + zero, F.lit(None).cast("double"))
@@ -87,10 +93,23 @@ def to_iso_minute(text: Column) -> Column:
 def to_local_time(text: Column, zone: str = ZONE_OFFSET) -> Column:
     """A date and clock time, with optional seconds and offset, as a wall-clock time of `zone`.
 
-    Text without an offset is local already. The session's time zone plays no part.
+    Text without an offset is local already; if `zone` is a region, a local time that its clock
+    changes skip or repeat is null. The session's time zone plays no part.
     """
+    is_fixed = zone[0] in "+-"
+
+    def as_local(time: Column) -> Column:
+        return time if is_fixed else if_unambiguous(time, zone)
+
     written = F.regexp_extract(text, _padded(f"({_WALL_TIME})(?:{_OFFSET})?"), 1)
     wall_time = F.replace(written, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
     suffix = rf":[0-9]{{2}}({_OFFSET})"
-    written_zone = F.when(text.rlike(suffix), F.regexp_extract(text, suffix, 1)).otherwise(zone)
-    return F.convert_timezone(written_zone, F.lit(zone), wall_time)
+    converted = F.convert_timezone(F.regexp_extract(text, suffix, 1), F.lit(zone), wall_time)
+    # The usual spelling needs no conversion, and the cast ignores its offset if it has one.
+    own_offset = f"(?:{re.escape(zone)})?" if is_fixed else ""
+    is_usual = text.rlike(rf"\A{_ISO_DATE}[ T]{_CLOCK}:[0-5][0-9]{own_offset}\z")
+    return (
+        F.when(is_usual, as_local(text.try_cast("timestamp_ntz")))
+        .when(text.rlike(suffix), converted)
+        .otherwise(as_local(wall_time))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsforge.schema import ZONE_OFFSET
+from obsforge.schema import ZONE_OFFSET_SECONDS
 
 # Names of the four six-hour periods of a local day, from midnight on.
 DAY_PERIODS = ("madrugada", "manana", "tarde", "noche")
@@ -19,19 +19,17 @@ _CALENDAR_FIELDS = {
 }
 
 
-def to_utc(local_time: Column | str, zone: str = ZONE_OFFSET) -> Column:
-    return F.convert_timezone(F.lit(zone), F.lit("+00:00"), local_time)
-
-
-def from_utc(utc_time: Column | str, zone: str = ZONE_OFFSET) -> Column:
-    return F.convert_timezone(F.lit("+00:00"), F.lit(zone), utc_time)
+def to_utc(local_time: str) -> Column:
+    """The UTC wall-clock time of the named column of local times."""
+    return F.col(local_time) - F.expr(f"INTERVAL {ZONE_OFFSET_SECONDS} SECONDS")
 
 
 def if_unambiguous(local_time: Column, zone: str) -> Column:
     """`local_time`, or null if a one-hour clock change in `zone` skips or repeats it."""
-    instant, hour = to_utc(local_time, zone), F.expr("INTERVAL 1 HOUR")
-    exists = from_utc(instant, zone) == local_time
-    comes_again = from_utc(instant + hour, zone) == local_time
+    local, utc = F.lit(zone), F.lit("UTC")
+    instant = F.convert_timezone(local, utc, local_time)
+    exists = F.convert_timezone(utc, local, instant) == local_time
+    comes_again = F.convert_timezone(utc, local, instant + F.expr("INTERVAL 1 HOUR")) == local_time
     return F.when(exists & ~comes_again, local_time)
 
 

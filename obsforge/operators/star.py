@@ -66,10 +66,14 @@ class Star:
 def attribute_conflicts(
     frame: DataFrame, key: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:
-    """The keys with several sets of attributes: their variants, row_count and minority_rows."""
+    """The keys with several sets of attributes: their variants, row_count and minority_rows.
+
+    Rows with a null among these columns do not count.
+    """
     return (
         frame.groupBy(*key, *attributes)
         .count()
+        .dropna()
         .groupBy(*key)
         .agg(
             F.count("*").alias("variants"),

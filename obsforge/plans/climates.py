@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obsforge.errors import DataQualityError
 from obsforge.functions.derived import valid_measure
 from obsforge.functions.numeric import TOLERANCE, repeatable_sum
+from obsforge.operators.sampling import DEFAULT_SEED
 from obsforge.operators.scaling import scale_aggregates
 from obsforge.runtime import concurrently, stage
 from obsforge.schema import WEATHER_VALUES
@@ -77,8 +78,24 @@ def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, in
     raise DataQualityError(f"The cities cannot be split into {clusters} clusters")
 
 
+def _numbered(labelled: DataFrame) -> DataFrame:
+    """Add `cluster_id`, by each cluster's smallest city, and the `distances` to all cluster means."""
+    axes = range(len(CLIMATE_COLUMNS))
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
+    clusters = labelled.groupBy("label").agg(F.min("city").alias("city"), centre.alias("mean"))
+    in_order = sorted(clusters.collect(), key=lambda cluster: cluster.city)
+    distances = (
+        F.sqrt(sum((F.col("point")[axis] - cluster.mean[axis]) ** 2 for axis in axes))
+        for cluster in in_order
+    )
+    labels = F.lit([cluster.label for cluster in in_order])
+    return labelled.withColumns(
+        {"cluster_id": F.array_position(labels, F.col("label")), "distances": F.array(*distances)}
+    )
+
+
 def run_climate_clustering(
-    star: StoredStar, target: Target = None, clusters: int = 4, seed: int = 42
+    star: StoredStar, target: Target = None, clusters: int = 4, seed: int = DEFAULT_SEED
 ) -> Release:
     """Publish `city_clusters` from k-means on standardised climates, and the `cluster_means`.
 
@@ -90,31 +107,19 @@ def run_climate_clustering(
         points = _as_points(stage(city_climates(star), "climates"))
         clusters = points.select("point").distinct().limit(clusters).count()
         labelled, iterations = _k_means(points, clusters, seed)
-
-        axes = range(len(CLIMATE_COLUMNS))
-        centre = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
-        found = sorted(
-            labelled.groupBy("label").agg(F.min("city"), centre).collect(), key=lambda row: row[1]
-        )
-        cluster_id = F.array_position(F.lit([label for label, _, _ in found]), F.col("label"))
-        distances = ", ".join(
-            f"sqrt({' + '.join(f'pow(point[{axis}] - ({mean[axis]}D), 2)' for axis in axes)})"
-            for _, _, mean in found
-        )
-        numbered = labelled.withColumns(
-            {"cluster_id": cluster_id, "distances": F.expr(f"CAST(array({distances}) AS array<double>)")}
-        )
-        misplaced = f"distances[int(cluster_id) - 1] - array_min(distances) > {STABILITY_MARGIN}"
-        means = numbered.groupBy("cluster_id").agg(
+        cities = _numbered(labelled)
+        detour = "get(distances, int(cluster_id) - 1) - array_min(distances)"
+        means = cities.groupBy("cluster_id").agg(
             F.count("*").alias("city_count"), *(F.avg(name).alias(name) for name in CLIMATE_COLUMNS)
         )
+        members = cities.select("city", *CLIMATE_COLUMNS, "cluster_id")
         is_stable, *_ = concurrently(
             spark,
-            numbered.where(misplaced).isEmpty,
-            lambda: release.write(
-                "city_clusters", numbered.select("city", *CLIMATE_COLUMNS, "cluster_id")
-            ),
+            cities.where(f"{detour} > {STABILITY_MARGIN}").isEmpty,
+            lambda: release.write("city_clusters", members),
             lambda: release.write("cluster_means", means),
         )
-        release.write_report({"clusters": clusters, "iterations": iterations, "is_stable": is_stable})
+        release.write_report(
+            {"clusters": clusters, "iterations": iterations, "is_stable": is_stable}
+        )
     return release

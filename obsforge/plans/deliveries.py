@@ -21,7 +21,8 @@ from obsforge.sources.lookup_files import read_records, scan_records
 
 
 def _not_numbers(*columns: str) -> Column:
-    return any_of(F.isnotnull(f"{c}_text") & to_number(f"{c}_text").isNull() for c in columns)
+    cells = (F.col(f"{name}_text") for name in columns)
+    return any_of(cell.isNotNull() & to_number(cell).isNull() for cell in cells)
 
 
 # When a record of each lookup holds a bad value. Nulls pass unless a rule names them.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from obsforge.functions.times import calendar_fields, to_utc
 from obsforge.operators.constraints import require_columns
 from obsforge.operators.joins import join_many_to_one
 from obsforge.operators.ordering import number_rows
+from obsforge.runtime import stage
 from obsforge.schema import IDENTITY_COLUMNS, IDS, MEASURES, RANGES, READING_COLUMNS, READING_KEY
 
 NUMERIC_COLUMNS = (*IDS, *RANGES)
@@ -24,35 +27,70 @@ INVALID_PRECIPITATION = "MISSING_OR_INVALID_PRECIPITATION"
 NO_DONOR = "MISSING_METRIC_WITHOUT_GROUP_DONOR"
 
 
+def require_feed_columns(raw: DataFrame) -> None:
+    require_columns(raw, ("row_id", *READING_COLUMNS), "raw_observations")
+
+
+@cache
+def _parsed_cells() -> dict[str, Column]:
+    return {
+        **{f"{name}_number": to_number(F.col(f"{name}_text")) for name in NUMERIC_COLUMNS},
+        "observation_time": to_local_time(F.col("observation_time_text")),
+        "synthetic_energy": to_flag(F.col("synthetic_energy_text")),
+    }
+
+
+@cache
+def valid_numbers() -> dict[str, Column]:
+    """Each numeric column's valid value, given its `<column>_number`."""
+    return {name: as_id(F.col(f"{name}_number")) for name in IDS} | {
+        name: if_in_range(F.col(f"{name}_number"), *limits) for name, limits in RANGES.items()
+    }
+
+
+def _with_registered_city(rows: DataFrame, raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add `city`, the registered name that has the plain form of the row's `city_text`.
+
+    A table's spellings are normalised once each. A stream's are not known ahead.
+    """
+
+    def named(spelled: DataFrame, spread_by: str, how: str) -> DataFrame:
+        register = cities.select(plain_form(F.col("city")).alias("_plain"), "city")
+        plain = spelled.withColumn("_plain", plain_form(F.col("city_text")))
+        return join_many_to_one(plain, register, ["_plain"], spread_by, how).drop("_plain")
+
+    if raw.isStreaming:
+        return named(rows, "row_id", "left")
+    spellings = raw.selectExpr("string(city) AS city_text").distinct()
+    known = stage(named(spellings, "city_text", "inner"), "spellings")
+    return join_many_to_one(rows, known, ["city_text"], "row_id")
+
+
 def type_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Each reading column as its typed value if the cell is valid, else null; batch or stream.
 
     `city` becomes the registered name. The original cells stay as `<column>_text`, and numbers
     as `<column>_number` whether or not they are in range. Columns that a caller does not use
     are neither parsed nor read. Input columns that are typed already are read as their text.
+
+    Filter the result with `dropna` on columns that include `city`. Spark moves any condition
+    that does not need the city below the parsing, and then parses those cells twice.
     """
-    require_columns(raw, ("row_id", *READING_COLUMNS), "raw_observations")
+    require_feed_columns(raw)
     others = [name for name in raw.columns if name not in READING_COLUMNS]
-    texts = raw.selectExpr(*others, *(f"string({c}) AS {c}_text" for c in READING_COLUMNS))
-    parsed = texts.withColumns(
-        {
-            **{f"{name}_number": to_number(f"{name}_text") for name in NUMERIC_COLUMNS},
-            "observation_time": to_local_time(F.col("observation_time_text")),
-            "synthetic_energy": to_flag(F.col("synthetic_energy_text")),
-            "_plain": plain_form(F.col("city_text")),
-        }
-    )
-    register = cities.select(plain_form(F.col("city")).alias("_plain"), "city")
-    valid = {name: as_id(F.col(f"{name}_number")) for name in IDS} | {
-        name: if_in_range(F.col(f"{name}_number"), *limits) for name, limits in RANGES.items()
-    }
-    return join_many_to_one(parsed, register, ["_plain"], "row_id").drop("_plain").withColumns(valid)
+    texts = (f"string({name}) AS {name}_text" for name in READING_COLUMNS)
+    parsed = raw.selectExpr(*others, *texts).withColumns(_parsed_cells())
+    return _with_registered_city(parsed, raw, cities).withColumns(valid_numbers())
 
 
 def located_feed(raw: DataFrame, cities: DataFrame, *fields: str) -> DataFrame:
     """The typed rows that have a valid city and time, with the named calendar fields."""
-    located = type_feed(raw, cities).where(all_filled(READING_KEY))
-    return located.withColumns(calendar_fields(*fields))
+    return type_feed(raw, cities).dropna(subset=READING_KEY).withColumns(calendar_fields(*fields))
+
+
+def identified_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """The typed rows that have a valid identity, `with_meaning`."""
+    return with_meaning(type_feed(raw, cities).dropna(subset=IDENTITY_COLUMNS))
 
 
 def city_measures(raw: DataFrame, cities: DataFrame) -> DataFrame:

@@ -89,10 +89,9 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Small checks and writes leave most of a cluster idle when they run one after another. All
     actions have ended before the first error, in argument order, is raised.
     """
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [
-            pool.submit(contextvars.copy_context().run, inherit_job_group(action))
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
     return [future.result() for future in futures]

@@ -33,7 +33,7 @@ _PARSERS = {
 
 def _lines(text: Column) -> Column:
     """The non-empty lines, without a byte order mark."""
-    return F.array_remove(F.split(F.ltrim(text, F.lit("﻿")), r"\r?\n"), "")
+    return F.array_remove(F.split(F.ltrim(text, F.lit("\ufeff")), r"\r?\n"), "")
 
 
 def _csv_fields(line: Column) -> Column:
@@ -45,32 +45,24 @@ def _csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ","))
 
 
+def _trimmed_fields(row: Column) -> Column:
+    return F.transform(row, trimmed)
+
+
 def _grid_cells(
-    files: DataFrame,
-    layout: Layout,
-    rows: Column,
-    fields: Callable[[Column], Column] = lambda row: row,
-    value: Callable[[Column], Column] = lambda field: field,
+    files: DataFrame, layout: Layout, rows: Column, fields: Callable[[Column], Column]
 ) -> DataFrame:
-    """Cells of a format with a header: `rows` per file, `fields` per row, a `value` per field."""
-    places = (f"array_position(header, '{name}') - 1 AS {name}_at" for name in layout.columns)
-    cells = (
-        F.nullif(value(F.expr(f"get(fields, int({name}_at))")), F.lit("")).alias(f"{name}_text")
-        for name in layout.columns
-    )
+    """Cells of a format with a header, given a file's `rows` and how to get a row's `fields`."""
+    places = (f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in layout.columns)
+    cells = (f"nullif(get(fields, {name}_at), '') AS {name}_text" for name in layout.columns)
+    has_columns = " AND ".join(f"{name}_at >= 0" for name in layout.columns)
     return (
         files.select("file_path", rows.alias("rows"))
         .withColumn("header", fields(F.get("rows", 0)))
         .selectExpr("file_path", "header IS NOT NULL AS is_readable", "rows", *places)
         .selectExpr("*", "posexplode_outer(slice(rows, 2, array_size(rows))) AS (position, row)")
         .withColumn("fields", fields(F.col("row")))
-        .select(
-            "file_path",
-            "is_readable",
-            F.expr(" AND ".join(f"{c}_at >= 0" for c in layout.columns)).alias("has_columns"),
-            "position",
-            *cells,
-        )
+        .selectExpr("file_path", "is_readable", f"{has_columns} AS has_columns", "position", *cells)
     )
 
 
@@ -84,11 +76,11 @@ def _tab_separated_cells(files: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _html_cells(files: DataFrame, layout: Layout) -> DataFrame:
-    return _grid_cells(files, layout, html_grid("file_text", HTML_TABLE_ID), value=trimmed)
+    return _grid_cells(files, layout, html_grid("file_text", HTML_TABLE_ID), _trimmed_fields)
 
 
 def _xml_cells(files: DataFrame, layout: Layout) -> DataFrame:
-    return _grid_cells(files, layout, xml_grid("file_text", "record"), value=trimmed)
+    return _grid_cells(files, layout, xml_grid("file_text", "record"), _trimmed_fields)
 
 
 def _json_cells(files: DataFrame, layout: Layout) -> DataFrame:

@@ -78,11 +78,11 @@ def reading_states(raw: DataFrame, cities: DataFrame, folder: str | None = None)
 
     The least and the greatest version seen are enough to tell, so a key's state has a fixed size.
     """
-    typed = feed.with_meaning(feed.type_feed(raw, cities)).where(feed.has_identity())
     version = F.struct(*(name for name in feed.VERSION_COLUMNS if name not in READING_KEY))
     agreed = F.when(F.min("version") == F.max("version"), F.min("version"))
     states = (
-        typed.withColumn("version", version)
+        feed.identified_feed(raw, cities)
+        .withColumn("version", version)
         .groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("deliveries"),

@@ -90,9 +90,11 @@ class StreamJob:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of an output table. A single folder never holds a key twice."""
-        table = self.table(name)
+        table, output = self.table(name), self.outputs[name]
+        if not table.exists():
+            return output.select(self.spark.createDataFrame([], self.rows.schema))
         rows = table.read()
-        return (self.outputs[name].current(rows) if len(table.folders) > 1 else rows).drop("batch_id")
+        return (output.current(rows) if len(table.folders) > 1 else rows).drop("batch_id")
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         tables = {name: self.table(name) for name in self.outputs}

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB statement over the same tables."""
+"""Looking at Spark results: their rows beside a DuckDB statement's, and their plans."""
 
 from __future__ import annotations
 
@@ -40,3 +40,8 @@ def assert_same_table(found: DataFrame, expected: pa.Table) -> None:
             f"{name} differs in {(~agree).sum()} rows:"
             f" {actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}"
         )
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
