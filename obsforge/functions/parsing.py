@@ -37,9 +37,13 @@ def to_number(text: Column, signed_zero: bool = False) -> Column:
     """
     # On digits, points and minus signs alone, which is nearly every cell, the cast is strict.
     is_unusual = text.rlike("[^-.0-9]")
-    spelling = F.when(is_unusual, F.regexp_extract(text, _padded(f"({_NUMBER})"), 1)).otherwise(text)
-    value = spelling.try_cast("double")
-    # A conditional would make Spark parse the text twice. This is NaN after an overflow, else 0.
+    digits = F.regexp_extract(text, _padded(f"({_NUMBER})"), 1)
+    return if_finite(F.when(is_unusual, digits).otherwise(text).try_cast("double"), signed_zero)
+
+
+def if_finite(value: Column, signed_zero: bool = False) -> Column:
+    """A double unless it is NaN or infinite. -0 becomes 0 unless `signed_zero` is set."""
+    # A conditional would make Spark compute the value twice. This is 0 if it is finite, else NaN.
     zero = value - value
     return F.nanvl(value - zero if signed_zero else value + zero, F.lit(None).cast("double"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 from obsforge.errors import DataQualityError
 from obsforge.functions.numeric import all_filled
 from obsforge.operators.constraints import primary_key, require_columns, require_rules
-from obsforge.operators.joins import union_all
+from obsforge.operators.joins import join_many_to_one, union_all
 from obsforge.operators.ordering import top_per_group
 from obsforge.operators.reshape import fan_out, sql_text
-from obsforge.runtime import concurrently
+from obsforge.runtime import concurrently, fits_broadcast, stage
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,12 +47,25 @@ def require_usable(lookups: Sequence[Lookup]) -> dict[str, int]:
     return {lookup.table: count for lookup, count in zip(lookups, counts)}
 
 
-def attach(frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def _join_sides(lookups: Iterable[Lookup], keys: tuple[str, ...]) -> list[DataFrame]:
+    """The tables to join for lookups with the same `keys`.
+
+    Those too large to broadcast are first merged into one, so that the rows are shuffled once.
+    """
+    small, large = [], []
+    for lookup in lookups:
+        table = lookup.rows.selectExpr(*keys, *lookup.payload, f"true AS {lookup.matched}")
+        (small if fits_broadcast(table) else large).append(table)
+    if len(large) > 1:
+        merged = reduce(lambda left, right: left.join(right, list(keys), "full"), large)
+        large = [stage(merged, "lookups")]
+    return large + small
+
+
+def attach(frame: DataFrame, lookups: Sequence[Lookup], spread_by: str | None = None) -> DataFrame:
     """Left-join each lookup's payload and `matched_` flag to `frame`, overwriting nothing.
 
-    No join is hinted: Spark broadcasts a lookup only if its stored size allows, and otherwise
-    shuffles, splitting skewed partitions adaptively. Lookups with equal keys are joined one
-    after another so that they share that shuffle.
+    Name an id in `spread_by` if one key may hold many of the rows; see `join_many_to_one`.
     """
     columns = list(frame.columns)
     for lookup in lookups:
@@ -58,9 +73,10 @@ def attach(frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         if taken := sorted(set(added) & set(columns)):
             raise DataQualityError(f"{lookup.table} would overwrite columns: {', '.join(taken)}")
         columns += added
-    for lookup in sorted(lookups, key=lambda lookup: lookup.keys):
-        marked = lookup.rows.selectExpr(*lookup.keys, *lookup.payload, f"true AS {lookup.matched}")
-        frame = frame.join(marked, list(lookup.keys), "left")
+    by_keys = attrgetter("keys")
+    for keys, group in groupby(sorted(lookups, key=by_keys), by_keys):
+        for table in _join_sides(group, keys):
+            frame = join_many_to_one(frame, table, keys, spread_by)
     flags = {lookup.matched for lookup in lookups}
     return frame.selectExpr(
         *(f"{name} IS NOT NULL AS {name}" if name in flags else f"`{name}`" for name in columns)

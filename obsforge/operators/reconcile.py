@@ -67,15 +67,8 @@ def require_same_rows(expected: DataFrame, found: DataFrame, subject: str) -> in
 
 def require_subset(part: DataFrame, whole: DataFrame, key: str, subject: str) -> None:
     """Fail unless each row of `part` occurs once and equals the row of `whole` with its key."""
-    row = F.struct(*part.columns).alias("row")
-    strays = (
-        part.groupBy(key, row)
-        .count()
-        .join(whole.select(key, row, F.lit(1).alias("count")), [key, "row", "count"], "left_anti")
-        .count()
-    )
-    if strays:
-        raise DataQualityError(f"{subject}: {strays} rows are repeated or not in the population")
+    own, originals = (frame.select(key, row_hash(part.columns)) for frame in (part, whole))
+    require_same_rows(originals.join(part.select(key).distinct(), key), own, subject)
 
 
 def compare_by_key(

@@ -149,7 +149,7 @@ def load_by_day_type(star: StoredStar, calendar: Lookup) -> DataFrame:
     figures = ("hours", "avg_energy_kwh", "avg_temperature_c")
     city_total = F.sum("total_energy_kwh").over(Window.partitionBy("city_id"))
     return (
-        attach(star.timed_facts("local_date", "hour"), [calendar])
+        attach(star.timed_facts("local_date", "hour"), [calendar], "source_row")
         .groupBy("city_id", day_type.alias("day_type"), day_period(F.col("hour")).alias("day_period"))
         .agg(*_figures(*figures, "total_energy_kwh"))
         .withColumn("energy_share", F.try_divide("total_energy_kwh", city_total))
@@ -190,7 +190,7 @@ def holiday_effect(star: StoredStar, calendar: Lookup) -> DataFrame:
     business_mean = F.expr("if(local_date IS NULL, avg_energy_kwh, NULL)")
     figures = ("city_count", "hours", "energy_kwh", "baseline_kwh")
     return (
-        attach(star.timed_facts("local_date", "year", "month", "hour"), [calendar])
+        attach(star.timed_facts("local_date", "year", "month", "hour"), [calendar], "source_row")
         .where("is_holiday OR NOT is_weekend")
         .groupBy(*slot, F.expr("if(is_holiday, local_date, NULL) AS local_date"))
         .agg(*_figures("hours", "avg_energy_kwh", "total_energy_kwh"))

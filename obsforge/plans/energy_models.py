@@ -104,7 +104,7 @@ def _kwh(log_load: str) -> Column:
 def _model_rows(star: StoredStar, calendar: Lookup, *city_lookups: Lookup) -> DataFrame:
     """Observations with their log_load, kind of day as 0 or 1, and city-level lookups."""
     cities = attach(star.city_attributes("city_key", "base_load_kwh"), city_lookups)
-    facts = attach(star.timed_facts("local_date", "hour"), [calendar])
+    facts = attach(star.timed_facts("local_date", "hour"), [calendar], "source_row")
     rows = join_many_to_one(facts, stage(cities, "cities"), ["city_id"], "source_row", "inner")
     return rows.withColumns(
         {

@@ -7,18 +7,21 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsforge.functions import parsing
 from obsforge.functions.numeric import all_filled
-from obsforge.functions.parsing import as_id, if_in_range, to_flag, to_local_time, to_number
 from obsforge.functions.text import names_where, plain_form, single_spaced, trimmed
 from obsforge.functions.times import calendar_fields, to_utc
 from obsforge.operators.constraints import require_columns
+from obsforge.operators.duplicates import mark_shared_keys
 from obsforge.operators.joins import join_many_to_one
 from obsforge.operators.ordering import number_rows
-from obsforge.runtime import stage
+from obsforge.runtime import spread, stage
 from obsforge.schema import IDENTITY_COLUMNS, IDS, MEASURES, RANGES, READING_COLUMNS, READING_KEY
 
 NUMERIC_COLUMNS = (*IDS, *RANGES)
-TEXT_COLUMNS = tuple(f"{name}_text" for name in READING_COLUMNS)
+CELL_COLUMNS = tuple(f"{name}_cell" for name in READING_COLUMNS)
+# What parsing yields. The valid ids, coordinates and measures follow from the numbers.
+PARSED_COLUMNS = (*READING_KEY, *(f"{name}_number" for name in NUMERIC_COLUMNS), "synthetic_energy")
 
 # Why a row is rejected, in the order in which the rules apply.
 INVALID_IDENTITY = "INVALID_IDENTITY_COORDINATE_OR_PROVENANCE"
@@ -32,55 +35,79 @@ def require_feed_columns(raw: DataFrame) -> None:
 
 
 @cache
-def _parsed_cells() -> dict[str, Column]:
-    return {
-        **{f"{name}_number": to_number(F.col(f"{name}_text")) for name in NUMERIC_COLUMNS},
-        "observation_time": to_local_time(F.col("observation_time_text")),
-        "synthetic_energy": to_flag(F.col("synthetic_energy_text")),
-    }
+def cell_number(column: str, data_type: str) -> Column:
+    """A column's finite numbers, whether it holds text or is numeric already."""
+    if data_type in ("double", "bigint", "int"):
+        return parsing.if_finite(F.col(column).cast("double"))
+    return parsing.to_number(F.col(column).cast("string"))
 
 
 @cache
 def valid_numbers() -> dict[str, Column]:
     """Each numeric column's valid value, given its `<column>_number`."""
-    return {name: as_id(F.col(f"{name}_number")) for name in IDS} | {
-        name: if_in_range(F.col(f"{name}_number"), *limits) for name, limits in RANGES.items()
+    numbers = {name: F.col(f"{name}_number") for name in NUMERIC_COLUMNS}
+    return {name: parsing.as_id(numbers[name]) for name in IDS} | {
+        name: parsing.if_in_range(numbers[name], *limits) for name, limits in RANGES.items()
     }
 
 
-def _with_registered_city(rows: DataFrame, raw: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add `city`, the registered name that has the plain form of the row's `city_text`.
+def _cells(raw: DataFrame) -> DataFrame:
+    require_feed_columns(raw)
+    return raw.withColumnsRenamed(dict(zip(READING_COLUMNS, CELL_COLUMNS)))
+
+
+def _with_values(rows: DataFrame) -> DataFrame:
+    """Add every `<column>_number`, the valid values among these, and the flag."""
+    types = dict(rows.dtypes)
+    numbers = {f"{c}_number": cell_number(f"{c}_cell", types[f"{c}_cell"]) for c in NUMERIC_COLUMNS}
+    flag = F.col("synthetic_energy_cell")
+    if types["synthetic_energy_cell"] != "boolean":
+        flag = parsing.to_flag(flag.cast("string"))
+    return rows.withColumns(numbers | {"synthetic_energy": flag}).withColumns(valid_numbers())
+
+
+def _with_key(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the local `observation_time` and `city`, the registered name with the same plain form.
 
     A table's spellings are normalised once each. A stream's are not known ahead.
     """
 
-    def named(spelled: DataFrame, spread_by: str, how: str) -> DataFrame:
+    def named(spelled: DataFrame, spread_by: str | None, how: str) -> DataFrame:
         register = cities.select(plain_form(F.col("city")).alias("_plain"), "city")
-        plain = spelled.withColumn("_plain", plain_form(F.col("city_text")))
+        plain = spelled.withColumn("_plain", plain_form(F.col("city_cell")))
         return join_many_to_one(plain, register, ["_plain"], spread_by, how).drop("_plain")
 
-    if raw.isStreaming:
-        return named(rows, "row_id", "left")
-    spellings = raw.selectExpr("string(city) AS city_text").distinct()
-    known = stage(named(spellings, "city_text", "inner"), "spellings")
-    return join_many_to_one(rows, known, ["city_text"], "row_id")
+    time = F.col("observation_time_cell")
+    if dict(rows.dtypes)["observation_time_cell"] != "timestamp_ntz":
+        time = parsing.to_local_time(time.cast("string"))
+    timed = rows.withColumn("observation_time", time)
+    if rows.isStreaming:
+        return named(timed, "row_id", "left")
+    known = stage(named(rows.select("city_cell").distinct(), None, "inner"), "spellings")
+    return join_many_to_one(timed, known, ["city_cell"], "row_id")
 
 
 def type_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Each reading column as its typed value if the cell is valid, else null; batch or stream.
 
-    `city` becomes the registered name. The original cells stay as `<column>_text`, and numbers
+    `city` becomes the registered name. The original cells stay as `<column>_cell`, and numbers
     as `<column>_number` whether or not they are in range. Columns that a caller does not use
-    are neither parsed nor read. Input columns that are typed already are read as their text.
+    are neither parsed nor read, and those that are typed already are only checked.
 
     Filter the result with `dropna` on columns that include `city`. Spark moves any condition
     that does not need the city below the parsing, and then parses those cells twice.
     """
-    require_feed_columns(raw)
-    others = [name for name in raw.columns if name not in READING_COLUMNS]
-    texts = (f"string({name}) AS {name}_text" for name in READING_COLUMNS)
-    parsed = raw.selectExpr(*others, *texts).withColumns(_parsed_cells())
-    return _with_registered_city(parsed, raw, cities).withColumns(valid_numbers())
+    return _with_key(_with_values(_cells(raw)), cities)
+
+
+def marked_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """`type_feed` of a table with `may_repeat`: only these rows can be repeats or in conflict.
+
+    Finding them reads just the city and the time, and a filter on the mark spares the parsing
+    of all other rows.
+    """
+    marked = mark_shared_keys(_with_key(_cells(raw), cities), READING_KEY, "row_id")
+    return _with_values(spread(marked, raw, "row_id"))
 
 
 def located_feed(raw: DataFrame, cities: DataFrame, *fields: str) -> DataFrame:
@@ -88,9 +115,9 @@ def located_feed(raw: DataFrame, cities: DataFrame, *fields: str) -> DataFrame:
     return type_feed(raw, cities).dropna(subset=READING_KEY).withColumns(calendar_fields(*fields))
 
 
-def identified_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
+def identified(typed: DataFrame) -> DataFrame:
     """The typed rows that have a valid identity, `with_meaning`."""
-    return with_meaning(type_feed(raw, cities).dropna(subset=IDENTITY_COLUMNS))
+    return with_meaning(typed.dropna(subset=IDENTITY_COLUMNS))
 
 
 def city_measures(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -105,7 +132,7 @@ def has_identity() -> Column:
 
 def original_cells() -> list[Column]:
     """A typed row's twelve cells as they were delivered, under their own names."""
-    return [F.col(f"{name}_text").alias(name) for name in READING_COLUMNS]
+    return [F.col(f"{name}_cell").alias(name) for name in READING_COLUMNS]
 
 
 def meaning_of(column: str) -> tuple[str, ...]:
@@ -123,8 +150,9 @@ def with_meaning(typed: DataFrame) -> DataFrame:
     Missing, unreadable and impossible measures are all null once typed. Comparing numbers and
     unread text instead keeps a humidity of 140 apart from one of 180.
     """
+    texts = {name: trimmed(F.col(f"{name}_cell").cast("string")) for name in MEASURES}
     return typed.withColumns(
-        {f"{m}_unread": F.when(F.isnull(f"{m}_number"), trimmed(f"{m}_text")) for m in MEASURES}
+        {f"{m}_unread": F.when(F.isnull(f"{m}_number"), texts[m]) for m in MEASURES}
     )
 
 

@@ -20,7 +20,7 @@ def enrich_observations(
 ) -> DataFrame:
     """Publish and return every observation with the context of all six lookups."""
     warehouse = Warehouse(spark, tables).require(*STAR_TABLES, *LOOKUP_TABLES)
-    base = warehouse.star().observations("city_key")
+    base = warehouse.star().spread().observations("city_key")
     return enrichment.run_enrichment(base, warehouse.lookups(), output, quota, seed)["enriched"]
 
 

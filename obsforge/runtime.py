@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsforge.storage import Location, OwnFolder
 
+# Below this much stored input, a task costs more to start than it saves.
+_MIN_TASK_BYTES = 128 * 2**10
+# From this much stored input per core on, the scan itself is split finely enough.
+_SPLIT_BYTES = 2 * 2**20
+
 _job_scratch: contextvars.ContextVar[OwnFolder | None] = contextvars.ContextVar(
     "job_scratch", default=None
 )
@@ -83,6 +88,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def spread(frame: DataFrame, source: DataFrame, row_id: str) -> DataFrame:
+    """Deal `frame` out to the cores before costly work, if it comes from a small stored `source`.
+
+    Such a table has too few row groups to be scanned in parallel. A large one is not shuffled.
+    """
+    if frame.isStreaming:
+        return frame
+    size, cores = estimated_bytes(source), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return frame.repartition(tasks, row_id) if tasks > 1 and size < cores * _SPLIT_BYTES else frame
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
 from __future__ import annotations
 
@@ -7,22 +7,31 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only affect speed.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 RUNTIME_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The JVM never compiles larger methods, and stages over wide rows do get that large.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Readings compress so well that a megabyte of Parquet is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Quantiles per city would otherwise sort their input beyond 128 cities in a task.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
 
+def tune(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
+    """Apply those settings for which the session has no value of its own."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(
     app_name: str = "obsforge", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -30,8 +39,4 @@ def build_session(
     conf = SparkConf().setAppName(app_name).setAll({**STARTUP_DEFAULTS, **(settings or {})}.items())
     if master:
         conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for key, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return tune(SparkSession.builder.config(conf=conf).getOrCreate())

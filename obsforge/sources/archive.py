@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obsforge.operators.joins import join_many_to_one
 from obsforge.operators.ordering import newest_per_key
+from obsforge.runtime import spread
 from obsforge.schema import SOLAR_VALUES, WEATHER_VALUES
 from obsforge.sources.files import with_intact
 from obsforge.sources.responses import PER_CITY_SERVICES, READERS
@@ -33,12 +34,13 @@ class Archive:
         """
         responses = self.responses.where(F.col("source_name") == service)
         refusals = [F.col("defect")]
-        if service in PER_CITY_SERVICES:
-            responses = join_many_to_one(responses, self.cities, ["city_id"], "file_path")
-            refusals.append(F.when(F.col("city").isNull(), "UNKNOWN_CITY"))
         if self.manifest is not None:
             responses = with_intact(responses, self.manifest)
             refusals.insert(0, F.when(~F.col("is_intact"), "NOT_INTACT"))
+        if service in PER_CITY_SERVICES:
+            responses = join_many_to_one(responses, self.cities, ["city_id"], "file_path")
+            refusals.append(F.when(F.col("city").isNull(), "UNKNOWN_CITY"))
+        responses = spread(responses, self.responses, "file_path")
         return READERS[service](responses).withColumn("refusal", F.coalesce(*refusals))
 
     def screened(self, service: str) -> DataFrame:

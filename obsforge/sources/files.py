@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsforge.functions.text import first_name_where
 from obsforge.operators.constraints import require_no_rows
+from obsforge.runtime import fits_broadcast, stage
 from obsforge.storage import Location
 
 
@@ -91,11 +92,17 @@ def _recorded_hashes(manifest: DataFrame) -> DataFrame:
 def with_intact(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Add `is_intact`: the path is listed, and every listing holds the hash of the file.
 
-    `files` has either the `file_text` or its `sha256`.
+    `files` has either the `file_text` or its `sha256`. If the manifest is too large to broadcast,
+    the hashes go to it without their texts, and only the paths that fail are joined back.
     """
-    found = F.col("sha256") if "sha256" in files.columns else F.sha2("file_text", 256)
+    recorded, is_hashed = _recorded_hashes(manifest), "sha256" in files.columns
+    if not (is_hashed or files.isStreaming or fits_broadcast(recorded)):
+        verdicts = with_intact(file_hashes(files), manifest).select("file_path", "is_intact")
+        failing = stage(verdicts.where("NOT is_intact"), "damaged")
+        return files.join(failing, "file_path", "left").fillna(True, "is_intact")
+    found = F.col("sha256") if is_hashed else F.sha2("file_text", 256)
     return (
-        files.join(_recorded_hashes(manifest), "file_path", "left")
+        files.join(recorded, "file_path", "left")
         .withColumn("is_intact", (found == F.col("recorded_sha256")).eqNullSafe(True))
         .drop("manifest_rows", "recorded_sha256")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from obsforge.functions.text import city_key
 from obsforge.functions.times import calendar_fields
 from obsforge.operators.constraints import primary_key, require_no_rows, require_rules
 from obsforge.operators.joins import join_many_to_one
-from obsforge.runtime import concurrently
+from obsforge.runtime import concurrently, spread
 from obsforge.schema import COORDINATES, IDS, READING_COLUMNS
 
 OBSERVATION_COLUMNS = ("source_row", *READING_COLUMNS)
@@ -26,6 +26,10 @@ class StoredStar:
     cities: DataFrame
     time_slots: DataFrame
 
+    def spread(self) -> StoredStar:
+        """The same star, ready for jobs that do much per fact; see `runtime.spread`."""
+        return replace(self, facts=spread(self.facts, self.facts, "source_row"))
+
     def city_attributes(self, *columns: str) -> DataFrame:
         """city_id, city and further columns of the city dimension, which may include `city_key`."""
         cities = self.cities

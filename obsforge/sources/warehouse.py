@@ -11,6 +11,7 @@ from obsforge.operators.constraints import require_columns
 from obsforge.operators.lookups import Lookup
 from obsforge.runtime import concurrently
 from obsforge.schema import TABLE_COLUMNS, ddl
+from obsforge.session import tune
 from obsforge.sources.archive import Archive
 from obsforge.sources.files import listing_fingerprint
 from obsforge.sources.layouts import LAYOUTS, hour_bands
@@ -26,10 +27,10 @@ _TRIGGER_BYTES_PER_CORE = 256 * 2**20
 
 
 class Warehouse:
-    """Reads the input tables with their declared schemas. It never writes."""
+    """Reads the input tables with their declared schemas, in a tuned session. It never writes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.folder = Location(spark, folder)
 
     def location(self, name: str) -> Location:

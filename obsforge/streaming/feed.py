@@ -81,7 +81,7 @@ def reading_states(raw: DataFrame, cities: DataFrame, folder: str | None = None)
     version = F.struct(*(name for name in feed.VERSION_COLUMNS if name not in READING_KEY))
     agreed = F.when(F.min("version") == F.max("version"), F.min("version"))
     states = (
-        feed.identified_feed(raw, cities)
+        feed.identified(feed.type_feed(raw, cities))
         .withColumn("version", version)
         .groupBy(*READING_KEY)
         .agg(
