@@ -14,11 +14,12 @@ from obsforge.plans.deliveries import delivered_lookups
 from obsforge.plans.end_to_end import COMPARED_TABLES
 from obsforge.plans.enrichment import run_enrichment
 from obsforge.plans.fetching import plan_requests, run_fetch
-from obsforge.plans.ingestion import as_feed, ingested_star
-from obsforge.plans.lookup_preparation import prepared_lookups
+from obsforge.plans.ingestion import as_feed, ingested_star, run_ingestion
+from obsforge.plans.lookup_preparation import prepared_lookups, run_lookup_preparation
 from obsforge.plans.model import register_view, run_model
 from obsforge.plans.run_audit import run_audit
 from obsforge.plans.verification import require_passed, run_verification
+from obsforge.sources.archive import Archive, archive_of_fetches, archive_of_files
 from obsforge.sources.files import read_folder, read_manifest, read_text_folder, require_intact
 from obsforge.sources.layouts import LOOKUP_TABLES
 from obsforge.sources.releases import Release, find_release, open_release
@@ -43,6 +44,38 @@ def fetch_sources(
     return run_fetch(requests, output, connections, strict)
 
 
+def _archive(spark: SparkSession, tables: str, archive: str, index: str | None) -> Archive:
+    cities = Warehouse(spark, tables).require("cities")["cities"]
+    if index:
+        return archive_of_files(archive, index, cities)
+    return archive_of_fetches(archive, cities)
+
+
+def ingest_archive(
+    spark: SparkSession,
+    tables: str,
+    archive: str,
+    output: str,
+    index: str | None = None,
+    strict: bool = False,
+    expected_rows: int | None = None,
+) -> Release:
+    """Ingest the weather that fetch_sources left in `archive` or, with `index`, its JSON files."""
+    return run_ingestion(_archive(spark, tables, archive, index), output, strict, expected_rows)
+
+
+def prepare_lookups(
+    spark: SparkSession,
+    tables: str,
+    archive: str,
+    output: str,
+    index: str | None = None,
+    strict: bool = False,
+) -> Release:
+    """Build the lookups from what fetch_sources left in `archive` or, with `index`, its files."""
+    return run_lookup_preparation(_archive(spark, tables, archive, index), output, strict=strict)
+
+
 def clean_ingested(
     spark: SparkSession,
     ingestion: str,
@@ -50,7 +83,7 @@ def clean_ingested(
     quota: int = DEFAULT_QUOTA,
     seed: int = DEFAULT_SEED,
 ) -> Release:
-    """Clean the star that ingest_weather_archive published."""
+    """Clean the star that an ingestion published."""
     star = ingested_star(open_release(spark, ingestion))
     return run_cleaning(as_feed(star), star.cities, output, quota, seed)
 
@@ -99,7 +132,7 @@ def enrich_base(
 ) -> Release:
     """Enrich a published base.
 
-    `lookups` is the output of prepare_lookup_sources, a folder of stored lookup tables or, with
+    `lookups` is the output of prepare_lookups, a folder of stored lookup tables or, with
     `lookup_hashes`, a folder of delivered files.
     """
     if lookup_hashes:

@@ -22,7 +22,8 @@ CLIMATE_COLUMNS = tuple(f"avg_{name}" for name in WEATHER_VALUES)
 # A split is stable if no city is nearer to another cluster's mean by more than this.
 STABILITY_MARGIN = 0.01
 
-_CITIES_PER_TASK = 500_000
+_MIN_TASKS = 4
+_CITIES_PER_TASK = 100_000
 _MAX_ITERATIONS = 1000
 _MAX_STARTS = 10
 
@@ -53,7 +54,7 @@ def _as_points(climates: DataFrame) -> DataFrame:
         for name, scale in zip(CLIMATE_COLUMNS, scales)
     )
     return (
-        climates.repartition(1 + city_count // _CITIES_PER_TASK, "city")
+        climates.repartition(_MIN_TASKS + city_count // _CITIES_PER_TASK, "city")
         .sortWithinPartitions("city")
         .withColumn("point", F.array(*scores))
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from obsforge.functions.text import first_name_where
 from obsforge.operators.constraints import require_no_rows
 from obsforge.operators.joins import union_all
 from obsforge.operators.lookups import Lookup
-from obsforge.runtime import stage
+from obsforge.runtime import concurrently, stage
 from obsforge.schema import SOLAR_VALUES
 from obsforge.sources.files import with_intact
 from obsforge.sources.layouts import LAYOUTS, Layout
@@ -51,14 +54,17 @@ def _record_findings(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def file_verdicts(files: DataFrame, manifest: DataFrame) -> DataFrame:
+def file_verdicts(
+    files: DataFrame, manifest: DataFrame, layouts: Sequence[Layout] = tuple(LAYOUTS.values())
+) -> DataFrame:
     """Per file: the first thing wrong with it or OK, its record_count, and whether it is accepted.
 
     A file is accepted if it is OK and intact. One bad file never affects another.
     """
-    flags = [F.bool_or(c).alias(c) for c in ("is_readable", "has_columns", "has_bad_key", "has_bad_value")]
+    findings = ("is_readable", "has_columns", "has_bad_key", "has_bad_value")
+    flags = [F.bool_or(name).alias(name) for name in findings]
     contents = (
-        union_all(_record_findings(files, layout) for layout in LAYOUTS.values())
+        union_all(_record_findings(files, layout) for layout in layouts)
         .groupBy("file_path", "key")
         .agg(F.count("record_no").alias("records"), *flags)
         .groupBy("file_path")
@@ -95,14 +101,27 @@ def accepted_records(files: DataFrame, verdicts: DataFrame, layout: Layout) -> D
     return read_records(accepted, layout)
 
 
+def _delivered_layouts(files: DataFrame) -> list[Layout]:
+    """The layouts of one delivery. A lookup whose files end in .xlsx is read as a workbook."""
+    is_workbook = dict(
+        files.where(F.col("source_name").isin(*LAYOUTS))
+        .groupBy("source_name")
+        .agg(F.bool_and(F.col("file_path").endswith(".xlsx")))
+        .collect()
+    )
+    if missing := sorted(LAYOUTS.keys() - is_workbook.keys()):
+        raise DataQualityError(f"The delivery lacks lookups: {', '.join(missing)}")
+    return [x.as_workbook() if is_workbook[x.name] else x for x in LAYOUTS.values()]
+
+
 def delivered_lookups(files: DataFrame, manifest: DataFrame) -> list[Lookup]:
     """The six lookups of one delivery, ready for enrichment. Fails if any file is refused."""
-    verdicts = stage(file_verdicts(files, manifest), "verdicts")
-    require_no_rows(verdicts.where("NOT is_accepted"), "Lookup files were refused")
-    delivered = {row.source_name for row in verdicts.select("source_name").distinct().collect()}
-    if missing := sorted(LAYOUTS.keys() - delivered):
-        raise DataQualityError(f"The delivery lacks lookups: {', '.join(missing)}")
-    return [
-        layout.lookup(stage(read_records(files, layout).select(*layout.columns), layout.name))
-        for layout in LAYOUTS.values()
-    ]
+    layouts = _delivered_layouts(files)
+    refused = file_verdicts(files, manifest, layouts).where("NOT is_accepted")
+    require_no_rows(refused, "Lookup files were refused")
+
+    def read(layout: Layout) -> Lookup:
+        records = read_records(files, layout).select(*layout.columns)
+        return layout.lookup(stage(records, layout.name))
+
+    return concurrently(files.sparkSession, *(partial(read, layout) for layout in layouts))

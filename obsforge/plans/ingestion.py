@@ -18,6 +18,7 @@ from obsforge.sources.releases import Release, Target, publishing
 from obsforge.sources.stored_star import StoredStar
 
 ENERGY_COLUMNS = ("expected_kwh", "energy_kwh", "synthetic_energy")
+INGESTED_TABLES = ("staging_weather", "dim_city", "dim_time", "fact_weather_energy")
 
 
 def time_dimension(times: DataFrame) -> DataFrame:
@@ -52,32 +53,21 @@ def with_synthetic_energy(hours: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     )
 
 
-def _write_star(release: Release, hours: DataFrame) -> dict[str, int]:
-    """Write the staging table, both dimensions and the fact; return their row counts."""
-    staging = release.write("staging_weather", hours)
-    staged_rows, city_count, time_count = concurrently(
+def _write_star(release: Release, hours: DataFrame) -> None:
+    """Write the staging table, both dimensions and the fact."""
+    staging, cities, times = concurrently(
         release.spark,
-        staging.count,
-        lambda: release.write(
-            "dim_city", surrogate_keys(staging, ["city", *COORDINATES], "city_id")
-        ).count(),
-        lambda: release.write("dim_time", time_dimension(staging)).count(),
+        lambda: release.write("staging_weather", hours),
+        lambda: release.write("dim_city", surrogate_keys(hours, ["city", *COORDINATES], "city_id")),
+        lambda: release.write("dim_time", time_dimension(hours)),
     )
-    cities = release["dim_city"].select("city", "city_id")
-    times = release["dim_time"].select("observation_time", "time_id")
-    keyed = join_many_to_one(staging, cities, ["city"], "observation_time", "inner")
-    keyed = join_many_to_one(keyed, times, ["observation_time"], "city_id", "inner")
+    city_ids, time_ids = cities["city", "city_id"], times["observation_time", "time_id"]
+    keyed = join_many_to_one(staging, city_ids, ["city"], "observation_time", "inner")
+    keyed = join_many_to_one(keyed, time_ids, ["observation_time"], "city_id", "inner")
     # A fact's place in the grid of cities and times identifies it without sorting the facts.
-    source_row = f"(city_id - 1) * {time_count} + time_id AS source_row"
+    source_row = f"(city_id - 1) * {times.count()} + time_id AS source_row"
     facts = keyed.selectExpr(source_row, *IDS, *WEATHER_VALUES, *ENERGY_COLUMNS)
-    fact_rows = release.write("fact_weather_energy", facts).count()
-    require_row_count(fact_rows, staged_rows, "fact_weather_energy")
-    return {
-        "staging_weather": staged_rows,
-        "dim_city": city_count,
-        "dim_time": time_count,
-        "fact_weather_energy": fact_rows,
-    }
+    release.write("fact_weather_energy", facts)
 
 
 def run_ingestion(
@@ -103,7 +93,7 @@ def run_ingestion(
             files.selectExpr(
                 "count(*) AS files",
                 "count(refusal) AS refused_files",
-                "coalesce(sum(if(refusal IS NULL, array_size(entries), 0)), 0) AS raw_rows",
+                "coalesce(sum(if(refusal IS NULL, array_size(entries.time), 0)), 0) AS raw_rows",
             ).first,
         )
         disputed = merged.where("NOT is_agreed").select(*READING_KEY)
@@ -111,25 +101,20 @@ def run_ingestion(
             require_no_rows(refused_files, "Weather responses were refused")
             require_no_rows(disputed, "Hours were served with different values")
 
-        def write_disagreeing() -> int:
-            servings = join_many_to_one(
-                hours, stage(disputed, "disputed"), READING_KEY, "file_path", "left_semi"
-            ).select(*READING_KEY, "file_path", "entry_no", *WEATHER_VALUES)
-            return release.write("disagreeing_hours", servings).count()
+        def write_disagreeing() -> None:
+            keys = stage(disputed, "disputed")
+            servings = join_many_to_one(hours, keys, READING_KEY, "file_path", "left_semi")
+            shown = (*READING_KEY, "file_path", "entry_no", *WEATHER_VALUES)
+            release.write("disagreeing_hours", servings.select(*shown))
 
         agreed = with_synthetic_energy(merged.where("is_agreed").drop("is_agreed"), seed)
-        tables, disagreeing_rows = concurrently(
-            spark, lambda: _write_star(release, agreed), write_disagreeing
-        )
-        require_row_count(tables["staging_weather"], expected_rows, "staging_weather")
+        concurrently(spark, lambda: _write_star(release, agreed), write_disagreeing)
+        tables = release.row_counts(*INGESTED_TABLES, "disagreeing_hours")
+        retained = tables["staging_weather"]
+        require_row_count(retained, expected_rows, "staging_weather")
+        require_row_count(tables["fact_weather_energy"], retained, "fact_weather_energy")
         release.write_report(
-            {
-                **totals.asDict(),
-                "disagreeing_rows": disagreeing_rows,
-                "retained_rows": tables["staging_weather"],
-                "tables": tables,
-                "energy_seed": seed,
-            }
+            {**totals.asDict(), "retained_rows": retained, "tables": tables, "energy_seed": seed}
         )
     return release
 

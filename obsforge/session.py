@@ -24,9 +24,9 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def tune(spark: SparkSession, settings: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
-    """Apply those settings for which the session has no value of its own."""
-    for key, value in settings.items():
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those runtime defaults for which the session has no value of its own."""
+    for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsforge.operators.joins import join_many_to_one
+from obsforge.operators.joins import join_many_to_one, union_all
 from obsforge.operators.ordering import newest_per_key
 from obsforge.runtime import spread
-from obsforge.schema import SOLAR_VALUES, WEATHER_VALUES
-from obsforge.sources.files import with_intact
+from obsforge.schema import SOLAR_VALUES, TABLE_COLUMNS, WEATHER_VALUES, ddl
+from obsforge.sources.files import read_folder, with_intact
+from obsforge.sources.releases import all_releases
 from obsforge.sources.responses import PER_CITY_SERVICES, READERS
 
 # Of overlapping responses the greatest in this order counts, and within it the last entry.
@@ -51,6 +52,36 @@ class Archive:
         )
 
 
+def archive_of_files(folder: str, index: str, cities: DataFrame) -> Archive:
+    """An archive that is kept as one JSON file per response below `folder`.
+
+    `index` holds JSON lines with each file's path and hash and the request that it answers. A
+    listed file that is gone counts as not intact, and so does an unlisted one in a folder that is
+    named after a service.
+    """
+    spark = cities.sparkSession
+    described = [name for name in TABLE_COLUMNS["api_responses"] if name != "file_text"]
+    schema = ddl(TABLE_COLUMNS["api_responses"] | TABLE_COLUMNS["file_manifest"])
+    listed = spark.read.schema(schema).json(index, mode="FAILFAST")
+    requests = newest_per_key(listed.select(*described), ["file_path"], ["retrieved_at"])
+    files = read_folder(spark, folder).selectExpr("file_path", "string(content) AS file_text")
+    parent = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
+    found = files.join(requests, "file_path", "left").withColumn(
+        "source_name", F.coalesce("source_name", parent)
+    )
+    lost = requests.join(files, "file_path", "left_anti")
+    return Archive(union_all([found, lost]), cities, listed.select(*TABLE_COLUMNS["file_manifest"]))
+
+
+def archive_of_fetches(target: str, cities: DataFrame) -> Archive:
+    """An archive of everything that was ever fetched into `target`."""
+    fetches = all_releases(cities.sparkSession, target)
+    if not fetches:
+        raise FileNotFoundError(f"Nothing has been fetched into {target}")
+    responses = union_all(fetch["api_responses"] for fetch in fetches)
+    return Archive(responses, cities, union_all(fetch["file_manifest"] for fetch in fetches))
+
+
 def refused(screened: DataFrame) -> DataFrame:
     return screened.where("refusal IS NOT NULL").select("source_name", *RECENCY, "refusal")
 

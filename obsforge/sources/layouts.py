@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,10 @@ class Layout:
         """The key as it is compared: a city by its city key."""
         return tuple("city_key" if name == "city" else name for name in self.key)
 
+    def as_workbook(self) -> Layout:
+        """The same lookup, delivered as XLSX."""
+        return replace(self, file_format="XLSX")
+
     def with_join_keys(self, records: DataFrame) -> DataFrame:
         """Add `city_key` if the key has a city; it is null for a blank name."""
         if "city" not in self.key:

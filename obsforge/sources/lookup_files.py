@@ -1,4 +1,4 @@
-"""Delivered lookup files (JSON, CSV, tab-separated, HTML, XML) as typed records.
+"""Delivered lookup files (JSON, CSV, tab-separated, HTML, XML, XLSX) as typed records.
 
 `files` always has the columns file_path, source_name and file_text, whether it is a table of
 deliveries or a folder read with `read_text_folder`. Each file names its own columns, in any
@@ -18,6 +18,7 @@ from obsforge.functions.text import trimmed
 from obsforge.sources.files import read_text_folder
 from obsforge.sources.layouts import HTML_TABLE_ID, Layout
 from obsforge.sources.markup import html_grid, xml_grid
+from obsforge.sources.workbooks import workbook_grid
 
 _CSV_FIELD = r',("(?:[^"]++|"")*+"?+[^,]*+|[^,]*+)'
 _QUOTED_FIELD = r'\A"((?:[^"]++|"")*+)"?+'
@@ -83,6 +84,13 @@ def _xml_cells(files: DataFrame, layout: Layout) -> DataFrame:
     return _grid_cells(files, layout, xml_grid("file_text", "record"), _trimmed_fields)
 
 
+def _workbook_cells(files: DataFrame, layout: Layout) -> DataFrame:
+    """The records are on the sheet that is named after the lookup."""
+    dates = [name for name, data_type in layout.columns.items() if data_type == "date"]
+    grid = workbook_grid(F.col("file_text").cast("binary"), layout.name, dates)
+    return _grid_cells(files, layout, grid, lambda row: row)
+
+
 def _json_cells(files: DataFrame, layout: Layout) -> DataFrame:
     """Numeric cells keep their JSON spelling, so a quoted number is not taken for a number."""
     objects = "array_compact(try_cast(document AS array<map<string, variant>>))"
@@ -108,6 +116,7 @@ _CELL_READERS = {
     "TXT": _tab_separated_cells,
     "HTML": _html_cells,
     "XML": _xml_cells,
+    "XLSX": _workbook_cells,
 }
 
 

@@ -1,6 +1,6 @@
 """Tables out of HTML pages and XML documents.
 
-This is the only parsing done in Python. Spark has no HTML reader, and its XML reader accepts
+Only the split into cells is done in Python. Spark has no HTML reader, and its XML reader accepts
 text after the root element and keeps inner tags in values.
 """
 

@@ -17,16 +17,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsforge.runtime import job_scratch, scratch_folder
+from obsforge.runtime import concurrently, job_scratch, scratch_folder
 from obsforge.schema import ddl
 from obsforge.sources.exchange import CSV_OPTIONS, STRICT_CSV_OPTIONS
 from obsforge.sources.files import file_hashes, read_folder, require_intact
 from obsforge.storage import Location
 
-# Keeps each file small enough to be hashed, and a CSV file to be read, by one task.
-ROWS_PER_FILE = 1_000_000
-
-_WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": False}, "csv": CSV_OPTIONS}
+# The row limits keep each file small enough to be hashed, and a CSV file to be read, by one task.
+_WRITE_OPTIONS = {
+    "parquet": {"maxRecordsPerFile": 1_000_000},
+    "json": {"maxRecordsPerFile": 200_000, "ignoreNullFields": False},
+    "csv": {"maxRecordsPerFile": 200_000, **CSV_OPTIONS},
+}
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}, "csv": STRICT_CSV_OPTIONS}
 _HASHES = "file_hashes"
 
@@ -36,15 +38,22 @@ class CommitLog:
 
     def __init__(self, target: Location):
         self._folder = target / "_commits"
+        # A stream leaves an entry per batch, so the end is found by bisection, not by listing.
         beyond = 1
-        while self._entry(beyond).exists():
+        while not self._is_free(beyond):
             beyond *= 2
-        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._entry(n).exists())
+        self.version = bisect_left(range(1, beyond), True, key=self._is_free)
         self.latest = self._entry(self.version).read_json() if self.version else None
 
     def _entry(self, version: int) -> Location:
         return self._folder / f"{version:010d}.json"
 
+    def _is_free(self, version: int) -> bool:
+        return not self._entry(version).exists()
+
+    def entries(self) -> list[dict]:
+        return [self._entry(version).read_json() for version in range(1, self.version + 1)]
+
     def commit(self, entry: dict) -> None:
         """Append an entry. Raises FileExistsError if another writer committed in the meantime."""
         self._entry(self.version + 1).create_json(entry)
@@ -65,8 +74,7 @@ class Release:
 
     def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table as parquet, json or csv, and return it as read back."""
-        writer = frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(self.path(name))
+        frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(self.path(name))
         self.tables[name] = {"format": file_format, "columns": dict(frame.dtypes)}
         return self[name]
 
@@ -76,6 +84,10 @@ class Release:
         reader = self.spark.read.format(table["format"]).options(**_READ_OPTIONS[table["format"]])
         return reader.schema(ddl(table["columns"])).load(self.path(name))
 
+    def row_counts(self, *names: str) -> dict[str, int]:
+        """How many rows the written files of these tables hold."""
+        return dict(zip(names, concurrently(self.spark, *(self[name].count for name in names))))
+
     def write_report(self, report: dict[str, Any]) -> None:
         (self.folder / "report.json").create_json(report)
 
@@ -145,6 +157,12 @@ def find_release(spark: SparkSession, target: str) -> Release | None:
     return Release(root / entry["folder"], entry["tables"], entry["notes"]) if entry else None
 
 
+def all_releases(spark: SparkSession, target: str) -> list[Release]:
+    """Every release that was published under `target`, oldest first."""
+    root = Location(spark, target)
+    return [Release(root / e["folder"], e["tables"], e["notes"]) for e in CommitLog(root).entries()]
+
+
 def open_release(spark: SparkSession, target: str) -> Release:
     """The release that was published last under `target`."""
     release = find_release(spark, target)

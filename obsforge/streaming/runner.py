@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsforge.operators.ordering import newest_per_key
-from obsforge.runtime import scratch_folder
+from obsforge.runtime import job_scratch, scratch_folder
 from obsforge.sources.versioned_table import VersionedTable
 
 _STATE = "org.apache.spark.sql.execution.streaming.state"
@@ -100,7 +100,7 @@ class StreamJob:
         tables = {name: self.table(name) for name in self.outputs}
         taken = {name: table.notes.get("batch_id", -1) for name, table in tables.items()}
         if any(last not in (batch_id - 1, batch_id) for last in taken.values()):
-            raise RuntimeError(f"The checkpoint and the tables in {self.folder} do not belong together")
+            raise RuntimeError(f"The checkpoint in {self.folder} does not belong to its tables")
         due = [name for name, last in taken.items() if last < batch_id]
         if not due:
             # Spark advances its state only if the batch is consumed.
@@ -108,9 +108,10 @@ class StreamJob:
         if len(due) > 1:
             batch.persist()
         try:
-            for name in due:
-                output = self.outputs[name]
-                rows = output.select(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                tables[name].append(rows, {"batch_id": batch_id}, output.current)
+            with job_scratch(self.spark):
+                for name in due:
+                    output = self.outputs[name]
+                    rows = output.select(batch).selectExpr("*", f"{batch_id}L AS batch_id")
+                    tables[name].append(rows, {"batch_id": batch_id}, output.current)
         finally:
             batch.unpersist()

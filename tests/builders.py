@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from string import ascii_uppercase
+from xml.sax.saxutils import escape
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -177,6 +181,38 @@ def response(path: str, source: str, document, day: int = 1, **changes) -> dict:
     } | changes
 
 
+def workbook(sheet: str, rows: list[tuple], day_zero: date = date(1899, 12, 30)) -> bytes:
+    """An XLSX file with one sheet. As in a spreadsheet, text is shared and None has no cell."""
+    texts = []
+
+    def cell(place: str, value) -> str:
+        if isinstance(value, str):
+            texts.append(f"<si><t>{escape(value)}</t></si>")
+            return f'<c r="{place}" t="s"><v>{len(texts) - 1}</v></c>'
+        if isinstance(value, bool):
+            return f'<c r="{place}" t="b"><v>{value:d}</v></c>'
+        number = (value - day_zero).days if isinstance(value, date) else value
+        return "" if value is None else f'<c r="{place}"><v>{number}</v></c>'
+
+    def line(number: int, row: tuple) -> str:
+        cells = (cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, row))
+        return f"<row>{''.join(cells)}</row>"
+
+    lines = "".join(line(number, row) for number, row in enumerate(rows, 1))
+    parts = {
+        "workbook.xml": f'<workbookPr date1904="{day_zero.year == 1904:d}"/>'
+        f'<sheets><sheet name="{sheet}" sheetId="1" r:id="one"/></sheets>',
+        "_rels/workbook.xml.rels": '<Relationship Id="one" Target="/xl/worksheets/one.xml"/>',
+        "worksheets/one.xml": f"<sheetData>{lines}</sheetData>",
+        "sharedStrings.xml": "".join(texts),
+    }
+    content = io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+        for name, xml in parts.items():
+            archive.writestr(f"xl/{name}", f'<part xmlns="main" xmlns:r="links">{xml}</part>')
+    return content.getvalue()
+
+
 def manifest_of(files: list[dict]) -> list[dict]:
     return [
         {"file_path": f["file_path"], "sha256": hashlib.sha256(f["file_text"].encode()).hexdigest()}

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from obsforge.cli import COMMANDS, EXIT_BAD_DATA, EXIT_CRASH, main
 from obsforge.plans import end_to_end
+from obsforge.plans.deliveries import delivered_lookups
 from obsforge.queries.cross_check import duckdb_sql
 from obsforge.queries.modelling import run_archive_to_model, write_run_audit
+from obsforge.schema import TABLE_COLUMNS
+from obsforge.sources.files import read_text_folder
 from obsforge.sources.releases import find_release, open_release
 from tests.builders import (
     archive_tables,
     fact,
+    frame,
     lookup_tables,
     manifest_of,
     numbered,
@@ -23,6 +29,7 @@ from tests.builders import (
     rows_of,
     star_tables,
     weather_document,
+    workbook,
     write_warehouse,
 )
 from tests.comparison import assert_same_table, run_duckdb
@@ -126,6 +133,18 @@ def test_the_stages_run_one_by_one_through_csv_and_delivered_files(spark, first_
     assert rows_of(COMMANDS["query_model"](spark, str(model), sql)) == [("night", 3)]
 
 
+def test_a_delivery_may_bring_its_calendar_as_a_workbook(spark, tmp_path):
+    days = [tuple(TABLE_COLUMNS["calendar_lookup"]), (date(2025, 1, 1), "Año Nuevo", True, False)]
+    files = {name: text.encode() for name, text in DELIVERY.items() if name != "calendar.csv"}
+    files["calendar.xlsx"] = workbook("calendar", days)
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    hashes = [hashlib.sha256(content).hexdigest() for content in files.values()]
+    manifest = frame(spark, file_path=list(files), sha256=hashes)
+    lookups = delivered_lookups(read_text_folder(spark, str(tmp_path)), manifest)
+    assert [rows_of(lookup.rows) for lookup in lookups if lookup.name == "calendar"] == [days[1:]]
+
+
 def test_the_audit_of_a_run_covers_every_stage_and_file(spark, first_run, tmp_path):
     assert run(spark, "audit_run", run=first_run / "output", output=tmp_path) == 0
     audit = open_release(spark, str(tmp_path))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import io
+import json
 from datetime import date
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from obsforge.commands import ingest_archive
 from obsforge.errors import DataQualityError
 from obsforge.plans.fetching import plan_requests, run_fetch
 from obsforge.sources import downloads
 from obsforge.sources.archive import Archive
 from obsforge.sources.responses import READERS
-from tests.builders import CITIES, rows_of, table
+from tests.builders import CITIES, rows_of, table, weather_document, write_warehouse
 
 
 @pytest.fixture
@@ -53,6 +55,18 @@ def test_answers_become_an_intact_archive_and_failures_are_listed(spark, request
         run_fetch(requests, strict=True, transport=transport)
 
 
+def test_every_fetch_adds_to_what_is_ingested(spark, requests, tmp_path):
+    tables, target = tmp_path / "tables", str(tmp_path / "archive")
+    write_warehouse(spark, tables, {"cities": CITIES})
+    weather = requests.where("source_name = 'weather'")
+    for hour in (0, 1):
+        answer = (200, json.dumps(weather_document({hour: 20})))
+        run_fetch(weather, target, transport=lambda _, answer=answer: answer)
+    ingested = ingest_archive(spark, str(tables), target, str(tmp_path / "star"), strict=True)
+    keys = rows_of(ingested["fact_weather_energy"], "city_id", "time_id")
+    assert keys == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_only_passing_troubles_are_retried(monkeypatch):
     def refusal(code: int) -> HTTPError:
         return HTTPError("https://a.example", code, "", None, io.BytesIO(b"no"))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -9,10 +10,12 @@ from obsforge.plans.archive_checks import require_faithful_replay
 from obsforge.plans.ingestion import ingested_star, run_extraction, run_ingestion
 from obsforge.queries.archive import ingest_weather_archive
 from obsforge.queries.cross_check import duckdb_sql
+from obsforge.sources.archive import archive_of_files
 from obsforge.sources.releases import open_release
 from tests.builders import (
     archive_tables,
     fact,
+    manifest_of,
     response,
     rows_of,
     star_tables,
@@ -89,6 +92,26 @@ def test_energy_depends_on_city_time_and_seed_alone(archive, release):
     assert energy(release) != energy(run_ingestion(alone, seed=7))
 
 
+def test_a_folder_of_json_files_ingests_like_the_table(spark, archive, release, tmp_path):
+    folder, index = tmp_path / "files", tmp_path / "index.json"
+    (folder / "weather").mkdir(parents=True)
+    lines = []
+    for file in (*RESPONSES, response("lost", "weather", weather_document({0: 5}))):
+        file = file | {"file_path": f"weather/{file['file_path']}.json"}
+        if "lost" not in file["file_path"]:
+            (folder / file["file_path"]).write_text(file["file_text"])
+        if "unlisted" not in file["file_path"]:
+            lines.append(file | manifest_of([file])[0] | {"file_text": None})
+    index.write_text("\n".join(json.dumps(line, default=str) for line in lines))
+    ingested = run_ingestion(archive_of_files(str(folder), str(index), archive.cities))
+    assert rows_of(ingested["fact_weather_energy"]) == rows_of(release["fact_weather_energy"])
+    assert rows_of(ingested["refused_files"], "file_path", "refusal") == [
+        ("weather/lost.json", "NOT_INTACT"),
+        ("weather/stranger.json", "UNKNOWN_CITY"),
+        ("weather/unlisted.json", "NOT_INTACT"),
+    ]
+
+
 def test_ingesting_generated_tables(spark, tables):
     hours = ingest_weather_archive(spark, tables)
     assert_same_table(hours.drop("energy_kwh"), run_duckdb(duckdb_sql("ingested_weather"), tables))

@@ -13,7 +13,7 @@ from obsforge.plans.deliveries import accepted_records, delivered_lookups, file_
 from obsforge.sources.layouts import LAYOUTS
 from obsforge.sources.lookup_files import read_record_folder, read_records
 from obsforge.sources.lookup_writers import write_lookup
-from tests.builders import lookup_tables, manifest_of, response, rows_of, table
+from tests.builders import lookup_tables, manifest_of, response, rows_of, table, workbook
 
 SOLAR_HEADER = "city,local_date,shortwave_radiation_sum_mj_m2,daylight_seconds,sunshine_seconds\n"
 CALENDAR_HEADER = "local_date,holiday_name,is_holiday,is_weekend\n"
@@ -92,6 +92,28 @@ def test_only_complete_xml_gives_records(spark):
     ]
 
 
+def test_workbooks_read_alike_in_both_date_systems(spark, tmp_path):
+    rows = [
+        ("is_weekend", "local_date", "holiday_name", "is_holiday"),
+        (False, date(2025, 1, 1), "Año <Nuevo>", True),
+        (),
+        (None, "2025-01-04", None, 1),
+    ]
+    files = {
+        "a.xlsx": workbook("calendar", rows),
+        "b.xlsx": workbook("calendar", rows, day_zero=date(1904, 1, 1)),
+        "cut.xlsx": workbook("calendar", rows)[:-30],
+        "other sheet.xlsx": workbook("notes", rows),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = rows_of(read_record_folder(spark, str(tmp_path), LAYOUTS["calendar"].as_workbook()))
+    assert [row[1:] for row in found] == 2 * [
+        (1, date(2025, 1, 1), "Año <Nuevo>", True, False),
+        (2, date(2025, 1, 4), None, None, None),
+    ]
+
+
 @pytest.mark.parametrize("name", ["geography", "solar", "municipalities", "thermal"])
 def test_a_lookup_written_as_many_files_reads_back(spark, tmp_path, name):
     layout = LAYOUTS[name]
