@@ -45,9 +45,8 @@ def plain_form(name: Column) -> Column:
     grouping on it.
     """
     bare = F.regexp_replace(_icu(_DECOMPOSE, trimmed(name)), _combining_marks(), "")
-    return F.when(name.rlike(r"\A[ -~]*+\z"), F.lower(F.trim(name))).when(
-        name.isNotNull(), _icu(_FOLD_CASE, bare)
-    )
+    unaccented = F.when(name.rlike(r"\A[ -~]*+\z"), F.trim(name)).otherwise(bare)
+    return F.when(name.isNotNull(), _icu(_FOLD_CASE, unaccented))
 
 
 def single_spaced(text: Column | str) -> Column:

@@ -23,13 +23,12 @@ def join_many_to_one(
     A table within the broadcast limit is broadcast, so `rows` is not shuffled. Beyond it, rows
     of the most frequent keys are salted by their `spread_by` id and only those keys' table rows
     are copied; the counts steer the plan and never change the result. Pass None for rows that
-    have no hot key, such as aggregates. A stream cannot be counted ahead, but there the trigger
-    size bounds each task.
+    have no hot key, such as aggregates.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if rows.isStreaming or spread_by is None:
+    if spread_by is None:
         return rows.join(table, keys, how)
 
     key_hash = F.xxhash64(*keys)

@@ -50,7 +50,8 @@ class Star:
     def join(self, tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
         """The wide rows with just `columns`, joining only the tables that these need.
 
-        Spark cannot drop an unused join by itself, as it does not know that the keys hold.
+        Spark cannot drop an unused join by itself, as it does not know that the keys hold. The
+        result is a lazy view, so skewed partitions are left to adaptive execution to split.
         """
         wide = tables[self.fact.name]
         lacking, needed = set(columns) - set(wide.columns), []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obsforge.functions.json_values import json_string
 from obsforge.functions.times import to_utc
 from obsforge.operators.constraints import require_no_rows
+from obsforge.operators.joins import join_many_to_one
 from obsforge.operators.reconcile import compare_by_key
 from obsforge.schema import COORDINATES, WEATHER_VALUES
 from obsforge.sources.archive import Archive, newest_weather_hours, usable, weather_entries
@@ -81,14 +82,10 @@ def hashed_responses(responses: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def source_addresses(responses: DataFrame, manifest: DataFrame) -> DataFrame:
     """The distinct source_url values that the manifest records for each source_name."""
-    return (
-        manifest.where("source_url IS NOT NULL")
-        .select("file_path", "source_url")
-        .distinct()
-        .join(responses.select("file_path", "source_name"), "file_path")
-        .select("source_name", "source_url")
-        .distinct()
-    )
+    listed = manifest.where("source_url IS NOT NULL").select("file_path", "source_url").distinct()
+    sources = responses.select("file_path", "source_name")
+    addresses = join_many_to_one(listed, sources, ["file_path"], "source_url", "inner")
+    return addresses.select("source_name", "source_url").distinct()
 
 
 def provenance_summary(responses: DataFrame, manifest: DataFrame) -> DataFrame:

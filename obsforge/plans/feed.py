@@ -66,29 +66,33 @@ def _with_values(rows: DataFrame) -> DataFrame:
     return rows.withColumns(numbers | {"synthetic_energy": flag}).withColumns(valid_numbers())
 
 
-def _with_key(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the local `observation_time` and `city`, the registered name with the same plain form.
-
-    A table's spellings are normalised once each. A stream's are not known ahead.
-    """
-
-    def named(spelled: DataFrame, spread_by: str | None, how: str) -> DataFrame:
-        register = cities.select(plain_form(F.col("city")).alias("_plain"), "city")
-        plain = spelled.withColumn("_plain", plain_form(F.col("city_cell")))
-        return join_many_to_one(plain, register, ["_plain"], spread_by, how).drop("_plain")
-
+def _with_time(rows: DataFrame) -> DataFrame:
     time = F.col("observation_time_cell")
     if dict(rows.dtypes)["observation_time_cell"] != "timestamp_ntz":
         time = parsing.to_local_time(time.cast("string"))
-    timed = rows.withColumn("observation_time", time)
-    if rows.isStreaming:
-        return named(timed, "row_id", "left")
-    known = stage(named(rows.select("city_cell").distinct(), None, "inner"), "spellings")
-    return join_many_to_one(timed, known, ["city_cell"], "row_id")
+    return rows.withColumn("observation_time", time)
+
+
+def _with_plain_city(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("city", plain_form(F.col("city_cell")))
+
+
+def registered(rows: DataFrame, cities: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The rows whose `city` is the plain form of a registered name, with that name in its place."""
+    register = cities.select(plain_form(F.col("city")).alias("_plain"), "city")
+    plain = rows.withColumnRenamed("city", "_plain")
+    return join_many_to_one(plain, register, ["_plain"], spread_by, "inner").select(*rows.columns)
+
+
+def _with_key(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the local time and the registered city. Each spelling is normalised only once."""
+    spellings = _with_plain_city(rows.select("city_cell").distinct())
+    known = stage(registered(spellings, cities), "spellings")
+    return join_many_to_one(_with_time(rows), known, ["city_cell"], "row_id")
 
 
 def type_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each reading column as its typed value if the cell is valid, else null; batch or stream.
+    """Each reading column as its typed value if the cell is valid, else null.
 
     `city` becomes the registered name. The original cells stay as `<column>_cell`, and numbers
     as `<column>_number` whether or not they are in range. Columns that a caller does not use
@@ -100,8 +104,13 @@ def type_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
     return _with_key(_with_values(_cells(raw)), cities)
 
 
+def type_arrivals(raw: DataFrame) -> DataFrame:
+    """`type_feed` without a join, for streams: `city` is a plain form until it is `registered`."""
+    return _with_plain_city(_with_time(_with_values(_cells(raw))))
+
+
 def marked_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
-    """`type_feed` of a table with `may_repeat`: only these rows can be repeats or in conflict.
+    """`type_feed` with `may_repeat`: only these rows can be repeats or in conflict.
 
     Finding them reads just the city and the time, and a filter on the mark spares the parsing
     of all other rows.

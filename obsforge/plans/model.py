@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from obsforge.functions.derived import SECONDS_PER_DAY, solar_units
 from obsforge.functions.text import first_name_where
+from obsforge.functions.times import calendar_fields
 from obsforge.operators.constraints import (
     ForeignKey,
     Unique,
@@ -240,5 +241,5 @@ def run_solar_day_split(hourly: DataFrame, target: Target = None) -> Release:
 
 def hours_with_solar(star: StoredStar, solar: Lookup) -> DataFrame:
     """The observations that have a solar row, each with its day's values."""
-    hours = star.timed_facts("local_date").join(star.city_attributes("city_key"), "city_id")
+    hours = star.observations("city_key").withColumns(calendar_fields("local_date"))
     return attach(hours, [solar]).where(solar.matched)

@@ -23,8 +23,7 @@ def ingest_weather_archive(
     """Load archived weather into a star, with synthetic energy, and return its hours."""
     archive = Warehouse(spark, tables).require(*ARCHIVE_TABLES).archive()
     star = ingested_star(run_ingestion(archive, output, strict, expected_rows))
-    hours = star.timed_facts().join(star.city_attributes(), "city_id")
-    return hours.select(*READING_KEY, *IDS, *WEATHER_VALUES, *ENERGY_COLUMNS)
+    return star.located_facts().select(*READING_KEY, *IDS, *WEATHER_VALUES, *ENERGY_COLUMNS)
 
 
 def verify_file_manifest(spark: SparkSession, tables: str) -> DataFrame:

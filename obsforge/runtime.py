@@ -93,8 +93,6 @@ def spread(frame: DataFrame, source: DataFrame, row_id: str) -> DataFrame:
 
     Such a table has too few row groups to be scanned in parallel. A large one is not shuffled.
     """
-    if frame.isStreaming:
-        return frame
     size, cores = estimated_bytes(source), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return frame.repartition(tasks, row_id) if tasks > 1 and size < cores * _SPLIT_BYTES else frame

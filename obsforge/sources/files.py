@@ -96,7 +96,7 @@ def with_intact(files: DataFrame, manifest: DataFrame) -> DataFrame:
     the hashes go to it without their texts, and only the paths that fail are joined back.
     """
     recorded, is_hashed = _recorded_hashes(manifest), "sha256" in files.columns
-    if not (is_hashed or files.isStreaming or fits_broadcast(recorded)):
+    if not (is_hashed or fits_broadcast(recorded)):
         verdicts = with_intact(file_hashes(files), manifest).select("file_path", "is_intact")
         failing = stage(verdicts.where("NOT is_intact"), "damaged")
         return files.join(failing, "file_path", "left").fillna(True, "is_intact")

@@ -46,10 +46,14 @@ class StoredStar:
         slots = slots.withColumns(calendar_fields(*fields))
         return join_many_to_one(self.facts, slots, ["time_id"], "source_row", "inner")
 
+    def located_facts(self, *city_columns: str) -> DataFrame:
+        """The `timed_facts` that have a city, with its name and further `city_columns`."""
+        cities = self.city_attributes(*city_columns)
+        return join_many_to_one(self.timed_facts(), cities, ["city_id"], "source_row", "inner")
+
     def observations(self, *city_columns: str) -> DataFrame:
         """Wide rows: each fact with its time, city name, coordinates and further `city_columns`."""
-        cities = self.city_attributes(*COORDINATES, *city_columns)
-        wide = join_many_to_one(self.timed_facts(), cities, ["city_id"], "source_row", "inner")
+        wide = self.located_facts(*COORDINATES, *city_columns)
         return wide.select(*OBSERVATION_COLUMNS, *city_columns)
 
     def orphans(self) -> DataFrame:

@@ -1,23 +1,26 @@
 """Jobs on the raw feed as it arrives. No result depends on arrival order or batch size.
 
 State is kept by streaming aggregations, which combine each batch map-side, so a city or reading
-that floods the feed does not flood one task.
+that floods the feed does not flood one task. Joins happen only inside a batch, where hot keys
+can be counted and salted.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.functions.numeric import all_filled
 from obsforge.functions.parsing import if_in_range
 from obsforge.functions.text import first_name_where
-from obsforge.functions.times import to_utc
+from obsforge.functions.times import calendar_fields, to_utc
 from obsforge.operators.joins import join_many_to_one
 from obsforge.operators.outliers import group_fences, outlier_side
 from obsforge.operators.reshape import fan_out, sql_text
 from obsforge.plans import feed
-from obsforge.runtime import scratch_folder
+from obsforge.runtime import scratch_folder, spread
 from obsforge.schema import MEASURES, RANGES, READING_COLUMNS, READING_KEY
 from obsforge.sources.releases import find_release, publishing
 from obsforge.sources.stored_star import StoredStar
@@ -25,6 +28,9 @@ from obsforge.streaming.runner import Output, StreamJob
 
 LATE_AFTER_SECONDS = 3600
 
+_ARRIVAL = ("row_id", "received_at", "route")
+_IS_ACCEPTED = "route IN ('NEEDS_IMPUTATION', 'VALID')"
+
 
 def first_arrivals(raw: DataFrame, folder: str | None = None) -> StreamJob:
     """Append each distinct reading to `readings` once, however often and late it is repeated.
@@ -40,11 +46,8 @@ def first_arrivals(raw: DataFrame, folder: str | None = None) -> StreamJob:
     return StreamJob(seen, {"readings": Output(lambda b: b.where("is_new").drop("is_new"))}, folder)
 
 
-def routing(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> StreamJob:
-    """Send each reading, typed, to `accepted`, or with its original text to `quarantine`.
-
-    Only rules that need no other row apply. `route` is the rule broken, NEEDS_IMPUTATION or VALID.
-    """
+def _routed(raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """Typed rows with their `route` and, unless it accepts them, their `delivered` cells."""
     route = first_name_where(
         {
             feed.INVALID_IDENTITY: ~feed.has_identity(),
@@ -53,24 +56,28 @@ def routing(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> Str
         },
         "VALID",
     )
-    is_accepted = F.col("route").isin("NEEDS_IMPUTATION", "VALID")
-    arrival = ("row_id", "received_at", "route")
-    routed = (
-        feed.type_feed(raw, cities)
+    delivered = F.when(~F.expr(_IS_ACCEPTED), F.struct(*feed.original_cells()))
+    return (
+        feed.type_feed(spread(raw, raw, "row_id"), cities)
         .withColumn("route", route)
-        .select(
-            *arrival,
-            *READING_COLUMNS,
-            F.when(~is_accepted, F.struct(*feed.original_cells())).alias("delivered"),
-        )
+        .select(*_ARRIVAL, *READING_COLUMNS, delivered.alias("delivered"))
     )
-    outputs = {
-        "accepted": Output(lambda batch: batch.where(is_accepted).drop("delivered")),
-        "quarantine": Output(
-            lambda batch: batch.where(~is_accepted).select(*arrival, *READING_KEY, "delivered")
-        ),
-    }
-    return StreamJob(routed, outputs, folder)
+
+
+def routing(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> StreamJob:
+    """Send each reading, typed, to `accepted`, or with its original text to `quarantine`.
+
+    Only rules that need no other row apply. `route` is the rule broken, NEEDS_IMPUTATION or VALID.
+    """
+
+    def accepted(batch: DataFrame) -> DataFrame:
+        return batch.where(_IS_ACCEPTED).drop("delivered")
+
+    def quarantined(batch: DataFrame) -> DataFrame:
+        return batch.where(f"NOT {_IS_ACCEPTED}").select(*_ARRIVAL, *READING_KEY, "delivered")
+
+    outputs = {"accepted": Output(accepted), "quarantine": Output(quarantined)}
+    return StreamJob(raw, outputs, folder, partial(_routed, cities=cities))
 
 
 def reading_states(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> StreamJob:
@@ -81,7 +88,7 @@ def reading_states(raw: DataFrame, cities: DataFrame, folder: str | None = None)
     version = F.struct(*(name for name in feed.VERSION_COLUMNS if name not in READING_KEY))
     agreed = F.when(F.min("version") == F.max("version"), F.min("version"))
     states = (
-        feed.identified(feed.type_feed(raw, cities))
+        feed.identified(feed.type_arrivals(raw))
         .withColumn("version", version)
         .groupBy(*READING_KEY)
         .agg(
@@ -97,14 +104,17 @@ def reading_states(raw: DataFrame, cities: DataFrame, folder: str | None = None)
             *(if_in_range(F.col(f"agreed.{m}_number"), *RANGES[m]).alias(m) for m in MEASURES),
         )
     )
-    return StreamJob(states, {"states": Output(key=READING_KEY)}, folder)
+    named = partial(feed.registered, cities=cities, spread_by="first_row_id")
+    return StreamJob(states, {"states": Output(named, READING_KEY)}, folder)
 
 
 def daily_summaries(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> StreamJob:
     """Keep weather figures per city and local date of observation up to date in `days`."""
     key = ("city", "local_date")
     days = (
-        feed.located_feed(raw, cities, "local_date")
+        feed.type_arrivals(raw)
+        .dropna(subset=READING_KEY)
+        .withColumns(calendar_fields("local_date"))
         .groupBy(*key)
         .agg(
             F.count("*").alias("readings"),
@@ -115,7 +125,7 @@ def daily_summaries(raw: DataFrame, cities: DataFrame, folder: str | None = None
             F.max("wind_speed_kmh").alias("max_wind_speed_kmh"),
         )
     )
-    return StreamJob(days, {"days": Output(key=key)}, folder)
+    return StreamJob(days, {"days": Output(partial(feed.registered, cities=cities), key)}, folder)
 
 
 def freshness(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> StreamJob:
@@ -124,7 +134,8 @@ def freshness(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> S
     whole_seconds = F.expr("(delay - pmod(delay, 1000000)) DIV 1000000")
     latest = F.max(F.struct("observation_time", "row_id"))
     status = (
-        feed.located_feed(raw, cities)
+        feed.type_arrivals(raw)
+        .dropna(subset=READING_KEY)
         .withColumn("delay", delay)
         .withColumn("delay", whole_seconds)
         .groupBy("city")
@@ -137,7 +148,8 @@ def freshness(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> S
             F.max("delay").alias("max_delay_seconds"),
         )
     )
-    return StreamJob(status, {"status": Output(key=("city",))}, folder)
+    named = partial(feed.registered, cities=cities)
+    return StreamJob(status, {"status": Output(named, ("city",))}, folder)
 
 
 def _fixed_fences(history: StoredStar, target: str) -> DataFrame:
@@ -147,7 +159,8 @@ def _fixed_fences(history: StoredStar, target: str) -> DataFrame:
     if release is None:
         with publishing(spark, target) as release:
             fences = group_fences(history.timed_facts(), ["city_id"], MEASURES)
-            release.write("fences", fences.join(history.city_attributes(), "city_id").drop("city_id"))
+            named = fences.join(history.city_attributes(), "city_id")
+            release.write("fences", named.drop("city_id"))
     return release["fences"]
 
 
@@ -155,12 +168,18 @@ def outlier_alerts(raw: DataFrame, history: StoredStar, folder: str | None = Non
     """Append to `alerts` each valid value outside the fences of its city's stored history."""
     folder = folder or str(scratch_folder(raw.sparkSession, "stream"))
     fences = _fixed_fences(history, f"{folder}/fences")
-    readings = feed.located_feed(raw, history.cities)
-    fenced = join_many_to_one(readings, fences, ["city"], "row_id", "inner")
-    values = [{"measure": sql_text(m), "reading": m, "direction": outlier_side(m)} for m in MEASURES]
-    alerts = (
-        fan_out(fenced, values, keep=["row_id", *READING_KEY])
-        .where("direction IS NOT NULL")
-        .select("row_id", "measure", *READING_KEY, "reading", "direction")
-    )
-    return StreamJob(alerts, {"alerts": Output()}, folder)
+    values = [
+        {"measure": sql_text(name), "reading": name, "direction": outlier_side(name)}
+        for name in MEASURES
+    ]
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        readings = feed.located_feed(batch, history.cities)
+        fenced = join_many_to_one(readings, fences, ["city"], "row_id", "inner")
+        return (
+            fan_out(fenced, values, keep=["row_id", *READING_KEY])
+            .where("direction IS NOT NULL")
+            .select("row_id", "measure", *READING_KEY, "reading", "direction")
+        )
+
+    return StreamJob(raw, {"alerts": Output(alerts)}, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,13 @@ def weather_ingestion(archive: Archive, folder: str | None = None) -> StreamJob:
 
     The newest response of an hour counts, not the last one to arrive.
     """
-    outputs = {
-        "hours": Output(lambda batch: newest_weather_hours(batch, "city"), READING_KEY, ENTRY_RECENCY),
-        "refused": Output(refused),
-    }
-    return StreamJob(archive.screened("weather"), outputs, folder)
+
+    def screened(responses: DataFrame) -> DataFrame:
+        return replace(archive, responses=responses).screened("weather")
+
+    hours = Output(partial(newest_weather_hours, city="city"), READING_KEY, ENTRY_RECENCY)
+    outputs = {"hours": hours, "refused": Output(refused)}
+    return StreamJob(archive.responses, outputs, folder, screened)
 
 
 def fact_enrichment(
@@ -35,10 +38,11 @@ def fact_enrichment(
 
     Fails before starting if a dimension or lookup has a null or repeated key.
     """
-    concurrently(star.cities.sparkSession, star.require_dimension_keys, lambda: require_usable(lookups))
+    spark = star.cities.sparkSession
+    concurrently(spark, star.require_dimension_keys, lambda: require_usable(lookups))
 
     def enriched(facts: DataFrame) -> DataFrame:
-        return enrich(replace(star, facts=facts).observations("city_key"), lookups)
+        return enrich(replace(star, facts=facts).spread().observations("city_key"), lookups)
 
     def orphans(facts: DataFrame) -> DataFrame:
         return replace(star, facts=facts).orphans()

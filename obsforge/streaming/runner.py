@@ -7,13 +7,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsforge.operators.ordering import newest_per_key
-from obsforge.runtime import job_scratch, scratch_folder
+from obsforge.runtime import job_scratch, scratch_folder, stage
 from obsforge.sources.versioned_table import VersionedTable
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _STATE = "org.apache.spark.sql.execution.streaming.state"
 
 # No row is ever too late, so there is no watermark and state only grows. RocksDB keeps it off
@@ -34,7 +35,7 @@ class Output:
     rows; older ones are set aside on reading and dropped when the table's folders are folded.
     """
 
-    select: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    select: Transform = lambda batch: batch
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ("batch_id",)
 
@@ -60,13 +61,21 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 class StreamJob:
     """A streaming DataFrame and its output tables, kept with their checkpoint under `folder`.
 
-    After a stop, Spark runs the unfinished batch again with the same input and id. Each table
-    records the last id that it took, so every batch lands in every table exactly once.
+    `prepare` is applied to each batch once, before the outputs select from it. After a stop,
+    Spark runs the unfinished batch again with the same input and id. Each table records the last
+    id that it took, so every batch lands in every table exactly once.
     """
 
-    def __init__(self, rows: DataFrame, outputs: Mapping[str, Output], folder: str | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        outputs: Mapping[str, Output],
+        folder: str | None = None,
+        prepare: Transform = lambda batch: batch,
+    ):
         self.rows = rows
         self.outputs = outputs
+        self.prepare = prepare
         self.spark = rows.sparkSession
         self.folder = folder or str(scratch_folder(self.spark, "stream"))
 
@@ -92,7 +101,7 @@ class StreamJob:
         """The current rows of an output table. A single folder never holds a key twice."""
         table, output = self.table(name), self.outputs[name]
         if not table.exists():
-            return output.select(self.spark.createDataFrame([], self.rows.schema))
+            return output.select(self.prepare(self.spark.createDataFrame([], self.rows.schema)))
         rows = table.read()
         return (output.current(rows) if len(table.folders) > 1 else rows).drop("batch_id")
 
@@ -105,13 +114,12 @@ class StreamJob:
         if not due:
             # Spark advances its state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-        if len(due) > 1:
-            batch.persist()
-        try:
-            with job_scratch(self.spark):
-                for name in due:
-                    output = self.outputs[name]
-                    rows = output.select(batch).selectExpr("*", f"{batch_id}L AS batch_id")
-                    tables[name].append(rows, {"batch_id": batch_id}, output.current)
-        finally:
-            batch.unpersist()
+            return
+        with job_scratch(self.spark):
+            prepared = self.prepare(batch)
+            if len(due) > 1:
+                prepared = stage(prepared, "batch")
+            for name in due:
+                output = self.outputs[name]
+                rows = output.select(prepared).selectExpr("*", f"{batch_id}L AS batch_id")
+                tables[name].append(rows, {"batch_id": batch_id}, output.current)
