@@ -59,7 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
-        command = choices.add_parser(name, help=description.splitlines()[0], description=description)
+        command = choices.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         signature = inspect.signature(function)
         for parameter in list(signature.parameters.values())[1:]:
             option = "--" + parameter.name.replace("_", "-")

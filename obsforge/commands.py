@@ -146,13 +146,15 @@ def enrich_base(
 
 
 def verify_enrichment(spark: SparkSession, enrichment: str, base: str, output: str) -> Release:
-    """Audit a published enrichment against its base, publish the verdict, and fail on violations."""
+    """Audit a published enrichment against its base; publish the verdict and fail on violations."""
     verification = run_verification(open_release(spark, enrichment), _base(spark, base), output)
     require_passed(verification)
     return verification
 
 
-def publish_model(spark: SparkSession, enrichment: str, output: str, strict: bool = False) -> Release:
+def publish_model(
+    spark: SparkSession, enrichment: str, output: str, strict: bool = False
+) -> Release:
     """Publish the star model of a published enrichment."""
     return run_model(open_release(spark, enrichment)["enriched"], output, strict)
 
@@ -165,7 +167,9 @@ def query_model(spark: SparkSession, model: str, sql: str) -> DataFrame:
 
 def audit_run(spark: SparkSession, run: str, output: str) -> Release:
     """Publish the audit documents of the stages that run_archive_to_model left under `run`."""
-    return run_audit({name: open_release(spark, f"{run}/{name}") for name in COMPARED_TABLES}, output)
+    return run_audit(
+        {name: open_release(spark, f"{run}/{name}") for name in COMPARED_TABLES}, output
+    )
 
 
 def gate_files(spark: SparkSession, folder: str, hashes: str) -> None:

@@ -50,7 +50,8 @@ def if_finite(value: Column, signed_zero: bool = False) -> Column:
 
 def as_id(number: Column) -> Column:
     """`number` as a bigint if it is whole, positive and exactly representable."""
-    return F.when((number > 0) & (number < _ID_LIMIT) & (number % 1 == 0), number.try_cast("bigint"))
+    is_id = (number > 0) & (number < _ID_LIMIT) & (number % 1 == 0)
+    return F.when(is_id, number.try_cast("bigint"))
 
 
 def to_whole_number(text: Column) -> Column:

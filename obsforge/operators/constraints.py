@@ -119,7 +119,9 @@ def _outcome(rule: Rule, checked: str, violations: str) -> dict[str, str]:
 
 
 def _check_outcomes(frame: DataFrame, rules: list[Check]) -> DataFrame:
-    return fan_out(frame, [_outcome(r, "count(*)", f"count_if(NOT ({r.condition}))") for r in rules])
+    return fan_out(
+        frame, [_outcome(r, "count(*)", f"count_if(NOT ({r.condition}))") for r in rules]
+    )
 
 
 def _unique_outcome(frame: DataFrame, rule: Unique) -> DataFrame:

@@ -113,7 +113,7 @@ def key_coverage(key_counts: DataFrame, lookups: Sequence[Lookup], weight: str)
 
 
 def join_audit(coverage: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Sum `key_coverage` up to one row per lookup: what a left join to it keeps, finds and lacks."""
+    """`key_coverage` as one row per lookup: what a left join to it keeps, finds and lacks."""
 
     def audit(lookup: Lookup) -> dict[str, str]:
         name = sql_text(lookup.table)

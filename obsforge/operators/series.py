@@ -19,7 +19,8 @@ def missing_runs(present: DataFrame, series: DataFrame, position: str, length: i
         places = f"filter(sequence(0, 63), bit -> getbit({bits}, bit) = 1)"
         return f"transform({places}, bit -> block * 64 + bit)"
 
-    starts, ends = marked("mask & ~shiftleft(mask, 1)"), marked("mask & ~shiftrightunsigned(mask, 1)")
+    starts = marked("mask & ~shiftleft(mask, 1)")
+    ends = marked("mask & ~shiftrightunsigned(mask, 1)")
     runs = (
         present.groupBy(*keys, F.shiftright(position, 6).alias("block"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int({position} % 64))) AS mask"))

@@ -150,7 +150,9 @@ def load_by_day_type(star: StoredStar, calendar: Lookup) -> DataFrame:
     city_total = F.sum("total_energy_kwh").over(Window.partitionBy("city_id"))
     return (
         attach(star.timed_facts("local_date", "hour"), [calendar], "source_row")
-        .groupBy("city_id", day_type.alias("day_type"), day_period(F.col("hour")).alias("day_period"))
+        .groupBy(
+            "city_id", day_type.alias("day_type"), day_period(F.col("hour")).alias("day_period")
+        )
         .agg(*_figures(*figures, "total_energy_kwh"))
         .withColumn("energy_share", F.try_divide("total_energy_kwh", city_total))
         .join(star.city_attributes(), "city_id")
@@ -161,11 +163,12 @@ def load_by_day_type(star: StoredStar, calendar: Lookup) -> DataFrame:
 def department_degree_hours(star: StoredStar, municipalities: Lookup, thermal: Lookup) -> DataFrame:
     """Degrees above and below the reference temperature, and energy, per department and month."""
     context = attach(star.city_attributes("city_key"), [municipalities, thermal]).selectExpr(
-        "city_id", "coalesce(department_code, 'UNKNOWN') AS department_code", "reference_temperature_c"
-    )
-    hours = join_many_to_one(
-        star.timed_facts("year", "month"), stage(context, "cities"), ["city_id"], "source_row", "inner"
+        "city_id",
+        "coalesce(department_code, 'UNKNOWN') AS department_code",
+        "reference_temperature_c",
     )
+    facts = star.timed_facts("year", "month")
+    hours = join_many_to_one(facts, stage(context, "cities"), ["city_id"], "source_row", "inner")
     return (
         hours.withColumns(reference_degrees())
         .groupBy("department_code", "year", "month")
@@ -256,7 +259,8 @@ def peak_hours(star: StoredStar, calendar: Lookup, top: int = 5) -> DataFrame:
 
 def _headline(cities: DataFrame, hours: DataFrame) -> DataFrame:
     """One row of overall figures from the per-city and per-hour reports."""
-    leader = "min(if(city IS NULL, NULL, struct(-round(total_energy_kwh, 2), city, total_energy_kwh)))"
+    standing = "struct(-round(total_energy_kwh, 2), city, total_energy_kwh)"
+    leader = f"min(if(city IS NULL, NULL, {standing}))"
     top_hour = hours.where("energy_rank = 1").selectExpr("hour", "avg_energy_kwh AS hour_energy")
     return union_all([cities, top_hour]).selectExpr(
         "coalesce(sum(hours), 0) AS observations",
@@ -274,7 +278,10 @@ def _for_reading(report: DataFrame, *columns: str) -> DataFrame:
     """The columns with figures at two decimals, and a correlation at four."""
     doubles = {name for name, data_type in report.dtypes if data_type == "double"}
     return report.select(
-        *(F.round(c, 4 if c == "correlation" else 2).alias(c) if c in doubles else c for c in columns)
+        *(
+            F.round(c, 4 if c == "correlation" else 2).alias(c) if c in doubles else c
+            for c in columns
+        )
     )
 
 
@@ -283,7 +290,10 @@ def run_reports(star: StoredStar, target: Target = None) -> Release:
     spark = star.facts.sparkSession
     with publishing(spark, target) as release:
         monthly = _for_reading(
-            city_months(star).orderBy(*CITY_MONTH), *CITY_MONTH, "avg_temperature_c", "total_energy_kwh"
+            city_months(star).orderBy(*CITY_MONTH),
+            *CITY_MONTH,
+            "avg_temperature_c",
+            "total_energy_kwh",
         )
         cities, hours, _ = concurrently(
             spark,

@@ -18,7 +18,7 @@ from obsforge.sources.stored_star import StoredStar
 
 
 def weather_verdicts(archive: Archive) -> DataFrame:
-    """Each weather response's status, its hours if it is OK, and any hourly fields not asked for."""
+    """Each weather response's status, its hours if it is OK, and any fields not asked for."""
     hourly = F.get_json_object("file_text", "$.hourly")
     found = F.when(F.col("document.hourly").isNotNull(), F.json_object_keys(hourly))
     extra = F.array_sort(F.array_except(found, F.lit(["time", *WEATHER_FIELDS])))

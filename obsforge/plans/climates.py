@@ -80,7 +80,7 @@ def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, in
 
 
 def _numbered(labelled: DataFrame) -> DataFrame:
-    """Add `cluster_id`, by each cluster's smallest city, and the `distances` to all cluster means."""
+    """Add `cluster_id`, by each cluster's smallest city, and the `distances` to all their means."""
     axes = range(len(CLIMATE_COLUMNS))
     centre = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
     clusters = labelled.groupBy("label").agg(F.min("city").alias("city"), centre.alias("mean"))

@@ -81,7 +81,7 @@ class _Run:
 def city_ledger(
     ingestion: Release, cleaning: Release, enrichment: Release, model: Release
 ) -> DataFrame:
-    """Per city, what became of its ingested rows. Each figure is counted in its own stage's table."""
+    """Per city, what became of its ingested rows, each figure counted in its own stage's table."""
 
     def published(table: str, *columns: str) -> DataFrame:
         cities = model["dim_city"].select("city_id", "city")
@@ -110,7 +110,10 @@ def city_ledger(
 
 
 def run_end_to_end(
-    warehouse: Warehouse, output: str | None = None, approved: str | None = None, strict: bool = False
+    warehouse: Warehouse,
+    output: str | None = None,
+    approved: str | None = None,
+    strict: bool = False,
 ) -> dict[str, Release]:
     """Publish ingestion, cleaning, enrichment, model and summary, each under `output/<stage>`.
 
@@ -138,8 +141,8 @@ def run_end_to_end(
     def model_and_ledger(release: Release) -> None:
         run_model(enrichment["enriched"], release, strict)
         ledger = release.write("city_ledger", city_ledger(ingestion, cleaning, enrichment, release))
-        unbalanced = ledger.where("ingested_rows <> rejected_rows + incomplete_rows + published_rows")
-        require_no_rows(unbalanced, "Ingested rows are not accounted for")
+        is_unbalanced = "ingested_rows <> rejected_rows + incomplete_rows + published_rows"
+        require_no_rows(ledger.where(is_unbalanced), "Ingested rows are not accounted for")
 
     stages = {
         "ingestion": ingestion,
@@ -147,16 +150,12 @@ def run_end_to_end(
         "enrichment": enrichment,
         "model": run.stage("model", model_and_ledger),
     }
+    reports = {
+        name: {"folder": str(release.folder), **release.notes, "report": release.report()}
+        for name, release in stages.items()
+    }
     with publishing(spark, f"{output}/summary") as summary:
         summary.write_report(
-            {
-                "status": "PASS",
-                **identity,
-                "approved": approved,
-                "stages": {
-                    name: {"folder": str(release.folder), **release.notes, "report": release.report()}
-                    for name, release in stages.items()
-                },
-            }
+            {"status": "PASS", **identity, "approved": approved, "stages": reports}
         )
     return stages | {"summary": summary}

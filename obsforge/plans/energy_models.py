@@ -94,7 +94,8 @@ def _features(scales: dict[str, dict[str, float]]) -> Column:
     ]
     bends = (f"greatest(0, {scores[0]} - ({knot}D))" for knot in _TEMPERATURE_KNOTS)
     hours = (f"double(hour = {hour})" for hour in range(1, 24))
-    return array_to_vector(F.expr(f"array({', '.join([*scores, *bends, *hours])})")).alias("features")
+    features = F.array(*map(F.expr, (*scores, *bends, *hours)))
+    return array_to_vector(features).alias("features")
 
 
 def _kwh(log_load: str) -> Column:
@@ -121,7 +122,9 @@ def _write_test_report(release: Release, scored: DataFrame, estimate: str, basel
         f"avg(abs({estimate} - energy_kwh)) AS model_mae_kwh",
         f"avg(abs({baseline} - energy_kwh)) AS baseline_mae_kwh",
     )
-    release.write_report({**errors.first().asDict(), "baseline": baseline, "synthetic_energy": True})
+    release.write_report(
+        {**errors.first().asDict(), "baseline": baseline, "synthetic_energy": True}
+    )
 
 
 def run_energy_prediction(
@@ -156,7 +159,8 @@ def run_energy_prediction(
             lambda: fitted.save(release.folder / "model"),
         )
 
-        scored = LoadModel.load(release.folder / "model").with_estimate(rows.where(~_before(test_from)))
+        saved = LoadModel.load(release.folder / "model")
+        scored = saved.with_estimate(rows.where(~_before(test_from)))
         predictions = join_many_to_one(scored, levels, ["city_id"], "source_row").select(
             "source_row",
             *READING_KEY,
@@ -227,8 +231,9 @@ def temperature_response(
     def moments(period: str) -> Column:
         x, y = f"if(is_{period}, x, NULL)", f"if(is_{period}, energy_kwh, NULL)"
         return F.expr(
-            f"""struct(count({x}) AS rows, avg({x}) AS x, avg({y}) AS y, max({x}) - min({x}) AS span,
-            var_pop({x}) AS xx, covar_pop({x}, {y}) AS xy, var_pop({y}) AS yy) AS {period}"""
+            f"""struct(count({x}) AS rows, avg({x}) AS x, avg({y}) AS y,
+            max({x}) - min({x}) AS span, var_pop({x}) AS xx,
+            covar_pop({x}, {y}) AS xy, var_pop({y}) AS yy) AS {period}"""
         )
 
     references = (
@@ -236,9 +241,8 @@ def temperature_response(
         .where("reference_temperature_c IS NOT NULL")
         .select("city_id", "city", "reference_temperature_c")
     )
-    rows = join_many_to_one(
-        star.timed_facts("local_date"), stage(references, "cities"), ["city_id"], "source_row", "inner"
-    )
+    facts = star.timed_facts("local_date")
+    rows = join_many_to_one(facts, stage(references, "cities"), ["city_id"], "source_row", "inner")
     spread = "greatest(0, test.yy - 2 * slope * test.xy + slope * slope * test.xx)"
     bias = "test.y - intercept_kwh - slope * test.x"
     return (

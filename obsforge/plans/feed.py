@@ -189,7 +189,9 @@ def city_spellings(raw: DataFrame, cities: DataFrame) -> DataFrame:
     The feed is counted first, so each spelling is normalised once.
     """
     register = cities.select(plain_form(F.col("city")).alias("plain"), "city")
-    by_key = register.select(single_spaced("plain").alias("city_key"), F.col("city").alias("key_city"))
+    by_key = register.select(
+        single_spaced("plain").alias("city_key"), F.col("city").alias("key_city")
+    )
     return (
         raw.where("city IS NOT NULL")
         .groupBy(F.col("city").alias("spelling"))

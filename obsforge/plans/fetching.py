@@ -60,12 +60,16 @@ def plan_requests(
                 url, subjects = F.concat_ws("/", F.lit(endpoint), "id", F.lit(COUNTRY_CODE)), years
             case "municipalities":
                 wanted = F.format_string("MPIO_CDPMP='%s'", "municipality_code")
-                url = _url(endpoint, where=wanted, outFields=",".join(MUNICIPALITY_FIELDS), f="json")
+                url = _url(
+                    endpoint, where=wanted, outFields=",".join(MUNICIPALITY_FIELDS), f="json"
+                )
                 subjects = cities.select("municipality_code").distinct()
             case _:
                 raise ValueError(f"There is no service named {service}")
         asked_for = (c for c in ("city_id", "start_date", "end_date") if c in subjects.columns)
-        return subjects.select(F.lit(service).alias("source_name"), *asked_for, url.alias("source_url"))
+        return subjects.select(
+            F.lit(service).alias("source_name"), *asked_for, url.alias("source_url")
+        )
 
     shape = cities.limit(0).select("city_id").withColumns(period)
     return union_all([shape, *(requests(service, url) for service, url in endpoints.items())])

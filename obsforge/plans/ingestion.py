@@ -120,7 +120,9 @@ def run_ingestion(
 
 
 def ingested_star(ingestion: Release) -> StoredStar:
-    return StoredStar(ingestion["fact_weather_energy"], ingestion["dim_city"], ingestion["dim_time"])
+    return StoredStar(
+        ingestion["fact_weather_energy"], ingestion["dim_city"], ingestion["dim_time"]
+    )
 
 
 def as_feed(star: StoredStar) -> DataFrame:

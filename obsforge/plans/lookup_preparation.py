@@ -20,7 +20,14 @@ from obsforge.operators.reconcile import require_same_rows
 from obsforge.operators.reshape import fan_out, sql_text
 from obsforge.plans.archive_checks import source_addresses
 from obsforge.runtime import concurrently, stage
-from obsforge.sources.archive import RECENCY, Archive, entry_rows, newest_solar_days, refused, usable
+from obsforge.sources.archive import (
+    RECENCY,
+    Archive,
+    entry_rows,
+    newest_solar_days,
+    refused,
+    usable,
+)
 from obsforge.sources.layouts import LAYOUTS, Layout, hour_bands
 from obsforge.sources.lookup_files import read_record_folder
 from obsforge.sources.lookup_writers import as_deliverable, write_lookup
@@ -42,17 +49,19 @@ def city_geography(geocoding: DataFrame, cities: DataFrame) -> DataFrame:
     newest = newest_per_key(usable(geocoding), ["city"], RECENCY)
     names = ("place_name", "city", "alt_name")
     distance = F.expr("pow(place_latitude - latitude, 2) + pow(place_longitude - longitude, 2)")
-    places = entry_rows(newest, keep_empty=True).withColumns(
-        {f"plain_{name}": plain_form(F.col(name)) for name in names} | {"squared_distance": distance}
-    )
+    plain = {f"plain_{name}": plain_form(F.col(name)) for name in names}
+    places = entry_rows(newest, keep_empty=True).withColumns(plain | {"squared_distance": distance})
     is_candidate = (
         (F.col("country_code") == COUNTRY_CODE)
         & F.col("feature_code").isin(*TOWN_FEATURE_CODES)
-        & F.expr("squared_distance IS NOT NULL AND plain_place_name IN (plain_city, plain_alt_name)")
+        & F.isnotnull("squared_distance")
+        & F.expr("plain_place_name IN (plain_city, plain_alt_name)")
     )
     payload = LAYOUTS["geography"].payload
     candidate = F.when(is_candidate, F.struct("squared_distance", "entry_no", *payload))
-    nearest = places.groupBy("city").agg(F.min(candidate).alias("place"), F.count("*").alias("seen"))
+    nearest = places.groupBy("city").agg(
+        F.min(candidate).alias("place"), F.count("*").alias("seen")
+    )
     status = first_name_where(
         {
             "NO_RESPONSE": F.isnull("seen"),

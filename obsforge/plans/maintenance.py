@@ -57,7 +57,8 @@ def month_summary(table: VersionedTable) -> DataFrame:
 def _in_months_of(rows: DataFrame) -> Column:
     """A partition filter for the months that `rows` touches."""
     month_number = F.expr("year * 12 + month")
-    return month_number.isin([number for (number,) in rows.select(month_number).distinct().collect()])
+    touched = rows.select(month_number).distinct().collect()
+    return month_number.isin([number for (number,) in touched])
 
 
 def _merge(
@@ -92,7 +93,9 @@ def _merge(
 
     with job_scratch(spark):
         changes, _ = concurrently(
-            spark, lambda: stage(incoming.select(*key, *values).withColumns(months), "incoming"), create
+            spark,
+            lambda: stage(incoming.select(*key, *values).withColumns(months), "incoming"),
+            create,
         )
         is_touched = _in_months_of(changes)
         merged = merge_rows(table.read().where(is_touched), changes, [*key, *MONTH], values)

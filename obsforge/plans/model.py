@@ -1,4 +1,4 @@
-"""The published model: four dimensions, a daily and an hourly fact, and the view that joins them."""
+"""The published model: four dimensions, a daily and an hourly fact, and the view over them."""
 
 from __future__ import annotations
 
@@ -204,7 +204,10 @@ def city_month_totals(model: Release) -> DataFrame:
         model[FACT_SOLAR_DAY.name]
         .join(model[DIM_DATE.name], "local_date")
         .groupBy(*month)
-        .agg(F.count("*").alias("solar_days"), F.sum("radiation_kwh_m2_day").alias("radiation_kwh_m2"))
+        .agg(
+            F.count("*").alias("solar_days"),
+            F.sum("radiation_kwh_m2_day").alias("radiation_kwh_m2"),
+        )
     )
     names = model[DIM_CITY.name].select("city_id", "city")
     return names.join(hourly.join(daily, list(month)), "city_id").drop("city_id")

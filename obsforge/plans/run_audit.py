@@ -44,7 +44,10 @@ def _output_digests(hashes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
         .unpivot(["stage", "output"], ["files", "bytes"], "figure", "value")
         .selectExpr(
-            "stage", "'outputs' AS section", "output || '.' || figure AS item", "string(value) AS value"
+            "stage",
+            "'outputs' AS section",
+            "output || '.' || figure AS item",
+            "string(value) AS value",
         )
     )
 

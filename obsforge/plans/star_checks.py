@@ -55,7 +55,9 @@ def key_report(
     ).withColumn("is_valid", F.expr("distinct_keys = row_count"))
 
 
-def constraint_report(tables: Tables, rules: Mapping[str, Sequence[Rule]] = MODEL_RULES) -> DataFrame:
+def constraint_report(
+    tables: Tables, rules: Mapping[str, Sequence[Rule]] = MODEL_RULES
+) -> DataFrame:
     """The `violation_report` of each table's rules."""
     return union_all(violation_report(tables[name], own, tables) for name, own in rules.items())
 

@@ -30,7 +30,8 @@ def verify_file_manifest(spark: SparkSession, tables: str) -> DataFrame:
     """Check every archived and delivered file against its hash; find unlisted and lost files."""
     warehouse = Warehouse(spark, tables)
     archived, delivered = (
-        warehouse[name].select("file_path", "file_text") for name in ("api_responses", "lookup_files")
+        warehouse[name].select("file_path", "file_text")
+        for name in ("api_responses", "lookup_files")
     )
     return manifest_status(archived.unionByName(delivered), warehouse["file_manifest"])
 
@@ -77,7 +78,8 @@ def prepare_lookup_sources(
 ) -> DataFrame:
     """Write all six lookups in their delivery formats and return their manifest."""
     archive = Warehouse(spark, tables).require(*ARCHIVE_TABLES).archive()
-    return run_lookup_preparation(archive, output, strict=strict)["manifest"].drop("keys", "columns")
+    prepared = run_lookup_preparation(archive, output, strict=strict)
+    return prepared["manifest"].drop("keys", "columns")
 
 
 def _prepare(spark: SparkSession, tables: str, output: str | None, name: str) -> DataFrame:
@@ -85,7 +87,9 @@ def _prepare(spark: SparkSession, tables: str, output: str | None, name: str) ->
     return run_lookup_preparation(archive, output, [name])[f"{name}_findings"]
 
 
-def prepare_city_geography(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def prepare_city_geography(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Write the geography lookup; return each city's nearest namesake town, or why it has none."""
     return _prepare(spark, tables, output, "geography")
 
@@ -102,6 +106,8 @@ def prepare_solar_days(spark: SparkSession, tables: str, output: str | None = No
     return _prepare(spark, tables, output, "solar")
 
 
-def prepare_municipalities(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def prepare_municipalities(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Write the municipality lookup; return each city's registry record, if one is found."""
     return _prepare(spark, tables, output, "municipalities")

@@ -18,9 +18,8 @@ _SPACE = r"[\s\p{Z}\x0B\x85]"
 _ASCII = "".join(map(chr, range(0x28, 0x7F)))
 _FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
 _TRIM = f"regexp_replace(@@, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
-_PLAIN = (
-    f"replace(lower(strip_accents(translate({_TRIM}, '\xa0{_FULL_WIDTH}', ' {_ASCII}'))), 'ß', 'ss')"
-)
+_NARROW = f"translate({_TRIM}, '\xa0{_FULL_WIDTH}', ' {_ASCII}')"
+_PLAIN = f"replace(lower(strip_accents({_NARROW})), 'ß', 'ss')"
 _EXPRESSIONS = {
     "trim": _TRIM,
     "plain": _PLAIN,

@@ -40,7 +40,7 @@ def flag_outlier_facts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def standardize_measures(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Publish each city's scales; return the feed's measures on scales that compare across cities."""
+    """Publish each city's scales; return the feed's measures made comparable across cities."""
     return run_standardization(*Warehouse(spark, tables).feed(), output)["standardized"]
 
 

@@ -104,7 +104,9 @@ def _json_cells(files: DataFrame, layout: Layout) -> DataFrame:
     return (
         with_document(files, "array<variant>")
         .selectExpr("file_path", f"{objects} AS objects")
-        .selectExpr("*", "objects IS NOT NULL AS is_readable", f"{' AND '.join(named)} AS has_columns")
+        .selectExpr(
+            "*", "objects IS NOT NULL AS is_readable", f"{' AND '.join(named)} AS has_columns"
+        )
         .selectExpr("*", "posexplode_outer(objects) AS (position, record)")
         .select("file_path", "is_readable", "has_columns", "position", *cells)
     )

@@ -83,7 +83,9 @@ class VersionedTable:
                 lambda: release.write("file_hashes", file_hashes(files), "json"),
                 self.read().count,
             )
-            release.write_report({"version": self._log.version, "row_count": row_count, **self.notes})
+            release.write_report(
+                {"version": self._log.version, "row_count": row_count, **self.notes}
+            )
         return release
 
     def _write(self, rows: DataFrame, inspect: Inspection | None) -> tuple[list[str], dict]:

@@ -41,7 +41,9 @@ def frame(spark: SparkSession, **columns) -> DataFrame:
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in TABLE_COLUMNS[name].items()])
+    schema = pa.schema(
+        [(column, _ARROW_TYPES[kind]) for column, kind in TABLE_COLUMNS[name].items()]
+    )
     return pa.Table.from_pylist(rows, schema)
 
 
@@ -106,7 +108,9 @@ def fact(city_id: int, hour: int, **changes) -> dict:
 
 
 def time_slots(hours: int, first: datetime = NEW_YEAR) -> list[dict]:
-    return [{"time_id": h + 1, "observation_time": first + timedelta(hours=h)} for h in range(hours)]
+    return [
+        {"time_id": h + 1, "observation_time": first + timedelta(hours=h)} for h in range(hours)
+    ]
 
 
 def lookup_tables() -> dict[str, list[dict]]:
@@ -119,7 +123,9 @@ def lookup_tables() -> dict[str, list[dict]]:
         "department_name": "Costa",
         "divipola_year": 2025,
     }
-    sun = {"shortwave_radiation_sum_mj_m2": 7.2, "daylight_seconds": 43200, "sunshine_seconds": 10800}
+    sun = {
+        "shortwave_radiation_sum_mj_m2": 7.2, "daylight_seconds": 43200, "sunshine_seconds": 10800
+    }
     return {
         "geography_lookup": [
             {"city": name, "country_code": "CO", "geoname_id": 7, "elevation_m": 1495.0}
@@ -131,10 +137,17 @@ def lookup_tables() -> dict[str, list[dict]]:
             for name in names
         ],
         "calendar_lookup": [
-            {"local_date": day, "holiday_name": name, "is_holiday": day.day == 1, "is_weekend": False}
+            {
+                "local_date": day,
+                "holiday_name": name,
+                "is_holiday": day.day == 1,
+                "is_weekend": False,
+            }
             for day, name in zip(days, ("Año Nuevo", "No festivo"))
         ],
-        "solar_lookup": [{"city": name, "local_date": day, **sun} for name in names for day in days],
+        "solar_lookup": [
+            {"city": name, "local_date": day, **sun} for name in names for day in days
+        ],
     }
 
 

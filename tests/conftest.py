@@ -6,6 +6,9 @@ import pytest
 
 from obsforge.session import build_session
 
+# On tables this small, the JVM's optimising compiler costs more time than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +22,7 @@ def spark():
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -41,7 +41,8 @@ WEATHER = weather_document(
 # A made-up delivery of the six lookup files.
 DELIVERY = {
     "geography.json": '[{"city":"Villa Añil","country_code":"CO","geoname_id":7,"elevation_m":9}]',
-    "calendar.csv": "local_date,holiday_name,is_holiday,is_weekend\n2025-01-01,Año Nuevo,True,False",
+    "calendar.csv": "local_date,holiday_name,is_holiday,is_weekend\n"
+    "2025-01-01,Año Nuevo,True,False",
     "solar.csv": "city,local_date,shortwave_radiation_sum_mj_m2,daylight_seconds,sunshine_seconds\n"
     "villa anil,2025-01-01,7.2,43200,10800",
     "municipalities.html": "<table id=divipola><tr><th>city<th>municipality_code"
@@ -59,7 +60,9 @@ def run(spark, command: str, **options) -> int:
 
 
 def write_inputs(spark, folder: Path, weather: dict = WEATHER) -> Path:
-    write_warehouse(spark, folder, archive_tables([response("w", "weather", weather)]) | lookup_tables())
+    write_warehouse(
+        spark, folder, archive_tables([response("w", "weather", weather)]) | lookup_tables()
+    )
     return folder
 
 
@@ -104,7 +107,9 @@ def test_a_run_that_differs_from_the_approved_one_publishes_nothing(spark, first
 
 def test_inputs_that_change_during_a_run_stop_it(spark, tmp_path, monkeypatch, capsys):
     tables = write_inputs(spark, tmp_path)
-    monkeypatch.setattr(end_to_end, "run_ingestion", lambda *_, **__: write_inputs(spark, tables, {}))
+    monkeypatch.setattr(
+        end_to_end, "run_ingestion", lambda *_, **__: write_inputs(spark, tables, {})
+    )
     assert run(spark, "run_archive_to_model", tables=tables) == EXIT_BAD_DATA
     assert "changed during ingestion" in capsys.readouterr().err
 
@@ -114,9 +119,13 @@ def test_the_stages_run_one_by_one_through_csv_and_delivered_files(spark, first_
     delivery.mkdir()
     for name, text in DELIVERY.items():
         (delivery / name).write_text(text, encoding="utf-8")
-    listed = manifest_of([{"file_path": name, "file_text": text} for name, text in DELIVERY.items()])
+    listed = manifest_of(
+        [{"file_path": name, "file_text": text} for name, text in DELIVERY.items()]
+    )
     hashes.write_text("\n".join(map(json.dumps, listed)))
-    clean, base, enriched, model = (tmp_path / name for name in ("clean", "base", "enriched", "model"))
+    clean, base, enriched, model = (
+        tmp_path / name for name in ("clean", "base", "enriched", "model")
+    )
 
     assert run(spark, "clean_ingested", ingestion=first_run / "output/ingestion", output=clean) == 0
     assert run(spark, "export_csv", source=clean, table="clean", output=tmp_path / "csv") == 0
@@ -156,7 +165,9 @@ def test_the_audit_of_a_run_covers_every_stage_and_file(spark, first_run, tmp_pa
 
 def test_the_audit_of_the_stored_tables(spark, tmp_path):
     feed = {"raw_observations": numbered([reading(0), reading(0), reading(1, city=None)])}
-    write_warehouse(spark, tmp_path, feed | star_tables([fact(1, 0), fact(1, 50)]) | lookup_tables())
+    write_warehouse(
+        spark, tmp_path, feed | star_tables([fact(1, 0), fact(1, 50)]) | lookup_tables()
+    )
     lines = set(rows_of(write_run_audit(spark, str(tmp_path))))
     assert lines >= {
         ("run", "software", "spark", spark.version),
@@ -170,7 +181,9 @@ def test_the_audit_of_the_stored_tables(spark, tmp_path):
 @pytest.mark.parametrize(("humidity", "code"), [(80.0, 0), (104.0, EXIT_BAD_DATA)])
 def test_the_gate_of_the_store(spark, tmp_path, humidity, code):
     municipalities = {"municipality_lookup": lookup_tables()["municipality_lookup"][:1]}
-    write_warehouse(spark, tmp_path, star_tables([fact(1, 0, humidity_pct=humidity)]) | municipalities)
+    write_warehouse(
+        spark, tmp_path, star_tables([fact(1, 0, humidity_pct=humidity)]) | municipalities
+    )
     assert run(spark, "gate_store", tables=tmp_path) == code
 
 

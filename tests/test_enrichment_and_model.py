@@ -70,7 +70,9 @@ def changed(rows, column: str, value: str, source_row: int = 1):
 
 def test_the_last_local_hour_gets_the_context_of_its_own_day(enriched):
     late = enriched[2]
-    assert (late.local_date, late.day_period, late.is_business_day) == (date(2025, 1, 1), "noche", False)
+    assert (late.local_date, late.day_period, late.is_business_day) == (
+        date(2025, 1, 1), "noche", False
+    )
     assert (late.radiation_kwh_m2_day, late.daylight_hours, late.sunshine_hours) == (2, 12, 3)
     assert (late.municipality_code, late.enrichment_status) == ("05001", "COMPLETE")
 

@@ -55,7 +55,8 @@ def test_the_feed_sample_draws_real_rows_of_each_stratum(spark, tmp_path):
 def test_weighted_estimates_lie_within_five_standard_errors(spark, tables, observations):
     strata = observations.groupby(["year", "month", "city"]).energy_kwh.agg(["size", "sum", "var"])
     strata["drawn"] = strata["size"].clip(upper=20)
-    strata["error"] = strata["size"] * (strata["size"] - strata.drawn) * strata["var"] / strata.drawn
+    undrawn = strata["size"] - strata.drawn
+    strata["error"] = strata["size"] * undrawn * strata["var"] / strata.drawn
     months = strata.groupby(["year", "month"]).sum()
     estimates = rows_of(statistics.weighted_sample_estimates(spark, tables))
     assert len(estimates) == len(months)
@@ -90,7 +91,9 @@ def test_distinct_estimates_are_within_five_percent(spark, tables):
         assert abs(estimate - distinct) <= max(2, 0.05 * distinct)
 
 
-def test_predictions_beat_the_city_mean_on_the_held_out_period(spark, tables, observations, tmp_path):
+def test_predictions_beat_the_city_mean_on_the_held_out_period(
+    spark, tables, observations, tmp_path
+):
     scored = analysis.predict_hourly_energy(spark, tables, str(tmp_path)).toArrow().to_pandas()
     training = observations[observations.observation_time < "2025-07-01"]
     assert len(scored) == len(observations) - len(training)
@@ -103,7 +106,9 @@ def test_predictions_beat_the_city_mean_on_the_held_out_period(spark, tables, ob
 
 def test_forecasts_beat_yesterday_on_the_held_out_period(spark, tables, observations):
     scored = analysis.forecast_day_ahead_energy(spark, tables).toArrow().to_pandas()
-    later = observations.assign(observation_time=observations.observation_time + np.timedelta64(1, "D"))
+    later = observations.assign(
+        observation_time=observations.observation_time + np.timedelta64(1, "D")
+    )
     pairs = observations[observations.observation_time >= "2025-07-01"].merge(
         later, on=["city", "observation_time"]
     )
@@ -147,7 +152,9 @@ def test_a_dates_measures_change_only_later_forecasts(spark, tmp_path):
         return [row[2] for row in rows_of(scored, "observation_time", "city", "forecast_kwh")]
 
     plain = forecasts("plain", odd_series())
-    other = forecasts("other", odd_series(TEST_PERIOD_HOUR + 24, energy_kwh=50.0, temperature_c=0.0))
+    other = forecasts(
+        "other", odd_series(TEST_PERIOD_HOUR + 24, energy_kwh=50.0, temperature_c=0.0)
+    )
     assert len(plain) == 120 and all(0 <= value < math.inf for value in plain)
     assert other[:72] == plain[:72] and other[72:] != plain[72:]
 
@@ -185,5 +192,7 @@ def test_climate_clusters_are_stable_numbered_and_repeatable(spark, tables, tmp_
 def test_there_are_no_more_clusters_than_distinct_climates(spark, tmp_path, temperatures, expected):
     facts = [fact(number, 0, temperature_c=value) for number, value in enumerate(temperatures)]
     cities = {"cities": [city(number, f"City {number}") for number in range(len(facts))]}
-    release = run_climate_clustering(write_warehouse(spark, tmp_path, star_tables(facts) | cities).star())
+    release = run_climate_clustering(
+        write_warehouse(spark, tmp_path, star_tables(facts) | cities).star()
+    )
     assert [row[-1] for row in rows_of(release["city_clusters"])] == expected

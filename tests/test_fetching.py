@@ -22,7 +22,9 @@ from tests.builders import CITIES, rows_of, table, weather_document, write_wareh
 @pytest.fixture
 def requests(spark):
     endpoints = {service: f"https://{service}.example" for service in READERS}
-    return plan_requests(table(spark, "cities", CITIES), endpoints, date(2024, 12, 1), date(2025, 1, 2))
+    return plan_requests(
+        table(spark, "cities", CITIES), endpoints, date(2024, 12, 1), date(2025, 1, 2)
+    )
 
 
 def test_requests_cover_each_city_code_and_year_once(requests):
@@ -39,7 +41,9 @@ def test_answers_become_an_intact_archive_and_failures_are_listed(spark, request
     def transport(url: str) -> tuple[int, str]:
         if "municipalities" in url:
             raise TimeoutError("no answer")
-        answers = {"weather": (200, '{"error": true}'), "solar": (503, "{}"), "holidays": (200, "[")}
+        answers = {
+            "weather": (200, '{"error": true}'), "solar": (503, "{}"), "holidays": (200, "[")
+        }
         return answers.get(urlsplit(url).hostname.partition(".")[0], (200, '{"results": []}'))
 
     fetched = run_fetch(requests, transport=transport)
@@ -49,7 +53,9 @@ def test_answers_become_an_intact_archive_and_failures_are_listed(spark, request
         ("holidays", "NOT_JSON"),
         ("municipalities", "TimeoutError('no answer')"),
     }
-    archive = Archive(fetched["api_responses"], table(spark, "cities", CITIES), fetched["file_manifest"])
+    archive = Archive(
+        fetched["api_responses"], table(spark, "cities", CITIES), fetched["file_manifest"]
+    )
     assert rows_of(archive.screened("geocoding"), "city_id", "refusal") == [(1, None), (2, None)]
     with pytest.raises(DataQualityError, match="Requests failed"):
         run_fetch(requests, strict=True, transport=transport)

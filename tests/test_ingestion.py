@@ -77,7 +77,9 @@ def test_refused_files_and_disagreeing_hours_are_set_aside(release):
         ("true", {"expected_rows": 4}, "3 rows instead of the expected 4"),
     ],
 )
-def test_a_stopped_ingestion_leaves_the_earlier_one(archive, release, target, files, options, message):
+def test_a_stopped_ingestion_leaves_the_earlier_one(
+    archive, release, target, files, options, message
+):
     with pytest.raises(DataQualityError, match=message):
         run_ingestion(replace(archive, responses=archive.responses.where(files)), target, **options)
     assert open_release(release.spark, target).path("dim_city") == release.path("dim_city")
@@ -137,7 +139,9 @@ def test_extraction_sets_orphans_aside_and_refuses_bad_dimensions(spark, tmp_pat
     facts = [fact(1, 5), fact(1, 0), fact(2, 9), fact(9, 0), fact(9, 999)]
     star = write_warehouse(spark, tmp_path, star_tables(facts)).star()
     release = run_extraction(star)
-    assert rows_of(release["observations"], "row_position", "source_row") == [(1, 3), (2, 2), (3, 1)]
+    assert rows_of(release["observations"], "row_position", "source_row") == [
+        (1, 3), (2, 2), (3, 1)
+    ]
     orphans = rows_of(release["orphans"], "source_row", "lacks_city", "lacks_time")
     assert orphans == [(4, True, False), (5, True, True)]
     assert release.report()["tables"] == {"cities": 2, "time_slots": 72, "hourly_facts": 5}

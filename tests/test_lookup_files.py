@@ -121,7 +121,9 @@ def test_a_lookup_written_as_many_files_reads_back(spark, tmp_path, name):
     rows = [first | {"city": f'<Añil> & "Mar", \\ {i}'} for i in range(9)] + [{"city": "Bare"}]
     written = table(spark, layout.table, rows)
     write_lookup(written, layout, str(tmp_path / name), len(rows), records_per_file=3)
-    found = rows_of(read_record_folder(spark, str(tmp_path / name), layout), *layout.columns, "file_path")
+    found = rows_of(
+        read_record_folder(spark, str(tmp_path / name), layout), *layout.columns, "file_path"
+    )
     assert [row[:-1] for row in found] == rows_of(written)
     assert len({row[-1] for row in found}) > 1
 
@@ -160,6 +162,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     found = rows_of(verdicts)
     assert [row[2:4] for row in found] == [case[:2] for case in cases]
     assert [row[0] for row in found if row[4]] == ["00", "01", "02", "03"]
-    assert rows_of(accepted_records(files, verdicts, LAYOUTS["solar"]), "file_path") == [("00",)] * 2
+    accepted = accepted_records(files, verdicts, LAYOUTS["solar"])
+    assert rows_of(accepted, "file_path") == [("00",)] * 2
     with pytest.raises(DataQualityError, match="refused"):
         delivered_lookups(files, manifest)

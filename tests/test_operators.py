@@ -47,7 +47,9 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcast):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         joined = join_many_to_one(skewed, labels, ["key"], "id")
-        tasks = Counter(key for key, _ in set(joined.select("key", F.spark_partition_id()).collect()))
+        tasks = Counter(
+            key for key, _ in set(joined.select("key", F.spark_partition_id()).collect())
+        )
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert tasks[0] > 1 and tasks[None] > 1 and tasks[3] == 1
@@ -166,7 +168,8 @@ def test_missing_runs_equal_a_walk_through_every_position(spark):
             if not is_present:
                 first, *rest = run
                 expected.append((name, first, max([first, *rest])))
-    pairs = [(name, p) for name in present for p in present[name]] + [("unlisted", 9), ("complete", 9)]
+    pairs = [(name, p) for name in present for p in present[name]]
+    pairs += [("unlisted", 9), ("complete", 9)]
     rows = frame(spark, name=[name for name, _ in pairs], position=[p for _, p in pairs])
     runs = missing_runs(rows, frame(spark, name=list(present)), "position", length)
     assert rows_of(runs) == expected
@@ -189,7 +192,9 @@ def test_violations_are_counted_per_rule(spark):
         ("primary_key", 5, 2),
         ("range", 5, 1),
     ]
-    with pytest.raises(DataQualityError, match=r"things has rows that break: .*foreign_key id \(2\)"):
+    with pytest.raises(
+        DataQualityError, match=r"things has rows that break: .*foreign_key id \(2\)"
+    ):
         constraints.require_rules(rows, rules, "things", parents)
     assert constraints.require_rules(rows.limit(0), rules, "things", parents) == 0
 
@@ -218,7 +223,8 @@ def test_missing_columns_are_named_in_order(spark):
 )
 def test_tables_differ_by_a_moved_null_a_lost_copy_or_a_last_bit(spark, a, b, message):
     expected = frame(spark, a=[1.0, 1.0, None], b=[None, None, 2.0])
-    assert reconcile.require_same_rows(expected, expected.orderBy("a").select("b", "a"), "same") == 3
+    reordered = expected.orderBy("a").select("b", "a")
+    assert reconcile.require_same_rows(expected, reordered, "same") == 3
     found = frame(spark, a=[*a, 0.0], b=[*b, 0.0]).where("NOT a <=> 0")
     with pytest.raises(DataQualityError, match=message):
         reconcile.require_same_rows(expected, found, "changed")

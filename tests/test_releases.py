@@ -54,7 +54,8 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert runtime.shared_folder(session({"spark.checkpoint.dir": "hdfs:/shared"})) == "hdfs:/shared"
+    configured = session({"spark.checkpoint.dir": "hdfs:/shared"})
+    assert runtime.shared_folder(configured) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session({}))
 
@@ -79,7 +80,9 @@ def test_a_table_without_rows_can_be_read(spark, tmp_path):
 
 def test_a_folder_is_checked_against_its_manifest(spark, tmp_path):
     folder = tmp_path / "year 1"
-    texts = {"a/ok 5%.txt": "é", "empty.txt": "", "changed.txt": "new", "stale.txt": "x", "extra": ""}
+    texts = {
+        "a/ok 5%.txt": "é", "empty.txt": "", "changed.txt": "new", "stale.txt": "x", "extra": ""
+    }
     for name, text in texts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(text, encoding="utf-8")
@@ -108,5 +111,7 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(DataQualityError, match="tables: hourly_facts, time_slots"):
         warehouse.require("time_slots", "cities", "hourly_facts")
     frame(spark, time_id=[1]).write.parquet(str(Path(tmp_path, "time_slots.parquet")))
-    with pytest.raises(DataQualityError, match="time_slots lacks required columns: observation_time"):
+    with pytest.raises(
+        DataQualityError, match="time_slots lacks required columns: observation_time"
+    ):
         warehouse.require("time_slots", "cities")

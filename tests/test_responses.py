@@ -73,15 +73,20 @@ def test_damaged_text_is_json_exactly_when_python_says_so(spark):
         except ValueError:
             return False
 
-    chance, whole = random.Random(2), json.dumps(weather_document({0: 20.5, 1: None}, more=[{"a": 1}]))
+    chance = random.Random(2)
+    whole = json.dumps(weather_document({0: 20.5, 1: None}, more=[{"a": 1}]))
     texts = []
     for _ in range(3000):
         at = chance.randrange(len(whole))
         damage = chance.choice(["", *'{}[],:"\\0-.e\n'])
         texts.append(whole[:at] + damage + whole[at + chance.randint(0, 2) :])
     files = [response(f"{i:04d}", "weather", text) for i, text in enumerate(texts)]
-    found = rows_of(archive_checks.weather_verdicts(archive_of(spark, files)), "file_path", "status")
-    wrong = [text for text, (_, status) in zip(texts, found) if (status != "NOT_JSON") != is_object(text)]
+    found = rows_of(
+        archive_checks.weather_verdicts(archive_of(spark, files)), "file_path", "status"
+    )
+    wrong = [
+        text for text, (_, status) in zip(texts, found) if (status != "NOT_JSON") != is_object(text)
+    ]
     assert wrong == []
 
 
@@ -124,7 +129,11 @@ def test_each_city_gets_its_nearest_namesake_town(spark):
         "Ava": [town(1, "Ava", 4.9), town(2, "ÁVA", 4.75, elevation="high"), town(3, "Ava", 4.25)],
         "Bo": [town(4, "Other Bo", 5.0, elevation=12)],
         "Cy": [town(5, "Cy", 5.1)],
-        "Di": [town(6, "Di", feature_code="AIRP"), town(7, "Di", country_code="co"), town(8, "Di", "4.5")],
+        "Di": [
+            town(6, "Di", feature_code="AIRP"),
+            town(7, "Di", country_code="co"),
+            town(8, "Di", "4.5"),
+        ],
         "Ed": None,
         "Flo": "none",
     }
@@ -164,7 +173,9 @@ def test_a_holiday_list_becomes_a_whole_year(spark):
     days = rows_of(calendar)
     assert len(days) == 366
     assert days[0] == (date(2028, 1, 1), "No festivo", False, True, False)
-    assert [day for day in days if day[2]] == [(date(2028, 2, 29), "Zeta; Águila", True, False, False)]
+    assert [day for day in days if day[2]] == [
+        (date(2028, 2, 29), "Zeta; Águila", True, False, False)
+    ]
 
 
 def registry(*records) -> dict:
@@ -174,12 +185,16 @@ def registry(*records) -> dict:
 
 def test_a_registry_answer_with_a_repeated_code_is_refused_whole(spark):
     files = [
-        response("old", "municipalities", registry(("05001", "Añil"), (5002, "Number"), (None, "None"))),
+        response(
+            "old", "municipalities", registry(("05001", "Añil"), (5002, "Number"), (None, "None"))
+        ),
         response("new", "municipalities", registry(("05001", "X"), ("9", "Y"), ("9", "Z")), day=2),
     ]
     cities = [city(1, "A"), city(2, "B"), city(3, "C", municipality_code="5002")]
     archive = archive_of(spark, files, cities=cities)
-    found = lookup_preparation.city_municipalities(archive.screened("municipalities"), archive.cities)
+    found = lookup_preparation.city_municipalities(
+        archive.screened("municipalities"), archive.cities
+    )
     assert rows_of(found, "city", "is_found", "municipality_name", "department_code") == [
         ("A", True, "Añil", "05"),
         ("B", True, "Añil", "05"),
@@ -206,7 +221,9 @@ def test_preparation_reports_what_it_left_out_and_strict_mode_stops(spark):
         ("solar", 2, 2),
         ("thermal", 2, 0),
     ]
-    assert rows_of(lookups["municipalities"], "city_key", "municipality_code", "municipality_name") == [
+    assert rows_of(
+        lookups["municipalities"], "city_key", "municipality_code", "municipality_name"
+    ) == [
         ("puerto strasse, z.f.", "05001", "<Añil> & Mar"),
         ("villa anil", "05001", "<Añil> & Mar"),
     ]

@@ -65,7 +65,10 @@ def test_a_restart_neither_loses_nor_repeats_input(spark, tables, tmp_path, monk
 
     monkeypatch.setattr(versioned_table, "FOLD_EVERY", 2)
     deliver_and_run(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    with (
+        monkeypatch.context() as patch,
+        pytest.raises(StreamingQueryException, match="made-up crash"),
+    ):
         patch.setattr(VersionedTable, "append", append_and_crash)
         deliver_and_run(1)
     assert_same_table(deliver_and_run(2), run_duckdb(duckdb_sql(name), tables))
@@ -89,7 +92,9 @@ def test_a_stream_without_input_has_empty_tables(spark, tmp_path):
 
 
 def test_refused_responses_and_orphans_are_kept(spark, tmp_path):
-    responses = [response("good", "weather", weather_document({0: 20})), response("cut", "weather", "{")]
+    responses = [
+        response("good", "weather", weather_document({0: 20})), response("cut", "weather", "{")
+    ]
     tables = archive_tables(responses) | star_tables([fact(1, 0), fact(9, 0)]) | lookup_tables()
     write_warehouse(spark, tmp_path, tables)
     streams.stream_ingest_responses(spark, str(tmp_path), str(tmp_path / "weather"))
