@@ -16,7 +16,7 @@ from obsforge.plans.enrichment import run_enrichment
 from obsforge.plans.fetching import plan_requests, run_fetch
 from obsforge.plans.ingestion import as_feed, ingested_star, run_ingestion
 from obsforge.plans.lookup_preparation import prepared_lookups, run_lookup_preparation
-from obsforge.plans.model import register_view, run_model
+from obsforge.plans.model import MODEL, register_view, run_model
 from obsforge.plans.run_audit import run_audit
 from obsforge.plans.verification import require_passed, run_verification
 from obsforge.sources.archive import Archive, archive_of_fetches, archive_of_files
@@ -159,9 +159,13 @@ def publish_model(
     return run_model(open_release(spark, enrichment)["enriched"], output, strict)
 
 
-def query_model(spark: SparkSession, model: str, sql: str) -> DataFrame:
-    """Run Spark SQL on a published model's six tables and its view enriched_data."""
-    register_view(open_release(spark, model), with_tables=True)
+def query_output(spark: SparkSession, source: str, sql: str) -> DataFrame:
+    """Run Spark SQL on the tables that a job published and, for a model, on enriched_data."""
+    release = open_release(spark, source)
+    for name in release.tables:
+        release[name].createOrReplaceTempView(name)
+    if MODEL.fact.name in release.tables:
+        register_view(release)
     return spark.sql(sql)
 
 

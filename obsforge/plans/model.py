@@ -178,11 +178,9 @@ def wide_view(model: Release, columns: Sequence[str] | None = None) -> DataFrame
     return MODEL.join(tables, columns or list(model.report()[VIEW_NAME]["columns"]))
 
 
-def register_view(model: Release, with_tables: bool = False) -> None:
-    """Offer `enriched_data`, and on request the six tables, to `spark.sql` under their names."""
+def register_view(model: Release) -> None:
+    """Offer `enriched_data` to `spark.sql`."""
     wide_view(model).createOrReplaceTempView(VIEW_NAME)
-    for table in MODEL.tables if with_tables else ():
-        model[table.name].createOrReplaceTempView(table.name)
 
 
 def city_month_totals(model: Release) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsforge.storage import Location, OwnFolder
 
@@ -92,10 +93,14 @@ def spread(frame: DataFrame, source: DataFrame, row_id: str) -> DataFrame:
     """Deal `frame` out to the cores before costly work, if it comes from a small stored `source`.
 
     Such a table has too few row groups to be scanned in parallel. A large one is not shuffled.
+    Rows with neighbouring numbers stay together, since they aggregate and compress better so.
     """
     size, cores = estimated_bytes(source), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return frame.repartition(tasks, row_id) if tasks > 1 and size < cores * _SPLIT_BYTES else frame
+    if tasks < 2 or size >= cores * _SPLIT_BYTES:
+        return frame
+    is_number = dict(frame.dtypes)[row_id] == "bigint"
+    return frame.repartition(tasks, F.expr(f"{row_id} DIV 512") if is_number else row_id)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

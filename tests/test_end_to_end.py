@@ -139,7 +139,7 @@ def test_the_stages_run_one_by_one_through_csv_and_delivered_files(spark, first_
     assert open_release(spark, str(tmp_path / "verdict")).report()["violations"] == {"complete": 1}
     assert run(spark, "publish_model", enrichment=enriched, output=model) == 0
     sql = "SELECT day_period, count(*) FROM enriched_data JOIN dim_city USING (city_id) GROUP BY 1"
-    assert rows_of(COMMANDS["query_model"](spark, str(model), sql)) == [("night", 3)]
+    assert rows_of(COMMANDS["query_output"](spark, str(model), sql)) == [("night", 3)]
 
 
 def test_a_delivery_may_bring_its_calendar_as_a_workbook(spark, tmp_path):
