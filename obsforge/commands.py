@@ -6,14 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsforge.operators.lookups import Lookup
 from obsforge.operators.sampling import DEFAULT_QUOTA, DEFAULT_SEED
 from obsforge.plans import archive_checks, feed_checks, star_checks
 from obsforge.plans.base import run_base_load, run_export
 from obsforge.plans.cleaning import run_cleaning
-from obsforge.plans.deliveries import delivered_lookups
+from obsforge.plans.deliveries import delivered_lookups, merged_lookups
 from obsforge.plans.end_to_end import COMPARED_TABLES
 from obsforge.plans.enrichment import run_enrichment
-from obsforge.plans.fetching import plan_requests, run_fetch
+from obsforge.plans.fetching import plan_backfill, plan_requests, run_fetch
 from obsforge.plans.ingestion import as_feed, ingested_star, run_ingestion
 from obsforge.plans.lookup_preparation import prepared_lookups, run_lookup_preparation
 from obsforge.plans.model import MODEL, register_view, run_model
@@ -44,6 +45,15 @@ def fetch_sources(
     return run_fetch(requests, output, connections, strict)
 
 
+def fetch_gaps(
+    spark: SparkSession, tables: str, endpoints: str, output: str, connections: int = 3
+) -> Release:
+    """Fetch the weather of just those days on which the stored star lacks an hour."""
+    star = Warehouse(spark, tables).require(*STAR_TABLES).star()
+    requests = plan_backfill(star, Location(spark, endpoints).read_json()["weather"])
+    return run_fetch(requests, output, connections)
+
+
 def _archive(spark: SparkSession, tables: str, archive: str, index: str | None) -> Archive:
     cities = Warehouse(spark, tables).require("cities")["cities"]
     if index:
@@ -121,6 +131,15 @@ def _base(spark: SparkSession, target: str) -> DataFrame:
     return release["base"]
 
 
+def _lookups(spark: SparkSession, source: str, hashes: str | None) -> list[Lookup]:
+    if hashes:
+        return delivered_lookups(read_text_folder(spark, source), read_manifest(spark, hashes))
+    release = find_release(spark, source)
+    if release is None:
+        return Warehouse(spark, source).require(*LOOKUP_TABLES).lookups()
+    return merged_lookups(release) if "verdicts" in release.tables else prepared_lookups(release)
+
+
 def enrich_base(
     spark: SparkSession,
     base: str,
@@ -132,16 +151,10 @@ def enrich_base(
 ) -> Release:
     """Enrich a published base.
 
-    `lookups` is the output of prepare_lookups, a folder of stored lookup tables or, with
-    `lookup_hashes`, a folder of delivered files.
+    `lookups` is a folder of stored lookup tables, the output of prepare_lookups or of
+    merge_lookup_deliveries or, with `lookup_hashes`, a folder of delivered files.
     """
-    if lookup_hashes:
-        files = read_text_folder(spark, lookups)
-        context = delivered_lookups(files, read_manifest(spark, lookup_hashes))
-    elif prepared := find_release(spark, lookups):
-        context = prepared_lookups(prepared)
-    else:
-        context = Warehouse(spark, lookups).require(*LOOKUP_TABLES).lookups()
+    context = _lookups(spark, lookups, lookup_hashes)
     return run_enrichment(_base(spark, base), context, output, quota, seed)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from obsforge.operators.joins import union_all
 from obsforge.operators.reshape import fan_out, sql_text
 
 
+class Tables(Protocol):
+    """Anything that gives a table by its name: a dict, a warehouse or a release."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Check:
     """Every row must meet a SQL condition. As in SQL, a null outcome passes."""
@@ -144,7 +151,7 @@ def _foreign_key_outcome(frame: DataFrame, rule: ForeignKey, parent: DataFrame)
 
 
 def violation_report(
-    frame: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame] | None = None
+    frame: DataFrame, rules: Sequence[Rule], parents: Tables | None = None
 ) -> DataFrame:
     """One row per rule: rule_kind, column_name, rows checked, violations and passed.
 
@@ -165,7 +172,7 @@ def require_rules(
     frame: DataFrame,
     rules: Sequence[Rule],
     table: str,
-    parents: Mapping[str, DataFrame] | None = None,
+    parents: Tables | None = None,
 ) -> int:
     """Fail, naming the table and every broken rule; otherwise return the number of rows."""
     outcomes = violation_report(frame, rules, parents).collect()

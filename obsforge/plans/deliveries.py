@@ -1,4 +1,4 @@
-"""Accepting or refusing delivered lookup files before any join uses them."""
+"""Accepting or refusing delivered lookup files, and putting the accepted ones to use."""
 
 from __future__ import annotations
 
@@ -16,11 +16,15 @@ from obsforge.functions.text import first_name_where
 from obsforge.operators.constraints import require_no_rows
 from obsforge.operators.joins import union_all
 from obsforge.operators.lookups import Lookup
+from obsforge.operators.merge import merge_rows
+from obsforge.operators.ordering import newest_per_key
 from obsforge.runtime import concurrently, stage
 from obsforge.schema import SOLAR_VALUES
+from obsforge.sources.archive import RECENCY
 from obsforge.sources.files import with_intact
-from obsforge.sources.layouts import LAYOUTS, Layout
+from obsforge.sources.layouts import LAYOUTS, LOOKUP_TABLES, Layout, stored_lookup
 from obsforge.sources.lookup_files import read_records, scan_records
+from obsforge.sources.releases import Release, Target, publishing
 
 
 def _not_numbers(*columns: str) -> Column:
@@ -101,6 +105,44 @@ def accepted_records(files: DataFrame, verdicts: DataFrame, layout: Layout) -> D
     return read_records(accepted, layout)
 
 
+def run_delivery_merge(
+    files: DataFrame, manifest: DataFrame, stored: Sequence[Lookup], target: Target = None
+) -> Release:
+    """Publish the `verdicts` on all files, and each stored lookup with the accepted ones merged in.
+
+    Per key, the newest accepted file counts. The tables keep their names, hold each city as its
+    city key, and have a `change_kind` for every row.
+    """
+    spark = files.sparkSession
+    with publishing(spark, target) as release:
+        verdicts = release.write("verdicts", file_verdicts(files, manifest))
+
+        def merge(lookup: Lookup) -> None:
+            columns = (*lookup.keys, *lookup.payload)
+            records = accepted_records(files, verdicts, LAYOUTS[lookup.name])
+            dated = records.join(files.select(*RECENCY), "file_path").select(*columns, *RECENCY)
+            newest = newest_per_key(dated, lookup.keys, RECENCY)
+            merged = merge_rows(lookup.rows.select(*columns), newest, lookup.keys, lookup.payload)
+            release.write(lookup.table, merged.withColumnRenamed("city_key", "city"))
+
+        concurrently(spark, *(partial(merge, lookup) for lookup in stored))
+    return release
+
+
+def merged_lookups(merge: Release) -> list[Lookup]:
+    """The lookups that `run_delivery_merge` published and the hour bands, ready for enrichment."""
+    return [stored_lookup(merge.spark, merge, name) for name in LAYOUTS]
+
+
+def change_counts(merge: Release) -> DataFrame:
+    """The row_count of each lookup_name and change_kind after `run_delivery_merge`."""
+    changes = union_all(
+        merge[table].select(F.lit(table).alias("lookup_name"), "change_kind")
+        for table in LOOKUP_TABLES
+    )
+    return changes.groupBy("lookup_name", "change_kind").agg(F.count("*").alias("row_count"))
+
+
 def _delivered_layouts(files: DataFrame) -> list[Layout]:
     """The layouts of one delivery. A lookup whose files end in .xlsx is read as a workbook."""
     is_workbook = dict(

@@ -34,6 +34,10 @@ _TEMPERATURE_KNOTS = (-1.0, -0.5, 0.0, 0.5, 1.0, 2.5)
 # A city's own level counts half once it has this many training hours.
 _LEVEL_PRIOR_HOURS = 24
 
+# What a scored row shows, and what fitting and scoring need beside a model's own inputs.
+_SHOWN_COLUMNS = ("source_row", *READING_KEY, "energy_kwh")
+_MODEL_COLUMNS = (*_SHOWN_COLUMNS, "local_date", "hour", "base_load_kwh", "log_load")
+
 
 def _before(test_from: date) -> Column:
     return F.col("local_date") < F.lit(test_from)
@@ -143,14 +147,18 @@ def run_energy_prediction(
     spark = star.facts.sparkSession
     inputs = (*WEATHER_VALUES, *reference_degrees(), "weekend", "holiday")
     with publishing(spark, target) as release:
-        rows = _model_rows(star, calendar, thermal).withColumns(
-            reference_degrees() | {name: valid_measure(name) for name in WEATHER_VALUES[1:]}
-        )
+        values = reference_degrees() | {name: valid_measure(name) for name in WEATHER_VALUES[1:]}
+        joined = _model_rows(star.spread(), calendar, thermal).withColumns(values)
+        rows = stage(joined.select("city_id", *_MODEL_COLUMNS, *inputs), "model-rows")
         training = rows.where(_before(test_from))
         fitted = LoadModel.fit(training, inputs)
-        per_city = fitted.with_estimate(training).groupBy("city_id").agg(
-            F.expr(f"sum(log_load - estimate) / (count(*) + {_LEVEL_PRIOR_HOURS}) AS level"),
-            F.avg("energy_kwh").alias("city_mean_kwh"),
+        per_city = (
+            fitted.with_estimate(training)
+            .groupBy("city_id")
+            .agg(
+                F.expr(f"sum(log_load - estimate) / (count(*) + {_LEVEL_PRIOR_HOURS}) AS level"),
+                F.avg("energy_kwh").alias("city_mean_kwh"),
+            )
         )
         levels, (overall_mean,), _ = concurrently(
             spark,
@@ -162,9 +170,7 @@ def run_energy_prediction(
         saved = LoadModel.load(release.folder / "model")
         scored = saved.with_estimate(rows.where(~_before(test_from)))
         predictions = join_many_to_one(scored, levels, ["city_id"], "source_row").select(
-            "source_row",
-            *READING_KEY,
-            "energy_kwh",
+            *_SHOWN_COLUMNS,
             _kwh("estimate + coalesce(level, 0)").alias("predicted_kwh"),
             F.coalesce("city_mean_kwh", F.lit(overall_mean)).alias("city_mean_kwh"),
         )
@@ -197,19 +203,18 @@ def run_day_ahead_forecast(
     """
     history = _history()
     inputs = (*(name for name in history if name != "previous_day_kwh"), "weekend", "holiday")
-    shown = ("source_row", *READING_KEY, "energy_kwh", "previous_day_kwh")
     with publishing(star.facts.sparkSession, target) as release:
         rows = stage(
             _model_rows(star, calendar)
             .withColumn("day_number", F.unix_date("local_date"))
             .withColumns(history)
             .where("previous_day_kwh IS NOT NULL")
-            .select(*shown, *inputs, "local_date", "hour", "base_load_kwh", "log_load"),
+            .select(*_MODEL_COLUMNS, "previous_day_kwh", *inputs),
             "history",
         )
         model = LoadModel.fit(rows.where(_before(test_from)), inputs)
         forecasts = model.with_estimate(rows.where(~_before(test_from))).select(
-            *shown, _kwh("estimate").alias("forecast_kwh")
+            *_SHOWN_COLUMNS, "previous_day_kwh", _kwh("estimate").alias("forecast_kwh")
         )
         written, _ = concurrently(
             release.spark,

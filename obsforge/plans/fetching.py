@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsforge.operators.constraints import require_no_rows
 from obsforge.operators.joins import union_all
+from obsforge.plans.star_checks import series_gaps
 from obsforge.runtime import concurrently, stage
-from obsforge.schema import TABLE_COLUMNS, ZONE_NAME
+from obsforge.schema import COORDINATES, TABLE_COLUMNS, ZONE_NAME
 from obsforge.sources.archive import Archive
 from obsforge.sources.downloads import Transport, download, http_get
 from obsforge.sources.releases import Release, Target, publishing
@@ -22,6 +23,9 @@ from obsforge.sources.responses import (
     SOLAR_FIELDS,
     WEATHER_FIELDS,
 )
+from obsforge.sources.stored_star import StoredStar
+
+_PERIOD = ("start_date", "end_date")
 
 
 def _url(endpoint: str, **parameters: Column | str) -> Column:
@@ -32,6 +36,12 @@ def _url(endpoint: str, **parameters: Column | str) -> Column:
     return F.concat(F.lit(f"{endpoint}?"), F.concat_ws("&", *pairs))
 
 
+def _series_url(endpoint: str, **fields: str) -> Column:
+    """The address of a time series at a row's coordinates, over its period."""
+    asked = {name: F.col(name) for name in (*COORDINATES, *_PERIOD)}
+    return _url(endpoint, **asked, timezone=ZONE_NAME, **fields)
+
+
 def plan_requests(
     cities: DataFrame, endpoints: Mapping[str, str], first_day: date, last_day: date
 ) -> DataFrame:
@@ -41,7 +51,6 @@ def plan_requests(
     asked per city, municipalities per code and holidays per year.
     """
     period = {"start_date": F.lit(first_day), "end_date": F.lit(last_day)}
-    series = {"latitude": F.col("latitude"), "longitude": F.col("longitude"), **period}
     years = cities.sparkSession.range(first_day.year, last_day.year + 1).selectExpr(
         "id", "make_date(int(id), 1, 1) AS start_date", "make_date(int(id), 12, 31) AS end_date"
     )
@@ -49,10 +58,10 @@ def plan_requests(
     def requests(service: str, endpoint: str) -> DataFrame:
         match service:
             case "weather":
-                url = _url(endpoint, **series, timezone=ZONE_NAME, hourly=",".join(WEATHER_FIELDS))
+                url = _series_url(endpoint, hourly=",".join(WEATHER_FIELDS))
                 subjects = cities.withColumns(period)
             case "solar":
-                url = _url(endpoint, **series, timezone=ZONE_NAME, daily=",".join(SOLAR_FIELDS))
+                url = _series_url(endpoint, daily=",".join(SOLAR_FIELDS))
                 subjects = cities.withColumns(period)
             case "geocoding":
                 url, subjects = _url(endpoint, name=F.col("city"), countryCode=COUNTRY_CODE), cities
@@ -66,7 +75,7 @@ def plan_requests(
                 subjects = cities.select("municipality_code").distinct()
             case _:
                 raise ValueError(f"There is no service named {service}")
-        asked_for = (c for c in ("city_id", "start_date", "end_date") if c in subjects.columns)
+        asked_for = (c for c in ("city_id", *_PERIOD) if c in subjects.columns)
         return subjects.select(
             F.lit(service).alias("source_name"), *asked_for, url.alias("source_url")
         )
@@ -75,6 +84,37 @@ def plan_requests(
     return union_all([shape, *(requests(service, url) for service, url in endpoints.items())])
 
 
+def periods_with_gaps(star: StoredStar) -> DataFrame:
+    """Per city, each run of dates that lack an hour: start_date, end_date and missing_hours.
+
+    The weather service answers in whole days, so gaps on the same or on adjacent dates share one
+    request. A city has at most one gap for every two time slots, which bounds the window.
+    """
+    in_order = Window.partitionBy("city").orderBy("gap_start")
+    is_apart = F.datediff("gap_start", F.lag("gap_end").over(in_order)) > 1
+    return (
+        series_gaps(star)
+        .withColumn("period", F.count_if(is_apart).over(in_order))
+        .groupBy("city", "period")
+        .agg(
+            F.min("gap_start").cast("date").alias("start_date"),
+            F.max("gap_end").cast("date").alias("end_date"),
+            F.sum("missing_hours").alias("missing_hours"),
+        )
+        .drop("period")
+    )
+
+
+def plan_backfill(star: StoredStar, weather_endpoint: str) -> DataFrame:
+    """The weather requests that cover the `periods_with_gaps`, in the form of `plan_requests`."""
+    url = _series_url(weather_endpoint, hourly=",".join(WEATHER_FIELDS))
+    return (
+        periods_with_gaps(star)
+        .join(star.cities, "city")
+        .select(F.lit("weather").alias("source_name"), "city_id", *_PERIOD, url.alias("source_url"))
+    )
+
+
 def run_fetch(
     requests: DataFrame,
     target: Target = None,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obsforge.operators.constraints import (
     ForeignKey,
     Rule,
+    Tables,
     Unique,
     key_counts,
     require_no_rows,
@@ -21,9 +22,6 @@ from obsforge.operators.series import missing_runs
 from obsforge.plans.model import MEASURE_RULES
 from obsforge.schema import IDS
 from obsforge.sources.stored_star import StoredStar
-from obsforge.sources.warehouse import Warehouse
-
-Tables = Warehouse | Mapping[str, DataFrame]
 
 # The keys on which tables are joined or could be.
 JOIN_KEYS = {

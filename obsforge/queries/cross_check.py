@@ -1,8 +1,8 @@
 """DuckDB statements of what the queries return, written the plain way to cross-check them.
 
 `sql/<query>.sql` states one query over views named after the input tables. A first line
-`-- uses: a, b` names relations that are defined once in `sql/shared/`, and `$name(column)`
-stands for one of the expressions below.
+`-- uses: a, b=c` names the relations that it needs: other queries or files in `sql/shared/`,
+with `c` standing in for `b`. `$name(column)` is one of the expressions below.
 """
 
 from __future__ import annotations
@@ -35,9 +35,11 @@ def _with_shared(file: Path, shared: dict[str, str]) -> str:
     text = file.read_text(encoding="utf-8").strip()
     if text.startswith(_USES):
         first_line, _, text = text.partition("\n")
-        for name in first_line.removeprefix(_USES).replace(",", " ").split():
+        for use in first_line.removeprefix(_USES).replace(",", " ").split():
+            name, _, stand_in = use.partition("=")
             if name not in shared:
-                shared[name] = _with_shared(SQL_FOLDER / "shared" / f"{name}.sql", shared)
+                (source,) = SQL_FOLDER.rglob(f"{stand_in or name}.sql")
+                shared[name] = _with_shared(source, shared)
     return re.sub(r"\$(\w+)\(([\w.]+)\)", lambda m: _EXPRESSIONS[m[1]].replace("@@", m[2]), text)
 
 

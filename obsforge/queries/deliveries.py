@@ -1,12 +1,12 @@
-"""Delivered lookup files: their records and their validation."""
+"""Delivered lookup files: their records, their validation and their merge."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obsforge.functions.derived import is_business_day
-from obsforge.plans.deliveries import file_verdicts
-from obsforge.sources.layouts import LAYOUTS
+from obsforge.plans.deliveries import change_counts, file_verdicts, run_delivery_merge
+from obsforge.sources.layouts import LAYOUTS, STORED_LOOKUPS
 from obsforge.sources.lookup_files import read_records
 from obsforge.sources.warehouse import Warehouse
 
@@ -49,3 +49,13 @@ def validate_lookup_files(spark: SparkSession, tables: str) -> DataFrame:
     """Accept or refuse each delivered file by its hash, columns, keys and values."""
     warehouse = Warehouse(spark, tables)
     return file_verdicts(warehouse["lookup_files"], warehouse["file_manifest"])
+
+
+def merge_lookup_deliveries(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Publish the stored lookups with all accepted deliveries merged in; count what changed."""
+    warehouse = Warehouse(spark, tables)
+    files, manifest = warehouse["lookup_files"], warehouse["file_manifest"]
+    merge = run_delivery_merge(files, manifest, warehouse.lookups(STORED_LOOKUPS), output)
+    return change_counts(merge)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from obsforge.operators.lookups import key_mismatches
 from obsforge.operators.sampling import DEFAULT_QUOTA, DEFAULT_SEED
 from obsforge.plans import enrichment
 from obsforge.sources.layouts import LOOKUP_TABLES, STORED_LOOKUPS
-from obsforge.sources.warehouse import STAR_TABLES, Warehouse
+from obsforge.sources.releases import publish_table
+from obsforge.sources.warehouse import FEED_TABLES, STAR_TABLES, Warehouse
 
 
 def enrich_observations(
@@ -24,6 +27,13 @@ def enrich_observations(
     return enrichment.run_enrichment(base, warehouse.lookups(), output, quota, seed)["enriched"]
 
 
+def enrich_clean_feed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish and return the raw feed cleaned and enriched, with all 63 columns."""
+    warehouse = Warehouse(spark, tables).require(*FEED_TABLES, *LOOKUP_TABLES)
+    build = partial(enrichment.clean_and_enrich, *warehouse.feed(), warehouse.lookups())
+    return publish_table(spark, output, "enriched", build)
+
+
 def enrichment_join_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish as JSON, and return, what the join to each stored lookup keeps, finds and lacks."""
     warehouse = Warehouse(spark, tables)

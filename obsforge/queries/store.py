@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsforge.functions.times import calendar_fields
 from obsforge.plans import maintenance, star_checks
 from obsforge.plans.base import run_export, with_time_columns
+from obsforge.plans.fetching import periods_with_gaps
 from obsforge.plans.ingestion import run_extraction
 from obsforge.schema import IDS, MEASURES, READING_COLUMNS
 from obsforge.sources.warehouse import STAR_TABLES, Warehouse
@@ -63,6 +64,11 @@ def hourly_series_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return star_checks.series_gaps(Warehouse(spark, tables).star())
 
 
+def backfill_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods to fetch for each city so that its stored series has no gaps."""
+    return periods_with_gaps(Warehouse(spark, tables).star())
+
+
 def upsert_hourly_facts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge newly archived weather into a table of the stored hours; return it with the changes."""
     warehouse, table = Warehouse(spark, tables), maintenance.monthly_table(spark, output)

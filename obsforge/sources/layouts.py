@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsforge.functions.text import city_key
 from obsforge.functions.times import day_period
-from obsforge.operators.constraints import require_columns
+from obsforge.operators.constraints import Tables, require_columns
 from obsforge.operators.lookups import Lookup
 from obsforge.schema import TABLE_COLUMNS
 
@@ -77,3 +77,9 @@ def hour_bands(spark: SparkSession) -> DataFrame:
     """The 24 hours of a day with their periods."""
     hour = F.col("id")
     return spark.range(0, 24, 1, 1).select(hour.alias("hour"), day_period(hour).alias("day_period"))
+
+
+def stored_lookup(spark: SparkSession, tables: Tables, name: str) -> Lookup:
+    """The named lookup from its table. The hour bands follow from a rule and are never stored."""
+    layout = LAYOUTS[name]
+    return layout.lookup(tables[layout.table] if name in STORED_LOOKUPS else hour_bands(spark))

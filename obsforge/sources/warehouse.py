@@ -14,7 +14,7 @@ from obsforge.schema import TABLE_COLUMNS, ddl
 from obsforge.session import tune
 from obsforge.sources.archive import Archive
 from obsforge.sources.files import listing_fingerprint
-from obsforge.sources.layouts import LAYOUTS, hour_bands
+from obsforge.sources.layouts import LAYOUTS, stored_lookup
 from obsforge.sources.stored_star import StoredStar
 from obsforge.storage import Location
 
@@ -85,8 +85,7 @@ class Warehouse:
         return Archive(self["api_responses"], self["cities"], manifest)
 
     def lookup(self, name: str) -> Lookup:
-        layout = LAYOUTS[name]
-        return layout.lookup(hour_bands(self.spark) if name == "hours" else self[layout.table])
+        return stored_lookup(self.spark, self, name)
 
     def lookups(self, names: tuple[str, ...] = tuple(LAYOUTS)) -> list[Lookup]:
         return [self.lookup(name) for name in names]

@@ -12,11 +12,19 @@ import pytest
 
 from obsforge.commands import ingest_archive
 from obsforge.errors import DataQualityError
-from obsforge.plans.fetching import plan_requests, run_fetch
+from obsforge.plans.fetching import plan_backfill, plan_requests, run_fetch
 from obsforge.sources import downloads
 from obsforge.sources.archive import Archive
 from obsforge.sources.responses import READERS
-from tests.builders import CITIES, rows_of, table, weather_document, write_warehouse
+from tests.builders import (
+    CITIES,
+    fact,
+    rows_of,
+    star_tables,
+    table,
+    weather_document,
+    write_warehouse,
+)
 
 
 @pytest.fixture
@@ -73,6 +81,18 @@ def test_every_fetch_adds_to_what_is_ingested(spark, requests, tmp_path):
     assert keys == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
+def test_a_backfill_asks_only_for_days_that_lack_an_hour(spark, tmp_path):
+    facts = [fact(1, hour) for hour in range(120) if hour not in (3, 20, 24, 95)]
+    facts += [fact(2, hour) for hour in range(120)]
+    star = write_warehouse(spark, tmp_path, star_tables(facts, hours=120)).star()
+    planned = rows_of(plan_backfill(star, "https://weather.example"), "city_id", "source_url")
+    asked = [(city_id, parse_qs(urlsplit(url).query)) for city_id, url in planned]
+    assert [(city_id, *query["start_date"], *query["end_date"]) for city_id, query in asked] == [
+        (1, "2025-01-01", "2025-01-02"),
+        (1, "2025-01-04", "2025-01-04"),
+    ]
+
+
 def test_only_passing_troubles_are_retried(monkeypatch):
     def refusal(code: int) -> HTTPError:
         return HTTPError("https://a.example", code, "", None, io.BytesIO(b"no"))

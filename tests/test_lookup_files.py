@@ -9,11 +9,26 @@ from datetime import date
 import pytest
 
 from obsforge.errors import DataQualityError
-from obsforge.plans.deliveries import accepted_records, delivered_lookups, file_verdicts
+from obsforge.plans.deliveries import (
+    accepted_records,
+    delivered_lookups,
+    file_verdicts,
+    merged_lookups,
+)
+from obsforge.queries.deliveries import merge_lookup_deliveries
 from obsforge.sources.layouts import LAYOUTS
 from obsforge.sources.lookup_files import read_record_folder, read_records
 from obsforge.sources.lookup_writers import write_lookup
-from tests.builders import lookup_tables, manifest_of, response, rows_of, table, workbook
+from obsforge.sources.releases import open_release
+from tests.builders import (
+    lookup_tables,
+    manifest_of,
+    response,
+    rows_of,
+    table,
+    workbook,
+    write_warehouse,
+)
 
 SOLAR_HEADER = "city,local_date,shortwave_radiation_sum_mj_m2,daylight_seconds,sunshine_seconds\n"
 CALENDAR_HEADER = "local_date,holiday_name,is_holiday,is_weekend\n"
@@ -166,3 +181,19 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     assert rows_of(accepted, "file_path") == [("00",)] * 2
     with pytest.raises(DataQualityError, match="refused"):
         delivered_lookups(files, manifest)
+
+
+def test_the_newest_accepted_delivery_is_merged_into_its_lookup(spark, tmp_path):
+    delivered = [
+        response("old", "solar", SOLAR_HEADER + "Villa Añil,2025-01-01,1\nNew,2025-01-01,2", 1),
+        response("new", "solar", SOLAR_HEADER + "VILLA ANIL,2025-01-01,3", 2),
+        response("refused", "solar", SOLAR_HEADER + "Villa Añil,2025-01-01,-4", 3),
+    ]
+    tables = {"lookup_files": delivered, "file_manifest": manifest_of(delivered)}
+    write_warehouse(spark, tmp_path, tables | lookup_tables())
+    counts = merge_lookup_deliveries(spark, str(tmp_path), str(tmp_path / "merged"))
+    changes = rows_of(counts.where("change_kind <> 'UNCHANGED'"))
+    assert changes == [("solar_lookup", "INSERTED", 1), ("solar_lookup", "UPDATED", 1)]
+    lookups = {x.name: x for x in merged_lookups(open_release(spark, str(tmp_path / "merged")))}
+    own = lookups["solar"].rows.where("city_key = 'villa anil'")
+    assert rows_of(own, "shortwave_radiation_sum_mj_m2") == [(3.0,), (7.2,)]
