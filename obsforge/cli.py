@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 import time
 import traceback
@@ -94,6 +95,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the exit code."""
     options = vars(_parser().parse_args(arguments))
     name, save = options.pop("command"), options.pop("save", None)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("obsforge").setLevel(logging.INFO)
     spark = spark or build_session(f"obsforge {name}")
     try:
         _present(COMMANDS[name](spark, **options), save)

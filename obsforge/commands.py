@@ -1,14 +1,14 @@
-"""Entry points that start from what another job published, and gates that only pass or fail."""
+"""Entry points that start from files or another job's output, and gates that pass or fail."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from obsforge.operators.lookups import Lookup
 from obsforge.operators.sampling import DEFAULT_QUOTA, DEFAULT_SEED
-from obsforge.plans import archive_checks, feed_checks, star_checks
+from obsforge.plans import archive_checks, feed_checks, maintenance, star_checks
 from obsforge.plans.base import run_base_load, run_export
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.deliveries import delivered_lookups, merged_lookups
@@ -21,8 +21,15 @@ from obsforge.plans.model import MODEL, register_view, run_model
 from obsforge.plans.run_audit import run_audit
 from obsforge.plans.verification import require_passed, run_verification
 from obsforge.sources.archive import Archive, archive_of_fetches, archive_of_files
-from obsforge.sources.files import read_folder, read_manifest, read_text_folder, require_intact
-from obsforge.sources.layouts import LOOKUP_TABLES
+from obsforge.sources.files import (
+    manifest_status,
+    read_folder,
+    read_manifest,
+    read_text_folder,
+    require_intact,
+)
+from obsforge.sources.layouts import LAYOUTS, LOOKUP_TABLES
+from obsforge.sources.lookup_files import read_record_folder
 from obsforge.sources.releases import Release, find_release, open_release
 from obsforge.sources.warehouse import ARCHIVE_TABLES, FEED_TABLES, STAR_TABLES, Warehouse
 from obsforge.storage import Location
@@ -189,6 +196,30 @@ def audit_run(spark: SparkSession, run: str, output: str) -> Release:
     )
 
 
+def reload_months(
+    spark: SparkSession, tables: str, output: str, first_month: str = "0001-01"
+) -> DataFrame:
+    """Store the observations by month, replacing the months from `first_month` (yyyy-MM) on."""
+    start = datetime.strptime(first_month, "%Y-%m").date()
+    observations = Warehouse(spark, tables).require(*STAR_TABLES).star().observations()
+    table = maintenance.monthly_table(spark, output)
+    maintenance.reload_months(table, observations.where(f"date(observation_time) >= '{start}'"))
+    return maintenance.month_summary(table)
+
+
+def read_lookup_folder(
+    spark: SparkSession, folder: str, lookup: str, workbooks: bool = False
+) -> DataFrame:
+    """The typed records of a folder of files, all of one lookup such as solar or calendar."""
+    layout = LAYOUTS[lookup]
+    return read_record_folder(spark, folder, layout.as_workbook() if workbooks else layout)
+
+
+def verify_folder(spark: SparkSession, folder: str, hashes: str) -> DataFrame:
+    """Each file of a folder or of its `hashes` as OK, CHANGED, UNLISTED or MISSING."""
+    return manifest_status(read_folder(spark, folder), read_manifest(spark, hashes))
+
+
 def gate_files(spark: SparkSession, folder: str, hashes: str) -> None:
     """Fail unless a folder holds exactly the files that `hashes` lists, unchanged."""
     require_intact(read_folder(spark, folder), read_manifest(spark, hashes))

@@ -8,6 +8,7 @@ or moved, which also suits object stores.
 
 from __future__ import annotations
 
+import logging
 import time
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
@@ -23,6 +24,8 @@ from obsforge.sources.exchange import CSV_OPTIONS, STRICT_CSV_OPTIONS
 from obsforge.sources.files import file_hashes, read_folder, require_intact
 from obsforge.storage import Location
 
+logger = logging.getLogger(__name__)
+
 # The row limits keep each file small enough to be hashed, and a CSV file to be read, by one task.
 _WRITE_OPTIONS = {
     "parquet": {"maxRecordsPerFile": 1_000_000},
@@ -76,6 +79,7 @@ class Release:
         """Write a table as parquet, json or csv, and return it as read back."""
         frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(self.path(name))
         self.tables[name] = {"format": file_format, "columns": dict(frame.dtypes)}
+        logger.info("Wrote %s", self.path(name))
         return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -135,6 +139,7 @@ def publishing(spark: SparkSession, target: Target) -> Iterator[Release]:
         "run_seconds": round(time.time() - started, 3),
     }
     log.commit({"folder": folder.name, "tables": release.tables, "notes": release.notes})
+    logger.info("Published %s after %s seconds", folder, release.notes["run_seconds"])
 
 
 def publish_table(
