@@ -64,10 +64,11 @@ def _write_star(release: Release, hours: DataFrame) -> None:
     city_ids, time_ids = cities["city", "city_id"], times["observation_time", "time_id"]
     keyed = join_many_to_one(staging, city_ids, ["city"], "observation_time", "inner")
     keyed = join_many_to_one(keyed, time_ids, ["observation_time"], "city_id", "inner")
-    # A fact's place in the grid of cities and times identifies it without sorting the facts.
+    # A fact's place in the grid of cities and times identifies it without a numbering pass.
     source_row = f"(city_id - 1) * {times.count()} + time_id AS source_row"
     facts = keyed.selectExpr(source_row, *IDS, *WEATHER_VALUES, *ENERGY_COLUMNS)
-    release.write("fact_weather_energy", facts)
+    # With a city's hours side by side, later medians and samples shrink before they shuffle.
+    release.write("fact_weather_energy", facts.orderBy("source_row"))
 
 
 def run_ingestion(
