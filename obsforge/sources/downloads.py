@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 # Sent by value, these helpers also run on executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,7 +24,14 @@ Transport = Callable[[str], tuple[int, str]]
 TIMEOUT_SECONDS = 60
 RETRY_PAUSES_SECONDS = (1, 5, 25)
 
-_ANSWER = "http_status int, file_text string, transport_error string, retrieved_at timestamp_ntz"
+# Answers can be large, so a task hands them on a few at a time.
+_ANSWERS_PER_BATCH = 32
+_ANSWER_COLUMNS = {
+    "http_status": (IntegerType(), pa.int32()),
+    "file_text": (StringType(), pa.string()),
+    "transport_error": (StringType(), pa.string()),
+    "retrieved_at": (TimestampNTZType(), pa.timestamp("us")),
+}
 
 
 def http_get(url: str) -> tuple[int, str]:
@@ -51,9 +59,15 @@ def download(requests: DataFrame, connections: int, transport: Transport) -> Dat
             outcome = (None, None, repr(error))
         return (*outcome, datetime.now(UTC).replace(tzinfo=None))
 
-    answer = F.udf(ask, _ANSWER, useArrow=True).asNondeterministic()
-    return (
-        requests.repartition(connections, "source_url")
-        .withColumn("answer", answer("source_url"))
-        .select(*requests.columns, "answer.*")
-    )
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
+                rows = batch.slice(start, _ANSWERS_PER_BATCH)
+                answers = map(ask, rows["source_url"].to_pylist())
+                for (name, (_, arrow_type)), values in zip(_ANSWER_COLUMNS.items(), zip(*answers)):
+                    rows = rows.append_column(name, pa.array(values, arrow_type))
+                yield rows
+
+    added = (StructField(name, spark_type) for name, (spark_type, _) in _ANSWER_COLUMNS.items())
+    schema = StructType([*requests.schema, *added])
+    return requests.repartition(connections, "source_url").mapInArrow(answered, schema)

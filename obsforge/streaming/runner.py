@@ -117,7 +117,7 @@ class StreamJob:
             return
         with job_scratch(self.spark):
             prepared = self.prepare(batch)
-            if len(due) > 1:
+            if len(due) > 1 and prepared is not batch:
                 prepared = stage(prepared, "batch")
             for name in due:
                 output = self.outputs[name]
