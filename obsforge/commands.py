@@ -81,6 +81,15 @@ def ingest_archive(
     return run_ingestion(_archive(spark, tables, archive, index), output, strict, expected_rows)
 
 
+def merge_archive(
+    spark: SparkSession, tables: str, archive: str, output: str, index: str | None = None
+) -> DataFrame:
+    """Merge fetched weather or, with `index`, JSON files into a table of the stored hours."""
+    star = Warehouse(spark, tables).require(*STAR_TABLES).star()
+    table = maintenance.monthly_table(spark, output)
+    return maintenance.merge_weather(table, star, _archive(spark, tables, archive, index))
+
+
 def prepare_lookups(
     spark: SparkSession,
     tables: str,

@@ -17,7 +17,9 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def fan_out(frame: DataFrame, rows: Sequence[Mapping[str, str]], keep: Sequence[str] = ()):
+def fan_out(
+    frame: DataFrame, rows: Sequence[Mapping[str, str]], keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn each row into one row per entry of `rows`, which map column names to SQL expressions.
 
     Reports compute all their figures in one wide aggregate and fan it out, so that a figure of

@@ -59,6 +59,7 @@ def _html_grid(page: str, table_id: str) -> Grid | None:
         table.feed(page)
         table.close()
     except AssertionError:
+        # This is how HTMLParser reports a malformed declaration.
         return None
     rows = [row for row in table.rows or () if row]
     if not rows or rows[0][0][0] != "th":

@@ -19,7 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Day 0 of the format's two date systems, by whether the workbook sets date1904.
 _EPOCHS = {False: date(1899, 12, 30), True: date(1904, 1, 1)}
-_DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError)
+_ZIP_DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError)
+_DAMAGE = (*_ZIP_DAMAGE, ElementTree.ParseError, LookupError, ValueError)
 
 
 def _text(element: ElementTree.Element) -> str:

@@ -10,7 +10,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from obsforge.commands import ingest_archive
+from obsforge.commands import ingest_archive, merge_archive
 from obsforge.errors import DataQualityError
 from obsforge.plans.fetching import plan_backfill, plan_requests, run_fetch
 from obsforge.sources import downloads
@@ -93,6 +93,16 @@ def test_a_backfill_asks_only_for_days_that_lack_an_hour(spark, tmp_path):
     ]
 
 
+def test_a_fetched_backfill_closes_the_gap(spark, tmp_path):
+    facts = [fact(1, 0), fact(2, 0), fact(2, 1)]
+    star = write_warehouse(spark, tmp_path, star_tables(facts, hours=2)).star()
+    answer, fetched = (200, json.dumps(weather_document({0: 20, 1: 9}))), str(tmp_path / "fetched")
+    run_fetch(plan_backfill(star, "https://weather.example"), fetched, transport=lambda _: answer)
+    merged = merge_archive(spark, str(tmp_path), fetched, str(tmp_path / "hours"))
+    changed = merged.where("change_kind <> 'UNCHANGED'")
+    assert rows_of(changed, "city_id", "temperature_c", "change_kind") == [(1, 9.0, "INSERTED")]
+
+
 def test_only_passing_troubles_are_retried(monkeypatch):
     def refusal(code: int) -> HTTPError:
         return HTTPError("https://a.example", code, "", None, io.BytesIO(b"no"))

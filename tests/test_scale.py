@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from obsforge.cli import QUERIES
 from obsforge.operators.duplicates import mark_shared_keys
 from obsforge.operators.profiling import distributions
+from obsforge.operators.quantiles import QUARTILES, group_quantiles
 from obsforge.plans import feed_checks
 from obsforge.plans.cleaning import Cleaning
 from obsforge.plans.enrichment import enrich
@@ -58,6 +60,13 @@ def test_the_profile_of_a_large_table_needs_no_cross_join(spark, no_broadcast):
     assert rows_of(profile, "number_count", "q1", "q2", "q3") == [(1_010_000, 25, 50, 75)]
 
 
+def test_a_large_and_a_small_group_both_get_exact_quantiles(spark):
+    rows = spark.range(2_020_003).selectExpr("id < 3 AS is_small", "double(id % 101) AS x")
+    found = group_quantiles(rows, ["is_small"], ["x"], QUARTILES, F.count("x").alias("size"))
+    assert "LeftAnti" in plan_of(found)
+    assert rows_of(found) == [(False, [25, 50, 75], 2_020_000), (True, [0.5, 1, 1.5], 3)]
+
+
 def test_enrichment_with_small_lookups_does_not_shuffle(spark, tables):
     warehouse = Warehouse(spark, tables)
     plan = plan_of(enrich(warehouse.star().observations("city_key"), warehouse.lookups()))
