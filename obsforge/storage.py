@@ -58,13 +58,16 @@ class Location:
         self.create_text(json.dumps(document, indent=2, ensure_ascii=False, default=str) + "\n")
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file in one step, so that it is seen whole or not at all. Never replaces."""
         folder, _, name = self.path.rpartition("/")
         file_system, path = self._resolve()
         _, draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")._resolve()
         stream = file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
