@@ -24,12 +24,17 @@ def one_row_per_document(documents: DataFrame) -> DataFrame:
     A row without an id is no document. Rows that share an id are one document: the row with the
     greatest text stands for it. Texts are shuffled for this only if some id does repeat.
     """
-    rows = documents.where(F.col("doc_id").isNotNull())
-    if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+    return one_row_per_id(documents, "doc_id", "text")
+
+
+def one_row_per_id(frame: DataFrame, row_id: str, value: str) -> DataFrame:
+    """For each id that is not null, the row with the greatest `value`."""
+    rows = frame.where(F.col(row_id).isNotNull())
+    if rows.groupBy(row_id).count().where("count > 1").isEmpty():
         return rows
-    precedence = F.struct("text", F.to_json(F.struct("*")))
+    precedence = F.struct(value, F.to_json(F.struct("*")))
     chosen = F.max_by(F.struct("*"), precedence).alias("row")
-    return rows.groupBy("doc_id").agg(chosen).select("row.*")
+    return rows.groupBy(row_id).agg(chosen).select("row.*")
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

@@ -5,21 +5,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsforge.llm.cluster import over_cores
+from obsforge.llm.cross_entropy import CrossEntropyDifference
+from obsforge.llm.decontamination import SpacedSeeds
+from obsforge.llm.inputs import END_OF_DOCUMENT, pseudonym_secret, read_table, tokenizer_file
 from obsforge.llm.jaccard_join import JaccardJoin
+from obsforge.llm.language_id import LanguageModel
+from obsforge.llm.neighbours import VectorIndex
+from obsforge.llm.packing import cut_pieces, place_pieces
+from obsforge.llm.pseudonyms import pseudonymised
+from obsforge.llm.sharding import assign_shards, stored_size, text_digest
 from obsforge.llm.substring_dedup import remove_repeated_passages
 from obsforge.llm.suffix_array_dedup import remove_repeated_bytes
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/{name}.parquet")
-
-
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: how many words lie in 20-word windows seen before, and a hash of the rest."""
     result = remove_repeated_passages(read_table(spark, tables, "documents"), window=20)
     return result.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_decontamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: whether it has 13 words of a benchmark item, with at most two replaced."""
+    documents, benchmark = (read_table(spark, tables, name) for name in ("documents", "benchmark"))
+    return SpacedSeeds().report(documents, benchmark)
+
+
+def cross_entropy_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how much it resembles those labelled good and not toxic; lower is closer."""
+    targets = read_table(spark, tables, "labels").where("quality = 1 AND toxic = 0")
+    return CrossEntropyDifference().score(read_table(spark, tables, "documents"), targets)
+
+
+def language_id(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its language, by a model that has not seen the third marked `held_out`."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    prediction = LanguageModel.fit(documents.where(~held_out)).predict(spark, F.col("text"))
+    return over_cores(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        prediction["lang"].alias("lang_pred"),
+        prediction["score"].alias("score"),
+    )
+
+
+def pii_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its text with personal data replaced by pseudonyms, and where they stand."""
+    result = pseudonymised(spark, F.col("text"), pseudonym_secret(spark))
+    documents = over_cores(read_table(spark, tables, "documents"))
+    return documents.select("doc_id", result.alias("result")).select(
+        "doc_id", "result.text", F.size("result.findings").alias("n_replaced"), "result.findings"
+    )
+
+
+def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its place in 40 shards of near equal bytes, which keep equal texts together."""
+    text = F.col("text")
+    records = read_table(spark, tables, "documents").select(
+        "doc_id",
+        stored_size(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        text_digest(text).alias("digest"),
+    )
+    return assign_shards(records, F.col("digest"), F.col("size"), shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: the bytes in 50-byte strings of earlier documents, and a hash of the rest."""
     return remove_repeated_bytes(read_table(spark, tables, "documents"), window=50).select(
@@ -35,3 +94,16 @@ def jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its class of near duplicates, by 4-word shingles and a similarity of 0.85."""
     join = JaccardJoin(shingle_words=4, threshold=0.85)
     return join.components(read_table(spark, tables, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """For every vector whose id is divisible by 100: the ten nearest found among all others."""
+    embeddings = read_table(spark, tables, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0")).neighbours
+
+
+def sequence_packing(spark: SparkSession, tables: str) -> DataFrame:
+    """Per piece of a document: its place in sequences of 2048 tokens, and a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, tables, "documents"), tokenizer_file(), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))

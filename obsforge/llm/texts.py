@@ -152,8 +152,11 @@ def code_points(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return points, np.fromiter(map(len, strings), np.int64, len(strings))
 
 
+def text_portions(column: pa.Array, limit: int) -> Iterator[slice]:
+    """Slices of a column that each have at most `limit` bytes, plus one text."""
+    return portions(pc.binary_length(column).fill_null(0).to_numpy(), limit)
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has at most `limit` bytes in its column `text`, plus one row."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in portions(sizes, limit))
+    """Cut batches by the `text_portions` of their column `text`."""
+    return (batch[rows] for batch in batches for rows in text_portions(batch["text"], limit))

@@ -78,3 +78,14 @@ def spans_of(positions: set[int]) -> list[tuple[int, int]]:
     starts = sorted(position for position in positions if position - 1 not in positions)
     ends = sorted(position + 1 for position in positions if position + 1 not in positions)
     return list(zip(starts, ends))
+
+
+def best_fit_loads(sizes, capacity: int) -> list[int]:
+    """The sorted loads of best-fit decreasing, done one item at a time."""
+    loads: list[int] = []
+    for size in sorted(sizes, reverse=True):
+        if fitting := [load for load in loads if load + size <= capacity]:
+            loads[loads.index(max(fitting))] += size
+        else:
+            loads.append(size)
+    return sorted(loads)
