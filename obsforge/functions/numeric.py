@@ -36,16 +36,6 @@ def snapped_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) < TOLERANCE, 0.0).otherwise(value)
 
 
-def repeatable_sum(value: Column) -> Column:
-    """A sum that is the same to the last bit however the rows are ordered or split.
-
-    Values are added as decimals with 14 places; only those too large for that fall back to
-    floating-point addition.
-    """
-    exact = F.try_sum(value.try_cast("decimal(38,14)")).cast("double")
-    return F.coalesce(F.when(F.max(F.abs(value)) < 1e23, exact), F.sum(value))
-
-
 def keyed_normal(seed: int, *key: Column | str) -> Column:
     """A standard normal draw that depends only on the seed and the row's key (Box-Muller).
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from obsforge.errors import DataQualityError
 from obsforge.functions.derived import valid_measure
-from obsforge.functions.numeric import TOLERANCE, repeatable_sum
+from obsforge.functions.numeric import TOLERANCE
 from obsforge.operators.sampling import DEFAULT_SEED
 from obsforge.operators.scaling import scale_aggregates
+from obsforge.operators.totals import repeatable_totals
 from obsforge.runtime import concurrently, stage
 from obsforge.schema import WEATHER_VALUES
 from obsforge.sources.releases import Release, Target, publishing
@@ -30,14 +31,11 @@ _MAX_STARTS = 10
 
 def city_climates(star: StoredStar) -> DataFrame:
     """Each city's mean weather values that are in range; a city lacking any is left out."""
-    means = (
-        F.try_divide(repeatable_sum(value), F.count(value)).alias(column)
-        for column, value in zip(CLIMATE_COLUMNS, map(valid_measure, WEATHER_VALUES))
-    )
+    values = dict(zip(CLIMATE_COLUMNS, map(valid_measure, WEATHER_VALUES)))
+    counts = {f"{name}_count": F.count(value) for name, value in values.items()}
     return (
-        star.timed_facts()
-        .groupBy("city_id")
-        .agg(*means)
+        repeatable_totals(star.timed_facts(), ["city_id"], values, counts)
+        .withColumns({name: F.try_divide(name, f"{name}_count") for name in values})
         .dropna()
         .join(star.city_attributes(), "city_id")
         .select("city", *CLIMATE_COLUMNS)
@@ -101,7 +99,7 @@ def run_climate_clustering(
     """Publish `city_clusters` from k-means on standardised climates, and the `cluster_means`.
 
     Clusters are numbered from 1 by their smallest city name. The report says how many iterations
-    were taken and whether the split is stable.
+    were taken. A split that has not become stable is not published.
     """
     spark = star.facts.sparkSession
     with publishing(spark, target) as release:
@@ -120,6 +118,8 @@ def run_climate_clustering(
             lambda: release.write("city_clusters", members),
             lambda: release.write("cluster_means", means),
         )
+        if not is_stable:
+            raise DataQualityError(f"The clusters are not stable after {iterations} iterations")
         release.write_report(
             {"clusters": clusters, "iterations": iterations, "is_stable": is_stable}
         )

@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 from obsforge.errors import DataQualityError
 from obsforge.functions.derived import reference_degrees, valid_measure
 from obsforge.functions.numeric import TOLERANCE
+from obsforge.functions.parsing import if_finite, if_in_range
 from obsforge.functions.times import is_weekend
 from obsforge.operators.joins import join_many_to_one
 from obsforge.operators.lookups import Lookup, attach
 from obsforge.runtime import concurrently, stage
-from obsforge.schema import READING_KEY, WEATHER_VALUES
+from obsforge.schema import RANGES, READING_KEY, WEATHER_VALUES
 from obsforge.sources.releases import Release, Target, publishing
 from obsforge.sources.stored_star import StoredStar
 from obsforge.storage import Location
 
 TEST_PERIOD_START = date(2025, 7, 1)
 
-# Energy is modelled as the log of its ratio to the city's base load, kept within a factor of 100.
-_RATIO_LIMIT = 100
-# Standard scores are clipped here, so that a sensor spike cannot run away with a prediction.
-_SCORE_LIMIT = 10
+# Energy is modelled as the log of its ratio to the city's base load, plus this so that 0 has a log.
+_RATIO_SHIFT = 0.01
+# Huber's loss is quadratic up to this many median errors and linear beyond, so spikes pull little.
+_HUBER_WIDTH = 3
+_REWEIGHTINGS = 2
 # The standard scores of temperature at which its effect may change slope.
 _TEMPERATURE_KNOTS = (-1.0, -0.5, 0.0, 0.5, 1.0, 2.5)
 # A city's own level counts half once it has this many training hours.
@@ -44,13 +46,30 @@ def _before(test_from: date) -> Column:
 
 
 def _log_load() -> Column:
-    ratio = f"least({_RATIO_LIMIT}, greatest(1 / {_RATIO_LIMIT}, energy_kwh / base_load_kwh))"
-    return F.expr(f"ln({ratio})")
+    """Null for an impossible energy, which is then neither learned from nor an input."""
+    base_load = F.col("base_load_kwh")
+    return F.log(valid_measure("energy_kwh") + _RATIO_SHIFT * base_load) - F.log(base_load)
+
+
+def _weather_inputs() -> dict[str, Column]:
+    """Impossible values are null. Those that have no upper limit count by their logarithm."""
+    return {
+        name: valid_measure(name) if RANGES[name][1] is not None else F.log1p(valid_measure(name))
+        for name in WEATHER_VALUES
+    }
+
+
+def _with_huber_weight(scored: DataFrame) -> DataFrame:
+    """Set `weight` to that with which least squares minimises Huber's loss around `estimate`."""
+    error = F.abs(F.col("log_load") - F.col("estimate"))
+    (typical,) = scored.agg(F.percentile_approx(error, 0.5, 1000)).first()
+    width = F.lit(max(_HUBER_WIDTH * typical, TOLERANCE))
+    return scored.withColumn("weight", width / F.greatest(error, width))
 
 
 @dataclass(frozen=True)
 class LoadModel:
-    """A linear regression of `log_load` on the hour of day, a temperature and further inputs.
+    """A robust regression of `log_load` on the hour of day, a temperature and further inputs.
 
     `scales` holds each input's median, which fills its nulls, and its mean and deviation, all
     from the training rows alone. The first input is the temperature.
@@ -61,17 +80,27 @@ class LoadModel:
 
     @classmethod
     def fit(cls, training: DataFrame, inputs: Sequence[str]) -> LoadModel:
+        training = training.where("log_load IS NOT NULL")
         summaries = (
             f"struct(coalesce(percentile_approx({c}, 0.5, 1000), 0) AS median,"
             f" coalesce(avg({c}), 0) AS mean, coalesce(stddev_pop({c}), 0) AS deviation)"
             for c in inputs
         )
-        row_count, *found = training.selectExpr("count(*)", *summaries).first()
-        if not row_count:
+        median, *found = training.selectExpr("percentile_approx(log_load, 0.5)", *summaries).first()
+        if median is None:
             raise DataQualityError("There are no training rows")
         scales = {name: scale.asDict() for name, scale in zip(inputs, found)}
-        learner = LinearRegression(labelCol="log_load", solver="normal", regParam=1e-4)
-        return cls(scales, learner.fit(training.select(_features(scales), "log_load")))
+        learner = LinearRegression(
+            labelCol="log_load", weightCol="weight", solver="normal", regParam=1e-4
+        )
+
+        def least_squares(rows: DataFrame) -> LoadModel:
+            return cls(scales, learner.fit(rows.select(_features(scales), "log_load", "weight")))
+
+        model = least_squares(_with_huber_weight(training.withColumn("estimate", F.lit(median))))
+        for _ in range(_REWEIGHTINGS):
+            model = least_squares(_with_huber_weight(model.with_estimate(training)))
+        return model
 
     def with_estimate(self, rows: DataFrame) -> DataFrame:
         """Add `estimate`, the modelled log_load."""
@@ -90,29 +119,30 @@ class LoadModel:
 
 def _features(scales: dict[str, dict[str, float]]) -> Column:
     scores = [
-        f"greatest(-{_SCORE_LIMIT}, least({_SCORE_LIMIT},"
-        f" (coalesce({name}, {scale['median']}D) - ({scale['mean']}D)) / {scale['deviation']}D))"
+        (F.coalesce(name, F.lit(scale["median"])) - scale["mean"]) / scale["deviation"]
         if scale["deviation"] > TOLERANCE
-        else "0D"
+        else F.lit(0.0)
         for name, scale in scales.items()
     ]
-    bends = (f"greatest(0, {scores[0]} - ({knot}D))" for knot in _TEMPERATURE_KNOTS)
-    hours = (f"double(hour = {hour})" for hour in range(1, 24))
-    features = F.array(*map(F.expr, (*scores, *bends, *hours)))
-    return array_to_vector(features).alias("features")
+    bends = (F.greatest(F.lit(0.0), scores[0] - knot) for knot in _TEMPERATURE_KNOTS)
+    hours = (F.expr(f"double(hour = {hour})") for hour in range(1, 24))
+    return array_to_vector(F.array(*scores, *bends, *hours)).alias("features")
 
 
 def _kwh(log_load: str) -> Column:
-    return F.expr(f"round(base_load_kwh * least({_RATIO_LIMIT}, exp({log_load})), 4)")
+    """The energy that a log_load stands for; the base load if no double can hold it."""
+    energy = F.expr(f"base_load_kwh * greatest(0, exp({log_load}) - {_RATIO_SHIFT})")
+    return F.round(F.coalesce(if_finite(energy), "base_load_kwh"), 4)
 
 
 def _model_rows(star: StoredStar, calendar: Lookup, *city_lookups: Lookup) -> DataFrame:
-    """Observations with their log_load, kind of day as 0 or 1, and city-level lookups."""
+    """Observations with their log_load, weather inputs, kind of day, and city-level lookups."""
     cities = attach(star.city_attributes("city_key", "base_load_kwh"), city_lookups)
     facts = attach(star.timed_facts("local_date", "hour"), [calendar], "source_row")
     rows = join_many_to_one(facts, stage(cities, "cities"), ["city_id"], "source_row", "inner")
     return rows.withColumns(
         {
+            **_weather_inputs(),
             "log_load": _log_load(),
             "weekend": F.coalesce("is_weekend", is_weekend("local_date")).cast("double"),
             "holiday": F.col("is_holiday").cast("double"),
@@ -140,25 +170,28 @@ def run_energy_prediction(
 ) -> Release:
     """Learn hourly energy from weather, calendar and city; publish the model and its `predictions`.
 
-    One regression serves all cities, and `city_levels` corrects it by each city's mean training
+    One regression serves all cities, and `city_levels` corrects it by each city's median training
     residual. Test rows are scored with the saved model, and their energy is never an input. The
     report sets the error beside that of predicting each city's mean training energy.
     """
     spark = star.facts.sparkSession
     inputs = (*WEATHER_VALUES, *reference_degrees(), "weekend", "holiday")
     with publishing(spark, target) as release:
-        values = reference_degrees() | {name: valid_measure(name) for name in WEATHER_VALUES[1:]}
-        joined = _model_rows(star.spread(), calendar, thermal).withColumns(values)
+        reference = if_in_range(F.col("reference_temperature_c"), *RANGES["temperature_c"])
+        joined = (
+            _model_rows(star.spread(), calendar, thermal)
+            .withColumn("reference_temperature_c", reference)
+            .withColumns(reference_degrees())
+        )
         rows = stage(joined.select("city_id", *_MODEL_COLUMNS, *inputs), "model-rows")
         training = rows.where(_before(test_from))
         fitted = LoadModel.fit(training, inputs)
+        trust = F.count("log_load") / (F.count("log_load") + _LEVEL_PRIOR_HOURS)
+        level = trust * F.expr("percentile_approx(log_load - estimate, 0.5, 1000)")
         per_city = (
             fitted.with_estimate(training)
             .groupBy("city_id")
-            .agg(
-                F.expr(f"sum(log_load - estimate) / (count(*) + {_LEVEL_PRIOR_HOURS}) AS level"),
-                F.avg("energy_kwh").alias("city_mean_kwh"),
-            )
+            .agg(level.alias("level"), F.avg("energy_kwh").alias("city_mean_kwh"))
         )
         levels, (overall_mean,), _ = concurrently(
             spark,

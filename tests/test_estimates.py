@@ -8,6 +8,8 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from obsforge.errors import DataQualityError
+from obsforge.plans import climates
 from obsforge.plans.climates import CLIMATE_COLUMNS, run_climate_clustering
 from obsforge.plans.energy_models import temperature_response
 from obsforge.queries import analysis, cleaning, statistics
@@ -159,6 +161,27 @@ def test_a_dates_measures_change_only_later_forecasts(spark, tmp_path):
     assert other[:72] == plain[:72] and other[72:] != plain[72:]
 
 
+@pytest.mark.parametrize(
+    ("query", "bound"),
+    [(analysis.predict_hourly_energy, 0.6), (analysis.forecast_day_ahead_energy, 0.95)],
+)
+def test_models_cope_with_high_loads_and_spikes_in_training(spark, tmp_path, query, bound):
+    noise, training_hours = np.random.default_rng(0).normal(1, 0.03, 960), 720
+    facts = [
+        fact(1, hour, temperature_c=15.0 + hour % 11, energy_kwh=(18e3 + 300 * (hour % 24)) * factor)
+        for hour, factor in enumerate(noise)
+    ]
+    spikes = [{"temperature_c": 1e6}, {"temperature_c": 1e160}, {"wind_speed_kmh": 1e200}]
+    for hour, spike in enumerate([*spikes, {"energy_kwh": 1e5}, {"energy_kwh": -1.0}], 100):
+        facts[hour] |= spike
+    slots = {"time_slots": time_slots(len(facts), datetime(2025, 6, 1))}
+    write_warehouse(spark, tmp_path, star_tables(facts) | slots | lookup_tables())
+    query(spark, str(tmp_path), str(tmp_path / "model"))
+    report = open_release(spark, str(tmp_path / "model")).report()
+    assert report["test_rows"] == len(facts) - training_hours
+    assert report["model_mae_kwh"] <= bound * report["baseline_mae_kwh"]
+
+
 def test_temperature_response_of_an_exact_and_of_a_flat_series(spark, tmp_path):
     facts = [
         fact(1, hour, temperature_c=t, energy_kwh=100 + 3 * abs(t - 18))
@@ -174,8 +197,8 @@ def test_temperature_response_of_an_exact_and_of_a_flat_series(spark, tmp_path):
 def test_climate_clusters_are_stable_numbered_and_repeatable(spark, tables, tmp_path):
     result = analysis.cluster_city_climates(spark, tables, str(tmp_path))
     cities = result.toArrow().to_pandas().sort_values("city")
-    climates = cities[list(CLIMATE_COLUMNS)]
-    points = (climates - climates.mean()) / climates.std(ddof=0)
+    weather = cities[list(CLIMATE_COLUMNS)]
+    points = (weather - weather.mean()) / weather.std(ddof=0)
     means = points.groupby(cities.cluster_id).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2)
     own = distances[np.arange(len(cities)), cities.cluster_id - 1]
@@ -196,3 +219,31 @@ def test_there_are_no_more_clusters_than_distinct_climates(spark, tmp_path, temp
         write_warehouse(spark, tmp_path, star_tables(facts) | cities).star()
     )
     assert [row[-1] for row in rows_of(release["city_clusters"])] == expected
+
+
+def test_climates_and_cluster_means_by_hand(spark, tmp_path):
+    facts = [
+        fact(0, 0, temperature_c=10.0, humidity_pct=None),
+        fact(0, 1, temperature_c=12.0, precipitation_mm=3.0, wind_speed_kmh=-1.0),
+        fact(0, 2, temperature_c=99.0, precipitation_mm=None),
+        fact(1, 0, temperature_c=13.0, precipitation_mm=1.5),
+        fact(2, 0, temperature_c=40.0, precipitation_mm=1.5),
+    ]
+    cities = {"cities": [city(number, name) for number, name in enumerate("ABC")]}
+    star = write_warehouse(spark, tmp_path, star_tables(facts) | cities).star()
+    release = run_climate_clustering(star, clusters=2)
+    assert rows_of(release["city_clusters"]) == [
+        ("A", 11, 80, 1.5, 5, 1), ("B", 13, 80, 1.5, 5, 1), ("C", 40, 80, 1.5, 5, 2)
+    ]
+    assert rows_of(release["cluster_means"]) == [(1, 2, 12, 80, 1.5, 5), (2, 1, 40, 80, 1.5, 5)]
+
+
+def test_an_unstable_split_is_not_published(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(climates, "_MAX_ITERATIONS", 0)
+    weather = np.random.default_rng(0).uniform(0, 50, (300, 2))
+    facts = [fact(n, 0, temperature_c=t, humidity_pct=h) for n, (t, h) in enumerate(weather)]
+    cities = {"cities": [city(number, f"City {number}") for number in range(len(facts))]}
+    star = write_warehouse(spark, tmp_path, star_tables(facts) | cities).star()
+    with pytest.raises(DataQualityError, match="not stable"):
+        run_climate_clustering(star, str(tmp_path / "clusters"))
+    assert list(tmp_path.glob("clusters/*")) == []

@@ -7,10 +7,12 @@ import statistics
 import unicodedata
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from obsforge.functions import numeric, parsing, text, times
 from obsforge.functions.derived import is_business_day
+from obsforge.operators.totals import repeatable_totals
 from tests.builders import frame
 
 
@@ -127,11 +129,21 @@ def test_excess_and_business_days_keep_nulls(spark):
     assert [found for (found,) in days.select(is_business_day()).collect()] == [False, None, True]
 
 
-def test_repeatable_sum_ignores_partitioning_and_survives_huge_values(spark):
-    total = numeric.repeatable_sum(F.col("value"))
-    values = spark.range(5000).select(F.round(F.sin("id") * 1e6, 2).alias("value"))
-    assert len({values.repartition(parts).agg(total).first() for parts in (1, 7)}) == 1
-    assert frame(spark, value=[1e300, 1e300, 1.0]).agg(total).first() == (2e300,)
+def test_totals_ignore_partitioning_at_any_magnitude(spark):
+    def totals(rows):
+        found = repeatable_totals(rows, ["scale"], {"total": F.col("value")}, {"n": F.count("*")})
+        return {row.scale: row.total for row in found.collect()}
+
+    scales = [1e-320, 1e-20, 1.0, 1e6, 1e23, 1e300]
+    series = {scale: [math.sin(step) * scale for step in range(1000)] for scale in scales}
+    series |= {2.0: [None], 3.0: [0.0, -0.0, None], 4.0: [1e300, 1e300, 1.0]}
+    cells = [(scale, value) for scale, values in series.items() for value in values]
+    rows = frame(spark, **dict(zip(("scale", "value"), zip(*cells))))
+    found = totals(rows.repartition(1))
+    assert found == totals(rows.repartition(7))
+    assert [found[scale] for scale in (2.0, 3.0, 4.0)] == [None, 0.0, 2e300]
+    for scale in scales:
+        assert found[scale] == pytest.approx(math.fsum(series[scale]), rel=1e-13, abs=0)
 
 
 def test_keyed_noise_is_standard_normal_and_independent(spark):
