@@ -2,42 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.functions.parsing import to_number, to_whole_number
 
-_STANDARD_JSON = {
+_UNLIMITED = str(2**31 - 1)
+STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flaw",
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 
 
+def is_json(text: str = "file_text") -> Column:
+    """Whether the text is exactly one complete JSON value, repeated field names or not.
+
+    Spark stops reading after the first value and keeps what it got from cut text. So the text is
+    read as the first element of an array whose second is the text's own hash. No text holds that,
+    and so it is met there only if the text has left nothing open, added nothing and closed nothing.
+    """
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(sealed, "array<string>", STANDARD_JSON), 1).eqNullSafe(
+        F.coalesce(seal, F.lit(""))
+    )
+
+
 def with_document(frame: DataFrame, schema: str, text: str = "file_text") -> DataFrame:
     """Add `document`: the text read as `schema`, or null unless it is one complete JSON value.
 
-    A field of the wrong type is null and the others are kept. Spark stops reading after the
-    first value and keeps what it got from cut text, so the text is read inside an envelope
-    whose closing field is reached only if nothing is missing or left over. Syntax is checked
-    a second time only for the few documents in which the first reading met a flaw.
+    A field of the wrong type is null and the others are kept. The envelope stops Spark from taking
+    an object for an array of one.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    reading = F.from_json(
-        envelope, f"body array<{schema}>, closed boolean, flaw string", _STANDARD_JSON
-    )
-    complete = F.expr(
-        "_reading.closed AND size(_reading.body) = 1"
-        " AND (_reading.flaw IS NULL OR try_parse_json(_reading.flaw) IS NOT NULL)"
-    )
+    envelope = F.concat(F.lit('{"body":'), text, F.lit("}"))
+    reading = F.when(is_json(text), F.from_json(envelope, f"body {schema}", STANDARD_JSON))
     # As the output of a generator, the reading is not repeated inside pushed-down filters.
     return (
         frame.withColumn("_reading", F.explode_outer(F.array(reading)))
-        .withColumn("document", F.when(complete, F.get("_reading.body", 0)))
+        .withColumn("document", F.col("_reading.body"))
         .drop("_reading")
     )
 
 
+def json_objects(text: str, schema: str, field: str | None = None) -> Column:
+    """The objects of a JSON array, or of the one in an object's `field`, each read as `schema`.
+
+    Elements of other types are left out. Null if there is no such array.
+    """
+
+    def elements(json: Column | str) -> Column:
+        if field is None:
+            return F.from_json(json, "array<string>", STANDARD_JSON)
+        return F.from_json(json, f"{field} array<string>", STANDARD_JSON)[field]
+
+    # Elements come without their quotes, so a string that starts with a brace needs telling apart.
+    kinds = elements(F.regexp_replace(text, r'"(\{|\\u007[bB])', '" '))
+    objects = F.zip_with(elements(text), kinds, lambda one, kind: F.when(kind.startswith("{"), one))
+    return F.transform(F.array_compact(objects), lambda one: F.from_json(one, schema, STANDARD_JSON))
+
+
+def variants(fields: Iterable[str]) -> str:
+    """The schema of an object whose named fields may be of any type."""
+    return f"struct<{', '.join(f'{field}: variant' for field in fields)}>"
+
+
 def is_absent(value: Column) -> Column:
     """Whether a variant field is missing or the JSON null."""
     return value.isNull() | F.is_variant_null(value)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsforge.functions.json_values import is_json
 from obsforge.operators.constraints import require_no_rows
 from obsforge.operators.joins import union_all
 from obsforge.plans.star_checks import series_gaps
@@ -132,10 +133,11 @@ def run_fetch(
     name = "sha2(source_url || ' ' || string(retrieved_at), 224)"
     failure = """coalesce(transport_error, CASE
         WHEN http_status NOT BETWEEN 200 AND 299 THEN 'HTTP ' || http_status
-        WHEN try_parse_json(file_text) IS NULL THEN 'NOT_JSON'
+        WHEN NOT is_json THEN 'NOT_JSON'
         WHEN get_json_object(file_text, '$.error') <> 'false' THEN 'API_ERROR' END)"""
     with publishing(spark, target) as release:
-        answers = stage(download(requests, connections, transport), "answers").selectExpr(
+        answers = stage(download(requests, connections, transport), "answers")
+        answers = answers.withColumn("is_json", is_json()).selectExpr(
             "*",
             f"'raw/' || source_name || '/' || {name} || '.json' AS file_path",
             "sha2(file_text, 256) AS sha256",

@@ -12,7 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsforge.functions.json_values import json_literal, json_string, with_document
+from obsforge.functions.json_values import (
+    json_literal,
+    json_objects,
+    json_string,
+    variants,
+    with_document,
+)
 from obsforge.functions.parsing import to_iso_date, to_number, to_strict_flag, to_whole_number
 from obsforge.functions.text import trimmed
 from obsforge.sources.files import read_text_folder
@@ -93,8 +99,8 @@ def _workbook_cells(files: DataFrame, layout: Layout) -> DataFrame:
 
 def _json_cells(files: DataFrame, layout: Layout) -> DataFrame:
     """Numeric cells keep their JSON spelling, so a quoted number is not taken for a number."""
-    objects = "array_compact(try_cast(document AS array<map<string, variant>>))"
-    named = (f"exists(objects, o -> map_contains_key(o, '{name}'))" for name in layout.columns)
+    objects = F.when(F.isnotnull("document"), json_objects("file_text", variants(layout.columns)))
+    named = (f"exists(objects, o -> o.{name} IS NOT NULL)" for name in layout.columns)
     cells = (
         (json_string if data_type == "string" else json_literal)(F.col("record")[name]).alias(
             f"{name}_text"
@@ -102,8 +108,8 @@ def _json_cells(files: DataFrame, layout: Layout) -> DataFrame:
         for name, data_type in layout.columns.items()
     )
     return (
-        with_document(files, "array<variant>")
-        .selectExpr("file_path", f"{objects} AS objects")
+        with_document(files, "array<string>")
+        .select("file_path", objects.alias("objects"))
         .selectExpr(
             "*", "objects IS NOT NULL AS is_readable", f"{' AND '.join(named)} AS has_columns"
         )

@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Grid = list[list[str | None]]
 
+# HTMLParser asserts on a malformed declaration, and cannot convert a very long character number.
+_PARSER_ERRORS = (ElementTree.ParseError, AssertionError, ValueError, LookupError, OverflowError)
+
 
 class _TableCells(HTMLParser):
     """Collects the rows of the first table with a given id as lists of [tag, text] cells."""
@@ -58,8 +61,7 @@ def _html_grid(page: str, table_id: str) -> Grid | None:
     try:
         table.feed(page)
         table.close()
-    except AssertionError:
-        # This is how HTMLParser reports a malformed declaration.
+    except _PARSER_ERRORS:
         return None
     rows = [row for row in table.rows or () if row]
     if not rows or rows[0][0][0] != "th":
@@ -71,7 +73,7 @@ def _html_grid(page: str, table_id: str) -> Grid | None:
 def _xml_grid(document: str, record_tag: str) -> Grid | None:
     try:
         root = ElementTree.fromstring(document)
-    except (ElementTree.ParseError, ValueError):
+    except _PARSER_ERRORS:
         return None
     records = [
         {field.tag: "".join(field.itertext()) for field in reversed(record)}

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.functions.json_values import (
-    is_absent,
+    STANDARD_JSON,
     json_number,
+    json_objects,
     json_string,
     json_whole_number,
+    variants,
     with_document,
 )
 from obsforge.functions.parsing import to_iso_date, to_iso_minute
@@ -70,19 +72,22 @@ def _series_defects(block: str, fields: Iterable[str]) -> dict[str, Column]:
     An array that holds a non-number reads as null, like an absent one. Only then is the text
     looked at again to tell the two apart.
     """
-    lengths = ", ".join(
-        f"coalesce(array_size(document.{block}.{field}), array_size("
-        f"try_variant_get(try_parse_json(file_text), '$.{block}.{field}', 'array<variant>')))"
-        for field in ("time", *fields)
-    )
+
+    def length(field: str) -> Column:
+        texts = F.from_json("file_text", f"{block} struct<{field}: array<string>>", STANDARD_JSON)
+        return F.coalesce(
+            F.array_size(f"document.{block}.{field}"), F.array_size(texts[block][field])
+        )
+
+    lengths = F.array(*map(length, ("time", *fields)))
     not_numbers = " OR ".join(
         f"{values} IS NULL OR array_max({values}) = double('inf')"
         f" OR array_min({values}) = double('-inf')"
         for values in (f"document.{block}.{field}" for field in fields)
     )
     return {
-        "MISSING_ARRAY": F.expr(f"exists(array({lengths}), length -> length IS NULL)"),
-        "RAGGED": F.expr(f"array_size(array_distinct(array({lengths}))) > 1"),
+        "MISSING_ARRAY": F.exists(lengths, F.isnull),
+        "RAGGED": F.array_size(F.array_distinct(lengths)) > 1,
         "BAD_VALUE": F.expr(not_numbers),
     }
 
@@ -92,10 +97,6 @@ def _series_entries(block: str, fields: dict[str, str]) -> Column:
     return F.arrays_zip(*(F.col(f"document.{block}.{f}").alias(c) for f, c in names.items()))
 
 
-def _variants(fields: Iterable[str]) -> str:
-    return f"struct<{', '.join(f'{field}: variant' for field in fields)}>"
-
-
 def _typed_record(record: Column, fields: dict) -> Column:
     return F.struct(*(read(record[field]).alias(name) for field, (name, read) in fields.items()))
 
@@ -123,7 +124,7 @@ def read_solar(responses: DataFrame) -> DataFrame:
     """
     schema = (
         "struct<error: boolean, utc_offset_seconds: double, latitude: double, longitude: double,"
-        f" elevation: double, daily_units: {_variants(SOLAR_FIELDS)},"
+        f" elevation: double, daily_units: {variants(SOLAR_FIELDS)},"
         f" daily: {_series_schema(SOLAR_FIELDS)}>"
     )
     requested = dates_between(F.col("start_date"), F.col("end_date"))
@@ -146,11 +147,11 @@ def read_solar(responses: DataFrame) -> DataFrame:
 
 def read_geocoding(responses: DataFrame) -> DataFrame:
     """Places found for a name. An answer without `results` is well-formed and has no entries."""
-    results = F.col("document.results")
-    places = results.try_cast(f"array<{_variants(PLACE_FIELDS)}>")
-    return with_document(responses, "struct<error: boolean, results: variant>").withColumns(
+    places = json_objects("file_text", variants(PLACE_FIELDS), "results")
+    is_no_array = F.col("document.results").isNotNull() & places.isNull()
+    return with_document(responses, "struct<error: boolean, results: string>").withColumns(
         {
-            "defect": _first_defect(MISSING_ARRAY=~is_absent(results) & places.isNull()),
+            "defect": _first_defect(MISSING_ARRAY=is_no_array),
             "entries": F.transform(places, lambda place: _typed_record(place, PLACE_FIELDS)),
         }
     )
@@ -188,7 +189,7 @@ def read_holidays(responses: DataFrame) -> DataFrame:
 
 def read_municipalities(responses: DataFrame) -> DataFrame:
     """Registry records, in which no municipality code may come twice."""
-    features = f"array<struct<attributes: {_variants(MUNICIPALITY_FIELDS)}>>"
+    features = f"array<struct<attributes: {variants(MUNICIPALITY_FIELDS)}>>"
     records = F.transform(
         "document.features", lambda f: _typed_record(f["attributes"], MUNICIPALITY_FIELDS)
     )

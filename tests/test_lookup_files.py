@@ -148,8 +148,11 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     cases = [
         ("OK", 2, "solar", SOLAR_HEADER + "A,2025-01-01,,86400,86400\nA,2025-01-02"),
         ("OK", 0, "calendar", CALENDAR_HEADER),
+        ("OK", 1, "geography", f'[{{"x": 1, "x": 2, "city": "A", {place}: 1}}, 7, "{{}}"]'),
         ("OK", 1, "municipalities", page("A,05001,,05,,soon")),
         ("OK", 1, "geography", f'[{{"city": "A", {place}: null}}]'),
+        ("UNREADABLE", None, "geography", f'[{{"city": "A", {place}: 1}}]],"x":[1'),
+        ("UNREADABLE", None, "municipalities", page(f"&#{'9' * 5000};")),
         ("UNREADABLE", None, "solar", "\n"),
         ("UNREADABLE", None, "Solar", SOLAR_HEADER),
         ("UNREADABLE", None, "thermal", "<p>"),
@@ -176,7 +179,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     verdicts = spark.createDataFrame(file_verdicts(files, manifest).toArrow())
     found = rows_of(verdicts)
     assert [row[2:4] for row in found] == [case[:2] for case in cases]
-    assert [row[0] for row in found if row[4]] == ["00", "01", "02", "03"]
+    assert [row[0] for row in found if row[4]] == ["00", "01", "02", "03", "04"]
     accepted = accepted_records(files, verdicts, LAYOUTS["solar"])
     assert rows_of(accepted, "file_path") == [("00",)] * 2
     with pytest.raises(DataQualityError, match="refused"):

@@ -41,6 +41,13 @@ def test_each_weather_response_gets_the_first_status_that_applies(spark):
         ("NOT_JSON", json.dumps(good)[:-1]),
         ("NOT_JSON", json.dumps(good) + " trailing"),
         ("NOT_JSON", json.dumps(good) + "," + json.dumps(good)),
+        ("NOT_JSON", json.dumps(good) + '],"x":[1'),
+        ("NOT_JSON", json.dumps(good) + '],"closed":true} junk'),
+        ("NOT_JSON", json.dumps(good) + ',"x":1'),
+        ("NOT_JSON", json.dumps(good) + ',"x"]'),
+        ("OK", '{"twice": 1, "twice": 2, ' + json.dumps(good)[1:]),
+        ("BAD_VALUE", '{"twice": 1, "twice": 2, ' + json.dumps(good).replace("21.5", '"21"')[1:]),
+        ("OK", '{"long": ' + "7" * 5000 + ", " + json.dumps(good)[1:]),
         ("NOT_JSON", json.dumps(good).replace('"', "'")),
         ("NOT_JSON", json.dumps(good).replace("21.5", "NaN")),
         ("NOT_JSON", [good]),
