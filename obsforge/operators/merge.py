@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from obsforge.functions.text import first_name_where
 
-CHANGE_KINDS = ("INSERTED", "UPDATED", "UNCHANGED")
+
+def changed_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The incoming rows that have a new key, or other `values` than the stored row."""
+    # Structs compare their null fields as equal, which plain join keys do not.
+    old, new = (rows.withColumn("_values", F.struct(*values)) for rows in (stored, incoming))
+    return new.join(old, [*keys, "_values"], "left_anti").drop("_values")
 
 
 def merge_rows(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,9 @@ from obsforge.functions.text import city_key
 from obsforge.functions.times import calendar_fields
 from obsforge.operators.constraints import Rule, primary_key, require_rules
 from obsforge.operators.lookups import Lookup
-from obsforge.operators.merge import CHANGE_KINDS, merge_rows
+from obsforge.operators.merge import changed_rows, merge_rows
 from obsforge.plans.model import SOLAR_RULES
-from obsforge.runtime import concurrently, job_scratch, scratch_folder, stage
+from obsforge.runtime import concurrently, estimated_bytes, job_scratch, scratch_folder, stage
 from obsforge.schema import READING_KEY, SOLAR_VALUES, WEATHER_VALUES
 from obsforge.sources.archive import Archive, newest_solar_days, newest_weather_hours
 from obsforge.sources.stored_star import StoredStar
@@ -24,12 +25,23 @@ MONTH = ("year", "month")
 HOUR_KEY = ("city_id", "observation_time")
 SOLAR_KEY = ("city_key", "local_date")
 
+# A merged table gets a bucket of cities for every so many stored bytes, over all its months.
+BUCKET_BYTES = 8 * 2**30
+MAX_BUCKETS = 4096
+
+_PARTITION = (*MONTH, "bucket")
+
 
 def monthly_table(spark: SparkSession, root: str | None = None) -> VersionedTable:
     """A table split by local year and month; without a root, a new one in the scratch folder."""
     return VersionedTable(spark, root or str(scratch_folder(spark, "table")), MONTH)
 
 
+def merged_table(spark: SparkSession, root: str | None = None) -> VersionedTable:
+    """A `monthly_table` that is also split into buckets of cities, so a merge rewrites little."""
+    return VersionedTable(spark, root or str(scratch_folder(spark, "table")), _PARTITION)
+
+
 def reload_months(table: VersionedTable, observations: DataFrame) -> None:
     """Replace the months that `observations` touches, unless a city and time comes twice."""
 
@@ -54,54 +66,63 @@ def month_summary(table: VersionedTable) -> DataFrame:
     )
 
 
-def _in_months_of(rows: DataFrame) -> Column:
-    """A partition filter for the months that `rows` touches."""
-    month_number = F.expr("year * 12 + month")
-    touched = rows.select(month_number).distinct().collect()
-    return month_number.isin([number for (number,) in touched])
+def _in_partitions_of(rows: DataFrame) -> Column:
+    """A filter for the partitions that `rows` touches: at most the months times the buckets."""
+    number = F.expr(f"(year * 12 + month) * {MAX_BUCKETS} + bucket")
+    return number.isin([found for (found,) in rows.select(number).distinct().collect()])
+
+
+def _buckets_for(stored: DataFrame) -> int:
+    return min(max(math.ceil(estimated_bytes(stored) / BUCKET_BYTES), 1), MAX_BUCKETS)
 
 
 def _merge(
     table: VersionedTable,
     initial: DataFrame,
+    buckets: int,
     incoming: DataFrame,
     key: tuple[str, str],
     values: Sequence[str],
     rules: Sequence[Rule] = (),
 ) -> DataFrame:
-    """Merge into a monthly table, which starts as `initial` if it does not exist yet.
+    """Merge into a `merged_table`, which starts as `initial` in so many `buckets` if it is new.
 
-    `key` is a city and a time or date. Only the months that `incoming` touches are read, checked
-    and replaced. The counts per change_kind go into the table's notes. Returns the whole table
-    with what this merge did to each row.
+    `key` is a city and a time or date. Only the partitions that `incoming` touches are read, and
+    only those with a new or revised row are checked and replaced. The counts go into the table's
+    notes. Returns the whole table with what this merge did to each row.
     """
-    spark, months = table.spark, calendar_fields(*MONTH, of=key[1])
+    spark, buckets = table.spark, table.notes.get("buckets", buckets)
+    partition = calendar_fields(*MONTH, of=key[1])
+    partition["bucket"] = F.pmod(F.xxhash64(key[0]), F.lit(buckets))
 
     def inspect(written: DataFrame) -> dict:
-        kinds = (f"count_if(change_kind = '{kind}') AS {kind.lower()}" for kind in CHANGE_KINDS)
+        kinds = (f"count_if(change_kind = '{k.upper()}') AS {k}" for k in ("inserted", "updated"))
         _, counts = concurrently(
             spark,
             lambda: require_rules(written, [*primary_key(*key), *rules], "The merged table"),
             written.selectExpr(*kinds).first,
         )
-        return counts.asDict()
+        return {**counts.asDict(), "buckets": buckets}
 
     def create() -> None:
         if not table.exists():
-            start = initial.withColumns({**months, "change_kind": F.lit("INSERTED")})
+            start = initial.withColumns({**partition, "change_kind": F.lit("INSERTED")})
             table.replace_partitions(start, inspect)
 
     with job_scratch(spark):
-        changes, _ = concurrently(
+        arrived, _ = concurrently(
             spark,
-            lambda: stage(incoming.select(*key, *values).withColumns(months), "incoming"),
+            lambda: stage(incoming.select(*key, *values).withColumns(partition), "incoming"),
             create,
         )
-        is_touched = _in_months_of(changes)
-        merged = merge_rows(table.read().where(is_touched), changes, [*key, *MONTH], values)
+        stored, full_key = table.read(), [*key, *_PARTITION]
+        touched = stored.where(_in_partitions_of(arrived))
+        changes = stage(changed_rows(touched, arrived, key, values), "changes")
+        is_changed = _in_partitions_of(changes)
+        merged = merge_rows(stored.where(is_changed), changes, full_key, values)
         table.replace_partitions(merged, inspect)
-    change_kind = F.when(is_touched, F.col("change_kind")).otherwise("UNCHANGED")
-    return table.read().withColumn("change_kind", change_kind).drop(*MONTH)
+    change_kind = F.when(is_changed, F.col("change_kind")).otherwise("UNCHANGED")
+    return table.read().withColumn("change_kind", change_kind).drop(*_PARTITION)
 
 
 def merge_weather(table: VersionedTable, star: StoredStar, archive: Archive) -> DataFrame:
@@ -111,7 +132,7 @@ def merge_weather(table: VersionedTable, star: StoredStar, archive: Archive) ->
     """
     stored = star.observations().select(*HOUR_KEY, "source_row", *WEATHER_VALUES, "energy_kwh")
     incoming = newest_weather_hours(archive.screened("weather"), "city_id")
-    return _merge(table, stored, incoming, HOUR_KEY, WEATHER_VALUES)
+    return _merge(table, stored, _buckets_for(star.facts), incoming, HOUR_KEY, WEATHER_VALUES)
 
 
 def merge_solar(table: VersionedTable, solar: Lookup, archive: Archive) -> DataFrame:
@@ -126,6 +147,7 @@ def merge_solar(table: VersionedTable, solar: Lookup, archive: Archive) -> DataF
         .withColumn("city_key", city_key(F.col("city")))
     )
     stored = solar.rows.select(*SOLAR_KEY, *SOLAR_VALUES)
-    merged = _merge(table, stored, incoming, SOLAR_KEY, SOLAR_VALUES, SOLAR_RULES)
+    buckets = _buckets_for(stored)
+    merged = _merge(table, stored, buckets, incoming, SOLAR_KEY, SOLAR_VALUES, SOLAR_RULES)
     table.publish_manifest()
     return merged

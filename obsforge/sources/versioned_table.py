@@ -1,6 +1,6 @@
-"""A Parquet table that changes in whole steps: by appending rows or by replacing partitions.
+"""A Parquet table whose partitions are replaced in whole steps.
 
-Each change writes a new folder and then commits the list of folders that make up the table, as
+Each change writes new folders and then commits the list of folders that make up the table, as
 releases do. A change that fails or is stopped is never seen, and can simply be run again.
 """
 
@@ -16,21 +16,21 @@ from obsforge.sources.files import file_hashes, read_folder
 from obsforge.sources.releases import CommitLog, Release, publishing
 from obsforge.storage import Location
 
-# Every 16th append folds the last 16 into one folder, every 256th the last 16 of those, and so
-# on. Both the number of folders and the times a row is rewritten stay logarithmic.
-FOLD_EVERY = 16
-
 # Looks at newly written rows before they are committed: raises, or returns notes to record.
 Inspection = Callable[[DataFrame], dict | None]
 
 
 class VersionedTable:
-    """The table under `root`, laid out as `change=<id>/<partition folders>/<files>`."""
+    """The table under `root`, laid out as `_changes/change=<id>/<partition folders>/<files>`.
+
+    Superseded folders stay there, so the root refuses plain Parquet readers.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str]):
         self.spark = spark
         self.root = Location(spark, root)
         self.partition_by = tuple(partition_by)
+        self._changes = self.root / "_changes"
         self._log = CommitLog(self.root)
 
     def exists(self) -> bool:
@@ -38,7 +38,7 @@ class VersionedTable:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that make up the table now. Any other under the root is superseded."""
+        """The folders that make up the table now. Any other is superseded."""
         return self._log.latest["folders"] if self.exists() else []
 
     @property
@@ -52,32 +52,27 @@ class VersionedTable:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
         return self._read(self.folders, self._log.latest["columns"])
 
-    def append(
-        self,
-        rows: DataFrame,
-        notes: dict,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        """Add rows to an unpartitioned table. `condense` drops outdated rows when folders fold."""
-        kept, version = len(self.folders), self._log.version + 1
-        while version % FOLD_EVERY == 0:
-            kept, version = kept - (FOLD_EVERY - 1), version // FOLD_EVERY
-        if folded := self.folders[kept:]:
-            rows = condense(rows.unionByName(self._read(folded, dict(rows.dtypes))))
-        written, _ = self._write(rows, None)
-        self._commit(self.folders[:kept] + written, rows, notes)
-
     def replace_partitions(self, rows: DataFrame, inspect: Inspection | None = None) -> None:
         """Replace the partitions that `rows` touches. The files of the others are left alone."""
-        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-        written, notes = self._write(rows.hint("rebalance", *self.partition_by), inspect)
+        change, columns = self._changes.new_folder("change=c"), dict(rows.dtypes)
+        try:
+            # Rebalancing gives each partition few files, yet splits one too large for a task.
+            balanced = rows.hint("rebalance", *self.partition_by)
+            balanced.write.partitionBy(*self.partition_by).parquet(str(change))
+            written = self._partition_folders(change.name)
+            notes = inspect(self._read(written, columns)) if inspect else None
+        except BaseException:
+            change.discard()
+            raise
+        self.root.refuse_plain_readers("VersionedTable.read")
         by_partition = {folder.partition("/")[2]: folder for folder in self.folders + written}
-        self._commit(list(by_partition.values()), rows, notes)
+        folders = list(by_partition.values())
+        self._log.commit({"columns": columns, "folders": folders, "notes": notes or {}})
 
     def publish_manifest(self) -> Release:
         """Publish the current row count and `file_hashes` as a release of `<root>/manifest`."""
         with publishing(self.spark, str(self.root / "manifest")) as release:
-            files = read_folder(self.spark, str(self.root), self.folders, with_empty=False)
+            files = read_folder(self.spark, str(self._changes), self.folders, with_empty=False)
             _, row_count = concurrently(
                 self.spark,
                 lambda: release.write("file_hashes", file_hashes(files), "json"),
@@ -88,27 +83,17 @@ class VersionedTable:
             )
         return release
 
-    def _write(self, rows: DataFrame, inspect: Inspection | None) -> tuple[list[str], dict]:
-        change = self.root.new_folder("change=c")
-        try:
-            rows.write.partitionBy(*self.partition_by).parquet(str(change))
-            folders = [change.name]
-            for column in self.partition_by:
-                folders = [
-                    f"{folder}/{name}"
-                    for folder in folders
-                    for name in (self.root / folder).names()
-                    if name.startswith(f"{column}=")
-                ]
-            notes = inspect(self._read(folders, dict(rows.dtypes))) if inspect else None
-        except BaseException:
-            change.discard()
-            raise
-        return folders, notes or {}
-
-    def _commit(self, folders: list[str], rows: DataFrame, notes: dict) -> None:
-        self._log.commit({"columns": dict(rows.dtypes), "folders": folders, "notes": notes})
+    def _partition_folders(self, change: str) -> list[str]:
+        folders = [change]
+        for column in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in (self._changes / folder).names()
+                if name.startswith(f"{column}=")
+            ]
+        return folders
 
     def _read(self, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", str(self.root))
-        return reader.parquet(*(str(self.root / folder) for folder in folders)).select(*columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", str(self._changes))
+        return reader.parquet(*(str(self._changes / folder) for folder in folders)).select(*columns)

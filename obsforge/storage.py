@@ -74,6 +74,11 @@ class Location:
             file_system.delete(draft, False)
             raise FileExistsError(self.path)
 
+    def refuse_plain_readers(self, reader: str) -> None:
+        """Leave a note that is no Parquet file, so reading this folder as a plain table fails."""
+        if not (note := self / f"READ_WITH_{reader}.txt").exists():
+            note.create_text(f"This folder also holds superseded rows. Read it with {reader}.\n")
+
     def new_folder(self, prefix: str) -> OwnFolder:
         return OwnFolder(self, prefix)
 
@@ -89,6 +94,14 @@ class OwnFolder(Location):
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
+    def publish_as(self, target: Location) -> None:
+        """Give the folder its final name. Never replaces."""
+        file_system, path = self._resolve()
+        _, final = target._resolve()
+        file_system.mkdirs(final.getParent())
+        if file_system.exists(final) or not file_system.rename(path, final):
+            raise FileExistsError(target.path)
+
     def discard_at_exit(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

@@ -130,14 +130,12 @@ def daily_summaries(raw: DataFrame, cities: DataFrame, folder: str | None = None
 
 def freshness(raw: DataFrame, cities: DataFrame, folder: str | None = None) -> StreamJob:
     """Keep in `status` how far each city's feed has got and how late its readings arrive."""
-    delay = F.timestamp_diff("MICROSECOND", to_utc("observation_time"), "received_at")
-    whole_seconds = F.expr("(delay - pmod(delay, 1000000)) DIV 1000000")
+    seconds = (F.col("received_at") - to_utc("observation_time")).cast("decimal(20,6)")
     latest = F.max(F.struct("observation_time", "row_id"))
     status = (
         feed.type_arrivals(raw)
         .dropna(subset=READING_KEY)
-        .withColumn("delay", delay)
-        .withColumn("delay", whole_seconds)
+        .withColumn("delay", F.floor(seconds).cast("bigint"))
         .groupBy("city")
         .agg(
             F.count("*").alias("readings"),

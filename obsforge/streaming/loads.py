@@ -42,7 +42,7 @@ def fact_enrichment(
     concurrently(spark, star.require_dimension_keys, lambda: require_usable(lookups))
 
     def enriched(facts: DataFrame) -> DataFrame:
-        return enrich(replace(star, facts=facts).spread().observations("city_key"), lookups)
+        return enrich(replace(star, facts=facts).base(), lookups)
 
     def orphans(facts: DataFrame) -> DataFrame:
         return replace(star, facts=facts).orphans()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsforge.operators.ordering import newest_per_key
 from obsforge.runtime import job_scratch, scratch_folder, stage
-from obsforge.sources.versioned_table import VersionedTable
+from obsforge.sources.batch_table import BatchTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -32,7 +32,7 @@ class Output:
 
     Without a `key`, rows are appended. With one they are upserted: of a key's rows, the greatest
     in `order` counts, by default that of the latest batch. An upsert writes only the batch's own
-    rows; older ones are set aside on reading and dropped when the table's folders are folded.
+    rows; older ones are set aside on reading.
     """
 
     select: Transform = lambda batch: batch
@@ -62,8 +62,8 @@ class StreamJob:
     """A streaming DataFrame and its output tables, kept with their checkpoint under `folder`.
 
     `prepare` is applied to each batch once, before the outputs select from it. After a stop,
-    Spark runs the unfinished batch again with the same input and id. Each table records the last
-    id that it took, so every batch lands in every table exactly once.
+    Spark runs the unfinished batch again with the same input and id. Each table has a folder for
+    every id that it took, so every batch lands in every table exactly once.
     """
 
     def __init__(
@@ -79,8 +79,8 @@ class StreamJob:
         self.spark = rows.sparkSession
         self.folder = folder or str(scratch_folder(self.spark, "stream"))
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}")
+    def table(self, name: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", bool(self.outputs[name].key))
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a trigger such as `processingTime="1 minute"`."""
@@ -98,19 +98,19 @@ class StreamJob:
         return self
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of an output table. A single folder never holds a key twice."""
+        """The current rows of an output table. A single batch never holds a key twice."""
         table, output = self.table(name), self.outputs[name]
-        if not table.exists():
+        if not table.has(0):
             return output.select(self.prepare(self.spark.createDataFrame([], self.rows.schema)))
         rows = table.read()
-        return (output.current(rows) if len(table.folders) > 1 else rows).drop("batch_id")
+        return (output.current(rows) if table.has(1) else rows).drop("batch_id")
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         tables = {name: self.table(name) for name in self.outputs}
-        taken = {name: table.notes.get("batch_id", -1) for name, table in tables.items()}
-        if any(last not in (batch_id - 1, batch_id) for last in taken.values()):
-            raise RuntimeError(f"The checkpoint in {self.folder} does not belong to its tables")
-        due = [name for name, last in taken.items() if last < batch_id]
+        for table in tables.values():
+            if table.has(batch_id + 1) or (batch_id and not table.has(batch_id - 1)):
+                raise RuntimeError(f"The checkpoint in {self.folder} does not belong to its tables")
+        due = [name for name, table in tables.items() if not table.has(batch_id)]
         if not due:
             # Spark advances its state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
@@ -120,6 +120,4 @@ class StreamJob:
             if len(due) > 1 and prepared is not batch:
                 prepared = stage(prepared, "batch")
             for name in due:
-                output = self.outputs[name]
-                rows = output.select(prepared).selectExpr("*", f"{batch_id}L AS batch_id")
-                tables[name].append(rows, {"batch_id": batch_id}, output.current)
+                tables[name].add(self.outputs[name].select(prepared), batch_id)

@@ -62,7 +62,7 @@ def test_a_reload_replaces_just_its_months_and_can_be_repeated(spark, warehouse,
 
 def test_a_weather_merge_corrects_and_adds_hours_once(spark, warehouse, tmp_path):
     def merge() -> list[tuple]:
-        table = maintenance.monthly_table(spark, str(tmp_path))
+        table = maintenance.merged_table(spark, str(tmp_path))
         merged = maintenance.merge_weather(table, warehouse.star(), warehouse.archive())
         return rows_of(merged, "source_row", "temperature_c", "energy_kwh", "change_kind")
 
@@ -74,14 +74,32 @@ def test_a_weather_merge_corrects_and_adds_hours_once(spark, warehouse, tmp_path
         (3, 20.0, 120.0, "UNCHANGED"),
         (4, 20.0, 120.0, "UNCHANGED"),
     ]
-    table = maintenance.monthly_table(spark, str(tmp_path))
+    table = maintenance.merged_table(spark, str(tmp_path))
     assert (table.notes["inserted"], table.notes["updated"]) == (1, 1)
     assert merge() == [(*row[:-1], "UNCHANGED") for row in first]
-    assert files_of(maintenance.monthly_table(spark, str(tmp_path)), 2) == files_of(table, 2)
+    again = maintenance.merged_table(spark, str(tmp_path))
+    assert again.folders == table.folders
+    assert (again.notes["inserted"], again.notes["updated"]) == (0, 0)
+
+
+def test_one_revised_hour_rewrites_one_bucket_of_one_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "BUCKET_BYTES", 100)
+    facts = [fact(city_id, hour) for city_id in (1, 2) for hour in (0, FEBRUARY)]
+
+    def folders_after_merging(temperature: float) -> set[str]:
+        served = response("w", "weather", weather_document({0: temperature, FEBRUARY: 20}))
+        tables = star_tables(facts, MARCH) | archive_tables([served])
+        inputs = write_warehouse(spark, tmp_path / str(temperature), tables)
+        table = maintenance.merged_table(spark, str(tmp_path / "hours"))
+        maintenance.merge_weather(table, inputs.star(), inputs.archive())
+        return set(table.folders)
+
+    before, after = folders_after_merging(20), folders_after_merging(21)
+    assert len(before) == len(after) == 4 and len(after - before) == 1
 
 
 def test_an_impossible_solar_day_leaves_the_stored_one(spark, warehouse, tmp_path):
-    table = maintenance.monthly_table(spark, str(tmp_path))
+    table = maintenance.merged_table(spark, str(tmp_path))
     merged = maintenance.merge_solar(table, warehouse.lookup("solar"), warehouse.archive())
     own = merged.where("city_key = 'villa anil'")
     assert [row[1:] for row in rows_of(own, "local_date", "sunshine_seconds", "change_kind")] == [

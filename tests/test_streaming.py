@@ -14,8 +14,7 @@ from obsforge.errors import DataQualityError
 from obsforge.queries import streams
 from obsforge.queries.cross_check import duckdb_sql
 from obsforge.schema import TABLE_COLUMNS
-from obsforge.sources import versioned_table
-from obsforge.sources.versioned_table import VersionedTable
+from obsforge.sources.batch_table import BatchTable
 from obsforge.streaming import feed
 from tests.builders import (
     CITIES,
@@ -59,17 +58,16 @@ def test_a_restart_neither_loses_nor_repeats_input(spark, tables, tmp_path, monk
         pq.write_table(rows.take(pieces[piece]), inbox / f"{piece}.parquet")
         return getattr(streams, name)(spark, str(folder), output)
 
-    def append_and_crash(*arguments, append=VersionedTable.append):
+    def append_and_crash(*arguments, append=BatchTable.add):
         append(*arguments)
         raise OSError("a made-up crash after the first table took the batch")
 
-    monkeypatch.setattr(versioned_table, "FOLD_EVERY", 2)
     deliver_and_run(0)
     with (
         monkeypatch.context() as patch,
         pytest.raises(StreamingQueryException, match="made-up crash"),
     ):
-        patch.setattr(VersionedTable, "append", append_and_crash)
+        patch.setattr(BatchTable, "add", append_and_crash)
         deliver_and_run(1)
     assert_same_table(deliver_and_run(2), run_duckdb(duckdb_sql(name), tables))
 
@@ -99,9 +97,9 @@ def test_refused_responses_and_orphans_are_kept(spark, tmp_path):
     write_warehouse(spark, tmp_path, tables)
     streams.stream_ingest_responses(spark, str(tmp_path), str(tmp_path / "weather"))
     streams.stream_enrich_facts(spark, str(tmp_path), str(tmp_path / "facts"))
-    refused = VersionedTable(spark, str(tmp_path / "weather" / "refused")).read()
+    refused = spark.read.parquet(str(tmp_path / "weather" / "refused"))
     assert rows_of(refused, "file_path", "refusal") == [("cut", "NOT_JSON")]
-    orphans = VersionedTable(spark, str(tmp_path / "facts" / "orphans")).read()
+    orphans = spark.read.parquet(str(tmp_path / "facts" / "orphans"))
     assert rows_of(orphans, "source_row", "lacks_city") == [(2, True)]
 
 
