@@ -131,23 +131,30 @@ def _check_outcomes(frame: DataFrame, rules: list[Check]) -> DataFrame:
     )
 
 
-def _unique_outcome(frame: DataFrame, rule: Unique) -> DataFrame:
-    filled = " AND ".join(f"`{name}` IS NOT NULL" for name in rule.columns)
-    outcome = _outcome(rule, _rows_where("true"), _rows_where(f"{filled} AND _rows > 1"))
-    return fan_out(frame.groupBy(*rule.columns).agg(F.count("*").alias("_rows")), [outcome])
+def _key_outcomes(
+    frame: DataFrame, rules: list[Unique | ForeignKey], parents: Tables | None
+) -> DataFrame:
+    """The keys of all rules, and their parents', meet in one aggregation that combines map-side."""
+    columns = list(dict.fromkeys(name for rule in rules for name in rule.columns))
 
+    def key_of(rule: Unique | ForeignKey, is_parent: bool) -> dict[str, str]:
+        cells = {c: f"`{c}`" if c in rule.columns else "NULL" for c in columns}
+        return {"_rule": str(rules.index(rule)), **cells, "_is_parent": str(is_parent)}
 
-def _foreign_key_outcome(frame: DataFrame, rule: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Both tables' keys meet in one map-side aggregation, so a hot key costs nothing."""
-    keys = frame.selectExpr(*rule.columns, "1 AS _rows", "0 AS _parents").unionByName(
-        parent.selectExpr(*rule.columns, "0 AS _rows", "1 AS _parents")
-    )
-    per_key = keys.groupBy(*rule.columns).agg(
-        F.sum("_rows").alias("_rows"), F.sum("_parents").alias("_parents")
-    )
-    filled = " AND ".join(f"`{name}` IS NOT NULL" for name in rule.columns)
-    outcome = _outcome(rule, _rows_where("true"), _rows_where(f"{filled} AND _parents = 0"))
-    return fan_out(per_key, [outcome])
+    def outcome(rule: Unique | ForeignKey) -> dict[str, str]:
+        own = f"_rule = {rules.index(rule)}"
+        filled = " AND ".join(f"`{name}` IS NOT NULL" for name in rule.columns)
+        broken = "_rows > 1" if isinstance(rule, Unique) else "NOT _has_parent"
+        return _outcome(rule, _rows_where(own), _rows_where(f"{own} AND {filled} AND {broken}"))
+
+    keys = [fan_out(frame, [key_of(rule, False) for rule in rules])] + [
+        fan_out(parents[rule.parent], [key_of(rule, True)])
+        for rule in rules
+        if isinstance(rule, ForeignKey)
+    ]
+    figures = ("count_if(NOT _is_parent) AS _rows", "bool_or(_is_parent) AS _has_parent")
+    per_key = union_all(keys).groupBy("_rule", *columns).agg(*map(F.expr, figures))
+    return fan_out(per_key, [outcome(rule) for rule in rules])
 
 
 def violation_report(
@@ -155,16 +162,13 @@ def violation_report(
 ) -> DataFrame:
     """One row per rule: rule_kind, column_name, rows checked, violations and passed.
 
-    All row rules share one scan; each key rule reads only its own columns.
+    All row rules share one scan; all key rules share another, of just their columns.
     """
     rules = list(dict.fromkeys(rules))
     checks = [rule for rule in rules if isinstance(rule, Check)]
     outcomes = [_check_outcomes(frame, checks)] if checks else []
-    for rule in rules:
-        if isinstance(rule, Unique):
-            outcomes.append(_unique_outcome(frame, rule))
-        elif isinstance(rule, ForeignKey):
-            outcomes.append(_foreign_key_outcome(frame, rule, parents[rule.parent]))
+    if keyed := [rule for rule in rules if not isinstance(rule, Check)]:
+        outcomes.append(_key_outcomes(frame, keyed, parents))
     return union_all(outcomes).withColumn("passed", F.col("violations") == 0)
 
 

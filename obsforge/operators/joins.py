@@ -16,7 +16,13 @@ ROWS_PER_SALT = 10_000
 
 
 def join_many_to_one(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | None, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | None,
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, whatever its size and their skew.
 
@@ -24,6 +30,9 @@ def join_many_to_one(
     of the most frequent keys are salted by their `spread_by` id and only those keys' table rows
     are copied; the counts steer the plan and never change the result. Pass None for rows that
     have no hot key, such as aggregates.
+
+    Counting computes `rows` once more. Where that means more than a scan, pass `key_counts`: the
+    keys with about their `count`, from whatever is cheaper.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -33,11 +42,11 @@ def join_many_to_one(
 
     key_hash = F.xxhash64(*keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * partitions))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * partitions))
     busiest = (
-        rows.groupBy(key_hash.alias("_key"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        (rows.groupBy(*keys).count() if key_counts is None else key_counts)
+        .where(F.col("count") > rows_per_salt)
+        .select(key_hash.alias("_key"), "count")
         .orderBy(F.desc("count"), "_key")
         .limit(SALTED_KEYS)
         .select("_key", salts.alias("_salts"))
@@ -45,7 +54,8 @@ def join_many_to_one(
     )
     if not busiest.num_rows:
         return rows.join(table, keys, how)
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(busiest))
+    one_per_hash = busiest.group_by("_key").aggregate([("_salts", "max")])
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(one_per_hash, ["_key", "_salts"]))
 
     def with_salts(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_key", key_hash).join(hot_keys, "_key", "left").fillna(1, "_salts")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
-from operator import attrgetter
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +45,24 @@ def require_usable(lookups: Sequence[Lookup]) -> dict[str, int]:
     return {lookup.table: count for lookup, count in zip(lookups, counts)}
 
 
-def _join_sides(lookups: Iterable[Lookup], keys: tuple[str, ...]) -> list[DataFrame]:
-    """The tables to join for lookups with the same `keys`.
+def _join_side(lookup: Lookup) -> DataFrame:
+    return lookup.rows.selectExpr(*lookup.keys, *lookup.payload, f"true AS {lookup.matched}")
 
-    Those too large to broadcast are first merged into one, so that the rows are shuffled once.
+
+def _join_together(frame: DataFrame, lookups: Sequence[Lookup], spread_by: str) -> DataFrame:
+    """Join several large lookups while shuffling `frame` only once.
+
+    They are joined to the distinct combinations of their keys, whose counts also show the hot ones.
     """
-    small, large = [], []
-    for lookup in lookups:
-        table = lookup.rows.selectExpr(*keys, *lookup.payload, f"true AS {lookup.matched}")
-        (small if fits_broadcast(table) else large).append(table)
-    if len(large) > 1:
-        merged = reduce(lambda left, right: left.join(right, list(keys), "full"), large)
-        large = [stage(merged, "lookups")]
-    return large + small
+    # Structs compare their null fields as equal, so a null in one key loses no other lookup.
+    names = dict.fromkeys(name for lookup in lookups for name in lookup.keys)
+    keyed = frame.withColumn("_keys", F.struct(*names))
+    context = frame.groupBy(*names).agg(F.count("*").alias("_rows"))
+    for lookup in sorted(lookups, key=lambda lookup: lookup.keys):
+        context = context.join(_join_side(lookup), list(lookup.keys), "left")
+    context = stage(context.withColumn("_keys", F.struct(*names)).drop(*names), "context")
+    counts = context.selectExpr("_keys", "_rows AS count")
+    return join_many_to_one(keyed, context.drop("_rows"), ["_keys"], spread_by, key_counts=counts)
 
 
 def attach(frame: DataFrame, lookups: Sequence[Lookup], spread_by: str | None = None) -> DataFrame:
@@ -73,10 +76,12 @@ def attach(frame: DataFrame, lookups: Sequence[Lookup], spread_by: str | None =
         if taken := sorted(set(added) & set(columns)):
             raise DataQualityError(f"{lookup.table} would overwrite columns: {', '.join(taken)}")
         columns += added
-    by_keys = attrgetter("keys")
-    for keys, group in groupby(sorted(lookups, key=by_keys), by_keys):
-        for table in _join_sides(group, keys):
-            frame = join_many_to_one(frame, table, keys, spread_by)
+    large = [lookup for lookup in lookups if spread_by and not fits_broadcast(_join_side(lookup))]
+    small = [lookup for lookup in lookups if lookup not in large]
+    if len(large) > 1:
+        frame, large = _join_together(frame, large, spread_by), []
+    for lookup in (*large, *small):
+        frame = join_many_to_one(frame, _join_side(lookup), lookup.keys, spread_by)
     flags = {lookup.matched for lookup in lookups}
     return frame.selectExpr(
         *(f"{name} IS NOT NULL AS {name}" if name in flags else f"`{name}`" for name in columns)

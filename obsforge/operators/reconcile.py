@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.errors import DataQualityError
 from obsforge.functions.numeric import TOLERANCE
+from obsforge.operators.joins import union_all
 
 
 def differs(left: Column, right: Column, relative: float = TOLERANCE) -> Column:
@@ -22,6 +24,21 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'`{c}`, `{c}` IS NULL' for c in columns)}) AS row_hash")
 
 
+def content_hash(tables: Mapping[str, DataFrame]) -> str:
+    """A digest of the named tables' rows, whatever their order and the files that they lie in.
+
+    It comes from each table's row count and sum of 64-bit row hashes, so one scan without a shuffle
+    notices any accidental change. It is no proof against a change that was made to collide.
+    """
+    hashes = union_all(
+        rows.select(F.lit(name).alias("name"), row_hash(rows.columns))
+        for name, rows in tables.items()
+    )
+    sums = hashes.groupBy("name").agg(F.count("*"), F.sum(F.col("row_hash").cast("decimal(20)")))
+    lines = sorted(" ".join(map(str, row)) for row in sums.collect())
+    return hashlib.sha256("\n".join(lines).encode()).hexdigest()
+
+
 def _signed(expected: DataFrame, found: DataFrame) -> DataFrame:
     return expected.withColumn("surplus", F.lit(-1)).unionByName(
         found.withColumn("surplus", F.lit(1))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.operators.constraints import Rule, require_no_rows
+from obsforge.runtime import concurrently, stage
 
 
 @dataclass(frozen=True)
@@ -30,21 +32,33 @@ class Star:
     """A central fact and the tables around it.
 
     Each table's key is a column of the fact or of a table listed before it. The fact holds its
-    declared columns and every column of the wide rows that no other table claims.
+    declared columns and every column of the wide rows that no other table claims. The tables named
+    in one of the `branches` hang on one another, so together they are far smaller than the fact.
     """
 
     fact: StarTable
     around: tuple[StarTable, ...]
+    branches: tuple[tuple[str, ...], ...] = ()
 
     @property
     def tables(self) -> tuple[StarTable, ...]:
         return (*self.around, self.fact)
 
     def split(self, wide: DataFrame) -> dict[str, DataFrame]:
-        """Each table's rows. A key with differing attributes keeps them all, for checks to find."""
+        """Each table's rows. A key with differing attributes keeps them all, for checks to find.
+
+        `wide` is read once for each branch, whose tables are then taken from its distinct rows.
+        """
+
+        def distinct_rows(branch: tuple[str, ...]) -> DataFrame:
+            columns = (c for table in self.around if table.name in branch for c in table.columns)
+            return stage(wide.select(*dict.fromkeys(columns)).distinct(), "branch")
+
+        found = concurrently(wide.sparkSession, *(partial(distinct_rows, b) for b in self.branches))
+        sources = {name: rows for branch, rows in zip(self.branches, found) for name in branch}
         claimed = {name for table in self.tables for name in table.columns}
         own = [*self.fact.columns, *(name for name in wide.columns if name not in claimed)]
-        parts = {table.name: wide.select(*table.columns).distinct() for table in self.around}
+        parts = {t.name: sources.get(t.name, wide).select(*t.columns).distinct() for t in self.around}
         return parts | {self.fact.name: wide.select(*own)}
 
     def join(self, tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

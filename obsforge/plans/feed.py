@@ -80,11 +80,18 @@ def registered(rows: DataFrame, cities: DataFrame, spread_by: str | None = None)
     return join_many_to_one(plain, register, ["_plain"], spread_by, "inner").select(*rows.columns)
 
 
-def _with_key(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the local time and the registered city. Each spelling is normalised only once."""
-    spellings = _with_plain_city(rows.select("city_cell").distinct())
-    known = stage(registered(spellings, cities), "spellings")
-    return join_many_to_one(_with_time(rows), known, ["city_cell"], "row_id")
+def count_spellings(raw: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each `city_cell` of the feed, normalised only once: its `count` and any registered `city`."""
+    spellings = _cells(raw).groupBy("city_cell").count()
+    register = cities.select(plain_form(F.col("city")).alias("_plain"), "city")
+    named = spellings.withColumn("_plain", plain_form(F.col("city_cell")))
+    return stage(named.join(register, "_plain", "left").drop("_plain"), "spellings")
+
+
+def _with_key(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Add the local time and the registered city."""
+    known = spellings.where("city IS NOT NULL").drop("count")
+    return join_many_to_one(_with_time(rows), known, ["city_cell"], "row_id", key_counts=spellings)
 
 
 def type_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def type_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
     Filter the result with `dropna` on columns that include `city`. Spark moves any condition
     that does not need the city below the parsing, and then parses those cells twice.
     """
-    return _with_key(_with_values(_cells(raw)), cities)
+    return _with_key(_with_values(_cells(raw)), count_spellings(raw, cities))
 
 
 def type_arrivals(raw: DataFrame) -> DataFrame:
@@ -105,13 +112,13 @@ def type_arrivals(raw: DataFrame) -> DataFrame:
     return _with_plain_city(_with_time(_with_values(_cells(raw))))
 
 
-def marked_feed(raw: DataFrame, cities: DataFrame) -> DataFrame:
+def marked_feed(raw: DataFrame, spellings: DataFrame) -> DataFrame:
     """`type_feed` with `may_repeat`: only these rows can be repeats or in conflict.
 
     Finding them reads just the city and the time, and a filter on the mark spares the parsing
-    of all other rows.
+    of all other rows. `spellings` are those from `count_spellings`.
     """
-    marked = mark_shared_keys(_with_key(_cells(raw), cities), READING_KEY, "row_id")
+    marked = mark_shared_keys(_with_key(_cells(raw), spellings), READING_KEY, "row_id")
     return _with_values(spread(marked, raw, "row_id"))
 
 

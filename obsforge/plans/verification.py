@@ -14,6 +14,7 @@ from obsforge.operators.constraints import digits, require_no_rows, require_row_
 from obsforge.operators.joins import union_all
 from obsforge.operators.reconcile import differs, row_hash
 from obsforge.operators.reshape import fan_out, sql_text
+from obsforge.operators.sampling import require_true_coverage
 from obsforge.runtime import concurrently
 from obsforge.schema import CITY_MONTH, READING_KEY
 from obsforge.sources.releases import Release, Target, publishing
@@ -24,6 +25,7 @@ _CONVERSIONS = (
     ("daylight_hours", "daylight_seconds", 3600),
     ("sunshine_hours", "sunshine_seconds", 3600),
 )
+_STRATUM = ("city", "year(observation_time) AS year", "month(observation_time) AS month")
 
 
 def _tally(frame: DataFrame, **checks: tuple[str, str]) -> DataFrame:
@@ -77,11 +79,10 @@ def _compare_rows(copy: DataFrame, original: DataFrame) -> DataFrame:
 
 def _strata(base: DataFrame, sample: DataFrame, coverage: DataFrame) -> DataFrame:
     """Per stratum of the base: its `size`, the rows `drawn` and its `weight`, if listed once."""
-    stratum = ("city", "year(observation_time) AS year", "month(observation_time) AS month")
     mentions = union_all(
         [
-            base.selectExpr(*stratum, "true AS in_base"),
-            sample.selectExpr(*stratum, "true AS in_sample"),
+            base.selectExpr(*_STRATUM, "true AS in_base"),
+            sample.selectExpr(*_STRATUM, "true AS in_sample"),
             coverage.select(*CITY_MONTH, "sample_weight"),
         ]
     )
@@ -129,8 +130,8 @@ def check_outputs(
 def run_verification(enrichment: Release, base: DataFrame, target: Target = None) -> Release:
     """Publish the `checks` of an enrichment release and a verdict: FAIL on any violation.
 
-    Files that differ from their recorded hashes, or an audit whose row counts are not those of
-    the data, stop the verification itself.
+    Files that differ from their recorded hashes, or an audit or a coverage table whose counts are
+    not those of the data, stop the verification itself.
     """
     spark, recorded = base.sparkSession, enrichment.report()
     with publishing(spark, target) as release:
@@ -156,6 +157,8 @@ def _require_true_audit(enrichment: Release, recorded_rows: int) -> None:
         f" AND matched_rows + unmatched_rows = {rows})"
     )
     require_no_rows(untrue.select("lookup_name"), "The join audit does not match the data")
+    population, sample = (enrichment[name].selectExpr(*_STRATUM) for name in ("enriched", "sample"))
+    require_true_coverage(enrichment["coverage"], population, sample, CITY_MONTH)
 
 
 def require_passed(verification: Release) -> None:

@@ -11,7 +11,7 @@ from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from obsforge.storage import Location, OwnFolder
@@ -66,18 +66,25 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, *split_by: str) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder and return that table.
 
     Unlike a cache it survives the loss of executors, later readers prune its columns, and the
-    planner knows its true size when it chooses a join.
+    planner knows its true size when it chooses a join. A filter on `split_by` skips whole files.
     """
     spark = frame.sparkSession
     path = str(scratch_folder(spark, label))
-    frame.write.parquet(path)
+    frame.write.partitionBy(*split_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def observed(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
+    """`frame` for one write, and SQL aggregates of it that this write yields without a scan."""
+    observation = Observation()
+    aggregates = (F.expr(figure).alias(name) for name, figure in figures.items())
+    return frame.observe(observation, *aggregates), observation
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size estimate: near the truth for stored tables, too high after joins."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -21,8 +21,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     # A year of hourly weather is one cell of 300 kB, so 4096 rows at a time are too many.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Quantiles per city would otherwise sort their input beyond 128 cities in a task.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
 

@@ -12,7 +12,7 @@ from obsforge.functions.text import city_key
 from obsforge.functions.times import calendar_fields
 from obsforge.operators.constraints import primary_key, require_no_rows, require_rules
 from obsforge.operators.joins import join_many_to_one
-from obsforge.runtime import concurrently, spread
+from obsforge.runtime import concurrently, fits_broadcast, spread, stage
 from obsforge.schema import COORDINATES, IDS, READING_COLUMNS
 
 OBSERVATION_COLUMNS = ("source_row", *READING_COLUMNS)
@@ -48,14 +48,24 @@ class StoredStar:
 
     def located_facts(self, *city_columns: str) -> DataFrame:
         """The `timed_facts` that have a city, with its name and further `city_columns`."""
-        cities = self.city_attributes(*city_columns)
-        return join_many_to_one(self.timed_facts(), cities, ["city_id"], "source_row", "inner")
+        cities, counts = self.city_attributes(*city_columns), self.facts.groupBy("city_id").count()
+        timed = self.timed_facts()
+        return join_many_to_one(timed, cities, ["city_id"], "source_row", "inner", counts)
 
     def observations(self, *city_columns: str) -> DataFrame:
         """Wide rows: each fact with its time, city name, coordinates and further `city_columns`."""
         wide = self.located_facts(*COORDINATES, *city_columns)
         return wide.select(*OBSERVATION_COLUMNS, *city_columns)
 
+    def base(self) -> DataFrame:
+        """The `observations` with their city_key, for jobs that read them several times.
+
+        They are stored first unless both dimensions are broadcast, so no shuffle is repeated.
+        """
+        rows = self.spread().observations("city_key")
+        is_cheap = fits_broadcast(self.cities) and fits_broadcast(self.time_slots)
+        return rows if is_cheap else stage(rows, "observations")
+
     def orphans(self) -> DataFrame:
         """The facts that are not observations, with `lacks_city` and `lacks_time`."""
         facts = self.facts
@@ -63,7 +73,9 @@ class StoredStar:
             IDS, (self.cities, self.time_slots), ("lacks_city", "lacks_time")
         ):
             known = dimension.select(key, F.lit(False).alias(flag))
-            facts = join_many_to_one(facts, known, [key], "source_row").fillna(True, flag)
+            counts = self.facts.groupBy(key).count()
+            facts = join_many_to_one(facts, known, [key], "source_row", key_counts=counts)
+            facts = facts.fillna(True, flag)
         return facts.where("lacks_city OR lacks_time").select(
             *self.facts.columns, "lacks_city", "lacks_time"
         )
