@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from obsforge.operators.lookups import Lookup
+from obsforge.operators.reconcile import content_hash
 from obsforge.operators.sampling import DEFAULT_QUOTA, DEFAULT_SEED
 from obsforge.plans import archive_checks, feed_checks, maintenance, star_checks
 from obsforge.plans.base import run_base_load, run_export
@@ -18,9 +19,12 @@ from obsforge.plans.fetching import plan_backfill, plan_requests, run_fetch
 from obsforge.plans.ingestion import as_feed, ingested_star, run_ingestion
 from obsforge.plans.lookup_preparation import prepared_lookups, run_lookup_preparation
 from obsforge.plans.model import MODEL, register_view, run_model
+from obsforge.plans.package import run_package
+from obsforge.plans.release_chain import audit_chain, require_trusted
 from obsforge.plans.run_audit import run_audit
 from obsforge.plans.verification import require_passed, run_verification
 from obsforge.sources.archive import Archive, archive_of_fetches, archive_of_files
+from obsforge.sources.custody import Input, publishing_from, release_input
 from obsforge.sources.files import (
     manifest_status,
     read_folder,
@@ -68,6 +72,11 @@ def _archive(spark: SparkSession, tables: str, archive: str, index: str | None)
     return archive_of_fetches(archive, cities)
 
 
+def _archive_hash(archive: Archive) -> str:
+    tables = (archive.responses, archive.manifest, archive.cities)
+    return content_hash(dict(zip(ARCHIVE_TABLES, tables)))
+
+
 def ingest_archive(
     spark: SparkSession,
     tables: str,
@@ -78,7 +87,10 @@ def ingest_archive(
     expected_rows: int | None = None,
 ) -> Release:
     """Ingest the weather that fetch_sources left in `archive` or, with `index`, its JSON files."""
-    return run_ingestion(_archive(spark, tables, archive, index), output, strict, expected_rows)
+    source = Input("archive", archive, lambda: _archive_hash(_archive(spark, tables, archive, index)))
+    with publishing_from(spark, output, source) as release:
+        run_ingestion(_archive(spark, tables, archive, index), release, strict, expected_rows)
+    return release
 
 
 def merge_archive(
@@ -86,7 +98,7 @@ def merge_archive(
 ) -> DataFrame:
     """Merge fetched weather or, with `index`, JSON files into a table of the stored hours."""
     star = Warehouse(spark, tables).require(*STAR_TABLES).star()
-    table = maintenance.monthly_table(spark, output)
+    table = maintenance.merged_table(spark, output)
     return maintenance.merge_weather(table, star, _archive(spark, tables, archive, index))
 
 
@@ -110,8 +122,20 @@ def clean_ingested(
     seed: int = DEFAULT_SEED,
 ) -> Release:
     """Clean the star that an ingestion published."""
-    star = ingested_star(open_release(spark, ingestion))
-    return run_cleaning(as_feed(star), star.cities, output, quota, seed)
+    ingested = open_release(spark, ingestion)
+    with publishing_from(spark, output, release_input("ingest", ingested)) as release:
+        star = ingested_star(ingested)
+        run_cleaning(as_feed(star), star.cities, release, quota, seed)
+    return release
+
+
+def package_run(spark: SparkSession, cleaning: str, enrichment: str, output: str) -> Release:
+    """Hand over a published cleaning and its enrichment as one checked CSV package."""
+    stages = {"clean": open_release(spark, cleaning), "enrich": open_release(spark, enrichment)}
+    inputs = (release_input(name, stage) for name, stage in stages.items())
+    with publishing_from(spark, output, *inputs) as release:
+        run_package(*stages.values(), release)
+    return release
 
 
 def export_csv(spark: SparkSession, source: str, table: str, output: str) -> Release:
@@ -138,13 +162,9 @@ def load_base(
     )
 
 
-def _base(spark: SparkSession, target: str) -> DataFrame:
-    """The base that cleaning or load_base published under `target`."""
-    release = open_release(spark, target)
-    if "base" not in release.tables:
-        return release["clean"]
-    release.require_unchanged()
-    return release["base"]
+def _base(release: Release) -> DataFrame:
+    """The base that cleaning or load_base published."""
+    return release["base" if "base" in release.tables else "clean"]
 
 
 def _lookups(spark: SparkSession, source: str, hashes: str | None) -> list[Lookup]:
@@ -170,13 +190,19 @@ def enrich_base(
     `lookups` is a folder of stored lookup tables, the output of prepare_lookups or of
     merge_lookup_deliveries or, with `lookup_hashes`, a folder of delivered files.
     """
-    context = _lookups(spark, lookups, lookup_hashes)
-    return run_enrichment(_base(spark, base), context, output, quota, seed)
+    published, context = open_release(spark, base), _lookups(spark, lookups, lookup_hashes)
+    tables = {lookup.table: lookup.rows for lookup in context}
+    inputs = release_input("clean", published), Input("lookups", lookups, lambda: content_hash(tables))
+    with publishing_from(spark, output, *inputs) as release:
+        run_enrichment(_base(published), context, release, quota, seed)
+    return release
 
 
 def verify_enrichment(spark: SparkSession, enrichment: str, base: str, output: str) -> Release:
     """Audit a published enrichment against its base; publish the verdict and fail on violations."""
-    verification = run_verification(open_release(spark, enrichment), _base(spark, base), output)
+    published = open_release(spark, base)
+    published.require_unchanged()
+    verification = run_verification(open_release(spark, enrichment), _base(published), output)
     require_passed(verification)
     return verification
 
@@ -185,7 +211,10 @@ def publish_model(
     spark: SparkSession, enrichment: str, output: str, strict: bool = False
 ) -> Release:
     """Publish the star model of a published enrichment."""
-    return run_model(open_release(spark, enrichment)["enriched"], output, strict)
+    enriched = open_release(spark, enrichment)
+    with publishing_from(spark, output, release_input("enrich", enriched)) as release:
+        run_model(enriched["enriched"], release, strict)
+    return release
 
 
 def query_output(spark: SparkSession, source: str, sql: str) -> DataFrame:
@@ -229,6 +258,11 @@ def verify_folder(spark: SparkSession, folder: str, hashes: str) -> DataFrame:
     return manifest_status(read_folder(spark, folder), read_manifest(spark, hashes))
 
 
+def gate_chain(spark: SparkSession, run: str, tables: str) -> None:
+    """Fail unless each stage under `run` is untouched and came from the one before it."""
+    require_trusted(audit_chain(Warehouse(spark, tables), run))
+
+
 def gate_files(spark: SparkSession, folder: str, hashes: str) -> None:
     """Fail unless a folder holds exactly the files that `hashes` lists, unchanged."""
     require_intact(read_folder(spark, folder), read_manifest(spark, hashes))

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from obsforge import __version__
 from obsforge.errors import DataQualityError
-from obsforge.functions.numeric import repeatable_sum
 from obsforge.operators.constraints import require_no_rows
 from obsforge.operators.joins import union_all
 from obsforge.operators.reconcile import require_same_rows
+from obsforge.operators.totals import repeatable_totals
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
 from obsforge.plans.ingestion import as_feed, ingested_star, run_ingestion
 from obsforge.plans.model import MODEL, run_model
+from obsforge.plans.package import run_package
 from obsforge.plans.statistics import SCORED_MEASURES
 from obsforge.runtime import concurrently, scratch_folder
+from obsforge.sources.custody import Input, input_records, publishing_from, release_input
 from obsforge.sources.layouts import LOOKUP_TABLES
 from obsforge.sources.releases import Release, find_release, open_release, publishing
 from obsforge.sources.warehouse import ARCHIVE_TABLES, Warehouse
@@ -43,25 +45,32 @@ class _Run:
     warehouse: Warehouse
     output: str
     approved: str | None
-    identity: dict
+    settings: dict
 
-    def stage(self, name: str, job: Callable[[Release], object]) -> Release:
-        """Run a stage and publish it, unless a run of the same identity has done so already."""
+    def stage(self, name: str, job: Callable[[Release], object], *inputs: Input) -> Release:
+        """Run a stage and publish it, unless an intact one came from the same inputs and settings."""
         spark, target = self.warehouse.spark, f"{self.output}/{name}"
         earlier = find_release(spark, target)
-        if earlier and earlier.notes.get("run") == self.identity:
+        if earlier and self._can_reuse(earlier, inputs):
             self._compare_with_approved(name, earlier)
             return earlier
-        with publishing(spark, target) as release:
+        with publishing_from(spark, target, *inputs) as release:
             job(release)
             self._compare_with_approved(name, release)
-            if self.warehouse.fingerprint(*INPUT_TABLES) != self.identity["inputs"]:
-                raise DataQualityError(f"The input tables changed during {name}")
-            release.notes["run"] = self.identity
+            release.notes["run"] = self.settings
         return release
 
+    def _can_reuse(self, earlier: Release, inputs: tuple[Input, ...]) -> bool:
+        if earlier.notes.get("run") != self.settings:
+            return False
+        try:
+            earlier.require_unchanged()
+        except DataQualityError:
+            return False
+        return earlier.notes["inputs"] == input_records(earlier.spark, *inputs)
+
     def _compare_with_approved(self, name: str, release: Release) -> None:
-        if self.approved is None:
+        if self.approved is None or name not in COMPARED_TABLES:
             return
         approved = open_release(release.spark, f"{self.approved}/{name}")
         # Scores follow from the compared measures; their last bits depend on the order of summing.
@@ -100,13 +109,11 @@ def city_ledger(
             published("fact_solar_day", "true AS solar_days"),
         ]
     )
-    counted = (name for name, data_type in mentions.dtypes if data_type == "boolean")
-    temperature = F.try_divide(repeatable_sum(F.col("temperature_c")), F.count("temperature_c"))
-    return mentions.groupBy("city").agg(
-        *(F.count_if(name).alias(name) for name in counted),
-        temperature.alias("avg_temperature_c"),
-        repeatable_sum(F.col("energy_kwh")).alias("total_energy_kwh"),
-    )
+    counts = {name: F.count_if(name) for name, kind in mentions.dtypes if kind == "boolean"}
+    sums = {"degrees": F.col("temperature_c"), "total_energy_kwh": F.col("energy_kwh")}
+    temperature = F.try_divide("degrees", "published_rows").alias("avg_temperature_c")
+    totals = repeatable_totals(mentions, ["city"], sums, counts)
+    return totals.select("city", *counts, temperature, "total_energy_kwh")
 
 
 def run_end_to_end(
@@ -114,48 +121,55 @@ def run_end_to_end(
     output: str | None = None,
     approved: str | None = None,
     strict: bool = False,
+    package: bool = False,
 ) -> dict[str, Release]:
     """Publish ingestion, cleaning, enrichment, model and summary, each under `output/<stage>`.
 
     Each stage reads what the one before it published. A stage is published only if it passes its
     own checks, equals that of the `approved` output folder if one is given, and the inputs are
     still unchanged; the model, only if every ingested row is accounted for. A restart on the
-    same inputs takes up at the first stage that was not published.
+    same inputs takes up at the first stage that was not published. With `package`, the CSV package
+    of the run is a further stage.
     """
     spark = warehouse.require(*INPUT_TABLES).spark
     output = output or str(scratch_folder(spark, "output"))
-    identity = {
-        "inputs": warehouse.fingerprint(*INPUT_TABLES),
-        "strict": strict,
-        "version": __version__,
-    }
-    run = _Run(warehouse, output, approved, identity)
+    run = _Run(warehouse, output, approved, {"strict": strict, "version": __version__})
+    archive = warehouse.as_input("archive", ARCHIVE_TABLES)
+    lookups = warehouse.as_input("lookups", LOOKUP_TABLES)
 
-    ingestion = run.stage("ingestion", partial(run_ingestion, warehouse.archive(), strict=strict))
-    readings = as_feed(ingested_star(ingestion))
-    cleaning = run.stage("cleaning", partial(run_cleaning, readings, warehouse["cities"]))
-    enrichment = run.stage(
-        "enrichment", partial(run_enrichment, cleaning["clean"], warehouse.lookups())
-    )
+    def clean(release: Release) -> None:
+        star = ingested_star(ingestion)
+        run_cleaning(as_feed(star), star.cities, release)
+
+    ingest = partial(run_ingestion, warehouse.archive(), strict=strict)
+    ingestion = run.stage("ingestion", ingest, archive)
+    cleaning = run.stage("cleaning", clean, release_input("ingest", ingestion))
+    enrich = partial(run_enrichment, cleaning["clean"], warehouse.lookups())
+    enrichment = run.stage("enrichment", enrich, release_input("clean", cleaning), lookups)
+    inputs = [ingestion.notes["inputs"][0], enrichment.notes["inputs"][1]]
 
     def model_and_ledger(release: Release) -> None:
         run_model(enrichment["enriched"], release, strict)
         ledger = release.write("city_ledger", city_ledger(ingestion, cleaning, enrichment, release))
         is_unbalanced = "ingested_rows <> rejected_rows + incomplete_rows + published_rows"
         require_no_rows(ledger.where(is_unbalanced), "Ingested rows are not accounted for")
+        if input_records(spark, archive, lookups) != inputs:
+            raise DataQualityError("The input tables changed during the run")
 
     stages = {
         "ingestion": ingestion,
         "cleaning": cleaning,
         "enrichment": enrichment,
-        "model": run.stage("model", model_and_ledger),
+        "model": run.stage("model", model_and_ledger, release_input("enrich", enrichment)),
     }
+    if package:
+        sources = release_input("clean", cleaning), release_input("enrich", enrichment)
+        stages["package"] = run.stage("package", partial(run_package, cleaning, enrichment), *sources)
     reports = {
         name: {"folder": str(release.folder), **release.notes, "report": release.report()}
         for name, release in stages.items()
     }
     with publishing(spark, f"{output}/summary") as summary:
-        summary.write_report(
-            {"status": "PASS", **identity, "approved": approved, "stages": reports}
-        )
+        outcome = {"status": "PASS", "inputs": inputs, **run.settings, "approved": approved}
+        summary.write_report({**outcome, "stages": reports})
     return stages | {"summary": summary}

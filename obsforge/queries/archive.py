@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsforge.plans import archive_checks
-from obsforge.plans.fetching import missing_snapshots
+from obsforge.plans.fetching import missing_snapshots, plan_requests
 from obsforge.plans.ingestion import ENERGY_COLUMNS, ingested_star, run_ingestion
 from obsforge.plans.lookup_preparation import run_lookup_preparation
+from obsforge.plans.tracing import run_trace
 from obsforge.schema import IDS, READING_KEY, WEATHER_VALUES
+from obsforge.sources.custody import publishing_from
 from obsforge.sources.files import manifest_status
+from obsforge.sources.layouts import LOOKUP_TABLES, STORED_LOOKUPS
+from obsforge.sources.responses import READERS
 from obsforge.sources.warehouse import ARCHIVE_TABLES, Warehouse
+from obsforge.storage import Location
 
 
 def ingest_weather_archive(
@@ -21,8 +26,9 @@ def ingest_weather_archive(
     expected_rows: int | None = None,
 ) -> DataFrame:
     """Load archived weather into a star, with synthetic energy, and return its hours."""
-    archive = Warehouse(spark, tables).require(*ARCHIVE_TABLES).archive()
-    star = ingested_star(run_ingestion(archive, output, strict, expected_rows))
+    warehouse = Warehouse(spark, tables).require(*ARCHIVE_TABLES)
+    with publishing_from(spark, output, warehouse.as_input("archive", ARCHIVE_TABLES)) as release:
+        star = ingested_star(run_ingestion(warehouse.archive(), release, strict, expected_rows))
     return star.located_facts().select(*READING_KEY, *IDS, *WEATHER_VALUES, *ENERGY_COLUMNS)
 
 
@@ -47,6 +53,27 @@ def missing_source_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return missing_snapshots(Warehouse(spark, tables).archive())
 
 
+def planned_source_requests(
+    spark: SparkSession, tables: str, endpoints: str | None = None
+) -> DataFrame:
+    """The requests that would refresh the archive over the stored period. None is sent.
+
+    Without the JSON file `endpoints`, each address is relative to its service's name.
+    """
+    warehouse = Warehouse(spark, tables).require("cities", "time_slots")
+    period = warehouse["time_slots"].selectExpr(
+        "date(min(observation_time))", "date(max(observation_time))"
+    )
+    addresses = Location(spark, endpoints).read_json() if endpoints else {s: s for s in READERS}
+    return plan_requests(warehouse["cities"], addresses, *period.first())
+
+
+def trace_archived_hours(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Publish and return, for every archived hour, the rule that stops it or that none does."""
+    warehouse = Warehouse(spark, tables).require(*ARCHIVE_TABLES, *LOOKUP_TABLES)
+    return run_trace(warehouse.archive(), warehouse.lookups(STORED_LOOKUPS), output)["trace"]
+
+
 def check_weather_responses(spark: SparkSession, tables: str) -> DataFrame:
     """A verdict on each weather response's syntax, zone and schema, and any fields it added."""
     return archive_checks.weather_verdicts(Warehouse(spark, tables).archive(verified=False))

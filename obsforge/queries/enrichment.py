@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsforge.operators.lookups import key_mismatches
 from obsforge.operators.sampling import DEFAULT_QUOTA, DEFAULT_SEED
 from obsforge.plans import enrichment
+from obsforge.sources.custody import publishing_from
 from obsforge.sources.layouts import LOOKUP_TABLES, STORED_LOOKUPS
 from obsforge.sources.releases import publish_table
 from obsforge.sources.warehouse import FEED_TABLES, STAR_TABLES, Warehouse
@@ -23,8 +24,10 @@ def enrich_observations(
 ) -> DataFrame:
     """Publish and return every observation with the context of all six lookups."""
     warehouse = Warehouse(spark, tables).require(*STAR_TABLES, *LOOKUP_TABLES)
-    base = warehouse.star().spread().observations("city_key")
-    return enrichment.run_enrichment(base, warehouse.lookups(), output, quota, seed)["enriched"]
+    inputs = warehouse.as_input("star", STAR_TABLES), warehouse.as_input("lookups", LOOKUP_TABLES)
+    with publishing_from(spark, output, *inputs) as release:
+        enrichment.run_enrichment(warehouse.star().base(), warehouse.lookups(), release, quota, seed)
+    return release["enriched"]
 
 
 def enrich_clean_feed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,31 +1,11 @@
--- uses: validate_lookup_files, read_geography_json, read_calendar_csv, read_solar_csv, read_municipality_html, read_thermal_xml
-WITH delivered AS (
-    SELECT 'geography_lookup' AS lookup_name, * FROM read_geography_json
-    UNION ALL BY NAME SELECT 'calendar_lookup' AS lookup_name, * FROM read_calendar_csv
-    UNION ALL BY NAME SELECT 'solar_lookup' AS lookup_name, * FROM read_solar_csv
-    UNION ALL BY NAME SELECT 'municipality_lookup' AS lookup_name, * FROM read_municipality_html
-    UNION ALL BY NAME SELECT 'thermal_lookup' AS lookup_name, * FROM read_thermal_xml
-), held AS (
-    SELECT 'geography_lookup' AS lookup_name, * FROM geography_lookup
-    UNION ALL BY NAME SELECT 'calendar_lookup' AS lookup_name, * FROM calendar_lookup
-    UNION ALL BY NAME SELECT 'solar_lookup' AS lookup_name, * FROM solar_lookup
-    UNION ALL BY NAME SELECT 'municipality_lookup' AS lookup_name, * FROM municipality_lookup
-    UNION ALL BY NAME SELECT 'thermal_lookup' AS lookup_name, * FROM thermal_lookup
-), both_sides AS (
-    SELECT *, $key(city) AS city_key, true AS is_held FROM held
-    UNION ALL BY NAME
-    SELECT delivered.*, false AS is_held
-    FROM delivered JOIN validate_lookup_files USING (file_path) JOIN lookup_files USING (file_path)
-    WHERE is_accepted
-    QUALIFY row_number() OVER (
-        PARTITION BY lookup_name, city_key, local_date ORDER BY retrieved_at DESC, file_path DESC) = 1
-), per_key AS (
+-- uses: lookup_versions
+WITH per_key AS (
     SELECT lookup_name, bool_or(is_held) AS is_held,
         count(DISTINCT (country_code, geoname_id, elevation_m, holiday_name, is_holiday, is_weekend,
             shortwave_radiation_sum_mj_m2, daylight_seconds, sunshine_seconds, municipality_code,
             municipality_name, department_code, department_name, divipola_year,
             reference_temperature_c, parameter_scope)) AS versions
-    FROM both_sides GROUP BY lookup_name, city_key, local_date
+    FROM lookup_versions GROUP BY lookup_name, city_key, local_date
 )
 SELECT lookup_name,
     CASE WHEN NOT is_held THEN 'INSERTED' WHEN versions > 1 THEN 'UPDATED' ELSE 'UNCHANGED' END

@@ -10,6 +10,7 @@ from obsforge.plans.base import run_export, with_time_columns
 from obsforge.plans.fetching import periods_with_gaps
 from obsforge.plans.ingestion import run_extraction
 from obsforge.schema import IDS, MEASURES, READING_COLUMNS
+from obsforge.sources.custody import publishing_from
 from obsforge.sources.warehouse import STAR_TABLES, Warehouse
 
 EXPORT_COLUMNS = (
@@ -29,8 +30,9 @@ def extract_observation_star(
     spark: SparkSession, tables: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish and return the stored star as wide rows, numbered by city and time."""
-    star = Warehouse(spark, tables).require(*STAR_TABLES).star()
-    observations = run_extraction(star, output, strict)["observations"]
+    warehouse = Warehouse(spark, tables).require(*STAR_TABLES)
+    with publishing_from(spark, output, warehouse.as_input("star", STAR_TABLES)) as release:
+        observations = run_extraction(warehouse.star(), release, strict)["observations"]
     return observations.select("source_row", "row_position", *READING_COLUMNS)
 
 
@@ -71,11 +73,11 @@ def backfill_periods(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_hourly_facts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge newly archived weather into a table of the stored hours; return it with the changes."""
-    warehouse, table = Warehouse(spark, tables), maintenance.monthly_table(spark, output)
+    warehouse, table = Warehouse(spark, tables), maintenance.merged_table(spark, output)
     return maintenance.merge_weather(table, warehouse.star(), warehouse.archive())
 
 
 def refresh_solar_lookup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge newly archived solar days into a copy of the lookup; return it with the changes."""
-    warehouse, table = Warehouse(spark, tables), maintenance.monthly_table(spark, output)
+    warehouse, table = Warehouse(spark, tables), maintenance.merged_table(spark, output)
     return maintenance.merge_solar(table, warehouse.lookup("solar"), warehouse.archive())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +15,49 @@ from obsforge.runtime import fits_broadcast, stage
 from obsforge.storage import Location
 
 
-def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-
-
 def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
 def read_folder(
-    spark: SparkSession, folder: str, parts: Sequence[str] | None = None, with_empty: bool = True
+    spark: SparkSession,
+    folder: str,
+    parts: Sequence[str] | None = None,
+    with_empty: bool = True,
+    with_damaged: bool = False,
 ) -> DataFrame:
     """One row per file below `folder`, or below some `parts` of it: relative file_path, `content`.
 
     Names that start with `_` or `.` are hidden, as everywhere in Spark. Spark lists empty files
-    but yields no row for them; `with_empty` adds those rows from its listing.
+    but hands them to no task; `with_empty` adds those rows from its listing, if there are any.
+    `with_damaged` takes a file that the file system refuses to read for an empty one.
     """
     root = Location(spark, folder).uri()
-    scan = _binary_files(spark, [root] if parts is None else [f"{root}/{part}" for part in parts])
+    scan = spark.read.load(
+        [root] if parts is None else [f"{root}/{part}" for part in parts],
+        "binaryFile",
+        recursiveFileLookup=True,
+        ignoreCorruptFiles=with_damaged,
+    )
     files = scan.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
     if not with_empty:
         return files
-    prefix = len(urlsplit(root, allow_fragments=False).path) + 1
-    listed = _paths(spark, [unquote(urlsplit(uri).path)[prefix:] for uri in scan.inputFiles()])
-    empty = listed.join(files.select("file_path"), "file_path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")))
+    listing = scan._jdf.inputFiles()
+    if not with_damaged and scan.count() == len(listing):
+        return files
+    read = files.where("content IS NOT NULL") if with_damaged else files
+    unread = _listed_paths(spark, listing, root).join(read, "file_path", "left_anti")
+    return files.unionByName(unread.withColumn("content", F.lit(b"")))
+
+
+def _listed_paths(spark: SparkSession, listing, root: str) -> DataFrame:
+    """The addresses in a scan's own listing as relative paths. They never leave the JVM."""
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    wrapped = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    addresses = spark._jsparkSession.createDataset(wrapped, strings)
+    path = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    first = len(urlsplit(root, allow_fragments=False).path) + 2
+    return DataFrame(addresses.toDF(), spark).select(F.substr(path, F.lit(first)).alias("file_path"))
 
 
 def read_text_folder(spark: SparkSession, folder: str, source_name: str | None = None) -> DataFrame:
@@ -62,6 +80,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def file_hashes(files: DataFrame) -> DataFrame:
     """file_path, size_bytes and sha256 of rows that hold a `file_text` or a binary `content`."""
+    if "size_bytes" in files.columns:
+        return files
     body = "content" if "content" in files.columns else "file_text"
     return files.select(
         "file_path",
@@ -70,17 +90,6 @@ def file_hashes(files: DataFrame) -> DataFrame:
     )
 
 
-def listing_fingerprint(spark: SparkSession, paths: Sequence[str], hash_content: bool) -> str:
-    """A digest of the files' paths and sizes, and of their modification times or their content."""
-    version = "sha2(content, 256)" if hash_content else "modificationTime"
-    files, digest = (
-        _binary_files(spark, paths)
-        .selectExpr("count(*)", f"hex(bit_xor(xxhash64(path, length, {version})))")
-        .first()
-    )
-    return f"{files}:{digest}"
-
-
 def _recorded_hashes(manifest: DataFrame) -> DataFrame:
     """Per path, its number of rows and the hash they all hold; null if they disagree."""
     agreed = "if(count(sha256) = count(*) AND min(sha256) = max(sha256), min(sha256), NULL)"

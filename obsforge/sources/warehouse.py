@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from obsforge.errors import DataQualityError
 from obsforge.operators.constraints import require_columns
 from obsforge.operators.lookups import Lookup
+from obsforge.operators.reconcile import content_hash
 from obsforge.runtime import concurrently
 from obsforge.schema import TABLE_COLUMNS, ddl
-from obsforge.session import tune
 from obsforge.sources.archive import Archive
-from obsforge.sources.files import listing_fingerprint
+from obsforge.sources.custody import Input
 from obsforge.sources.layouts import LAYOUTS, stored_lookup
 from obsforge.sources.stored_star import StoredStar
 from obsforge.storage import Location
@@ -27,10 +28,10 @@ _TRIGGER_BYTES_PER_CORE = 256 * 2**20
 
 
 class Warehouse:
-    """Reads the input tables with their declared schemas, in a tuned session. It never writes."""
+    """Reads the input tables with their declared schemas. It never writes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = Location(spark, folder)
 
     def location(self, name: str) -> Location:
@@ -51,10 +52,11 @@ class Warehouse:
         concurrently(self.spark, *(partial(check, name) for name in dict.fromkeys(names)))
         return self
 
-    def fingerprint(self, *names: str, hash_content: bool = False) -> str:
-        """A value that changes when any file of the named tables does."""
-        paths = [str(self.location(name)) for name in dict.fromkeys(names)]
-        return listing_fingerprint(self.spark, paths, hash_content)
+    def as_input(self, name: str, tables: Sequence[str]) -> Input:
+        """Some tables as one input of a job, known by the content of their rows."""
+        return Input(
+            name, str(self.folder), lambda: content_hash({table: self[table] for table in tables})
+        )
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future."""

@@ -32,7 +32,9 @@ def spark():
 @pytest.fixture(scope="session")
 def tables() -> str:
     """A folder of generated input tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return f"{folder}/sf0.01"
 
 
 @pytest.fixture

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import hashlib
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -12,12 +14,19 @@ import pytest
 from obsforge.cli import COMMANDS, EXIT_BAD_DATA, EXIT_CRASH, main
 from obsforge.plans import end_to_end
 from obsforge.plans.deliveries import delivered_lookups
+from obsforge.plans.release_chain import audit_chain
 from obsforge.queries.cross_check import duckdb_sql
-from obsforge.queries.modelling import run_archive_to_model, write_run_audit
+from obsforge.queries.modelling import (
+    publish_delivery_package,
+    run_archive_to_model,
+    write_run_audit,
+)
 from obsforge.schema import TABLE_COLUMNS
 from obsforge.sources.files import read_text_folder
 from obsforge.sources.releases import find_release, open_release
+from obsforge.sources.warehouse import Warehouse
 from tests.builders import (
+    CITIES,
     archive_tables,
     fact,
     frame,
@@ -111,7 +120,7 @@ def test_inputs_that_change_during_a_run_stop_it(spark, tmp_path, monkeypatch, c
         end_to_end, "run_ingestion", lambda *_, **__: write_inputs(spark, tables, {})
     )
     assert run(spark, "run_archive_to_model", tables=tables) == EXIT_BAD_DATA
-    assert "changed during ingestion" in capsys.readouterr().err
+    assert "changed while the job ran: archive" in capsys.readouterr().err
 
 
 def test_the_stages_run_one_by_one_through_csv_and_delivered_files(spark, first_run, tmp_path):
@@ -142,6 +151,50 @@ def test_the_stages_run_one_by_one_through_csv_and_delivered_files(spark, first_
     assert rows_of(COMMANDS["query_output"](spark, str(model), sql)) == [("night", 3)]
 
 
+def test_a_tampered_release_is_refused_and_breaks_the_chain(spark, first_run, tmp_path):
+    output, tables = shutil.copytree(first_run / "output", tmp_path / "run"), first_run / "tables"
+    assert run(spark, "gate_chain", run=output, tables=tables) == 0
+    file = next(output.glob("cleaning/*/clean/part-*"))
+    file.write_bytes(file.read_bytes()[::-1])
+    next(output.glob("model/*/file_hashes/part-*")).write_text("damaged for the test")
+    assert run(spark, "enrich_base", base=output / "cleaning", lookups=tables, output=tmp_path) == 1
+    assert audit_chain(Warehouse(spark, str(tables)), str(output)).collect() == [
+        ("ingest", "archive", 5, 0, 0, True, True),
+        ("clean", "ingest", 4, 0, 1, True, False),
+        ("enrich", "clean", 4, 0, 0, False, False),
+        ("model", "enrich", 3, None, None, True, False),
+    ]
+    assert file.exists()
+
+
+def test_a_finished_run_can_be_packaged(spark, first_run, tmp_path):
+    stages = {name: first_run / "output" / name for name in ("cleaning", "enrichment")}
+    assert run(spark, "package_run", **stages, output=tmp_path) == 0
+    package = open_release(spark, str(tmp_path))
+    assert [record["name"] for record in package.notes["inputs"]] == ["clean", "enrich"]
+    assert rows_of(package["contents"], "deliverable", "column_count", "row_count") == [
+        ("cleaned_full", 32, 4),
+        ("cleaned_sample", 32, 4),
+        ("enriched_full", 63, 4),
+        ("enriched_sample", 63, 4),
+        ("rejected_records", 14, 1),
+        ("removed_repeats", 3, 0),
+        ("sample_coverage", 6, 1),
+    ]
+
+
+def test_a_package_keeps_the_odd_text_of_rejected_rows(spark, tmp_path):
+    # Damaged cells, made up for the test.
+    cells = [" a ", "a,b", 'a"b', '"', "a\nb", "a\r\nb", "a\rb", "\\", "#a", "\ta\x00", "\n"]
+    rows = [reading(0), reading(0), *(reading(city=cell, synthetic_energy=cell) for cell in cells)]
+    tables = {"raw_observations": numbered(rows), "cities": CITIES} | lookup_tables()
+    write_warehouse(spark, tmp_path, tables)
+    publish_delivery_package(spark, str(tmp_path), str(tmp_path / "package"))
+    (file,) = tmp_path.glob("package/*/rejected_records/*.csv")
+    with file.open(encoding="utf-8", newline="") as lines:
+        assert [row["city"] for row in csv.DictReader(lines)] == cells
+
+
 def test_a_delivery_may_bring_its_calendar_as_a_workbook(spark, tmp_path):
     days = [tuple(TABLE_COLUMNS["calendar_lookup"]), (date(2025, 1, 1), "Año Nuevo", True, False)]
     files = {name: text.encode() for name, text in DELIVERY.items() if name != "calendar.csv"}

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from obsforge.errors import DataQualityError
 from obsforge.operators.lookups import require_usable
+from obsforge.operators.sampling import require_true_coverage
 from obsforge.plans import model
 from obsforge.plans.base import require_base, with_time_columns
 from obsforge.plans.enrichment import enrich, run_enrichment
+from obsforge.plans.model_refresh import run_model_refresh
+from obsforge.plans.samples import with_strata
 from obsforge.plans.verification import check_outputs, require_passed, run_verification
-from obsforge.sources.layouts import LAYOUTS
+from obsforge.queries.modelling import publish_star_model
+from obsforge.runtime import stage
+from obsforge.schema import CITY_MONTH
+from obsforge.sources.layouts import LAYOUTS, STORED_LOOKUPS
 from obsforge.sources.releases import Release, find_release, open_release
 from obsforge.storage import Location
 from tests.builders import fact, lookup_tables, rows_of, star_tables, write_warehouse
@@ -166,6 +172,23 @@ def test_each_kind_of_tampering_is_found(enrichment, base):
     ]
 
 
+@pytest.mark.parametrize(
+    "tampered",
+    [
+        lambda coverage: coverage.withColumn("population_rows", F.lit(999)),
+        lambda coverage: coverage.withColumn("sample_rows", F.lit(0)),
+        lambda coverage: coverage.withColumn("sample_weight", F.lit(7.0)),
+        lambda coverage: coverage.limit(1),
+        lambda coverage: coverage.union(coverage),
+        lambda coverage: coverage.union(coverage.limit(1).withColumn("city", F.lit("Invented"))),
+    ],
+)
+def test_an_untrue_coverage_table_is_found(enrichment, tampered):
+    rows, sample = (with_strata(enrichment[name]) for name in ("enriched", "sample"))
+    with pytest.raises(DataQualityError, match="coverage does not match"):
+        require_true_coverage(tampered(enrichment["coverage"]), rows, sample, CITY_MONTH)
+
+
 def test_a_file_that_was_slipped_in_stops_the_verification(spark, enrichment, base, tmp_path):
     copy = tmp_path / "copy"
     shutil.copytree(enrichment.folder.uri().removeprefix("file:"), copy)
@@ -243,3 +266,42 @@ def test_a_model_without_publishable_rows_has_empty_tables(enrichment):
 def test_hours_that_disagree_on_their_day_stop_the_solar_split(enrichment):
     with pytest.raises(DataQualityError, match="fact_solar_day has differing attributes"):
         model.run_solar_day_split(changed(enrichment["enriched"], "daylight_seconds", "NULL"))
+
+
+def test_a_repeated_lookup_key_with_a_null_stops_the_model(spark, tmp_path):
+    lookups = lookup_tables()
+    lookups["thermal_lookup"].append({"city": "Villa Añil"})
+    write_warehouse(spark, tmp_path, star_tables(FACTS) | lookups)
+    with pytest.raises(DataQualityError, match="thermal_lookup has rows that break: primary_key"):
+        publish_star_model(spark, str(tmp_path), str(tmp_path / "model"))
+    assert find_release(spark, str(tmp_path / "model")) is None
+
+
+def test_a_refresh_admits_corrects_and_withdraws_rows_once(spark, published, tmp_path):
+    tables = lookup_tables()
+    tables["thermal_lookup"][0] |= {"reference_temperature_c": 15.0, "parameter_scope": "final"}
+    tables["solar_lookup"][2]["daylight_seconds"] = None
+    lookups = write_warehouse(spark, tmp_path, tables).lookups()
+    refreshed = run_model_refresh(published, lookups)
+    above, below = "degrees_above_reference_c", "degrees_below_reference_c"
+    assert rows_of(refreshed["changes"]) == [
+        ("dim_city", "1", "UPDATED", "parameter_scope|reference_temperature_c"),
+        ("dim_date", "2025-01-02", "INSERTED", ""),
+        ("dim_time", "25", "INSERTED", ""),
+        ("fact_hourly", "1", "UPDATED", below),
+        ("fact_hourly", "2", "UPDATED", above),
+        ("fact_hourly", "3", "UPDATED", above),
+        ("fact_hourly", "6", "DELETED", ""),
+        ("fact_hourly", "7", "INSERTED", ""),
+        ("fact_solar_day", "2|2025-01-01", "DELETED", ""),
+        ("fact_solar_day", "2|2025-01-02", "INSERTED", ""),
+    ]
+    assert rows_of(refreshed["unpublishable"], "source_row") == [(4,), (5,), (6,)]
+    assert run_model_refresh(refreshed, lookups)["changes"].isEmpty()
+
+
+def test_a_base_without_city_keys_has_each_name_normalised_apart(warehouse, base):
+    assert "city_key" not in base.columns
+    hours = [warehouse.lookup("hours")]
+    stored = [replace(x, rows=stage(x.rows, x.name)) for x in warehouse.lookups(STORED_LOOKUPS)]
+    assert "java_method" not in plan_of(enrich(base, stored + hours))

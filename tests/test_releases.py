@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,8 @@ import pytest
 
 from obsforge import runtime
 from obsforge.errors import DataQualityError
-from obsforge.sources import versioned_table
+from obsforge.sources.batch_table import BatchTable
+from obsforge.sources.custody import publishing_from, release_input
 from obsforge.sources.files import manifest_status, read_folder, require_intact
 from obsforge.sources.releases import CommitLog, find_release, open_release, publishing
 from obsforge.sources.versioned_table import VersionedTable
@@ -60,15 +62,52 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(session({}))
 
 
-def test_appends_fold_into_few_folders_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned_table, "FOLD_EVERY", 2)
-    folders = []
-    for number in range(8):
-        numbers = VersionedTable(spark, str(tmp_path))
-        numbers.append(spark.range(number, number + 1), {"last": number})
-        folders.append(len(numbers.folders))
-    assert folders == [1, 1, 2, 1, 2, 2, 3, 1]
-    assert rows_of(numbers.read()) == [(number,) for number in range(8)]
+def test_a_growing_table_has_a_folder_per_batch_that_any_reader_may_read(spark, tmp_path):
+    numbers = BatchTable(spark, str(tmp_path))
+    for batch_id in range(3):
+        numbers.add(spark.range(batch_id), batch_id)
+    with pytest.raises(FileExistsError):
+        numbers.add(spark.range(9), 2)
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"batch_id={n}" for n in range(3)]
+    expected = [(0, 1), (0, 2), (1, 2)]
+    assert rows_of(numbers.read()) == rows_of(spark.read.parquet(str(tmp_path))) == expected
+
+
+def test_tables_that_hold_superseded_rows_refuse_plain_readers(spark, tmp_path):
+    rows = frame(spark, x=[1], part=[1])
+    for batch_id in range(2):
+        VersionedTable(spark, str(tmp_path / "replaced"), ["part"]).replace_partitions(rows)
+        BatchTable(spark, str(tmp_path / "upserted"), supersedes=True).add(rows, batch_id)
+    for root in tmp_path.iterdir():
+        for reader in (spark.read, spark.read.schema(rows.schema)):
+            with pytest.raises(Exception, match="READ_WITH_"):
+                reader.parquet(str(root)).collect()
+
+
+def test_an_input_that_changes_but_keeps_its_size_and_time_stops_the_job(spark, tmp_path):
+    warehouse = write_warehouse(spark, tmp_path, {"cities": CITIES})
+    file, output = tmp_path / "cities.parquet", str(tmp_path / "output")
+    before = file.stat()
+    with (
+        pytest.raises(DataQualityError, match="Inputs changed while the job ran: places"),
+        publishing_from(spark, output, warehouse.as_input("places", ["cities"])),
+    ):
+        file.write_bytes(file.read_bytes().replace(b"05001", b"05002"))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert file.stat().st_size == before.st_size and find_release(spark, output) is None
+
+
+@pytest.mark.parametrize("damage", [lambda content: content[::-1], lambda content: b""])
+def test_a_release_with_a_damaged_file_is_refused_as_an_input(spark, tmp_path, damage):
+    with publishing_from(spark, str(tmp_path)) as first:
+        first.write("numbers", spark.range(3))
+    with publishing_from(spark, None, release_input("first", first)) as second:
+        second.write("numbers", first["numbers"])
+    assert [record["location"] for record in second.notes["inputs"]] == [str(first.folder)]
+    file = next(tmp_path.rglob("part-*.parquet"))
+    file.write_bytes(damage(file.read_bytes()))
+    with pytest.raises(DataQualityError, match="CHANGED"):
+        release_input("first", first).content_hash()
 
 
 def test_a_table_without_rows_can_be_read(spark, tmp_path):
