@@ -36,11 +36,11 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target.uri())
 
 
-def over_cores(frame: DataFrame, row_id: str = "doc_id") -> DataFrame:
+def over_cores(frame: DataFrame) -> DataFrame:
     """Deal out a table that has too few row groups to keep the cores busy. A larger one stays."""
     size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return frame.repartition(tasks, row_id) if tasks > 1 and size < _ROW_GROUP_BYTES else frame
+    return frame.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else frame
 
 
 def settle(frame: DataFrame, label: str, parent: Location | None = None) -> DataFrame:

@@ -188,7 +188,8 @@ class _Ngrams:
         for places, owners in zip(self.places[1:], self.owners[1:]):
             entries = np.sort(places << 32 | np.arange(len(places)))
             tokens = entries & 0xFFFFFFFF
-            _, sizes = arrays.runs_of(arrays.changes(entries >> 32) | arrays.changes(owners[tokens]))
+            is_new = arrays.changes(entries >> 32) | arrays.changes(owners[tokens])
+            _, sizes = arrays.runs_of(is_new)
             own.append(np.empty(len(places)))
             own[-1][tokens] = np.repeat(sizes, sizes)
         return own

@@ -66,7 +66,7 @@ class SpacedSeeds:
         with work_tables(spark, "overlaps") as keep:
             seeds = settle(self._benchmark_seeds(benchmark), "seeds")
             hits = settle(self._hits(one_row_per_document(ids_and_texts(documents)), seeds), "hits")
-            differing = "aggregate(zip_with(words, item_words, (a, b) -> int(a != b)), 0, (a, b) -> a + b)"
+            differing = "array_size(filter(words, (word, at) -> word <> item_words[at]))"
             verified = (
                 join_many_to_one(hits, seeds, ["seed"], "doc_id", "inner")
                 .withColumn("substitutions", F.expr(differing))
@@ -115,21 +115,26 @@ class SpacedSeeds:
                 for length in np.unique(lengths[lengths >= self.min_words]).tolist():
                     windows = np.where(lengths == length, counts - length + 1, 0)
                     starts = arrays.ranges(offsets[:-1], windows)
-                    item_ids = items["item_id"].take(arrays.owners_of(windows))
-                    words = _windows(hashes, starts, length)
+                    passages = pa.record_batch(
+                        {
+                            "item_id": items["item_id"].take(arrays.owners_of(windows)),
+                            "item_words": _windows(hashes, starts, length),
+                        }
+                    )
                     for seeds in self._seeds(hashes, length):
-                        seed = seeds[starts].view(np.int64)
-                        yield pa.record_batch({"item_id": item_ids, "seed": seed, "item_words": words})
+                        yield passages.append_column("seed", seeds[starts].view(np.int64))
 
         items = benchmark.select("item_id", F.col("text").cast("string"))
-        schema = f"item_id {items.dtypes[0][1]}, seed long, item_words array<long>"
+        schema = f"item_id {items.dtypes[0][1]}, item_words array<long>, seed long"
         seeds = items.mapInArrow(seed_items, schema)
         return seeds.groupBy("seed", "item_words").agg(F.min("item_id").alias("item_id"))
 
     def _hits(self, documents: DataFrame, benchmark_seeds: DataFrame) -> DataFrame:
         """The documents' seeds that the benchmark may have too, each with its window's words."""
-        lengths = [row[0] for row in benchmark_seeds.select(F.size("item_words")).distinct().collect()]
-        known = documents.sparkSession.sparkContext.broadcast(BloomFilter.of(benchmark_seeds, "seed"))
+        sizes = benchmark_seeds.select(F.size("item_words")).distinct()
+        lengths = [length for (length,) in sizes.collect()]
+        bloom = BloomFilter.of(benchmark_seeds, "seed")
+        known = documents.sparkSession.sparkContext.broadcast(bloom)
 
         def seed_documents(batches):
             for rows in in_portions(batches, _PORTION_BYTES):

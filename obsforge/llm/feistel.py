@@ -21,7 +21,7 @@ class Feistel:
     backwards: bool = False
 
     def permute(self, value: int, size: int, tweak: str) -> int:
-        """Another number below `size`: the next in a secret cyclic order, so never `value` itself."""
+        """The next number below `size` in a secret cyclic order, so never `value` itself."""
         key = hashlib.blake2b(self.secret).digest()
         keyed = hashlib.blake2b(f"{tweak}:{size:x}:".encode(), key=key)
         side = math.isqrt(size - 1) + 1

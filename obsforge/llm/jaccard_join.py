@@ -131,9 +131,9 @@ class JaccardJoin:
         return members, linkable.select("doc_id", "shared"), _places(distinct, self._ratio)
 
     def _connect(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        ratio = self._ratio
+        ratio, schema = self._ratio, "high long, low long"
         grouped = tiles.join(sets, "doc_id").groupBy(*_TILE)
-        return grouped.applyInArrow(lambda rows: connecting_links(rows, ratio), "high long, low long")
+        return grouped.applyInArrow(lambda rows: connecting_links(rows, ratio), schema)
 
 
 def _shingle_sets(documents: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,15 +197,17 @@ def _places(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     Similar sets are at most one band apart, so a set is also a guest in the band below its own.
     """
     postings = distinct.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    blocks = postings.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.count("*").alias("n"))
-    blocks = settle(blocks.where("n > 1").drop("n"), "blocks")
-    band_width = math.log(1 / threshold) + 1e-6
+    blocks = postings.groupBy("shingle").agg(
+        F.min("doc_id").alias("block"), F.count("*").alias("sets")
+    )
+    blocks = settle(blocks.where("sets > 1").drop("sets"), "blocks")
+    own_band = F.floor(F.log("n_shingles") / (math.log(1 / threshold) + 1e-6))
     places = (
         join_many_to_one(postings, blocks, ["shingle"], "doc_id", "inner")
         .select("block", "doc_id", "n_shingles")
         .distinct()
         .withColumn("is_guest", F.explode(F.lit([False, True])))
-        .withColumn("band", F.floor(F.log("n_shingles") / band_width) - F.col("is_guest").cast("int"))
+        .withColumn("band", own_band - F.col("is_guest").cast("int"))
     )
     places = settle(places, "places")
     cells = places.groupBy(*_CELL).agg(
@@ -237,7 +239,8 @@ def _within_slices(places: DataFrame) -> DataFrame:
 
 def _across_slices(sliced: DataFrame, partners: Column) -> DataFrame:
     """The tiles in which each set's `slice` meets the first `partners` slices of its cell."""
-    tiles = sliced.where(partners > 0).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    others = F.explode(F.sequence(F.lit(0), partners - 1))
+    tiles = sliced.where(partners > 0).withColumn("other", others)
     return tiles.withColumns(
         {
             "row_slice": F.least("slice", "other"),
@@ -254,7 +257,8 @@ def _across_components(places: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
     )
     places = settle(join_many_to_one(places, largest, _CELL, "doc_id"), "crowded")
-    is_outside, outer, inner = F.col("component_id") != F.col("largest"), F.col("outer"), F.col("inner")
+    is_outside = F.col("component_id") != F.col("largest")
+    outer, inner = F.col("outer"), F.col("inner")
     cells = places.groupBy(*_CELL).agg(
         _slices(is_outside).alias("outer"), _slices(~is_outside).alias("inner")
     )

@@ -42,7 +42,7 @@ class CharacterNgrams:
         return 2**self.bits + 1
 
     def of(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-        """A sparse matrix of texts by features: column indices per length, and the rows' offsets."""
+        """A sparse matrix of texts by features: column indices per length, and row offsets."""
         points, lengths = code_points(texts)
         letters, starts = lower_case_table(keep_digits=False).take(points), offsets_of(lengths)[:-1]
         is_kept = letters != SPACE
@@ -170,7 +170,7 @@ def _count_features(
                     yield from cells_of(held)
         yield from cells_of(held)
 
-    partial = over_cores(rows, "text").mapInArrow(count, "cell int, n long")
+    partial = over_cores(rows).mapInArrow(count, "cell int, n long")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(languages) * ngrams.size)
     counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()

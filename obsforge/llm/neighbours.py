@@ -80,7 +80,8 @@ class VectorIndex:
 
             def file_rows(batches):
                 for rows in batches:
-                    yield rows.append_column("leaf", tree.value.leaves_of(_matrix(rows, dimensions)))
+                    leaves = tree.value.leaves_of(_matrix(rows, dimensions))
+                    yield rows.append_column("leaf", leaves)
 
             schema = "vec_id long, vector array<double>, leaf int"
             return cls(tree.value, keep(vectors.mapInArrow(file_rows, schema)))
@@ -116,7 +117,7 @@ class VectorIndex:
     def _calibrate(
         self, rows: DataFrame, probes: pa.Table, k: int, recall: float
     ) -> tuple[int, float]:
-        """Answer the probes against all rows, then widen the visits until enough answers are met."""
+        """Answer the probes against all rows, then widen the visits until enough are found."""
         dimensions, probe_ids = self.dimensions, probes["vec_id"].to_numpy()
         shared = rows.sparkSession.sparkContext.broadcast((probe_ids, _matrix(probes, dimensions)))
 
@@ -161,12 +162,13 @@ class VectorIndex:
             "leaf": np.arange(len(sizes), dtype=np.int32),
             "shelf": shelves,
             "row_parts": np.bincount(shelves, sizes).astype(np.int64)[shelves] // TILE_ROWS + 1,
-            "query_parts": [callers.get(shelf, 0) // TILE_QUERIES + 1 for shelf in shelves.tolist()],
+            "query_parts": [callers.get(shelf, 0) // TILE_QUERIES + 1 for shelf in shelves],
         }
         # One row per leaf of the tree, which the sample's size bounds.
-        by_leaf, by_shelf = (spark.createDataFrame(pa.table(layout)) for _ in range(2))
+        by_leaf = spark.createDataFrame(pa.table(layout))
+        by_shelf = spark.createDataFrame(pa.table(layout).drop("leaf")).distinct()
         shelved = _tiled(rows.join(F.broadcast(by_leaf), "leaf"), "row", "query")
-        calls = _tiled(calls.join(F.broadcast(by_shelf.drop("leaf").distinct()), "shelf"), "query", "row")
+        calls = _tiled(calls.join(F.broadcast(by_shelf), "shelf"), "query", "row")
         tile = ("shelf", "row_part", "query_part")
         return shelved.groupBy(*tile).cogroup(calls.groupBy(*tile)).applyInArrow(compare, _FOUND)
 
@@ -259,7 +261,8 @@ def _nearest(
         "leaf": rows["leaf"].to_numpy()[near],
         "score": scores,
     }
-    return pa.record_batch(found).take(_first_per_query(query_ids[askers], vec_ids[near], scores, k))
+    best = _first_per_query(query_ids[askers], vec_ids[near], scores, k)
+    return pa.record_batch(found).take(best)
 
 
 def _first_per_query(

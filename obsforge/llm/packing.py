@@ -52,13 +52,14 @@ def cut_pieces(
             owners = arrays.owners_of(pieces)
             starts = window * arrays.ranges(np.zeros_like(pieces), pieces)
             lengths = np.minimum(totals[owners] - starts, window)
+            byte_offsets = _ID.itemsize * arrays.offsets_of(lengths)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(owners),
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": totals[owners],
-                    "ids": binary_column(ids.astype(_ID), _ID.itemsize * arrays.offsets_of(lengths)),
+                    "ids": binary_column(ids.astype(_ID), byte_offsets),
                 }
             )
 

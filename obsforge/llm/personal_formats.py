@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import ipaddress
 import re
-import string
 import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
@@ -65,7 +64,7 @@ def _permute_text(
     """Permute letters among letters and digits among digits, with capitals where they were."""
     small = value.encode().lower().decode()
     permuted = cipher.permute_symbols(small, [alphabet(character) for character in small], tweak)
-    return "".join(new if old == low else new.upper() for old, low, new in zip(value, small, permuted))
+    return "".join(new.upper() if "A" <= old <= "Z" else new for old, new in zip(value, permuted))
 
 
 def _hex_alphabet(character: str) -> str:

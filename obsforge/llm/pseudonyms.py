@@ -44,7 +44,9 @@ def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]
     return "\n".join(lines), sorted(findings, key=lambda finding: finding[1])
 
 
-def pseudonymised(spark: SparkSession, text: Column, secret: bytes, restore: bool = False) -> Column:
+def pseudonymised(
+    spark: SparkSession, text: Column, secret: bytes, restore: bool = False
+) -> Column:
     """A struct of the rewritten `text` and its `findings` (`kind`, `start`, `end`).
 
     Replaces e-mail names, access tokens, phone numbers, IP addresses, real dates, and card, bank
@@ -64,7 +66,7 @@ def pseudonymised(spark: SparkSession, text: Column, secret: bytes, restore: boo
 
     # Only texts that may hold something go to Python, and only changed ones come back.
     result = replace_values(F.when(text.rlike(_TELLTALE.pattern), text))
-    return F.struct(F.coalesce(result["text"], text).alias("text"), result["findings"].alias("findings"))
+    return result.withField("text", F.coalesce(result["text"], text))
 
 
 def pseudonymise(documents: DataFrame, secret: bytes, restore: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from obsforge.llm.sharding import assign_shards, stored_size, text_digest
 from obsforge.llm.substring_dedup import remove_repeated_passages
 from obsforge.llm.suffix_array_dedup import remove_repeated_bytes
 
+# Plain DuckDB statements of the queries whose output is fixed, each named after its query.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: how many words lie in 20-word windows seen before, and a hash of the rest."""

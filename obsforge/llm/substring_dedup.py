@@ -239,7 +239,8 @@ def _map_suffixes(
             yield from work(sender, _Suffixes.of_stretches(rows, window))
 
     order = ("likeness", "doc_id", "position")
-    return stretches.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(apply, schema)
+    ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(apply, schema)
 
 
 def _later_occurrences(stretches: DataFrame, window: int, group_bytes: int) -> DataFrame:

@@ -45,6 +45,8 @@ SHORTEST_WINDOW = 8
 
 # So many positions are hashed or sorted at a time, which keeps the arrays in the CPU's cache.
 _CHUNK = 2**15
+# Only periodic text keeps an anchor for so many windows. Cut up, it gives runs that are copies.
+_LONGEST_RUN = 64
 # An anchor is crowded if its runs hold as many bytes as a batch, which is about a quarter of a
 # bucket. It is then expected to be drawn this often.
 _DRAWS_WHEN_CROWDED = 32
@@ -181,9 +183,13 @@ def _cut_runs(sources: Snippets, window: int, width: int) -> tuple[Snippets, np.
     starts, windows = arrays.runs_of(is_cut)
     owners = np.searchsorted(firsts, starts, "right") - 1
     inside = (owners >= 0) & (starts < stops[owners])
+    pieces = np.where(inside, -(-windows // _LONGEST_RUN), 0)
+    whole = arrays.owners_of(pieces)
+    passed = _LONGEST_RUN * arrays.ranges(np.zeros_like(pieces), pieces)
+    starts, owners = starts[whole] + passed, owners[whole]
+    texts = Texts(data, starts, np.minimum(windows[whole] - passed, _LONGEST_RUN) + window - 1)
     positions = sources.position[owners] + starts - firsts[owners]
-    runs = Snippets(Texts(data, starts, windows + window - 1), sources.doc_id[owners], positions)
-    return runs[inside], np.concatenate(found)[inside]
+    return Snippets(texts, sources.doc_id[owners], positions), np.concatenate(found)[whole]
 
 
 def _drop_later_copies(runs: Snippets) -> tuple[np.ndarray, Spans]:

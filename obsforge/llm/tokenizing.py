@@ -43,7 +43,8 @@ def _encodes_words_alone(config: dict) -> bool:
     splitter, model = config["pre_tokenizer"] or {}, config["model"]
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
-        (splitter.get("type"), model.get("type"), config["normalizer"]) == ("ByteLevel", "BPE", None)
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and config["normalizer"] is None
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(model.get(extra) for extra in extras)
@@ -84,9 +85,9 @@ class WordwiseEncoder(Encoder):
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         # Before an added token, a run of white space ends as it does at the end of a text.
-        added = [ord(token.content[0]) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder().values()
         self.starts_word = np.arange(256) > SPACE
-        self.starts_word[[*_SPACE_LEADS, *added]] = False
+        self.starts_word[[*_SPACE_LEADS, *(ord(token.content[0]) for token in added)]] = False
         self._forget()
 
     def _forget(self) -> None:

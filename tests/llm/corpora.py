@@ -17,6 +17,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lower_case_words_of(text: str | None) -> list[str]:
+    return words_of((text or "").encode().lower().decode())
+
+
 def prose(draw: random.Random, length: int) -> list[str]:
     return ["".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) for _ in range(length)]
 

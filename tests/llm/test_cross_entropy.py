@@ -15,7 +15,7 @@ UNKNOWN, START, END = "<unknown word>", "<start of text>", "<end of text>"
 
 def brute_force(texts: dict, targets: set, order: int, smoothing: float) -> dict:
     """Builds both models anew for each document, from all the others."""
-    words = {i: corpora.words_of((text or "").encode().lower().decode()) for i, text in texts.items()}
+    words = {doc_id: corpora.lower_case_words_of(text) for doc_id, text in texts.items()}
     spread = Counter(word for doc_id in targets for word in set(words[doc_id]))
     events, counts = {}, {}
     for doc_id in texts:
@@ -63,7 +63,8 @@ def test_equals_brute_force_on_odd_rows(spark, order):
     texts = corpora.repetitive_texts(count=50)
     targets = list(texts)[::2]
     target_ids = corpora.with_clashing_columns(ids_frame(spark, [*targets, *targets, None, 10**9]))
-    found = CrossEntropyDifference(order, 5.0).score(corpora.with_odd_rows(spark, texts), target_ids)
+    documents = corpora.with_odd_rows(spark, texts)
+    found = CrossEntropyDifference(order, 5.0).score(documents, target_ids)
     assert_scores(found, brute_force(texts, set(targets), order, 5.0))
 
 
@@ -83,7 +84,8 @@ def test_without_a_target_all_scores_are_zero(spark, texts):
 
 def test_held_out_good_documents_score_lower_than_poor_ones(spark, tables):
     documents, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
-    scores = CrossEntropyDifference().score(documents, labels.where("quality = 1 AND doc_id % 3 > 0"))
+    targets = labels.where("quality = 1 AND doc_id % 3 > 0")
+    scores = CrossEntropyDifference().score(documents, targets)
     rows = scores.where("NOT in_target").join(labels, "doc_id").collect()
     good, poor = ([row.score for row in rows if row.quality == quality] for quality in (1, 0))
     assert sum(one < other for one in good for other in poor) >= 0.7 * len(good) * len(poor)

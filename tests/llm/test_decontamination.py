@@ -98,7 +98,7 @@ def test_the_query_finds_every_verbatim_leak_and_little_else(spark, tables, stor
 
     def sharing(length: int) -> set[int]:
         known = {window for item in items for window in windows(item, length)}
-        return {i for i, text in stored_texts.items() if not known.isdisjoint(windows(text, length))}
+        return {i for i, text in stored_texts.items() if known.intersection(windows(text, length))}
 
     report = corpora.by_id(queries.benchmark_decontamination(spark, tables))
     assert report.keys() == stored_texts.keys()

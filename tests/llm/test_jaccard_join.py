@@ -14,7 +14,7 @@ from tests.llm import corpora
 def shingle_sets(texts: dict, width: int) -> dict[int, frozenset]:
     sets = {}
     for doc_id, text in texts.items():
-        words = corpora.words_of((text or "").encode().lower().decode())
+        words = corpora.lower_case_words_of(text)
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets[doc_id] = frozenset(" ".join(words[start : start + width]) for start in starts)
     return sets

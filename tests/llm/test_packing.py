@@ -100,7 +100,8 @@ def test_sequences_hold_every_id_of_odd_rows_once(spark, no_broadcast):
 
 
 def test_no_documents_give_no_pieces_and_overlong_pieces_are_refused(spark):
-    assert place_pieces(cut_pieces(corpora.frame_of(spark, {}), tokenizer_file(), 1)).collect() == []
+    no_pieces = cut_pieces(corpora.frame_of(spark, {}), tokenizer_file(), 1)
+    assert place_pieces(no_pieces).collect() == []
     with pytest.raises(ValueError, match="from 1 to 8 tokens"):
         place_pieces(spark.createDataFrame([(1, 0, 9)], "doc_id long, start long, length long"), 8)
 
@@ -109,8 +110,9 @@ def test_the_query_covers_every_document_with_little_padding(spark, tables, stor
     pieces, expected = queries.sequence_packing(spark, tables).collect(), []
     for doc_id, text in stored_texts.items():
         ids = np.array(ids_of(text) + [1], "<u4")
-        parts = ((start, ids[start : start + 2048]) for start in range(0, len(ids), 2048))
-        expected += [(doc_id, start, len(part), zlib.crc32(part), len(ids)) for start, part in parts]
+        for start in range(0, len(ids), 2048):
+            part = ids[start : start + 2048]
+            expected.append((doc_id, start, len(part), zlib.crc32(part), len(ids)))
     assert sorted(piece[:5] for piece in pieces) == sorted(expected)
     loads = checked_loads(pieces)
     assert loads[-1] == 2048 and sum(loads) >= 0.99 * 2048 * len(loads)

@@ -62,9 +62,9 @@ def test_tables_without_words(spark, texts):
 def test_a_prefix_grows_until_it_is_no_longer_crowded(spark):
     ship_package(spark)
     rows = [(number, 0, number, f"all begin alike w{number} end") for number in range(3000)]
-    stretches = spark.createDataFrame(rows, "doc_id long, position long, likeness long, text string")
+    stretches = spark.createDataFrame(rows, ["doc_id", "position", "likeness", "text"])
     partition = partition_by_prefix(stretches, window=5, group_bytes=8000)
-    assert {length: len(hashes) for length, hashes in partition.crowded.items()} == {1: 1, 2: 1, 3: 1}
+    assert [len(partition.crowded.get(length, ())) for length in range(1, 6)] == [1, 1, 1, 0, 0]
     assert partition.groups >= 9
 
 
