@@ -3,12 +3,17 @@
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All but
 the last return the columns that they were given, whatever those are called. An empty table passes
 through every stage, and no stage shortens a text.
+
+    python corpus_pipeline.py run --sf-dir <folder of tables> --save <new folder>
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from obsforge.cli import main
 from obsforge.llm.cluster import settle, work_tables
 from obsforge.llm.decontamination import SpacedSeeds
 from obsforge.llm.inputs import END_OF_DOCUMENT, pseudonym_secret, read_table, tokenizer_file
@@ -69,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = settle(stage(spark, docs, sf_dir), name)
         return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(main(offered={"run": run}))
