@@ -14,7 +14,7 @@ import sys
 import time
 import traceback
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ EXIT_BAD_DATA = 1
 EXIT_CRASH = 3
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
         for module in modules
@@ -49,16 +49,16 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-QUERIES = _public_functions(
+QUERIES = public_functions(
     archive, deliveries, cleaning, statistics, enrichment, modelling, store, analysis, streams
 )
-COMMANDS = QUERIES | _public_functions(commands)
+COMMANDS = QUERIES | public_functions(commands)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="obsforge", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    for name, function in offered.items():
         description = inspect.getdoc(function)
         command = choices.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -91,15 +91,19 @@ def _present(result: DataFrame | Release | None, save: str | None) -> None:
         result.show()
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit code."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Mapping[str, Callable] = COMMANDS,
+) -> int:
+    """Run one of the `offered` commands and return the exit code."""
+    options = vars(_parser(offered).parse_args(arguments))
     name, save = options.pop("command"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("obsforge").setLevel(logging.INFO)
     spark = spark or build_session(f"obsforge {name}")
     try:
-        _present(COMMANDS[name](spark, **options), save)
+        _present(offered[name](spark, **options), save)
     except Exception as error:
         is_bad_data = isinstance(error, DataQualityError)
         note = f"{name} failed: {error}\n" if is_bad_data else traceback.format_exc()

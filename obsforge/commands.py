@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,9 +88,10 @@ def ingest_archive(
     expected_rows: int | None = None,
 ) -> Release:
     """Ingest the weather that fetch_sources left in `archive` or, with `index`, its JSON files."""
-    source = Input("archive", archive, lambda: _archive_hash(_archive(spark, tables, archive, index)))
+    read = partial(_archive, spark, tables, archive, index)
+    source = Input("archive", archive, lambda: _archive_hash(read()))
     with publishing_from(spark, output, source) as release:
-        run_ingestion(_archive(spark, tables, archive, index), release, strict, expected_rows)
+        run_ingestion(read(), release, strict, expected_rows)
     return release
 
 
@@ -192,8 +194,8 @@ def enrich_base(
     """
     published, context = open_release(spark, base), _lookups(spark, lookups, lookup_hashes)
     tables = {lookup.table: lookup.rows for lookup in context}
-    inputs = release_input("clean", published), Input("lookups", lookups, lambda: content_hash(tables))
-    with publishing_from(spark, output, *inputs) as release:
+    stored = Input("lookups", lookups, partial(content_hash, tables))
+    with publishing_from(spark, output, release_input("clean", published), stored) as release:
         run_enrichment(_base(published), context, release, quota, seed)
     return release
 

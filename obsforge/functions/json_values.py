@@ -62,7 +62,9 @@ def json_objects(text: str, schema: str, field: str | None = None) -> Column:
     # Elements come without their quotes, so a string that starts with a brace needs telling apart.
     kinds = elements(F.regexp_replace(text, r'"(\{|\\u007[bB])', '" '))
     objects = F.zip_with(elements(text), kinds, lambda one, kind: F.when(kind.startswith("{"), one))
-    return F.transform(F.array_compact(objects), lambda one: F.from_json(one, schema, STANDARD_JSON))
+    return F.transform(
+        F.array_compact(objects), lambda one: F.from_json(one, schema, STANDARD_JSON)
+    )
 
 
 def variants(fields: Iterable[str]) -> str:

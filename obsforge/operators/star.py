@@ -58,7 +58,10 @@ class Star:
         sources = {name: rows for branch, rows in zip(self.branches, found) for name in branch}
         claimed = {name for table in self.tables for name in table.columns}
         own = [*self.fact.columns, *(name for name in wide.columns if name not in claimed)]
-        parts = {t.name: sources.get(t.name, wide).select(*t.columns).distinct() for t in self.around}
+        parts = {
+            table.name: sources.get(table.name, wide).select(*table.columns).distinct()
+            for table in self.around
+        }
         return parts | {self.fact.name: wide.select(*own)}
 
     def join(self, tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ class _Run:
     settings: dict
 
     def stage(self, name: str, job: Callable[[Release], object], *inputs: Input) -> Release:
-        """Run a stage and publish it, unless an intact one came from the same inputs and settings."""
+        """Run and publish a stage, unless an intact one came from the same inputs and settings."""
         spark, target = self.warehouse.spark, f"{self.output}/{name}"
         earlier = find_release(spark, target)
         if earlier and self._can_reuse(earlier, inputs):
@@ -164,7 +164,8 @@ def run_end_to_end(
     }
     if package:
         sources = release_input("clean", cleaning), release_input("enrich", enrichment)
-        stages["package"] = run.stage("package", partial(run_package, cleaning, enrichment), *sources)
+        hand_over = partial(run_package, cleaning, enrichment)
+        stages["package"] = run.stage("package", hand_over, *sources)
     reports = {
         name: {"folder": str(release.folder), **release.notes, "report": release.report()}
         for name, release in stages.items()

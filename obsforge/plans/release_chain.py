@@ -59,7 +59,8 @@ def _inspect(release: Release | None, count_path: tuple[str, ...]) -> _Findings:
 
     def differences() -> tuple[int, int]:
         statuses = manifest_status(data_files(present), data_files(release[HASHES]))
-        return statuses.selectExpr(*(f"count_if(status = '{s}')" for s in ("MISSING", "CHANGED"))).first()
+        counts = (f"count_if(status = '{status}')" for status in ("MISSING", "CHANGED"))
+        return statuses.selectExpr(*counts).first()
 
     return _Findings(
         _unless_damaged(lambda: reduce(getitem, count_path, release.report())),
@@ -79,7 +80,8 @@ def audit_chain(warehouse: Warehouse, run: str) -> DataFrame:
     spark = warehouse.spark
 
     def inspect(folder: str, count_path: tuple[str, ...]) -> _Findings:
-        return _inspect(_unless_damaged(partial(find_release, spark, f"{run}/{folder}")), count_path)
+        release = _unless_damaged(partial(find_release, spark, f"{run}/{folder}"))
+        return _inspect(release, count_path)
 
     archive = warehouse.as_input("archive", ARCHIVE_TABLES)
     with job_scratch(spark):

@@ -30,7 +30,8 @@ def _hour_outcomes(hours: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     hours = hours.withColumns(calendar_fields("local_date", "year", "month"))
     has_rain = valid_measure("precipitation_mm").isNotNull()
     donors = (F.count(valid_measure(name)).alias(name) for name in WEATHER_VALUES)
-    days = hours.where(F.col("is_agreed") & has_rain).groupBy(*CITY_MONTH, "local_date").agg(*donors)
+    candidates = hours.where(F.col("is_agreed") & has_rain)
+    days = candidates.groupBy(*CITY_MONTH, "local_date").agg(*donors)
     month = f"OVER (PARTITION BY {', '.join(CITY_MONTH)})"
     has_donors = all_of(F.expr(f"sum({name}) {month} > 0") for name in WEATHER_VALUES)
     days = days.select("city", "local_date", has_donors.alias("has_donors"))

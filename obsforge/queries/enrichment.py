@@ -26,7 +26,8 @@ def enrich_observations(
     warehouse = Warehouse(spark, tables).require(*STAR_TABLES, *LOOKUP_TABLES)
     inputs = warehouse.as_input("star", STAR_TABLES), warehouse.as_input("lookups", LOOKUP_TABLES)
     with publishing_from(spark, output, *inputs) as release:
-        enrichment.run_enrichment(warehouse.star().base(), warehouse.lookups(), release, quota, seed)
+        base = warehouse.star().base()
+        enrichment.run_enrichment(base, warehouse.lookups(), release, quota, seed)
     return release["enriched"]
 
 

@@ -54,10 +54,10 @@ def _listed_paths(spark: SparkSession, listing, root: str) -> DataFrame:
     """The addresses in a scan's own listing as relative paths. They never leave the JVM."""
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     wrapped = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
-    addresses = spark._jsparkSession.createDataset(wrapped, strings)
+    addresses = DataFrame(spark._jsparkSession.createDataset(wrapped, strings).toDF(), spark)
     path = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     first = len(urlsplit(root, allow_fragments=False).path) + 2
-    return DataFrame(addresses.toDF(), spark).select(F.substr(path, F.lit(first)).alias("file_path"))
+    return addresses.select(F.substr(path, F.lit(first)).alias("file_path"))
 
 
 def read_text_folder(spark: SparkSession, folder: str, source_name: str | None = None) -> DataFrame:

@@ -168,8 +168,8 @@ def test_a_dates_measures_change_only_later_forecasts(spark, tmp_path):
 def test_models_cope_with_high_loads_and_spikes_in_training(spark, tmp_path, query, bound):
     noise, training_hours = np.random.default_rng(0).normal(1, 0.03, 960), 720
     facts = [
-        fact(1, hour, temperature_c=15.0 + hour % 11, energy_kwh=(18e3 + 300 * (hour % 24)) * factor)
-        for hour, factor in enumerate(noise)
+        fact(1, hour, temperature_c=15.0 + hour % 11, energy_kwh=(18e3 + 300 * (hour % 24)) * by)
+        for hour, by in enumerate(noise)
     ]
     spikes = [{"temperature_c": 1e6}, {"temperature_c": 1e160}, {"wind_speed_kmh": 1e200}]
     for hour, spike in enumerate([*spikes, {"energy_kwh": 1e5}, {"energy_kwh": -1.0}], 100):

@@ -185,7 +185,11 @@ EXPECTED = {
     ),
     "stream_withdraw_conflicts": (
         ("observation_time", "status", "deliveries", "first_row_id", "temperature_c"),
-        [(at(0), "ACCEPTED", 2, 1, 20), (at(1), "CONFLICT", 2, 3, None), (at(24), "ACCEPTED", 1, 6, 20)],
+        [
+            (at(0), "ACCEPTED", 2, 1, 20),
+            (at(1), "CONFLICT", 2, 3, None),
+            (at(24), "ACCEPTED", 1, 6, 20),
+        ],
     ),
     # The fences of the temperature are 10 and 30, and a value on a fence is no outlier.
     "stream_outlier_alerts": ((), [(4, "temperature_c", VILLA, at(1), 50, "HIGH")]),
@@ -220,7 +224,8 @@ def test_the_report_files_are_ordered_and_rounded(spark, tmp_path):
     headline = QUERIES["publish_analysis_reports"](spark, str(tmp_path), str(tmp_path / "reports"))
     assert rows_of(headline) == [(6, 2, at(0), at(FEBRUARY), PUERTO, 900.002, 6, 450)]
     release, puerto = open_release(spark, str(tmp_path / "reports")), f'"{PUERTO}"'
-    assert {name: lines_of(release.path(name)) for name in release.tables.keys() - {"headline"}} == {
+    reports = release.tables.keys() - {"headline"}
+    assert {name: lines_of(release.path(name)) for name in reports} == {
         "energy_by_city": [f"{puerto},20.06,450.0,900.0", f"{VILLA},20.0,225.0,900.0"],
         "energy_by_hour": ["6,450.0", "1,300.0", "0,262.5"],
         "energy_by_city_month": [
