@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from obsforge import __version__
 from obsforge.operators.joins import union_all
 from obsforge.schema import ddl
-from obsforge.sources.files import file_hashes
+from obsforge.sources.files import file_hashes, read_folder
 from obsforge.sources.releases import Release, Target, publishing
 
 AUDIT_COLUMNS = ("stage", "section", "item", "value")
@@ -75,7 +75,7 @@ def run_audit(stages: Mapping[str, Release], target: Target = None) -> Release:
         for item, value in _leaves(content)
     ]
     all_hashes = union_all(
-        file_hashes(release.files()).select(F.lit(name).alias("stage"), "*")
+        file_hashes(read_folder(spark, str(release.folder))).select(F.lit(name).alias("stage"), "*")
         for name, release in stages.items()
     )
     with publishing(spark, target) as audit:

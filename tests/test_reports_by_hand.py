@@ -233,7 +233,7 @@ def test_the_report_files_are_ordered_and_rounded(spark, tmp_path):
             f"{VILLA},2025,1,20.0,600.0",
             f"{VILLA},2025,2,20.0,300.0",
         ],
-        "correlation_by_city": [f"{puerto},", f"{VILLA},0.4264"],
+        "correlation_by_city": [f"{puerto},1.0", f"{VILLA},0.4264"],
     }
 
 
