@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,37 +32,43 @@ class Star:
     """A central fact and the tables around it.
 
     Each table's key is a column of the fact or of a table listed before it. The fact holds its
-    declared columns and every column of the wide rows that no other table claims. The tables named
-    in one of the `branches` hang on one another, so together they are far smaller than the fact.
+    declared columns and every column of the wide rows that no other table claims. Each other table
+    is in one of the `branches`, whose tables hang on one another and are far smaller than the fact.
     """
 
     fact: StarTable
     around: tuple[StarTable, ...]
-    branches: tuple[tuple[str, ...], ...] = ()
+    branches: tuple[tuple[str, ...], ...]
 
     @property
     def tables(self) -> tuple[StarTable, ...]:
         return (*self.around, self.fact)
 
-    def split(self, wide: DataFrame) -> dict[str, DataFrame]:
-        """Each table's rows. A key with differing attributes keeps them all, for checks to find.
+    def split(
+        self, wide: DataFrame, write: Callable[[str, DataFrame], DataFrame]
+    ) -> dict[str, DataFrame]:
+        """Write each table. A key with differing attributes keeps them all, for checks to find.
 
-        `wide` is read once for each branch, whose tables are then taken from its distinct rows.
+        `wide` is read once for the fact and once for each branch, whose tables are then taken from
+        its distinct rows.
         """
+        spark = wide.sparkSession
 
-        def distinct_rows(branch: tuple[str, ...]) -> DataFrame:
-            columns = (c for table in self.around if table.name in branch for c in table.columns)
-            return stage(wide.select(*dict.fromkeys(columns)).distinct(), "branch")
+        def write_branch(names: tuple[str, ...]) -> dict[str, DataFrame]:
+            tables = [table for table in self.around if table.name in names]
+            columns = dict.fromkeys(name for table in tables for name in table.columns)
+            rows = stage(wide.select(*columns).distinct(), "branch")
+            writes = (partial(write, t.name, rows.select(*t.columns).distinct()) for t in tables)
+            return {table.name: own for table, own in zip(tables, concurrently(spark, *writes))}
 
-        found = concurrently(wide.sparkSession, *(partial(distinct_rows, b) for b in self.branches))
-        sources = {name: rows for branch, rows in zip(self.branches, found) for name in branch}
         claimed = {name for table in self.tables for name in table.columns}
-        own = [*self.fact.columns, *(name for name in wide.columns if name not in claimed)]
-        parts = {
-            table.name: sources.get(table.name, wide).select(*table.columns).distinct()
-            for table in self.around
-        }
-        return parts | {self.fact.name: wide.select(*own)}
+        facts = wide.select(*self.fact.columns, *(c for c in wide.columns if c not in claimed))
+        written = concurrently(
+            spark,
+            *(partial(write_branch, names) for names in self.branches),
+            lambda: {self.fact.name: write(self.fact.name, facts)},
+        )
+        return {name: rows for part in written for name, rows in part.items()}
 
     def join(self, tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
         """The wide rows with just `columns`, joining only the tables that these need.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from obsforge import __version__
 from obsforge.errors import DataQualityError
 from obsforge.operators.constraints import require_no_rows
-from obsforge.operators.joins import union_all
+from obsforge.operators.joins import join_many_to_one, union_all
 from obsforge.operators.reconcile import require_same_rows
 from obsforge.operators.totals import repeatable_totals
 from obsforge.plans.cleaning import run_cleaning
@@ -92,9 +92,10 @@ def city_ledger(
 ) -> DataFrame:
     """Per city, what became of its ingested rows, each figure counted in its own stage's table."""
 
-    def published(table: str, *columns: str) -> DataFrame:
+    def published(table: str, spread_by: str, *columns: str) -> DataFrame:
         cities = model["dim_city"].select("city_id", "city")
-        return model[table].join(cities, "city_id").selectExpr("city", *columns)
+        rows = join_many_to_one(model[table], cities, ["city_id"], spread_by, "inner")
+        return rows.selectExpr("city", *columns)
 
     mentions = union_all(
         [
@@ -105,8 +106,10 @@ def city_ledger(
                 "quality_status = 'IMPUTED' AS imputed_rows",
                 "enrichment_status = 'INCOMPLETE' AS incomplete_rows",
             ),
-            published("fact_hourly", "true AS published_rows", "temperature_c", "energy_kwh"),
-            published("fact_solar_day", "true AS solar_days"),
+            published(
+                "fact_hourly", "source_row", "true AS published_rows", "temperature_c", "energy_kwh"
+            ),
+            published("fact_solar_day", "local_date", "true AS solar_days"),
         ]
     )
     counts = {name: F.count_if(name) for name, kind in mentions.dtypes if kind == "boolean"}

@@ -159,13 +159,16 @@ def run_model(enriched: DataFrame, target: Target = None, strict: bool = False)
         held_back = assessed.where("is_held_back").drop("is_held_back")
         if strict:
             require_no_rows(held_back.select("source_row", "obstacle"), "Rows are not publishable")
-        parts = MODEL.split(rows) | {"unpublishable": held_back}
-        written = concurrently(spark, *(partial(release.write, *part) for part in parts.items()))
-        tables = dict(zip(parts, written))
-        entries = concurrently(
-            spark, *(partial(_check_table, table, tables, strict) for table in MODEL.tables)
+        tables, _ = concurrently(
+            spark,
+            lambda: MODEL.split(rows, release.write),
+            lambda: release.write("unpublishable", held_back),
+        )
+        view, *entries = concurrently(
+            spark,
+            lambda: MODEL.join(tables, rows.columns),
+            *(partial(_check_table, table, tables, strict) for table in MODEL.tables),
         )
-        view = MODEL.join(tables, rows.columns)
         view_rows = require_same_rows(rows, view, VIEW_NAME)
         catalog = {table.name: entry for table, entry in zip(MODEL.tables, entries)}
         catalog[VIEW_NAME] = {

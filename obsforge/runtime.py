@@ -29,7 +29,7 @@ _job_scratch: contextvars.ContextVar[OwnFolder | None] = contextvars.ContextVar(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then uses the temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -37,8 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="obsforge-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache

@@ -28,9 +28,9 @@ logger = logging.getLogger(__name__)
 
 # The row limits keep each file small enough to be hashed, and a CSV file to be read, by one task.
 _WRITE_OPTIONS = {
-    "parquet": {"maxRecordsPerFile": 1_000_000},
+    "parquet": {"maxRecordsPerFile": 4_000_000},
     "json": {"maxRecordsPerFile": 200_000, "ignoreNullFields": False},
-    "csv": {"maxRecordsPerFile": 200_000, **CSV_OPTIONS},
+    "csv": {"maxRecordsPerFile": 500_000, **CSV_OPTIONS},
 }
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}, "csv": STRICT_CSV_OPTIONS}
 HASHES = "file_hashes"
