@@ -60,6 +60,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def pieces_of(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each length into full pieces and a rest: every piece's owner, start there, and length."""
+    counts = -(-lengths // limit)
+    owners, starts = owners_of(counts), limit * ranges(np.zeros_like(counts), counts)
+    return owners, starts, np.minimum(lengths[owners] - starts, limit)
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Marks the first of each run of equal values."""
     first = np.ones(len(values), bool)

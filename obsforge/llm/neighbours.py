@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 # A tile compares about this many rows with about this many queries, at most.
 TILE_ROWS = 4096
 TILE_QUERIES = 1024
+# Long vectors get a smaller sample, so that it has no more than about this many components.
+MAX_SAMPLE_COMPONENTS = 2**24
 
 # The square of a larger component is not finite.
 _MAX_COMPONENT = 1e150
@@ -75,6 +77,7 @@ class VectorIndex:
             lengths = vectors.groupBy(F.size("vector").alias("length")).count()
             dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
             vectors = vectors.where(F.size("vector") == dimensions)
+            sample_size = min(sample_size, MAX_SAMPLE_COMPONENTS // dimensions)
             sample = _matrix(_sample(vectors, sample_size), dimensions)
             tree = spark.sparkContext.broadcast(KMeansTree.fit(sample, branching, leaf_size))
 

@@ -48,10 +48,7 @@ def cut_pieces(
         for rows in in_portions(batches, BATCH_BYTES):
             ids, counts = encoder_for(definition.value).encode(rows["text"])
             ids, totals = np.insert(ids, np.cumsum(counts), end_id), counts.astype(np.int64) + 1
-            pieces = -(-totals // window)
-            owners = arrays.owners_of(pieces)
-            starts = window * arrays.ranges(np.zeros_like(pieces), pieces)
-            lengths = np.minimum(totals[owners] - starts, window)
+            owners, starts, lengths = arrays.pieces_of(totals, window)
             byte_offsets = _ID.itemsize * arrays.offsets_of(lengths)
             yield pa.record_batch(
                 {

@@ -44,6 +44,8 @@ MAX_CROWDED_PREFIXES = 2**22
 # A group holds this many batches' worth of bytes, and a prefix is crowded from a quarter of that.
 _BATCHES_PER_GROUP = 2
 _DRAWS_WHEN_CROWDED = 16
+# A stretch has at most this many suffixes, so that a long text is never laid out all at once.
+_LONGEST_STRETCH = 2**13
 
 
 def remove_repeated_passages(
@@ -106,6 +108,8 @@ def _stretches_in_question(corpus: Corpus, window: int) -> DataFrame:
         windows, (repeats,) = _Windows(documents, window), read_answers(answers)
         chosen = np.flatnonzero(np.repeat(repeats[windows.key_of_run], windows.run_lengths))
         firsts, counts = consecutive(windows.starts[chosen] + windows.owners[chosen])
+        whole, passed, counts = arrays.pieces_of(counts, _LONGEST_STRETCH)
+        firsts = firsts[whole] + passed
         starts, owners = windows.starts[chosen[firsts]], windows.owners[chosen[firsts]]
         lengths = counts + window - 1
         return pa.table(

@@ -183,11 +183,9 @@ def _cut_runs(sources: Snippets, window: int, width: int) -> tuple[Snippets, np.
     starts, windows = arrays.runs_of(is_cut)
     owners = np.searchsorted(firsts, starts, "right") - 1
     inside = (owners >= 0) & (starts < stops[owners])
-    pieces = np.where(inside, -(-windows // _LONGEST_RUN), 0)
-    whole = arrays.owners_of(pieces)
-    passed = _LONGEST_RUN * arrays.ranges(np.zeros_like(pieces), pieces)
+    whole, passed, windows = arrays.pieces_of(windows * inside, _LONGEST_RUN)
     starts, owners = starts[whole] + passed, owners[whole]
-    texts = Texts(data, starts, np.minimum(windows[whole] - passed, _LONGEST_RUN) + window - 1)
+    texts = Texts(data, starts, windows + window - 1)
     positions = sources.position[owners] + starts - firsts[owners]
     return Snippets(texts, sources.doc_id[owners], positions), np.concatenate(found)[whole]
 

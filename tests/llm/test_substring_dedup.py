@@ -49,6 +49,7 @@ def test_a_long_text_and_a_flood_of_copies(spark):
     draw = random.Random(3)
     long = corpora.prose(draw, 120_000)
     texts = {0: " ".join(long + long[-30:])} | dict.fromkeys(range(1, 400), " ".join(long[-25:]))
+    texts[400] = " ".join(long[5:20_000])
     found = remove_repeated_passages(corpora.frame_of(spark, texts), batch_bytes=100_000)
     assert corpora.by_id(found) == brute_force(texts, 20)
 
