@@ -29,6 +29,18 @@ def _combining_marks() -> str:
     return rf"(?=\P{{ASCII}})[{''.join(ranges)}]"
 
 
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """The Latin letters that are an ASCII letter with marks, and those ASCII letters."""
+    parts = {chr(code): unicodedata.normalize("NFKD", chr(code)) for code in range(0xC0, 0x250)}
+    bare = {
+        letter: first
+        for letter, (first, *marks) in parts.items()
+        if first.isascii() and all(map(unicodedata.combining, marks))
+    }
+    return "".join(bare), "".join(bare.values())
+
+
 def _icu(method: tuple[str, str], text: Column) -> Column:
     return F.java_method(*map(F.lit, method), text, F.lit(True))
 
@@ -41,12 +53,13 @@ def trimmed(text: Column | str) -> Column:
 def plain_form(name: Column) -> Column:
     """A name trimmed, in NFKD without combining marks, and case-folded. Inner spacing is kept.
 
-    Spark treats java_method as non-deterministic: select this into a column before joining or
-    grouping on it.
+    Most names need only a table of accented letters; reflection is left to the others. Spark treats
+    java_method as non-deterministic: select this into a column before joining or grouping on it.
     """
+    latin = F.translate(name, *_accented_letters())
     bare = F.regexp_replace(_icu(_DECOMPOSE, trimmed(name)), _combining_marks(), "")
-    unaccented = F.when(name.rlike(r"\A[ -~]*+\z"), F.trim(name)).otherwise(bare)
-    return F.when(name.isNotNull(), _icu(_FOLD_CASE, unaccented))
+    simple = F.when(latin.rlike(r"\A[ -~]*+\z"), F.lower(F.trim(latin)))
+    return simple.when(name.isNotNull(), _icu(_FOLD_CASE, bare))
 
 
 def single_spaced(text: Column | str) -> Column:

@@ -19,45 +19,48 @@ def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
+def _scan(spark: SparkSession, root: str, parts: Sequence[str] | None, **options) -> DataFrame:
+    paths = [root] if parts is None else [f"{root}/{part}" for part in parts]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, **options)
+    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
+
+
+def _unread(scan: DataFrame, root: str, read: DataFrame) -> DataFrame:
+    """The files of a scan that are not among those `read`, as empty ones.
+
+    They come from the scan's own listing, which stays in the JVM and is used only if there are any.
+    """
+    spark, listing = scan.sparkSession, scan._jdf.inputFiles()
+    if read.count() == len(listing):
+        return scan.limit(0)
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    wrapped = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+    addresses = DataFrame(spark._jsparkSession.createDataset(wrapped, strings).toDF(), spark)
+    path = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    first = len(urlsplit(root, allow_fragments=False).path) + 2
+    listed = addresses.select(F.substr(path, F.lit(first)).alias("file_path"))
+    return listed.join(read, "file_path", "left_anti").withColumn("content", F.lit(b""))
+
+
 def read_folder(
-    spark: SparkSession,
-    folder: str,
-    parts: Sequence[str] | None = None,
-    with_empty: bool = True,
-    with_damaged: bool = False,
+    spark: SparkSession, folder: str, parts: Sequence[str] | None = None, with_empty: bool = True
 ) -> DataFrame:
     """One row per file below `folder`, or below some `parts` of it: relative file_path, `content`.
 
     Names that start with `_` or `.` are hidden, as everywhere in Spark. Spark lists empty files
-    but hands them to no task; `with_empty` adds those rows from its listing, if there are any.
-    `with_damaged` takes a file that the file system refuses to read for an empty one.
+    but hands them to no task; `with_empty` adds those rows.
     """
     root = Location(spark, folder).uri()
-    scan = spark.read.load(
-        [root] if parts is None else [f"{root}/{part}" for part in parts],
-        "binaryFile",
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=with_damaged,
-    )
-    files = scan.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
-    if not with_empty:
-        return files
-    listing = scan._jdf.inputFiles()
-    if not with_damaged and scan.count() == len(listing):
-        return files
-    read = files.where("content IS NOT NULL") if with_damaged else files
-    unread = _listed_paths(spark, listing, root).join(read, "file_path", "left_anti")
-    return files.unionByName(unread.withColumn("content", F.lit(b"")))
+    files = _scan(spark, root, parts)
+    return files.union(_unread(files, root, files)) if with_empty else files
 
 
-def _listed_paths(spark: SparkSession, listing, root: str) -> DataFrame:
-    """The addresses in a scan's own listing as relative paths. They never leave the JVM."""
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    wrapped = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
-    addresses = DataFrame(spark._jsparkSession.createDataset(wrapped, strings).toDF(), spark)
-    path = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    first = len(urlsplit(root, allow_fragments=False).path) + 2
-    return addresses.select(F.substr(path, F.lit(first)).alias("file_path"))
+def folder_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_hashes` of a folder as it is now. A file that cannot be read counts as empty."""
+    root = Location(spark, folder).uri()
+    files = _scan(spark, root, None, ignoreCorruptFiles=True)
+    hashes = stage(file_hashes(files), "hashes")
+    return hashes.union(file_hashes(_unread(files, root, hashes)))
 
 
 def read_text_folder(spark: SparkSession, folder: str, source_name: str | None = None) -> DataFrame:
@@ -79,7 +82,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_hashes(files: DataFrame) -> DataFrame:
-    """file_path, size_bytes and sha256 of rows that hold a `file_text` or a binary `content`."""
+    """file_path, size_bytes and sha256 of rows that hold a `file_text` or a binary `content`.
+
+    Rows that are hashed already stay as they are.
+    """
     if "size_bytes" in files.columns:
         return files
     body = "content" if "content" in files.columns else "file_text"

@@ -18,10 +18,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsforge.runtime import concurrently, job_scratch, scratch_folder, stage
+from obsforge.runtime import concurrently, job_scratch, scratch_folder
 from obsforge.schema import ddl
 from obsforge.sources.exchange import CSV_OPTIONS, STRICT_CSV_OPTIONS
-from obsforge.sources.files import file_hashes, read_folder, require_intact
+from obsforge.sources.files import file_hashes, folder_hashes, read_folder, require_intact
 from obsforge.storage import Location
 
 logger = logging.getLogger(__name__)
@@ -98,18 +98,15 @@ class Release:
     def report(self) -> dict[str, Any]:
         return (self.folder / "report.json").read_json()
 
-    def files(self, with_damaged: bool = False) -> DataFrame:
-        """The release's files with their contents, but for the table of their hashes."""
-        files = read_folder(self.spark, str(self.folder), None, with_damaged, with_damaged)
-        return files.where(~F.col("file_path").startswith(f"{HASHES}/"))
-
     def present_hashes(self) -> DataFrame:
-        """The hashes of the files as they are now, even of those that are cut or unreadable."""
-        return stage(file_hashes(self.files(with_damaged=True)), "hashes")
+        """The hashes of the files as they are now, but for the table of the recorded ones."""
+        hashes = folder_hashes(self.spark, str(self.folder))
+        return hashes.where(~F.col("file_path").startswith(f"{HASHES}/"))
 
     def record_hashes(self) -> DataFrame:
         """Write the table `file_hashes`. Call it last: later files would count as unlisted."""
-        return self.write(HASHES, file_hashes(self.files()), "json")
+        files = read_folder(self.spark, str(self.folder), with_empty=False)
+        return self.write(HASHES, file_hashes(files), "json")
 
     def require_unchanged(self) -> None:
         """Fail if a file was changed, added or lost since `record_hashes`."""

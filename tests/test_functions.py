@@ -106,6 +106,7 @@ def test_plain_forms_equal_pythons_for_every_assigned_character(spark):
 
     characters = [c for c in map(chr, range(0x20000)) if unicodedata.category(c)[0] != "C"]
     names = [f"x{''.join(characters[i : i + 50])}x" for i in range(0, len(characters), 50)]
+    names += [f"x{character}x" for character in characters[:700]]
     assert_maps(spark, text.plain_form, {name: by_hand(name) for name in names})
 
 
