@@ -15,11 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from obsforge.llm.arrays import changes, runs_of
 
 BLOCKS = "receiver long, sender long, block binary"
 MAX_FAN_OUT = 512
+# A shuffle has a task for every two groups, up to this many or as many as the session asks for.
+MAX_TASKS = 100_000
 
 _HEADER = struct.Struct("<cQQ")
 _CODEC = pa.Codec("zstd", compression_level=1)
@@ -59,6 +63,14 @@ def block_rows(sender: int, blocks: Iterable[tuple[int, bytes]]) -> pa.Table:
     )
 
 
+def by_receiver(rows: DataFrame, groups: int) -> GroupedData:
+    """Group rows by a `receiver` below about `groups`. Tasks take groups in turn, not by hash."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(groups, max(configured, min(groups // 2 + 1, MAX_TASKS)))
+    dealt = rows.withColumn("task", (F.col("receiver") % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("receiver", "task")
+
+
 def opened(rows: pa.Table) -> tuple[list[int], list[list[np.ndarray]]]:
     """The senders and the arrays of received blocks, by sender rather than by time of arrival."""
     senders, blocks = rows["sender"].to_numpy(), rows["block"]
@@ -74,6 +86,7 @@ class Hop:
     its bucket. The sender decides in which, so every group gets an even share.
     """
 
+    buckets: int
     stride: int
     fan_out: int
 
@@ -81,14 +94,14 @@ class Hop:
     def first(cls, buckets: int) -> Hop:
         hops = max(1, math.ceil(math.log(buckets, MAX_FAN_OUT)))
         fan_out = math.ceil(buckets ** (1 / hops))
-        return cls(fan_out ** (hops - 1), fan_out)
+        return cls(buckets, fan_out ** (hops - 1), fan_out)
 
     @property
     def is_last(self) -> bool:
         return self.stride == 1
 
     def next(self) -> Hop:
-        return Hop(self.stride // self.fan_out, self.fan_out)
+        return Hop(self.buckets, self.stride // self.fan_out, self.fan_out)
 
     def deal(self, sender: int, buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Each receiver with its share of some records, which are in the order of their buckets."""

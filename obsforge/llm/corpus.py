@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from obsforge.llm.blocks import by_receiver
 from obsforge.llm.cluster import ship_package
 
 # A task holds some forty times a batch's text while it works on it.
@@ -70,7 +71,7 @@ class Corpus:
         return frame.withColumn("receiver", F.pmod(F.xxhash64("doc_id"), F.lit(self.batches)))
 
     def _grouped(self) -> GroupedData:
-        return self.addressed(self.rows).groupBy("receiver")
+        return by_receiver(self.addressed(self.rows), self.batches)
 
     def map_batches(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to each batch's number and its documents, in the order of their ids."""
@@ -88,4 +89,4 @@ class Corpus:
         def apply(key, documents, received):
             return work(key[0].as_py(), documents.sort_by("doc_id"), received)
 
-        return self._grouped().cogroup(mail.groupBy("receiver")).applyInArrow(apply, schema)
+        return self._grouped().cogroup(by_receiver(mail, self.batches)).applyInArrow(apply, schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from obsforge.llm.arrays import offsets_of
-from obsforge.llm.blocks import BLOCKS, Hop, block_rows, opened, pack
+from obsforge.llm.blocks import BLOCKS, Hop, block_rows, by_receiver, opened, pack
 
 Reply = Callable[..., Sequence[np.ndarray]]
 
@@ -24,16 +24,15 @@ Reply = Callable[..., Sequence[np.ndarray]]
 class Census:
     """Sums over all batches: tasks `ask`, Spark computes the `answers`, tasks `read_answers`."""
 
-    buckets: int
     hop: Hop
 
     @classmethod
     def over(cls, batches: int) -> Census:
-        return cls(batches, Hop.first(batches))
+        return cls(Hop.first(batches))
 
     def ask(self, sender: int, keys: np.ndarray, *counts: np.ndarray) -> pa.Table:
         """The question rows for a batch's distinct, ascending, well mixed keys and their counts."""
-        buckets = ((keys >> 32) * np.uint64(self.buckets)) >> 32
+        buckets = ((keys >> 32) * np.uint64(self.hop.buckets)) >> 32
 
         def block(share: slice) -> bytes:
             gaps = keys[share].copy()
@@ -45,7 +44,7 @@ class Census:
 
     def answers(self, questions: DataFrame, reply: Reply = lambda *totals: totals) -> DataFrame:
         """Rows for each asking batch, with what `reply` makes of the totals of its keys."""
-        grouped = questions.groupBy("receiver")
+        grouped = by_receiver(questions, self.hop.buckets)
 
         def answer(key, rows):
             tally = _Tally(rows)
@@ -53,7 +52,7 @@ class Census:
 
         if self.hop.is_last:
             return grouped.applyInArrow(answer, BLOCKS)
-        onward = Census(self.buckets, self.hop.next())
+        onward = Census(self.hop.next())
 
         def pass_on(key, rows):
             tally = _Tally(rows)
@@ -63,7 +62,8 @@ class Census:
             return _Tally(rows).answer(key[0].as_py(), read_answers(answered))
 
         answered = onward.answers(grouped.applyInArrow(pass_on, BLOCKS), reply)
-        return grouped.cogroup(answered.groupBy("receiver")).applyInArrow(pass_back, BLOCKS)
+        both = grouped.cogroup(by_receiver(answered, self.hop.buckets))
+        return both.applyInArrow(pass_back, BLOCKS)
 
 
 def read_answers(rows: pa.Table) -> list[np.ndarray]:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from obsforge.llm.arrays import changes, offsets_of, runs_of
-from obsforge.llm.blocks import BLOCKS, Hop, block_rows, opened, pack
+from obsforge.llm.blocks import BLOCKS, Hop, block_rows, by_receiver, opened, pack
 from obsforge.llm.texts import Texts, padded
 
 SPANS = "doc_id long, start long, end long"
@@ -145,7 +145,7 @@ def search_buckets(
         found = search(_receive(rows)[0]) if is_bucket else Spans.together(opened(rows)[1])
         return pa.table(found.merged()._asdict())
 
-    grouped = blocks.groupBy("receiver")
+    grouped = by_receiver(blocks, hop.buckets)
     if hop.is_last:
         return grouped.applyInArrow(finish, SPANS)
     return search_buckets(grouped.applyInArrow(pass_on, BLOCKS), hop.next(), combine, search)
