@@ -100,8 +100,7 @@ def sender_of(rows: pa.RecordBatch, *key: str) -> int:
 
 
 def send(hop: Hop, sender: int, snippets: Snippets, buckets: np.ndarray, found: Spans) -> pa.Table:
-    """Blocks of `snippets` for their buckets. Spans already `found` ride along to a group of
-    their own, which has a negative number."""
+    """Blocks of `snippets` for their buckets. Spans already `found` ride along in one of them."""
     order = np.argsort(buckets // hop.stride, kind="stable")
     snippets, buckets = snippets[order], buckets[order].astype(np.int64)
     data, offsets = snippets.texts.joined(), offsets_of(snippets.texts.lengths)
@@ -114,18 +113,21 @@ def send(hop: Hop, sender: int, snippets: Snippets, buckets: np.ndarray, found:
         return pack(text, lengths, id_gaps, positions, buckets[share])
 
     blocks = [(receiver, block(share)) for receiver, share in hop.deal(sender, buckets)]
-    if len(found.doc_id):
-        blocks.append((-1 - sender, pack(*found.merged())))
+    if blocks:
+        receiver, carrier = blocks.pop(sender % len(blocks))
+        blocks.append((receiver, carrier + pack(*found.merged())))
     return block_rows(sender, blocks)
 
 
-def _receive(rows: pa.Table) -> tuple[Snippets, np.ndarray]:
+def _receive(rows: pa.Table) -> tuple[Snippets, np.ndarray, Spans]:
+    """The snippets that `send` brought to a group, their buckets, and the spans that rode along."""
     _, blocks = opened(rows)
     snippets = Snippets.together(
         (text, lengths, np.cumsum(id_gaps), positions)
-        for text, lengths, id_gaps, positions, _ in blocks
+        for text, lengths, id_gaps, positions, *_ in blocks
     )
-    return snippets, np.concatenate([buckets for *_, buckets in blocks])
+    riders = Spans.together(block[5:] for block in blocks if block[5:])
+    return snippets, np.concatenate([block[4] for block in blocks]), riders
 
 
 def search_buckets(
@@ -134,16 +136,14 @@ def search_buckets(
     """Bring the snippets sent on `hop` to their buckets, `search` each, and return all `SPANS`."""
 
     def pass_on(key, rows):
-        if (group := key[0].as_py()) < 0:
-            return rows
-        snippets, buckets = _receive(rows)
+        snippets, buckets, riders = _receive(rows)
         undecided, found = combine(snippets)
-        return send(hop.next(), group, snippets[undecided], buckets[undecided], found)
+        found = Spans.together([riders, found])
+        return send(hop.next(), key[0].as_py(), snippets[undecided], buckets[undecided], found)
 
-    def finish(key, rows):
-        is_bucket = key[0].as_py() >= 0
-        found = search(_receive(rows)[0]) if is_bucket else Spans.together(opened(rows)[1])
-        return pa.table(found.merged()._asdict())
+    def finish(rows):
+        snippets, _, riders = _receive(rows)
+        return pa.table(Spans.together([riders, search(snippets)]).merged()._asdict())
 
     grouped = by_receiver(blocks, hop.buckets)
     if hop.is_last:
