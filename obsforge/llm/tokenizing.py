@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 from obsforge.llm import arrays
 from obsforge.llm.texts import SPACE, Texts, strings_of
 
-# A worker forgets its words when they take more than this.
-MAX_KNOWN_BYTES = 64 * 2**20
+# When its words take more than this, a worker forgets those that it has not needed again.
+MAX_KNOWN_BYTES = 32 * 2**20
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 512
@@ -88,10 +88,8 @@ class WordwiseEncoder(Encoder):
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.starts_word = np.arange(256) > SPACE
         self.starts_word[[*_SPACE_LEADS, *(ord(token.content[0]) for token in added)]] = False
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known_words, self.known_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self.known_words, self.known_ids = pa.array([], pa.binary()), pa.array([], _IDS)
+        self.was_needed = np.empty(0, bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         whole = Texts.of(texts)
@@ -104,12 +102,15 @@ class WordwiseEncoder(Encoder):
         separators = np.searchsorted(starts, stops)
         lengths[separators] = 0
         words = Texts(data, starts, lengths).to_arrow().dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        ids = self._ids_of(words.dictionary.cast(pa.binary())).take(words.indices)
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[separators], prepend=0)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if self.known_words.nbytes + self.known_ids.nbytes > MAX_KNOWN_BYTES:
-            self._forget()
+            self.known_words = self.known_words.filter(self.was_needed)
+            self.known_ids = self.known_ids.filter(self.was_needed)
+            self.was_needed = np.zeros(len(self.known_words), bool)
         # Hashing the few words at hand and scanning the known ones beats the other way round.
         matches = pc.index_in(self.known_words, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
@@ -117,6 +118,7 @@ class WordwiseEncoder(Encoder):
         new = np.flatnonzero(places < 0)
         order, ids = self._encode_words(distinct.take(new))
         places[new[order]] = len(self.known_words) + np.arange(len(new))
+        self.was_needed = np.append(self.was_needed | (matches >= 0), np.zeros(len(new), bool))
         self.known_words = pa.concat_arrays([self.known_words, distinct.take(new[order])])
         self.known_ids = pa.concat_arrays([self.known_ids, ids])
         return self.known_ids.take(places)
