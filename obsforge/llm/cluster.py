@@ -6,11 +6,12 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsforge.operators.joins import join_many_to_one
 from obsforge.runtime import estimated_bytes, job_scratch, scratch_folder, shared_folder
 from obsforge.storage import Location
 
@@ -19,6 +20,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_TASK_BYTES = 128 * 2**10
 _ROW_GROUP_BYTES = 32 * 2**20
 
+# Nothing here gains from keeping a key's rows together, so a key is split once it stands out.
+salted_join = partial(join_many_to_one, rows_per_salt=128)
+
 
 @cache
 def ship_package(spark: SparkSession) -> None:

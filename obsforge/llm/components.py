@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsforge.llm.cluster import settle
-from obsforge.operators.joins import join_many_to_one
+from obsforge.llm.cluster import salted_join, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,12 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours to the least node around it."""
-    joined = join_many_to_one(links, nodes.selectExpr("node AS low", "least"), ["low"], "high")
+    joined = salted_join(links, nodes.selectExpr("node AS low", "least"), ["low"], "high")
     return joined.selectExpr("high", "least AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node joins its least neighbour, and hands its other smaller neighbours to that one."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    joined = join_many_to_one(links, least, ["high"], "low")
+    joined = salted_join(links, least, ["high"], "low")
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()

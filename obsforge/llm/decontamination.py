@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from obsforge.llm import arrays
 from obsforge.llm.bloom import BloomFilter
-from obsforge.llm.cluster import over_cores, settle, ship_package, work_tables
+from obsforge.llm.cluster import over_cores, salted_join, settle, ship_package, work_tables
 from obsforge.llm.corpus import ids_and_texts, one_row_per_document
 from obsforge.llm.texts import Texts, code_points, in_portions, lower_case_table
-from obsforge.operators.joins import join_many_to_one
 
 _PORTION_BYTES = 2**19
 
@@ -68,7 +67,7 @@ class SpacedSeeds:
             hits = settle(self._hits(one_row_per_document(ids_and_texts(documents)), seeds), "hits")
             differing = "array_size(filter(words, (word, at) -> word <> item_words[at]))"
             verified = (
-                join_many_to_one(hits, seeds, ["seed"], "doc_id", "inner")
+                salted_join(hits, seeds, ["seed"], "doc_id", "inner")
                 .withColumn("substitutions", F.expr(differing))
                 .where(F.col("substitutions") * self.window <= F.size("words") * self.substitutions)
             )

@@ -29,13 +29,12 @@ from pyspark.sql import functions as F
 
 from obsforge.llm import arrays
 from obsforge.llm.blocks import BLOCKS
-from obsforge.llm.cluster import settle, work_tables
+from obsforge.llm.cluster import salted_join, settle, work_tables
 from obsforge.llm.components import connected_components
 from obsforge.llm.corpus import BATCH_BYTES, Corpus, one_row_per_document
 from obsforge.llm.counting import Census, read_answers
 from obsforge.llm.jaccard_tiles import all_links, connecting_links
 from obsforge.llm.texts import Texts, binary_column
-from obsforge.operators.joins import join_many_to_one
 
 # One side of a tile holds about this many shingles, and about this many sets, at most.
 SLICE_SHINGLES = 2**19
@@ -120,7 +119,7 @@ class JaccardJoin:
         alike = [F.first(name).alias(name) for name in ("n_shingles", "prefix")]
         distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
         distinct = settle(distinct, "distinct-sets")
-        members = join_many_to_one(
+        members = salted_join(
             linkable.select("doc_id", "n_shingles", "digest"),
             distinct.selectExpr("digest", "doc_id AS representative"),
             ["digest"],
@@ -203,7 +202,7 @@ def _places(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     blocks = settle(blocks.where("sets > 1").drop("sets"), "blocks")
     own_band = F.floor(F.log("n_shingles") / (math.log(1 / threshold) + 1e-6))
     places = (
-        join_many_to_one(postings, blocks, ["shingle"], "doc_id", "inner")
+        salted_join(postings, blocks, ["shingle"], "doc_id", "inner")
         .select("block", "doc_id", "n_shingles")
         .distinct()
         .withColumn("is_guest", F.explode(F.lit([False, True])))
@@ -215,7 +214,7 @@ def _places(distinct: DataFrame, threshold: Fraction) -> DataFrame:
         ((F.count("*") > 1) & ~F.bool_and("is_guest")).alias("has_pairs"),
     )
     cells = cells.where("has_pairs").drop("has_pairs")
-    return settle(join_many_to_one(places, cells, _CELL, "doc_id", "inner"), "places")
+    return settle(salted_join(places, cells, _CELL, "doc_id", "inner"), "places")
 
 
 def _slices(counted: Column) -> Column:
@@ -256,13 +255,13 @@ def _across_components(places: DataFrame) -> DataFrame:
     largest = sizes.groupBy(*_CELL).agg(
         F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
     )
-    places = settle(join_many_to_one(places, largest, _CELL, "doc_id"), "crowded")
+    places = settle(salted_join(places, largest, _CELL, "doc_id"), "crowded")
     is_outside = F.col("component_id") != F.col("largest")
     outer, inner = F.col("outer"), F.col("inner")
     cells = places.groupBy(*_CELL).agg(
         _slices(is_outside).alias("outer"), _slices(~is_outside).alias("inner")
     )
-    sliced = join_many_to_one(places, cells, _CELL, "doc_id").withColumn(
+    sliced = salted_join(places, cells, _CELL, "doc_id").withColumn(
         "slice", F.when(is_outside, _slice(outer)).otherwise(outer + _slice(inner))
     )
     return _across_slices(sliced, F.when(is_outside, outer + inner).otherwise(outer))
@@ -271,5 +270,5 @@ def _across_components(places: DataFrame) -> DataFrame:
 def _with_components(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     roots = roots.select(F.col("high").alias(node), F.col("low").alias("component_id"))
     spread_by = None if node == "doc_id" else "doc_id"
-    labelled = join_many_to_one(rows, roots, [node], spread_by)
+    labelled = salted_join(rows, roots, [node], spread_by)
     return labelled.withColumn("component_id", F.coalesce("component_id", node))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from obsforge.llm.arrays import offsets_of
 from obsforge.llm.bin_packing import best_fit_decreasing, even_bins
-from obsforge.llm.cluster import settle, ship_package, work_tables
-from obsforge.operators.joins import join_many_to_one
+from obsforge.llm.cluster import salted_join, settle, ship_package, work_tables
 from obsforge.operators.ordering import number_rows
 
 RECORD_OVERHEAD = 16
@@ -57,12 +56,12 @@ def assign_shards(
         histogram = dict(groups.groupBy("size").count().collect())
         bins = even_bins(histogram, shards) if shards else best_fit_decreasing(histogram, capacity)
         numbered = number_rows(groups, [F.desc("size"), "group"], "turn").drop("size")
-        placed = join_many_to_one(rows, numbered, ["group"], "serial").drop("group", "size")
+        placed = salted_join(rows, numbered, ["group"], "serial").drop("group", "size")
         placed = settle(placed.withColumn("shard", _shard_of(spark, bins, "turn")), "placed")
         order = ["shard", "turn", F.xxhash64(F.to_json("row")), "serial"]
         lined_up = number_rows(placed, order, "place")
         firsts = settle(lined_up.groupBy("shard").agg(F.min("place").alias("first")), "firsts")
-        slotted = join_many_to_one(lined_up, firsts, ["shard"], "place")
+        slotted = salted_join(lined_up, firsts, ["shard"], "place")
         return keep(slotted.selectExpr("row.*", "shard", "place - first AS slot"))
 
 
