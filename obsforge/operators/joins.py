@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.runtime import fits_broadcast
@@ -40,31 +41,31 @@ def join_many_to_one(
     if spread_by is None:
         return rows.join(table, keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * partitions))
-    busiest = (
-        (rows.groupBy(*keys).count() if key_counts is None else key_counts)
-        .where(F.col("count") > rows_per_salt)
-        .select(key_hash.alias("_key"), "count")
-        .orderBy(F.desc("count"), "_key")
-        .limit(SALTED_KEYS)
-        .select("_key", salts.alias("_salts"))
-        .toArrow()
-    )
-    if not busiest.num_rows:
+    counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
+    if (salts := _salts(counts, keys, rows_per_salt)) is None:
         return rows.join(table, keys, how)
-    one_per_hash = busiest.group_by("_key").aggregate([("_salts", "max")])
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(one_per_hash, ["_key", "_salts"]))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = table.withColumn("_salts", salts).selectExpr(
+        "* EXCEPT (_salts)", "explode(sequence(0L, _salts - 1)) AS _salt"
+    )
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_key", key_hash).join(hot_keys, "_key", "left").fillna(1, "_salts")
 
-    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
-    copies = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return salted.join(copies.drop("_key", "_salts"), [*keys, "_salt"], how).drop(
-        "_key", "_salts", "_salt"
+def _salts(key_counts: DataFrame, keys: list[str], rows_per_salt: int) -> Column | None:
+    """Into how many parts a row's key is split, a power of two. None if no key needs splitting."""
+    hashed = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    most = 4 * int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = (
+        key_counts.where(F.col("count") > rows_per_salt)
+        .selectExpr(f"{hashed} AS key", "count")
+        .orderBy(F.desc("count"), "key")
+        .take(SALTED_KEYS)
     )
+    tiers = defaultdict(list)
+    for key, count in busiest:
+        tiers[min(1 << ((count - 1) // rows_per_salt).bit_length(), most)].append(f"{key}L")
+    cases = [f"WHEN {hashed} IN ({', '.join(hot)}) THEN {parts}" for parts, hot in tiers.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
