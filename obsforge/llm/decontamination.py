@@ -2,8 +2,8 @@
 
 A *seed* hashes only some positions of a window of words. The masks are chosen so that one of them
 avoids any permitted set of substitutions, so joining seeds finds every overlap. A Bloom filter of
-the benchmark's seeds spares nearly all training seeds the shuffle, and each hit is verified word by
-word over the window around it.
+the benchmark's seeds spares nearly all training seeds the shuffle, and each distinct window that
+hits is verified once, word by word, however many documents have it.
 """
 
 from __future__ import annotations
@@ -65,18 +65,16 @@ class SpacedSeeds:
         with work_tables(spark, "overlaps") as keep:
             seeds = settle(self._benchmark_seeds(benchmark), "seeds")
             hits = settle(self._hits(one_row_per_document(ids_and_texts(documents)), seeds), "hits")
-            differing = "array_size(filter(words, (word, at) -> word <> item_words[at]))"
-            verified = (
-                salted_join(hits, seeds, ["seed"], "doc_id", "inner")
-                .withColumn("substitutions", F.expr(differing))
-                .where(F.col("substitutions") * self.window <= F.size("words") * self.substitutions)
-            )
+            matches = settle(self._verified(hits, seeds), "matches")
+            places = hits.select("doc_id", "position", "passage")
             return keep(
-                verified.groupBy("doc_id", "item_id").agg(
+                salted_join(places, matches, ["passage"], "doc_id", "inner")
+                .groupBy("doc_id", "item_id")
+                .agg(
                     F.count_distinct("position").alias("n_windows"),
                     F.min("substitutions").alias("substitutions"),
                     F.min("position").alias("start"),
-                    F.max(F.col("position") + F.size("words")).alias("end"),
+                    F.max(F.col("position") + F.col("length")).alias("end"),
                 )
             )
 
@@ -117,7 +115,7 @@ class SpacedSeeds:
                     passages = pa.record_batch(
                         {
                             "item_id": items["item_id"].take(arrays.owners_of(windows)),
-                            "item_words": _windows(hashes, starts, length),
+                            "item_words": _lists(hashes[starts[:, None] + np.arange(length)]),
                         }
                     )
                     for seeds in self._seeds(hashes, length):
@@ -129,7 +127,11 @@ class SpacedSeeds:
         return seeds.groupBy("seed", "item_words").agg(F.min("item_id").alias("item_id"))
 
     def _hits(self, documents: DataFrame, benchmark_seeds: DataFrame) -> DataFrame:
-        """The documents' seeds that the benchmark may have too, each with its window's words."""
+        """The documents' windows with a seed that the benchmark may have too.
+
+        Each has its place and a hash of its `passage`. A passage's `words` and `seeds` are given
+        once in each portion of documents.
+        """
         sizes = benchmark_seeds.select(F.size("item_words")).distinct()
         lengths = [length for (length,) in sizes.collect()]
         bloom = BloomFilter.of(benchmark_seeds, "seed")
@@ -140,20 +142,39 @@ class SpacedSeeds:
                 hashes, counts = _word_hashes(rows["text"])
                 offsets = arrays.offsets_of(counts)
                 for length in lengths:
-                    for seeds in self._seeds(hashes, length):
-                        starts = known.value.passing(seeds)
-                        owners = np.searchsorted(offsets, starts, "right") - 1
-                        hits = {
-                            "doc_id": rows["doc_id"].take(owners),
-                            "position": starts - offsets[owners],
-                            "seed": seeds[starts].view(np.int64),
-                            "words": _windows(hashes, starts, length),
-                        }
-                        yield pa.record_batch(hits).filter(starts + length <= offsets[owners + 1])
-
-        schema = "doc_id long, position long, seed long, words array<long>"
+                    seeds = list(self._seeds(hashes, length))
+                    starts = np.unique(np.concatenate([known.value.passing(one) for one in seeds]))
+                    owners = np.searchsorted(offsets, starts, "right") - 1
+                    is_inside = starts + length <= offsets[owners + 1]
+                    starts, owners = starts[is_inside], owners[is_inside]
+                    words = hashes[starts[:, None] + np.arange(length)]
+                    passages = arrays.gram_hashes(words.ravel(), length)[::length]
+                    is_first = np.zeros(len(starts), bool)
+                    is_first[np.unique(passages, return_index=True)[1]] = True
+                    hits = {
+                        "doc_id": rows["doc_id"].take(owners),
+                        "position": starts - offsets[owners],
+                        "passage": passages.astype(np.int64),
+                        "words": _lists(words, is_first),
+                        "seeds": _lists(np.column_stack([one[starts] for one in seeds]), is_first),
+                    }
+                    yield pa.record_batch(hits)
+
+        schema = "doc_id long, position long, passage long, words array<long>, seeds array<long>"
         return over_cores(documents).mapInArrow(seed_documents, schema)
 
+    def _verified(self, hits: DataFrame, benchmark_seeds: DataFrame) -> DataFrame:
+        """Each passage with the items that it overlaps, and the fewest substitutions for each."""
+        passages = hits.select("passage", "words", F.explode("seeds").alias("seed")).distinct()
+        differing = F.expr("array_size(filter(words, (word, at) -> word <> item_words[at]))")
+        return (
+            salted_join(passages, benchmark_seeds, ["seed"], "passage", "inner")
+            .withColumns({"substitutions": differing, "length": F.size("words")})
+            .where(F.col("substitutions") * self.window <= F.col("length") * self.substitutions)
+            .groupBy("passage", "length", "item_id")
+            .agg(F.min("substitutions").alias("substitutions"))
+        )
+
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points, lengths = code_points(texts)
@@ -163,6 +184,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), counts
 
 
-def _windows(hashes: np.ndarray, starts: np.ndarray, length: int) -> pa.ListArray:
-    words = hashes.view(np.int64)[starts[:, None] + np.arange(length)].ravel()
-    return pa.ListArray.from_arrays(length * np.arange(len(starts) + 1, dtype=np.int32), words)
+def _lists(rows: np.ndarray, is_given: np.ndarray | bool = True) -> pa.ListArray:
+    """The rows of a matrix of hashes as lists, which are empty for those that are not given."""
+    is_given = np.broadcast_to(is_given, len(rows))
+    offsets = arrays.offsets_of(is_given * rows.shape[1]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, rows[is_given].ravel().view(np.int64))
