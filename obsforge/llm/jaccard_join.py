@@ -107,9 +107,9 @@ class JaccardJoin:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns."""
-        firsts = self.components(documents).where("doc_id = component_id").select("doc_id")
+        later = self.components(documents).where("doc_id > component_id").select("doc_id")
         rows = one_row_per_document(documents)
-        return rows.join(firsts, rows["doc_id"] == firsts["doc_id"], "left_semi")
+        return rows.join(later, rows["doc_id"] == later["doc_id"], "left_anti")
 
     def _prepare(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document's representative, the sets that may have a link, and their cells."""
