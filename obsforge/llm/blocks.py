@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from obsforge.llm.arrays import changes, runs_of
@@ -63,10 +63,15 @@ def block_rows(sender: int, blocks: Iterable[tuple[int, bytes]]) -> pa.Table:
     )
 
 
+def task_count(spark: SparkSession, groups: int) -> int:
+    """How many tasks share so many memory-sized groups."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(groups, max(configured, min(groups // 2 + 1, MAX_TASKS)))
+
+
 def by_receiver(rows: DataFrame, groups: int) -> GroupedData:
     """Group rows by a `receiver` below about `groups`. Tasks take groups in turn, not by hash."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(groups, max(configured, min(groups // 2 + 1, MAX_TASKS)))
+    tasks = task_count(rows.sparkSession, groups)
     dealt = rows.withColumn("task", (F.col("receiver") % tasks).cast("int"))
     return dealt.repartitionById(tasks, "task").groupBy("receiver", "task")
 

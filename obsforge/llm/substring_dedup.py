@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.llm import arrays
-from obsforge.llm.blocks import BLOCKS, Hop
+from obsforge.llm.blocks import BLOCKS, Hop, task_count
 from obsforge.llm.cluster import settle, work_tables
 from obsforge.llm.corpus import BATCH_BYTES, Corpus, group_count
 from obsforge.llm.counting import Census, read_answers
@@ -225,6 +225,18 @@ def partition_by_prefix(stretches: DataFrame, window: int, group_bytes: int) ->
     )
 
 
+def copies_side_by_side(stretches: DataFrame, group_bytes: int) -> DataFrame:
+    """Sort stretches so that copies meet, in as many tasks as their text needs.
+
+    The ranges include the id, so a flood of copies is still split between tasks. The text is
+    measured because repeated passages compress too well for their stored size to tell.
+    """
+    spark, order = stretches.sparkSession, ("likeness", "doc_id", "position")
+    (size,) = stretches.agg(F.sum(F.octet_length("text"))).first()
+    tasks = task_count(spark, group_count(spark, size or 0, group_bytes))
+    return stretches.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def _map_suffixes(
     stretches: DataFrame,
     window: int,
@@ -232,22 +244,18 @@ def _map_suffixes(
     work: Callable[[int, _Suffixes], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Apply `work` to portions of the suffixes, in which copies of a stretch lie side by side.
-
-    The ranges include the id, so a flood of copies is still split between tasks.
-    """
+    """Apply `work` to memory-sized portions of the suffixes, in the order of their stretches."""
 
     def apply(batches):
         for rows in in_portions(batches, max(3 * group_bytes // window, 1)):
             sender = sender_of(rows, "doc_id", "position")
             yield from work(sender, _Suffixes.of_stretches(rows, window))
 
-    order = ("likeness", "doc_id", "position")
-    ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(apply, schema)
+    return stretches.mapInArrow(apply, schema)
 
 
 def _later_occurrences(stretches: DataFrame, window: int, group_bytes: int) -> DataFrame:
+    stretches = copies_side_by_side(stretches, group_bytes)
     partition = partition_by_prefix(stretches, window, group_bytes)
     shared = stretches.sparkSession.sparkContext.broadcast(partition)
     hop = Hop.first(partition.groups)

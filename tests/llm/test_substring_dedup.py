@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from obsforge.llm import queries, substring_dedup
 from obsforge.llm.cluster import ship_package
@@ -69,6 +70,17 @@ def test_a_prefix_grows_until_it_is_no_longer_crowded(spark):
     assert partition.groups >= 9
 
 
+def test_a_flood_of_copies_gets_more_tasks_as_it_grows(spark):
+    group_bytes, text = 20_000, "word " * 200
+    for copies in (400, 1600):
+        stretches = spark.range(copies).selectExpr(
+            "id AS doc_id", "0L AS position", "7L AS likeness", f"'{text}' AS text"
+        )
+        ordered = substring_dedup.copies_side_by_side(stretches, group_bytes)
+        sizes = [size for _, size in ordered.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == copies and max(sizes) * len(text) <= 3 * group_bytes
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=6, max_size=60), st.integers(1, 6))
 def test_nodes_of_the_tree_are_the_repeats(symbols, depth):
