@@ -66,7 +66,7 @@ def remove_repeated_passages(
         raise ValueError("window must be at least one word")
     corpus = Corpus.of(documents, batch_bytes)
     with work_tables(documents.sparkSession, "repeated-passages") as keep:
-        stretches = settle(_stretches_in_question(corpus, window), "stretches")
+        stretches = settle(stretches_in_question(corpus, window), "stretches")
         spans = keep(_later_occurrences(stretches, window, _BATCHES_PER_GROUP * batch_bytes))
     return corpus.map_batches_with(
         corpus.addressed(spans),
@@ -96,7 +96,7 @@ class _Windows:
         )
 
 
-def _stretches_in_question(corpus: Corpus, window: int) -> DataFrame:
+def stretches_in_question(corpus: Corpus, window: int) -> DataFrame:
     """The parts of documents in which every window's witness occurs more than once."""
     census = Census.over(corpus.batches)
 
@@ -112,11 +112,13 @@ def _stretches_in_question(corpus: Corpus, window: int) -> DataFrame:
         firsts = firsts[whole] + passed
         starts, owners = windows.starts[chosen[firsts]], windows.owners[chosen[firsts]]
         lengths = counts + window - 1
+        # The least of many hashes is small: unmixed, it would sort all long stretches together.
+        likeness = arrays.mix(np.minimum.reduceat(windows.witnesses[chosen], firsts))
         return pa.table(
             {
                 "doc_id": documents["doc_id"].to_numpy()[owners],
                 "position": starts - windows.first_words[owners],
-                "likeness": np.minimum.reduceat(windows.witnesses[chosen], firsts).view(np.int64),
+                "likeness": likeness.view(np.int64),
                 "text": _sentences(windows.words[arrays.ranges(starts, lengths)], lengths),
             }
         )

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from obsforge.llm import queries, substring_dedup
-from obsforge.llm.cluster import ship_package
+from obsforge.llm.cluster import settle, ship_package
+from obsforge.llm.corpus import Corpus
 from obsforge.llm.substring_dedup import partition_by_prefix, remove_repeated_passages
 from obsforge.llm.suffix_tree import SuffixTree
 from tests.llm import corpora
@@ -81,6 +82,16 @@ def test_a_flood_of_copies_gets_more_tasks_as_it_grows(spark):
         assert sum(sizes) == copies and max(sizes) * len(text) <= 3 * group_bytes
 
 
+def test_long_repeats_do_not_gather_in_one_task(spark):
+    lengths = [2000] * 100 + [21] * 2000
+    texts = [" ".join(f"{row}w{at}" for at in range(n)) for row, n in enumerate(lengths)]
+    corpus = Corpus.of(corpora.frame_of(spark, dict(enumerate(2 * texts))))
+    stretches = settle(substring_dedup.stretches_in_question(corpus, window=20), "stretches")
+    tasks = substring_dedup.copies_side_by_side(stretches, 200_000).groupBy(F.spark_partition_id())
+    sizes = [size for _, size in tasks.agg(F.sum(F.octet_length("text"))).collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=6, max_size=60), st.integers(1, 6))
 def test_nodes_of_the_tree_are_the_repeats(symbols, depth):
