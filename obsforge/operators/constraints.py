@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ class Check:
     subject: str
     condition: str
     kind: str = "check"
+    columns: ClassVar[tuple[str, ...]] = ()
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,9 @@ class ForeignKey:
 
 Rule = Check | Unique | ForeignKey
 
+# When the rows with one key break a rule of each kind.
+_IS_BROKEN = {Check: "_is_flawed", Unique: "_rows > 1", ForeignKey: "NOT _has_parent"}
+
 
 def not_null(*columns: str) -> list[Check]:
     return [Check(name, f"`{name}` IS NOT NULL", "not_null") for name in columns]
@@ -131,21 +135,23 @@ def _check_outcomes(frame: DataFrame, rules: list[Check]) -> DataFrame:
     )
 
 
-def _key_outcomes(
-    frame: DataFrame, rules: list[Unique | ForeignKey], parents: Tables | None
-) -> DataFrame:
-    """The keys of all rules, and their parents', meet in one aggregation that combines map-side."""
+def _key_outcomes(frame: DataFrame, rules: list[Rule], parents: Tables | None) -> DataFrame:
+    """The keys of all rules, and their parents', meet in one aggregation that combines map-side.
+
+    The key of a row rule is whether the row breaks it.
+    """
     columns = list(dict.fromkeys(name for rule in rules for name in rule.columns))
 
-    def key_of(rule: Unique | ForeignKey, is_parent: bool) -> dict[str, str]:
+    def key_of(rule: Rule, is_parent: bool) -> dict[str, str]:
         cells = {c: f"`{c}`" if c in rule.columns else "NULL" for c in columns}
+        cells["_is_flawed"] = f"NOT ({rule.condition})" if isinstance(rule, Check) else "false"
         return {"_rule": str(rules.index(rule)), **cells, "_is_parent": str(is_parent)}
 
-    def outcome(rule: Unique | ForeignKey) -> dict[str, str]:
+    def outcome(rule: Rule) -> dict[str, str]:
         own = f"_rule = {rules.index(rule)}"
-        filled = " AND ".join(f"`{name}` IS NOT NULL" for name in rule.columns)
-        broken = "_rows > 1" if isinstance(rule, Unique) else "NOT _has_parent"
-        return _outcome(rule, _rows_where(own), _rows_where(f"{own} AND {filled} AND {broken}"))
+        filled = (f"`{name}` IS NOT NULL" for name in rule.columns)
+        broken = " AND ".join([own, *filled, _IS_BROKEN[type(rule)]])
+        return _outcome(rule, _rows_where(own), _rows_where(broken))
 
     keys = [fan_out(frame, [key_of(rule, False) for rule in rules])] + [
         fan_out(parents[rule.parent], [key_of(rule, True)])
@@ -153,7 +159,7 @@ def _key_outcomes(
         if isinstance(rule, ForeignKey)
     ]
     figures = ("count_if(NOT _is_parent) AS _rows", "bool_or(_is_parent) AS _has_parent")
-    per_key = union_all(keys).groupBy("_rule", *columns).agg(*map(F.expr, figures))
+    per_key = union_all(keys).groupBy("_rule", "_is_flawed", *columns).agg(*map(F.expr, figures))
     return fan_out(per_key, [outcome(rule) for rule in rules])
 
 
@@ -178,10 +184,17 @@ def require_rules(
     table: str,
     parents: Tables | None = None,
 ) -> int:
-    """Fail, naming the table and every broken rule; otherwise return the number of rows."""
-    outcomes = violation_report(frame, rules, parents).collect()
-    broken = [f"{o.rule_kind} {o.column_name} ({o.violations})" for o in outcomes if not o.passed]
-    if broken:
+    """Fail, naming the table and every broken rule; otherwise return the number of rows.
+
+    A sound table is scanned once, since its row rules are told apart only to describe a failure.
+    """
+    conditions = (f"({rule.condition})" for rule in rules if isinstance(rule, Check))
+    all_checks = Check("all", " AND ".join(conditions) or "true")
+    keyed = dict.fromkeys(rule for rule in rules if not isinstance(rule, Check))
+    outcomes = _key_outcomes(frame, [all_checks, *keyed], parents).collect()
+    if any(outcome.violations for outcome in outcomes):
+        failed = violation_report(frame, rules, parents).where("NOT passed").collect()
+        broken = (f"{o.rule_kind} {o.column_name} ({o.violations})" for o in failed)
         raise DataQualityError(f"{table} has rows that break: {', '.join(broken)}")
     return outcomes[0].checked
 

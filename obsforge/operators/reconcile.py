@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,22 @@ def differs(left: Column, right: Column, relative: float = TOLERANCE) -> Column:
     return F.coalesce(apart, left.isNotNull() | right.isNotNull())
 
 
+def _hash_of(columns: Sequence[str]) -> str:
+    """xxhash64 skips nulls, so their places are hashed too."""
+    return f"xxhash64({', '.join(f'`{c}`, `{c}` IS NULL' for c in columns)})"
+
+
 def row_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit `row_hash` of the columns. xxhash64 skips nulls, so their places are hashed too."""
-    return F.expr(f"xxhash64({', '.join(f'`{c}`, `{c}` IS NULL' for c in columns)}) AS row_hash")
+    """A 64-bit `row_hash` of the columns."""
+    return F.expr(f"{_hash_of(columns)} AS row_hash")
+
+
+def digest_figures(columns: Sequence[str], counted: str = "true") -> dict[str, str]:
+    """SQL aggregates that tell tables apart: how many rows are `counted`, and their hashes' sum."""
+    return {
+        "row_count": f"count_if({counted})",
+        "hash_sum": f"sum(if({counted}, CAST({_hash_of(columns)} AS decimal(20)), NULL))",
+    }
 
 
 def content_hash(tables: Mapping[str, DataFrame]) -> str:
@@ -55,15 +69,21 @@ def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def require_same_rows(expected: DataFrame, found: DataFrame, subject: str) -> int:
+def require_same_rows(
+    expected: DataFrame, found: DataFrame, subject: str, digest: Mapping[str, Any] | None = None
+) -> int:
     """Fail unless both tables hold the same rows the same number of times; else count them.
 
     Row counts and the sums of 64-bit row hashes are compared, which needs no shuffle and misses
     a difference with a probability of about 2^-64. Rows are compared one by one only to describe
-    a failure.
+    a failure. Given the `digest_figures` of `expected`, as observed while it was written, it is
+    read again only if `found` has others.
     """
     if unlike := set(expected.dtypes) ^ set(found.dtypes):
         raise DataQualityError(f"{subject}: columns differ in {sorted(unlike)}")
+    figures = (f"{figure} AS {name}" for name, figure in digest_figures(expected.columns).items())
+    if digest and digest == found.selectExpr(*figures).first().asDict():
+        return digest["row_count"]
     hashes = [frame.select(row_hash(expected.columns)) for frame in (expected, found)]
     row_count, *imbalance = (
         _signed(*hashes)

@@ -19,6 +19,7 @@ from obsforge.operators.profiling import column_profile
 from obsforge.operators.quantiles import QUARTILES, group_quantiles
 from obsforge.operators.sampling import quota_sample, sample_coverage
 from obsforge.operators.series import missing_runs
+from obsforge.runtime import observed, stage
 from tests.builders import frame, rows_of
 from tests.comparison import plan_of
 
@@ -199,6 +200,15 @@ def test_violations_are_counted_per_rule(spark):
     assert constraints.require_rules(rows.limit(0), rules, "things", parents) == 0
 
 
+def test_a_null_outcome_passes_but_hides_no_other_broken_row_rule(spark):
+    rows = frame(spark, id=[1, 2, 3], a=[None, 1, 1], b=[1, None, 9])
+    rules = [constraints.value_range("a", 0, 5), constraints.value_range("b", 2, 9)]
+    assert constraints.require_rules(rows.where("id > 1"), rules, "things") == 2
+    assert constraints.require_rules(rows, [constraints.Unique(("id",))], "things") == 3
+    with pytest.raises(DataQualityError, match=r"things has rows that break: range b \(1\)$"):
+        constraints.require_rules(rows, [*rules, constraints.Unique(("id",))], "things")
+
+
 def test_key_counts_tell_nulls_from_repeats(spark):
     rows = frame(spark, a=[1, 1, 1, 2, None], b=["x", "x", "y", None, None])
     assert rows_of(constraints.key_counts(rows, [["b"], ["a", "b"]])) == [
@@ -230,6 +240,16 @@ def test_tables_differ_by_a_moved_null_a_lost_copy_or_a_last_bit(spark, a, b, me
         reconcile.require_same_rows(expected, found, "changed")
 
 
+def test_a_digest_taken_during_the_write_spares_the_second_scan(spark):
+    rows = frame(spark, id=[1, 2, 3], x=["a", None, "c"])
+    watched, digest = observed(rows, **reconcile.digest_figures(rows.columns, "id < 3"))
+    expected = stage(watched, "rows").where("id < 3")
+    unreadable = expected.where("raise_error('read again') IS NULL")
+    assert reconcile.require_same_rows(unreadable, expected, "same", digest.get) == 2
+    with pytest.raises(DataQualityError, match="1 rows are missing and 1 unexpected"):
+        reconcile.require_same_rows(expected, expected.fillna("b"), "changed", digest.get)
+
+
 @pytest.mark.parametrize("part", [{"id": [1, 1], "x": ["a", "a"]}, {"id": [2], "x": ["b"]}])
 def test_a_subset_holds_each_row_once_and_unchanged(spark, part):
     whole = frame(spark, id=[1, 2], x=["a", None])
