@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _PORTION_BYTES = 2**20
 # A task sends its counts on when it holds so many cells.
 _HELD_CELLS = 2**22
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# The share of a text's n-grams that may be foreign to its language, as in names and quotations.
+_FOREIGN_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -96,15 +99,16 @@ class LanguageModel:
         return cls(languages, ngrams, np.log(shares / shares.sum()), log_probabilities)
 
     def predict(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of the likeliest language (`lang`) and its probability (`score`).
+        """A struct of the likeliest `lang`, its probability among the learned ones (`score`), and
+        its probability against random n-grams (`familiarity`), which is low for an unseen script.
 
-        The whole text counts, however long. A text that is null or has no letter gets `und` and 0,
-        as does every text if the model knows no language. A tie goes to the first name in order.
+        The whole text counts, however long. A text that is null or has no letter gets `und` and two
+        zeros, as does every text if the model knows no language. A tie goes to the first name.
         """
         ship_package(spark)
         shared = spark.sparkContext.broadcast(self)
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf("lang string, score double, familiarity double")
         def identify(texts: pa.Array) -> pa.Array:
             parts = text_portions(texts, _PORTION_BYTES)
             return pa.concat_arrays([shared.value.classify(texts[part]) for part in parts])
@@ -113,7 +117,8 @@ class LanguageModel:
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """Multiply the texts' sparse feature matrix by the log-probabilities."""
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best = np.full(len(texts), len(self.languages))
+        scores = familiarity = np.zeros(len(texts))
         if self.languages:
             columns, offsets = self.ngrams.of(texts)
             evidence = np.zeros((len(self.languages), len(texts)))
@@ -122,11 +127,34 @@ class LanguageModel:
                     total += np.add.reduceat(weights.take(features), offsets[:-1], dtype=float)
             # Every character is seen once per length, which would overstate the confidence.
             posterior = evidence / self.ngrams.longest + self.log_priors[:, None]
-            has_letter = np.diff(offsets) > 1
-            best[has_letter] = posterior.argmax(axis=0)[has_letter]
+            has_letter, likeliest = np.diff(offsets) > 1, posterior.argmax(axis=0)
+            best[has_letter] = likeliest[has_letter]
             scores = has_letter / np.exp(posterior - posterior.max(axis=0)).sum(axis=0)
+            familiarity = has_letter * self._familiarity(columns, offsets, likeliest)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
+        fields = {"lang": names, "score": scores, "familiarity": familiarity}
+        return pa.record_batch(fields).to_struct_array()
+
+    def _familiarity(
+        self, columns: list[np.ndarray], offsets: np.ndarray, languages: np.ndarray
+    ) -> np.ndarray:
+        """The probability that each text is in the given language rather than random n-grams."""
+        rows = np.repeat(languages * self.ngrams.size, np.diff(offsets))
+        log_odds = sum(
+            np.add.reduceat(self._log_odds.take(rows + features), offsets[:-1], dtype=float)
+            for features in columns
+        )
+        return np.exp(-np.logaddexp(0, -log_odds / self.ngrams.longest))
+
+    @cached_property
+    def _log_odds(self) -> np.ndarray:
+        """How much likelier each feature is in each language than at random."""
+        weights = self.log_probabilities
+        ratios = np.where(weights < 0, np.exp(weights), 0) * self.ngrams.size
+        log_odds = np.log(_FOREIGN_SHARE + (1 - _FOREIGN_SHARE) * ratios)
+        # What even an empty text has, a space and its end, speaks for no script.
+        log_odds[:, np.concatenate(self.ngrams.of(pa.array([""]))[0])] = 0
+        return log_odds
 
 
 def keep_identified(
@@ -137,14 +165,15 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose text is in a known (or `wanted`) language with at least this probability.
 
-    Rows keep all their columns. Null texts and texts without a letter go. A model that knows no
-    language has no grounds to reject any other text.
+    Rows keep all their columns. Null texts go, as do texts without a letter or mostly in an unseen
+    script. A model that knows no language has no grounds to reject any text with a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     prediction = model.predict(documents.sparkSession, F.col("text"))
     is_wanted = prediction["lang"].isin(*wanted) if wanted else prediction["lang"] != UNDETERMINED
-    return over_cores(documents).where(is_wanted & (prediction["score"] >= min_score))
+    confidence = F.least(prediction["score"], prediction["familiarity"])
+    return over_cores(documents).where(is_wanted & (confidence >= min_score))
 
 
 def _count_features(

@@ -52,6 +52,7 @@ def language_id(spark: SparkSession, tables: str) -> DataFrame:
         held_out.alias("held_out"),
         prediction["lang"].alias("lang_pred"),
         prediction["score"].alias("score"),
+        prediction["familiarity"].alias("familiarity"),
     )
 
 

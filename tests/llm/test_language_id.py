@@ -55,13 +55,18 @@ def test_scores_equal_naive_bayes_written_plainly(model):
         }
         assert found["lang"] == max(odds, key=odds.get)
         assert found["score"] == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-5)
+        own = counts[found["lang"]]
+        shares = {ngram: (own[ngram] + 0.1) / (own.total() + 0.1 * len(seen)) for ngram in seen}
+        with_letters = (ngram for ngram in ngrams(text) if ngram != " ")
+        ratios = (0.05 + 0.95 * shares.get(ngram, 0) * (2**17 + 1) for ngram in with_letters)
+        assert found["familiarity"] == pytest.approx(1 / (1 + math.prod(ratios) ** -0.25), rel=1e-5)
 
 
 def test_texts_without_letters_are_undetermined_and_long_ones_count_whole(spark, model):
     texts = {1: None, 2: "", 3: "12 ² ½ _ !", 4: "kala " * 100_000 + "züße " * 400_000, 5: "語"}
     prediction = model.predict(spark, F.col("text")).alias("found")
     rows = corpora.by_id(corpora.frame_of(spark, texts).select("doc_id", prediction))
-    assert [rows[doc_id].found for doc_id in (1, 2, 3, 4)] == [("und", 0.0)] * 3 + [("zu", 1.0)]
+    assert [rows[doc_id].found for doc_id in (1, 2, 3, 4)] == [("und", 0, 0)] * 3 + [("zu", 1, 1)]
     assert rows[5].found.lang in model.languages == ("ka", "zu")
 
 
@@ -73,14 +78,31 @@ def test_the_filter_keeps_rows_and_columns_as_they_are(spark, model):
     assert corpora.by_id(keep_identified(documents, model, wanted=("zu",))).keys() == {3, 4}
 
 
+def test_the_filter_drops_an_unseen_script_but_keeps_a_text_that_quotes_it(spark, model):
+    foreign = "совсем другой язык"
+    texts = {1: foreign, 2: "語", 3: "完全に別の言語" * 50, 4: f"kala mika {foreign} loka kami lomi"}
+    assert corpora.by_id(keep_identified(corpora.frame_of(spark, texts), model)).keys() == {4}
+
+
+def test_a_large_model_keeps_unseen_prose_and_drops_unseen_scripts(spark, tables):
+    documents = read_table(spark, tables, "documents")
+    large = LanguageModel.fit(documents.where("doc_id % 2 = 0"))
+    prose = documents.where("doc_id % 2 = 1").toArrow()["text"].combine_chunks()
+    assert (large.classify(prose).field("familiarity").to_numpy() >= 0.5).mean() >= 0.99
+    foreign = pa.array(["совсем другой язык", "完全に別の言語", "μια εντελώς άλλη γλώσσα"])
+    assert large.classify(foreign).field("familiarity").to_numpy().max() < 0.01
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageModel.fit(spark.createDataFrame([(1, "same", "b"), (2, "same", "a")], SCHEMA))
-    assert twins.classify(pa.array(["same"])).to_pylist() == [{"lang": "a", "score": 0.5}]
+    (found,) = twins.classify(pa.array(["same"])).to_pylist()
+    assert found == {"lang": "a", "score": 0.5, "familiarity": pytest.approx(1)}
 
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     untrained = LanguageModel.fit(spark.createDataFrame([], SCHEMA))
-    assert untrained.classify(pa.array(["kala"])).to_pylist() == [{"lang": "und", "score": 0.0}]
+    (found,) = untrained.classify(pa.array(["kala"])).to_pylist()
+    assert found == {"lang": "und", "score": 0.0, "familiarity": 0.0}
     documents = corpora.frame_of(spark, {1: "kala", 2: "12", 3: None})
     assert corpora.by_id(keep_identified(documents, untrained)).keys() == {1}
 
