@@ -75,10 +75,18 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write assigned rows to a new folder: one Parquet file per shard, in the order of slots."""
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 250_000) -> None:
+    """Write assigned rows to a new folder, as `shard=<n>/shard_part=<n>` with one Parquet file each.
+
+    A part holds `rows_per_file` consecutive slots, in order, so a huge shard is written by many
+    tasks. A column named `shard_part` is replaced.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
+    file = ("shard", "shard_part")
+    parts = assigned.withColumn("shard_part", F.expr(f"slot DIV {rows_per_file}"))
+    ordered = parts.repartition(*file).sortWithinPartitions(*file, "slot")
+    ordered.write.partitionBy(*file).parquet(folder)
 
 
 def _planned_size(size: str) -> Column:

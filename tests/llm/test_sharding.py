@@ -78,6 +78,14 @@ def test_fixed_capacity_equals_best_fit_decreasing_on_odd_rows(spark, no_broadca
     assert len(files) == len(loads) and all(slots == list(range(len(slots))) for slots in files)
 
 
+def test_a_shard_with_a_flood_of_copies_is_written_in_ordered_parts(spark, tmp_path):
+    assigned = spark.range(0, 260, 1, 4).selectExpr("int(id DIV 250) AS shard", "id % 250 AS slot")
+    write_shards(assigned.orderBy(F.desc("slot")), str(tmp_path / "shards"), rows_per_file=100)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    parts = [range(100), range(100, 200), range(200, 250), range(10)]
+    assert [pq.read_table(file)["slot"].to_pylist() for file in files] == [list(p) for p in parts]
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: None, 3: "a"}])
 def test_fewer_groups_than_shards_with_null_groups_and_sizes(spark, texts):
     documents = corpora.frame_of(spark, texts)
