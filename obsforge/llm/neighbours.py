@@ -36,6 +36,8 @@ TILE_QUERIES = 1024
 # Long vectors get a smaller sample, so that it has no more than about this many components.
 MAX_SAMPLE_COMPONENTS = 2**24
 
+# A node with no more sampled vectors than this is never split, however many rows it stands for.
+_LEAST_SAMPLED_LEAF = 8
 # The square of a larger component is not finite.
 _MAX_COMPONENT = 1e150
 _FOUND = "query_id long, vec_id long, leaf int, score double"
@@ -53,9 +55,10 @@ class Search(NamedTuple):
 class VectorIndex:
     """The tree, and a table of all vectors (`vec_id`, `vector`) with their `leaf`.
 
-    Vectors that are null, empty or zero, or that have a null or non-finite component, take no
-    part, nor do rows without an id or vectors of another length than the most common one. Rows
-    that share an id count once, with the greatest vector. Other columns are ignored.
+    Vectors that are null, empty or zero take no part, nor do those with a component that is null,
+    not finite or too large to square (over 1e150), those of another length than the most common
+    one, and rows without an id. Rows that share an id count once, with the greatest vector. Other
+    columns are ignored.
     """
 
     tree: KMeansTree
@@ -69,17 +72,21 @@ class VectorIndex:
         branching: int = 16,
         leaf_size: int = 128,
     ) -> VectorIndex:
-        """Index the `embedding` of every `vec_id`. Only about `sample_size` rows shape the tree."""
+        """Index the `embedding` of every `vec_id`. Only about `sample_size` rows shape the tree.
+
+        `leaf_size` counts indexed rows, so the tree deepens with the table while its sample lasts.
+        """
         spark = embeddings.sparkSession
         ship_package(spark)
         with work_tables(spark, "vector-index") as keep:
             vectors = settle(_usable_vectors(embeddings), "vectors")
             lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-            dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+            dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
             vectors = vectors.where(F.size("vector") == dimensions)
             sample_size = min(sample_size, MAX_SAMPLE_COMPONENTS // dimensions)
             sample = _matrix(_sample(vectors, sample_size), dimensions)
-            tree = spark.sparkContext.broadcast(KMeansTree.fit(sample, branching, leaf_size))
+            sampled_leaf = max(leaf_size * len(sample) // max(count, 1), _LEAST_SAMPLED_LEAF)
+            tree = spark.sparkContext.broadcast(KMeansTree.fit(sample, branching, sampled_leaf))
 
             def file_rows(batches):
                 for rows in batches:

@@ -56,6 +56,13 @@ def test_calibrating_on_few_queries_serves_all_with_few_leaves(spark):
     assert checked_recall(search.neighbours.collect(), vectors, range(0, 4000, 10)) >= 0.9
 
 
+def test_leaves_keep_their_size_when_the_sample_is_a_tenth_of_the_rows(spark):
+    embeddings = spark.createDataFrame(list(clustered(10_000).items()), SCHEMA)
+    index = VectorIndex.build(embeddings, sample_size=1000, leaf_size=100)
+    sizes = [size for _, size in index.rows.groupBy("leaf").count().collect()]
+    assert sum(sizes) == 10_000 and np.median(sizes) <= 100
+
+
 def test_full_recall_is_exact_with_copies_odd_rows_and_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 30)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 10)
