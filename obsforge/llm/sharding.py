@@ -76,7 +76,7 @@ def text_digest(text: Column) -> Column:
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 250_000) -> None:
-    """Write assigned rows to a new folder, as `shard=<n>/shard_part=<n>` with one Parquet file each.
+    """Write assigned rows to a new folder, with one Parquet file per `shard` and `shard_part`.
 
     A part holds `rows_per_file` consecutive slots, in order, so a huge shard is written by many
     tasks. A column named `shard_part` is replaced.
