@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsforge.operators.constraints import Rule, require_no_rows
+from obsforge.operators.reconcile import row_hash
 from obsforge.runtime import concurrently, stage
 
 
@@ -61,8 +62,7 @@ class Star:
             writes = (partial(write, t.name, rows.select(*t.columns).distinct()) for t in tables)
             return {table.name: own for table, own in zip(tables, concurrently(spark, *writes))}
 
-        claimed = {name for table in self.tables for name in table.columns}
-        facts = wide.select(*self.fact.columns, *(c for c in wide.columns if c not in claimed))
+        facts = wide.select(*self._fact_columns(wide))
         written = concurrently(
             spark,
             *(partial(write_branch, names) for names in self.branches),
@@ -86,6 +86,25 @@ class Star:
             wide = wide.join(tables[table.name], list(table.key))
         return wide.select(*columns)
 
+    def row_hashes(
+        self, rows: DataFrame, tables: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """A `row_hash` of all columns of each wide row, or of each fact joined to `tables`.
+
+        Each table's columns are folded into the hash as soon as they are at hand, so a join that
+        shuffles the facts moves only their keys and that hash.
+        """
+        rows = rows.withColumn("row_hash", row_hash(self._fact_columns(rows)))
+        for table in self.around:
+            if tables is not None:
+                rows = rows.join(tables[table.name], list(table.key))
+            rows = rows.withColumn("row_hash", row_hash(["row_hash", *table.attributes]))
+        return rows.select("row_hash")
+
+    def _fact_columns(self, rows: DataFrame) -> list[str]:
+        claimed = {name for table in self.tables for name in table.columns}
+        return [*self.fact.columns, *(name for name in rows.columns if name not in claimed)]
+
 
 def attribute_conflicts(
     frame: DataFrame, key: Sequence[str], attributes: Sequence[str]

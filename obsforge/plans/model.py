@@ -22,11 +22,11 @@ from obsforge.operators.constraints import (
     value_range,
 )
 from obsforge.operators.lookups import Lookup, attach
-from obsforge.operators.reconcile import digest_figures, require_same_rows
+from obsforge.operators.reconcile import require_same_rows
 from obsforge.operators.reshape import fan_out, sql_text
 from obsforge.operators.star import Star, StarTable, require_one_row_per_key
 from obsforge.plans.base import time_rules, with_time_columns
-from obsforge.runtime import concurrently, observed, stage
+from obsforge.runtime import concurrently, stage
 from obsforge.schema import COORDINATES, IDS, MEASURES, RANGES, SOLAR_VALUES
 from obsforge.sources.layouts import LAYOUTS
 from obsforge.sources.releases import Release, Target, publishing
@@ -154,7 +154,6 @@ def run_model(enriched: DataFrame, target: Target = None, strict: bool = False)
     require_columns(wide, [*needed, *MEASURES, "enrichment_status"], "The enriched table")
     with publishing(spark, target) as release:
         assessed = with_obstacle(wide).withColumn("is_held_back", F.isnotnull("obstacle"))
-        assessed, digest = observed(assessed, **digest_figures(wide.columns, "NOT is_held_back"))
         assessed = stage(assessed, "assessed", "is_held_back")
         rows = assessed.where("NOT is_held_back").select(*wide.columns)
         held_back = assessed.where("is_held_back").drop("is_held_back")
@@ -170,7 +169,8 @@ def run_model(enriched: DataFrame, target: Target = None, strict: bool = False)
             lambda: MODEL.join(tables, rows.columns),
             *(partial(_check_table, table, tables, strict) for table in MODEL.tables),
         )
-        view_rows = require_same_rows(rows, view, VIEW_NAME, digest.get)
+        joined = MODEL.row_hashes(tables[MODEL.fact.name], tables)
+        view_rows = require_same_rows(MODEL.row_hashes(rows), joined, VIEW_NAME)
         catalog = {table.name: entry for table, entry in zip(MODEL.tables, entries)}
         catalog[VIEW_NAME] = {
             "primary_key": "|".join(MODEL.fact.key),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from obsforge.errors import DataQualityError
-from obsforge.plans import package
+from obsforge.plans import model, package
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
 from tests.builders import CITIES, lookup_tables, numbered, reading, rows_of, write_warehouse
@@ -66,3 +66,21 @@ def test_a_package_with_one_changed_column_is_refused(cleaned, enrichment, monke
     monkeypatch.setattr(package, "to_exchange", lambda rows: spell(rows.replace("Costa", "Coast")))
     with pytest.raises(DataQualityError, match="enriched_full: 3 rows are missing and 3"):
         package.run_package(cleaned, enrichment)
+
+
+@pytest.fixture(scope="module")
+def published(enrichment):
+    return model.run_model(enrichment["enriched"])
+
+
+def test_a_star_is_compared_by_hashes_that_cover_every_table(enrichment, published, no_broadcast):
+    star = model.MODEL
+    tables = {table.name: published[table.name] for table in star.tables}
+    expected = rows_of(star.row_hashes(enrichment["enriched"]))
+    joined = star.row_hashes(tables["fact_hourly"], tables)
+    assert "energy_kwh" not in plan_of(joined).split("Exchange")[0]
+    assert rows_of(joined) == expected
+    changes = {"dim_city": (4.5, 4.6), "fact_solar_day": (7.2, 7.3), "fact_hourly": (120.0, 121.0)}
+    for name, change in changes.items():
+        changed = tables | {name: tables[name].replace(*change)}
+        assert not set(rows_of(star.row_hashes(changed["fact_hourly"], changed))) & set(expected)
