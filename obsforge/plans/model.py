@@ -26,7 +26,7 @@ from obsforge.operators.reconcile import require_same_rows
 from obsforge.operators.reshape import fan_out, sql_text
 from obsforge.operators.star import Star, StarTable, require_one_row_per_key
 from obsforge.plans.base import time_rules, with_time_columns
-from obsforge.runtime import concurrently, stage
+from obsforge.runtime import concurrently, is_stored, stage
 from obsforge.schema import COORDINATES, IDS, MEASURES, RANGES, SOLAR_VALUES
 from obsforge.sources.layouts import LAYOUTS
 from obsforge.sources.releases import Release, Target, publishing
@@ -146,17 +146,18 @@ def run_model(enriched: DataFrame, target: Target = None, strict: bool = False)
     Incomplete rows and rows with impossible measures go to `unpublishable`; strict mode stops on
     them. The written tables must meet all keys and rules, and their view must reproduce the
     rows exactly. The report is a catalog of rows, columns and foreign keys. `enriched` is read
-    once, and stored with the two kinds of rows apart.
+    several times, so it is stored first unless it is a stored table already.
     """
     spark = enriched.sparkSession
     wide = with_time_columns(enriched)
     needed = [name for table in MODEL.tables for name in table.columns]
     require_columns(wide, [*needed, *MEASURES, "enrichment_status"], "The enriched table")
     with publishing(spark, target) as release:
-        assessed = with_obstacle(wide).withColumn("is_held_back", F.isnotnull("obstacle"))
-        assessed = stage(assessed, "assessed", "is_held_back")
-        rows = assessed.where("NOT is_held_back").select(*wide.columns)
-        held_back = assessed.where("is_held_back").drop("is_held_back")
+        assessed = with_obstacle(wide)
+        if not is_stored(enriched):
+            assessed = stage(assessed, "assessed")
+        rows = assessed.where("obstacle IS NULL").select(*wide.columns)
+        held_back = assessed.where("obstacle IS NOT NULL")
         if strict:
             require_no_rows(held_back.select("source_row", "obstacle"), "Rows are not publishable")
         tables, _ = concurrently(

@@ -89,6 +89,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_stored(frame: DataFrame) -> bool:
+    """Whether `frame` is just a table of files, so that reading it again computes nothing."""
+    return frame._jdf.queryExecution().analyzed().children().isEmpty() and bool(frame.inputFiles())
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether `frame` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 # The row limits keep each file small enough to be hashed, and a CSV file to be read, by one task.
 _WRITE_OPTIONS = {
-    "parquet": {"maxRecordsPerFile": 4_000_000},
+    "parquet": {"maxRecordsPerFile": 4_000_000, "compression": "zstd"},
     "json": {"maxRecordsPerFile": 200_000, "ignoreNullFields": False},
     "csv": {"maxRecordsPerFile": 500_000, **CSV_OPTIONS},
 }

@@ -84,3 +84,10 @@ def test_a_star_is_compared_by_hashes_that_cover_every_table(enrichment, publish
     for name, change in changes.items():
         changed = tables | {name: tables[name].replace(*change)}
         assert not set(rows_of(star.row_hashes(changed["fact_hourly"], changed))) & set(expected)
+
+
+def test_a_stored_table_is_not_copied_to_be_modelled(enrichment, staged):
+    facts = model.run_model(enrichment["enriched"])["fact_hourly"]
+    assert rows_of(facts, "source_row") == [(1,), (3,), (4,)]
+    assert "assessed" not in staged
+    assert all(file.endswith(".zstd.parquet") for file in facts.inputFiles())
