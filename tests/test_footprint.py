@@ -12,7 +12,17 @@ from obsforge.errors import DataQualityError
 from obsforge.plans import model, package
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
-from tests.builders import CITIES, lookup_tables, numbered, reading, rows_of, write_warehouse
+from obsforge.queries.modelling import write_run_audit
+from tests.builders import (
+    CITIES,
+    fact,
+    lookup_tables,
+    numbered,
+    reading,
+    rows_of,
+    star_tables,
+    write_warehouse,
+)
 from tests.comparison import plan_of
 
 
@@ -91,3 +101,11 @@ def test_a_stored_table_is_not_copied_to_be_modelled(enrichment, staged):
     assert rows_of(facts, "source_row") == [(1,), (3,), (4,)]
     assert "assessed" not in staged
     assert all(file.endswith(".zstd.parquet") for file in facts.inputFiles())
+
+
+def test_an_audited_run_does_not_copy_its_enriched_table(spark, staged, tmp_path):
+    tables = {"raw_observations": numbered([reading(0)])} | star_tables([fact(1, 0)])
+    write_warehouse(spark, tmp_path, tables | lookup_tables())
+    lines = rows_of(write_run_audit(spark, str(tmp_path)))
+    assert ("model", "metrics", "enriched_data.row_count", "1") in lines
+    assert "typed" in staged and "assessed" not in staged
