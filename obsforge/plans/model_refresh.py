@@ -40,6 +40,12 @@ def table_changes(
     )
 
 
+def held_observations(model: Release, lookups: Sequence[Lookup]) -> DataFrame:
+    """A model's published and quarantined rows, without joining the context that they lose."""
+    held_back = without_context(model["unpublishable"].drop("obstacle"), lookups)
+    return wide_view(model, held_back.columns).unionByName(held_back)
+
+
 def run_model_refresh(model: Release, lookups: Sequence[Lookup], target: Target = None) -> Release:
     """Publish the model as these lookups make it, and the `changes` against the one before.
 
@@ -48,8 +54,7 @@ def run_model_refresh(model: Release, lookups: Sequence[Lookup], target: Target
     """
     require_usable(lookups)
     with publishing(model.spark, target) as release:
-        held = wide_view(model).unionByName(model["unpublishable"].drop("obstacle"))
-        run_model(enrich(stage(without_context(held, lookups), "base"), lookups), release)
+        run_model(enrich(stage(held_observations(model, lookups), "base"), lookups), release)
         compared = {*reference_degrees(), *(name for lookup in lookups for name in lookup.payload)}
         changes = (table_changes(t, model[t.name], release[t.name], compared) for t in MODEL.tables)
         release.write("changes", union_all(changes))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from obsforge.errors import DataQualityError
-from obsforge.plans import model, package
+from obsforge.plans import model, model_refresh, package
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
 from obsforge.queries.modelling import write_run_audit
@@ -109,3 +109,9 @@ def test_an_audited_run_does_not_copy_its_enriched_table(spark, staged, tmp_path
     lines = rows_of(write_run_audit(spark, str(tmp_path)))
     assert ("model", "metrics", "enriched_data.row_count", "1") in lines
     assert "typed" in staged and "assessed" not in staged
+
+
+def test_a_refresh_does_not_join_the_context_that_it_replaces(warehouse, published):
+    held = model_refresh.held_observations(published, warehouse.lookups())
+    assert not any("fact_solar_day" in file for file in held.inputFiles())
+    assert rows_of(held, "source_row", "city") == [(n, "Villa Añil") for n in (1, 3, 4)]
