@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from obsforge.errors import DataQualityError
+from obsforge.operators.sampling import quota_sample, sample_candidates
 from obsforge.plans import model, model_refresh, package
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
@@ -115,3 +116,11 @@ def test_a_refresh_does_not_join_the_context_that_it_replaces(warehouse, publish
     held = model_refresh.held_observations(published, warehouse.lookups())
     assert not any("fact_solar_day" in file for file in held.inputFiles())
     assert rows_of(held, "source_row", "city") == [(n, "Villa Añil") for n in (1, 3, 4)]
+
+
+def test_few_rows_but_the_drawn_ones_are_candidates(spark, no_broadcast):
+    rows = spark.range(5005).selectExpr("id", "if(id < 30, NULL, id DIV 500) AS stratum")
+    candidates = sample_candidates(rows, ["stratum"], "id", 20, 42)
+    sample = rows_of(quota_sample(rows, ["stratum"], "id"))
+    assert rows_of(quota_sample(candidates, ["stratum"], "id")) == sample
+    assert len(sample) == 225 and candidates.count() < 300
