@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from obsforge.errors import DataQualityError
+from obsforge.operators.duplicates import mark_shared_keys
 from obsforge.operators.sampling import quota_sample, sample_candidates
 from obsforge.plans import model, model_refresh, package
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
+from obsforge.queries import cleaning
 from obsforge.queries.modelling import write_run_audit
+from obsforge.storage import Location
 from tests.builders import (
     CITIES,
     fact,
@@ -46,14 +49,15 @@ def enrichment(warehouse, cleaned):
 
 
 @pytest.fixture
-def staged(monkeypatch):
-    """The columns and the plan of each intermediate table, by its label."""
+def staged(spark, monkeypatch):
+    """The columns, plan and layout of each intermediate table, by its label."""
     found, write = {}, DataFrameWriter.parquet
 
     def record(writer, path, **options):
         label = path.rpartition("/")[2].rpartition("-")[0]
         found.setdefault(label, {"columns": writer._df.columns, "plan": plan_of(writer._df)})
         write(writer, path, **options)
+        found[label]["is_split"] = any("=" in name for name in Location(spark, path).names())
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return found
@@ -124,3 +128,20 @@ def test_few_rows_but_the_drawn_ones_are_candidates(spark, no_broadcast):
     sample = rows_of(quota_sample(rows, ["stratum"], "id"))
     assert rows_of(quota_sample(candidates, ["stratum"], "id")) == sample
     assert len(sample) == 225 and candidates.count() < 300
+
+
+def sorts_rows(table: dict) -> bool:
+    """Whether a task has to sort its rows to compute this staged table, or to write it apart."""
+    return "Sort" in table["plan"] or table["is_split"]
+
+
+def test_cleaning_does_not_sort_the_parsed_feed(spark, warehouse, staged):
+    clean = cleaning.clean_observations(spark, str(warehouse.folder))
+    assert rows_of(clean, "source_row") == [(1,), (3,), (4,)]
+    assert not sorts_rows(staged["typed"])
+
+
+def test_marks_too_large_to_broadcast_need_no_sort(spark, no_broadcast):
+    marked = mark_shared_keys(spark.range(5).selectExpr("id", "id % 4 AS key"), ["key"], "id")
+    assert "Sort" not in plan_of(marked)
+    assert rows_of(marked.where("may_repeat"), "id") == [(0,), (4,)]
