@@ -145,3 +145,9 @@ def test_marks_too_large_to_broadcast_need_no_sort(spark, no_broadcast):
     marked = mark_shared_keys(spark.range(5).selectExpr("id", "id % 4 AS key"), ["key"], "id")
     assert "Sort" not in plan_of(marked)
     assert rows_of(marked.where("may_repeat"), "id") == [(0,), (4,)]
+
+
+def test_the_counters_do_not_sort_the_parsed_feed(spark, warehouse, staged):
+    counters = cleaning.cleaning_counters(spark, str(warehouse.folder))
+    assert {("duplicates_removed", "", 1), ("clean_rows", "", 3)} <= set(rows_of(counters))
+    assert not sorts_rows(staged["typed"])
