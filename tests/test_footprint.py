@@ -151,3 +151,8 @@ def test_the_counters_do_not_sort_the_parsed_feed(spark, warehouse, staged):
     counters = cleaning.cleaning_counters(spark, str(warehouse.folder))
     assert {("duplicates_removed", "", 1), ("clean_rows", "", 3)} <= set(rows_of(counters))
     assert not sorts_rows(staged["typed"])
+
+
+def test_the_cleaning_profile_does_not_sort_the_parsed_feed(spark, warehouse, staged):
+    assert not cleaning.profile_cleaning_effect(spark, str(warehouse.folder)).isEmpty()
+    assert not sorts_rows(staged["typed"])
