@@ -156,3 +156,9 @@ def test_the_counters_do_not_sort_the_parsed_feed(spark, warehouse, staged):
 def test_the_cleaning_profile_does_not_sort_the_parsed_feed(spark, warehouse, staged):
     assert not cleaning.profile_cleaning_effect(spark, str(warehouse.folder)).isEmpty()
     assert not sorts_rows(staged["typed"])
+
+
+def test_the_quarantine_does_not_sort_the_parsed_feed(spark, warehouse, staged):
+    rejected = cleaning.quarantine_rejected_rows(spark, str(warehouse.folder))
+    assert rows_of(rejected, "source_row", "city") == [(5, "No, where")]
+    assert not sorts_rows(staged["typed"])
