@@ -162,3 +162,9 @@ def test_the_quarantine_does_not_sort_the_parsed_feed(spark, warehouse, staged):
     rejected = cleaning.quarantine_rejected_rows(spark, str(warehouse.folder))
     assert rows_of(rejected, "source_row", "city") == [(5, "No, where")]
     assert not sorts_rows(staged["typed"])
+
+
+def test_the_accounting_does_not_sort_the_parsed_feed(spark, warehouse, staged):
+    cities = cleaning.row_accounting_by_city(spark, str(warehouse.folder))
+    assert rows_of(cities, "city", "raw_rows", "clean_rows") == [("", 1, 0), ("Villa Añil", 4, 3)]
+    assert not sorts_rows(staged["typed"])
