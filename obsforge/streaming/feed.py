@@ -1,14 +1,16 @@
 """Jobs on the raw feed as it arrives. No result depends on arrival order or batch size.
 
-State is kept by streaming aggregations, which combine each batch map-side, so a city or reading
+Each batch is combined map-side before it reaches the stream's state, so a city or reading
 that floods the feed does not flood one task. Joins happen only inside a batch, where hot keys
 can be counted and salted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,19 @@ _IS_ACCEPTED = "route IN ('NEEDS_IMPUTATION', 'VALID')"
 def first_arrivals(raw: DataFrame, folder: str | None = None) -> StreamJob:
     """Append each distinct reading to `readings` once, however often and late it is repeated.
 
-    A reading is new if all its copies belong to one batch. dropDuplicates would do the same, but
-    only after shuffling every copy.
+    Readings pass the state store one by one, so no task holds its share of a batch in memory.
+    Copies within one Arrow batch are dropped before the shuffle, which thins out a flood of them.
     """
-    seen = (
-        raw.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*READING_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return StreamJob(seen, {"readings": Output(lambda b: b.where("is_new").drop("is_new"))}, folder)
+
+    # Nested, so that it is sent by value and the executors need not import this package.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    readings = raw.select(*READING_COLUMNS)
+    firsts = readings.mapInArrow(thinned, readings.schema).dropDuplicates()
+    return StreamJob(firsts, {"readings": Output()}, folder)
 
 
 def _routed(raw: DataFrame, cities: DataFrame) -> DataFrame:

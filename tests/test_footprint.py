@@ -17,6 +17,7 @@ from obsforge.plans.enrichment import run_enrichment
 from obsforge.queries import cleaning
 from obsforge.queries.modelling import write_run_audit
 from obsforge.storage import Location
+from obsforge.streaming.feed import first_arrivals
 from tests.builders import (
     CITIES,
     fact,
@@ -168,3 +169,13 @@ def test_the_accounting_does_not_sort_the_parsed_feed(spark, warehouse, staged):
     cities = cleaning.row_accounting_by_city(spark, str(warehouse.folder))
     assert rows_of(cities, "city", "raw_rows", "clean_rows") == [("", 1, 0), ("Villa Añil", 4, 3)]
     assert not sorts_rows(staged["typed"])
+
+
+def test_first_arrivals_are_found_without_holding_the_batch(spark, tmp_path):
+    rows = [reading(0)] * 25_000 + [reading(0, city=None), reading(0, city="")] * 2
+    warehouse = write_warehouse(spark, tmp_path, {"raw_observations": numbered(rows)})
+    job = first_arrivals(warehouse.stream("raw_observations"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
+    assert rows_of(job.read("readings"), "city") == [(None,), ("",), ("Villa Añil",)]
