@@ -13,7 +13,7 @@ from obsforge.operators.ordering import number_rows, surrogate_keys
 from obsforge.operators.sampling import DEFAULT_SEED
 from obsforge.runtime import concurrently, stage
 from obsforge.schema import COORDINATES, IDS, READING_KEY, WEATHER_VALUES
-from obsforge.sources.archive import Archive, refused, weather_hours
+from obsforge.sources.archive import Archive, dealt_weather_hours, refused, weather_hours
 from obsforge.sources.releases import Release, Target, publishing
 from obsforge.sources.stored_star import StoredStar
 
@@ -33,13 +33,16 @@ def time_dimension(times: DataFrame) -> DataFrame:
     )
 
 
-def merge_served_hours(hours: DataFrame) -> DataFrame:
-    """One row per city and time; `is_agreed` if every serving of it has the same values."""
+def merge_served_hours(files: DataFrame) -> DataFrame:
+    """One row per city and time of stored responses; `is_agreed` if all serve the same values."""
     agreed = " AND ".join(
         f"min({v}) <=> max({v}) AND count({v}) IN (0, count(*))" for v in WEATHER_VALUES
     )
-    return hours.groupBy(*READING_KEY, *COORDINATES, "base_load_kwh").agg(
-        F.expr(agreed).alias("is_agreed"), *(F.min(name).alias(name) for name in WEATHER_VALUES)
+    return (
+        dealt_weather_hours(files)
+        .groupBy(*READING_KEY, "local_date", *COORDINATES, "base_load_kwh")
+        .agg(F.expr(agreed).alias("is_agreed"), *(F.min(v).alias(v) for v in WEATHER_VALUES))
+        .drop("local_date")
     )
 
 
@@ -89,7 +92,7 @@ def run_ingestion(
         hours = weather_hours(files)
         merged, refused_files, totals = concurrently(
             spark,
-            lambda: stage(merge_served_hours(hours), "hours"),
+            lambda: stage(merge_served_hours(files), "hours"),
             lambda: release.write("refused_files", refused(files)),
             files.selectExpr(
                 "count(*) AS files",

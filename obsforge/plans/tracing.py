@@ -70,7 +70,7 @@ def trace_hours(files: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     versions, merged = concurrently(
         files.sparkSession,
         lambda: stage(firsts, "versions"),
-        lambda: stage(merge_served_hours(hours), "hours"),
+        lambda: stage(merge_served_hours(files.where("is_intact IS NOT FALSE")), "hours"),
     )
     repeated = versions.where("count > 1")
     repeats = (

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsforge.functions.times import calendar_fields
 from obsforge.operators.joins import join_many_to_one, union_all
 from obsforge.operators.ordering import newest_per_key
 from obsforge.runtime import spread
@@ -19,6 +21,8 @@ from obsforge.sources.responses import PER_CITY_SERVICES, READERS
 RECENCY = ("retrieved_at", "file_path")
 ENTRY_RECENCY = (*RECENCY, "entry_no")
 
+HOURS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True, eq=False)
 class Archive:
@@ -113,6 +117,20 @@ def weather_hours(screened: DataFrame) -> DataFrame:
     return weather_entries(screened).dropna(subset=["observation_time", "temperature_c"])
 
 
+def dealt_weather_hours(screened: DataFrame, city: str = "city") -> DataFrame:
+    """The `weather_hours` of stored responses, dealt out by `city` and their `local_date`.
+
+    Responses are stored so tightly that one scan task unfolds into millions of hours. Here the
+    tasks grow in number instead, and a grouping that includes both columns needs no other shuffle.
+    """
+    hours = weather_hours(screened).withColumns(calendar_fields("local_date"))
+    count = usable(screened).agg(F.sum(F.array_size("entries.time"))).first()[0] or 0
+    if count <= HOURS_PER_TASK:
+        return hours
+    cores = screened.sparkSession.sparkContext.defaultParallelism
+    return hours.repartition(max(cores, ceil(count / HOURS_PER_TASK)), city, "local_date")
+
+
 def newest_weather_hours(screened: DataFrame, city: str) -> DataFrame:
     """The latest served values per hour and `city`, which is the column `city` or `city_id`."""
     key = [city, "observation_time"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -14,18 +15,23 @@ from obsforge.operators.sampling import quota_sample, sample_candidates
 from obsforge.plans import model, model_refresh, package
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
+from obsforge.plans.ingestion import run_ingestion
 from obsforge.queries import cleaning
 from obsforge.queries.modelling import write_run_audit
+from obsforge.sources import archive
 from obsforge.storage import Location
 from obsforge.streaming.feed import first_arrivals
 from tests.builders import (
     CITIES,
+    archive_tables,
     fact,
     lookup_tables,
     numbered,
     reading,
+    response,
     rows_of,
     star_tables,
+    weather_document,
     write_warehouse,
 )
 from tests.comparison import plan_of
@@ -179,3 +185,22 @@ def test_first_arrivals_are_found_without_holding_the_batch(spark, tmp_path):
     query.awaitTermination()
     assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
     assert rows_of(job.read("readings"), "city") == [(None,), ("",), ("Villa Añil",)]
+
+
+@pytest.fixture
+def long_archive(spark, tmp_path, monkeypatch):
+    """Made-up responses that serve 201 hours, one of them twice, at three hours to a task."""
+    monkeypatch.setattr(archive, "HOURS_PER_TASK", 3)
+    first = response("first", "weather", weather_document(dict.fromkeys(range(200), 20)))
+    revised = response("revised", "weather", weather_document({0: 25}), day=2)
+    return write_warehouse(spark, tmp_path, archive_tables([first, revised]))
+
+
+def shuffle_sizes(table: dict) -> list[int]:
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", table["plan"])]
+
+
+def test_ingestion_takes_more_tasks_for_more_hours(spark, long_archive, staged):
+    tables = run_ingestion(long_archive.archive()).report()["tables"]
+    assert (tables["staging_weather"], tables["disagreeing_hours"]) == (199, 2)
+    assert shuffle_sizes(staged["hours"]) == [max(67, spark.sparkContext.defaultParallelism)]
