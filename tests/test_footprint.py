@@ -17,6 +17,7 @@ from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
 from obsforge.plans.ingestion import run_ingestion
 from obsforge.queries import cleaning
+from obsforge.queries.enrichment import enrich_clean_feed
 from obsforge.queries.modelling import write_run_audit
 from obsforge.sources import archive
 from obsforge.storage import Location
@@ -204,3 +205,9 @@ def test_ingestion_takes_more_tasks_for_more_hours(spark, long_archive, staged):
     tables = run_ingestion(long_archive.archive()).report()["tables"]
     assert (tables["staging_weather"], tables["disagreeing_hours"]) == (199, 2)
     assert shuffle_sizes(staged["hours"]) == [max(67, spark.sparkContext.defaultParallelism)]
+
+
+def test_the_keys_of_a_clean_feed_are_counted_without_its_statistics(spark, warehouse, staged):
+    enriched = enrich_clean_feed(spark, str(warehouse.folder))
+    assert rows_of(enriched, "source_row", "department_name") == [(n, "Costa") for n in (1, 3, 4)]
+    assert "Join" not in staged["city-keys"]["plan"]
