@@ -10,6 +10,7 @@ from obsforge.functions.times import to_utc
 from obsforge.operators.constraints import require_no_rows
 from obsforge.operators.joins import join_many_to_one
 from obsforge.operators.reconcile import compare_by_key
+from obsforge.runtime import stage
 from obsforge.schema import COORDINATES, WEATHER_VALUES
 from obsforge.sources.archive import Archive, newest_weather_hours, usable, weather_entries
 from obsforge.sources.files import with_intact
@@ -109,7 +110,7 @@ def provenance_summary(responses: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def replay_differences(archive: Archive, star: StoredStar) -> DataFrame:
     """Per city, how the newest archived hours compare with the stored ones, by row and by value."""
-    replayed = newest_weather_hours(archive.screened("weather"), "city_id")
+    replayed = newest_weather_hours(stage(archive.screened("weather"), "weather-files"), "city_id")
     hours = compare_by_key(
         replayed, star.timed_facts(), ["city_id", "observation_time"], WEATHER_VALUES
     )

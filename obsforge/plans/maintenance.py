@@ -131,7 +131,7 @@ def merge_weather(table: VersionedTable, star: StoredStar, archive: Archive) ->
     Only intact, well-formed responses are used. source_row and energy keep their stored values.
     """
     stored = star.observations().select(*HOUR_KEY, "source_row", *WEATHER_VALUES, "energy_kwh")
-    incoming = newest_weather_hours(archive.screened("weather"), "city_id")
+    incoming = newest_weather_hours(stage(archive.screened("weather"), "weather-files"), "city_id")
     return _merge(table, stored, _buckets_for(star.facts), incoming, HOUR_KEY, WEATHER_VALUES)
 
 

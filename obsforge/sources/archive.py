@@ -132,10 +132,10 @@ def dealt_weather_hours(screened: DataFrame, city: str = "city") -> DataFrame:
 
 
 def newest_weather_hours(screened: DataFrame, city: str) -> DataFrame:
-    """The latest served values per hour and `city`, which is the column `city` or `city_id`."""
-    key = [city, "observation_time"]
-    hours = weather_hours(screened).select(*key, *ENTRY_RECENCY, *WEATHER_VALUES)
-    return newest_per_key(hours, key, ENTRY_RECENCY)
+    """The stored responses' latest values per hour and `city`: the column `city` or `city_id`."""
+    key = [city, "observation_time", "local_date"]
+    hours = dealt_weather_hours(screened, city).select(*key, *ENTRY_RECENCY, *WEATHER_VALUES)
+    return newest_per_key(hours, key, ENTRY_RECENCY).drop("local_date")
 
 
 def newest_solar_days(screened: DataFrame) -> DataFrame:

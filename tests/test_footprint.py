@@ -16,7 +16,7 @@ from obsforge.plans import model, model_refresh, package
 from obsforge.plans.cleaning import run_cleaning
 from obsforge.plans.enrichment import run_enrichment
 from obsforge.plans.ingestion import run_ingestion
-from obsforge.queries import cleaning
+from obsforge.queries import cleaning, streams
 from obsforge.queries.enrichment import enrich_clean_feed
 from obsforge.queries.modelling import write_run_audit
 from obsforge.sources import archive
@@ -211,3 +211,10 @@ def test_the_keys_of_a_clean_feed_are_counted_without_its_statistics(spark, ware
     enriched = enrich_clean_feed(spark, str(warehouse.folder))
     assert rows_of(enriched, "source_row", "department_name") == [(n, "Costa") for n in (1, 3, 4)]
     assert "Join" not in staged["city-keys"]["plan"]
+
+
+def test_streamed_ingestion_takes_more_tasks_for_more_hours(spark, long_archive, staged):
+    hours = streams.stream_ingest_responses(spark, str(long_archive.folder))
+    sources = hours.groupBy("file_path", "temperature_c").count()
+    assert rows_of(sources) == [("first", 20, 199), ("revised", 25, 1)]
+    assert shuffle_sizes(staged["_draft"]) == [max(67, spark.sparkContext.defaultParallelism)]
