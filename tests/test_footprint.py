@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from obsforge import runtime
 from obsforge.errors import DataQualityError
 from obsforge.operators.duplicates import mark_shared_keys
 from obsforge.operators.sampling import quota_sample, sample_candidates
@@ -218,3 +219,40 @@ def test_streamed_ingestion_takes_more_tasks_for_more_hours(spark, long_archive,
     sources = hours.groupBy("file_path", "temperature_c").count()
     assert rows_of(sources) == [("first", 20, 199), ("revised", 25, 1)]
     assert shuffle_sizes(staged["_draft"]) == [max(67, spark.sparkContext.defaultParallelism)]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, no_broadcast):
+    """Two rows to a task and no broadcasts, so that a few rows take the paths for large data."""
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2, raising=False)
+
+
+@pytest.fixture(scope="module")
+def long_feed(spark, tmp_path_factory):
+    """94 made-up rows: 30 readings that come twice, 14 without rain and 20 plain ones."""
+    rows = [reading(hour) for hour in range(30)] * 2
+    rows += [reading(hour, precipitation_mm="none") for hour in range(30, 44)]
+    rows += [reading(hour) for hour in range(44, 64)]
+    tables = {"raw_observations": numbered(rows), "cities": CITIES}
+    return str(write_warehouse(spark, tmp_path_factory.mktemp("feed"), tables).folder)
+
+
+def at_least_cores(spark, tasks: int) -> int:
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def test_the_counters_take_more_tasks_for_more_rows(spark, long_feed, small_tasks, staged):
+    counters = set(rows_of(cleaning.cleaning_counters(spark, long_feed)))
+    assert {("duplicates_removed", "", 30), ("clean_rows", "", 50)} <= counters
+    assert ("numeric_parse_failures", "precipitation_mm", 14) in counters
+    assert not sorts_rows(staged["typed"])
+    assert at_least_cores(spark, 47) in shuffle_sizes(staged["shared-keys"])
+    assert at_least_cores(spark, 37) in shuffle_sizes(staged["readings"])
+
+
+def test_a_busy_key_is_not_dealt_to_one_task(spark, staged):
+    rows = spark.range(250_000).selectExpr("id", "if(id < 50_000, NULL, id % 199_999) AS key")
+    assert mark_shared_keys(rows, ["key"], "id").where("may_repeat").count() == 50_002
+    plan = staged["shared-keys"]["plan"]
+    assert re.search(r"REPARTITION_BY_NUM.*\n.*Filter.*NOT", plan)
+    assert re.search(r"ENSURE_REQUIREMENTS.*\n.*partial_count", plan)
