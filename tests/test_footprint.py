@@ -256,3 +256,11 @@ def test_a_busy_key_is_not_dealt_to_one_task(spark, staged):
     plan = staged["shared-keys"]["plan"]
     assert re.search(r"REPARTITION_BY_NUM.*\n.*Filter.*NOT", plan)
     assert re.search(r"ENSURE_REQUIREMENTS.*\n.*partial_count", plan)
+
+
+def test_the_medians_take_more_tasks_for_more_rows(spark, long_feed, small_tasks, staged):
+    profile = cleaning.profile_cleaning_effect(spark, long_feed)
+    rain = profile.where("measure = 'precipitation_mm'")
+    counts = rows_of(rain, "stage", "row_count", "number_count")
+    assert counts == [("after", 50, 50), ("before", 94, 80)]
+    assert shuffle_sizes(staged["months"]) == [at_least_cores(spark, 47)]
