@@ -14,13 +14,14 @@ from obsforge.errors import DataQualityError
 from obsforge.operators.duplicates import mark_shared_keys
 from obsforge.operators.sampling import quota_sample, sample_candidates
 from obsforge.plans import model, model_refresh, package
-from obsforge.plans.cleaning import run_cleaning
+from obsforge.plans.cleaning import Triage, run_cleaning
 from obsforge.plans.enrichment import run_enrichment
 from obsforge.plans.ingestion import run_ingestion
 from obsforge.queries import cleaning, streams
 from obsforge.queries.enrichment import enrich_clean_feed
 from obsforge.queries.modelling import write_run_audit
 from obsforge.sources import archive
+from obsforge.sources.warehouse import Warehouse
 from obsforge.storage import Location
 from obsforge.streaming.feed import first_arrivals
 from tests.builders import (
@@ -264,3 +265,12 @@ def test_the_medians_take_more_tasks_for_more_rows(spark, long_feed, small_tasks
     counts = rows_of(rain, "stage", "row_count", "number_count")
     assert counts == [("after", 50, 50), ("before", 94, 80)]
     assert shuffle_sizes(staged["months"]) == [at_least_cores(spark, 47)]
+
+
+def test_rejected_rows_are_dealt_out_before_they_are_sorted(spark, long_feed, small_tasks):
+    rejected = Triage(*Warehouse(spark, long_feed).feed()).rejected_rows()
+    plan = plan_of(rejected)
+    assert "SortMergeJoin" not in plan
+    assert at_least_cores(spark, 37) in shuffle_sizes({"plan": plan})
+    expected = [(number, "none") for number in range(61, 75)]
+    assert rows_of(rejected, "source_row", "precipitation_mm") == expected
