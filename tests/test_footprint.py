@@ -274,3 +274,10 @@ def test_rejected_rows_are_dealt_out_before_they_are_sorted(spark, long_feed, sm
     assert at_least_cores(spark, 37) in shuffle_sizes({"plan": plan})
     expected = [(number, "none") for number in range(61, 75)]
     assert rows_of(rejected, "source_row", "precipitation_mm") == expected
+
+
+def test_readings_meet_their_months_without_a_sort(spark, long_feed, small_tasks, staged):
+    cities = cleaning.row_accounting_by_city(spark, long_feed)
+    parts = ("raw_rows", "duplicate_rows", "precipitation_rejects", "clean_rows")
+    assert rows_of(cities, *parts) == [(94, 30, 14, 50)]
+    assert not sorts_rows(staged["outcomes"])
