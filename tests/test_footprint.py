@@ -14,8 +14,8 @@ from obsforge.errors import DataQualityError
 from obsforge.operators.duplicates import mark_shared_keys
 from obsforge.operators.sampling import quota_sample, sample_candidates
 from obsforge.plans import model, model_refresh, package
-from obsforge.plans.cleaning import Triage, run_cleaning
-from obsforge.plans.enrichment import run_enrichment
+from obsforge.plans.cleaning import Cleaning, Triage, run_cleaning
+from obsforge.plans.enrichment import enrich, run_enrichment
 from obsforge.plans.ingestion import run_ingestion
 from obsforge.queries import cleaning, streams
 from obsforge.queries.enrichment import enrich_clean_feed
@@ -252,7 +252,7 @@ def test_the_counters_take_more_tasks_for_more_rows(spark, long_feed, small_task
 
 
 def test_a_busy_key_is_not_dealt_to_one_task(spark, staged):
-    rows = spark.range(250_000).selectExpr("id", "if(id < 50_000, NULL, id % 199_999) AS key")
+    rows = spark.range(250_000).selectExpr("id", "if(id < 50000, NULL, id % 199999) AS key")
     assert mark_shared_keys(rows, ["key"], "id").where("may_repeat").count() == 50_002
     plan = staged["shared-keys"]["plan"]
     assert re.search(r"REPARTITION_BY_NUM.*\n.*Filter.*NOT", plan)
@@ -281,3 +281,17 @@ def test_readings_meet_their_months_without_a_sort(spark, long_feed, small_tasks
     parts = ("raw_rows", "duplicate_rows", "precipitation_rejects", "clean_rows")
     assert rows_of(cities, *parts) == [(94, 30, 14, 50)]
     assert not sorts_rows(staged["outcomes"])
+
+
+def test_reports_on_irregular_rows_do_not_scan_the_whole_feed(warehouse):
+    triage = Triage(*warehouse.feed())
+    for report in (triage.repeats(), triage.rejected_rows(), triage.counters()):
+        assert not any("/typed-" in file for file in report.inputFiles())
+    assert rows_of(triage.repeats()) == [(2, "EXACT", 1)]
+
+
+def test_wide_rows_meet_statistics_and_lookups_without_a_sort(warehouse, cleaned, no_broadcast):
+    clean = Cleaning(*warehouse.feed()).clean_rows()
+    for rows in (clean, enrich(cleaned["clean"], warehouse.lookups())):
+        assert "Sort" not in plan_of(rows)
+        assert rows_of(rows, "source_row") == [(1,), (3,), (4,)]
